@@ -4,7 +4,7 @@ from kithlink.queries.inputs_sql import (
     DECODED_GRAPH,
     FEATURE_LIST,
     NETWORK_SIZES,
-    PAIR_FEATURES,
+    DESCRIBED_PAIRS,
     PAIR_TOPOLOGY,
     TEXT_GRAPH,
 )
@@ -48,7 +48,7 @@ pairs AS (
 
 _TRAINING_ROWS = f"SELECT network, from_id, to_id, {FEATURE_LIST}, label FROM features"
 
-CANDIDATE_FEATURES = f"""WITH {DECODED_GRAPH}, pairs AS (FROM candidate_pairs), {PAIR_FEATURES}
+PAIR_FEATURES = f"""WITH {DECODED_GRAPH}, pairs AS (FROM candidate_pairs), {DESCRIBED_PAIRS}
 SELECT pair_id, network, from_id, to_id, {FEATURE_LIST}, label FROM features"""
 
 REJECT_EDGES = f"""WITH {DECODED_GRAPH}
@@ -64,13 +64,13 @@ SAMPLE_POSITIVE = f"WITH {DECODED_GRAPH}, {_SAMPLES} SELECT * EXCLUDE (can_sampl
 
 SAMPLE_NEGATIVE = f"WITH {DECODED_GRAPH}, {_SAMPLES} SELECT * FROM negatives"
 
-LINK_DATASET = f"WITH {DECODED_GRAPH}, {_SAMPLES}, {PAIR_FEATURES} {_TRAINING_ROWS}"
+LINK_DATASET = f"WITH {DECODED_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS} {_TRAINING_ROWS}"
 
-LINK_DATASET_WITH_TOPOLOGY = f"""WITH {DECODED_GRAPH}, {_SAMPLES}, {PAIR_FEATURES}, {PAIR_TOPOLOGY}
+LINK_DATASET_WITH_TOPOLOGY = f"""WITH {DECODED_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS}, {PAIR_TOPOLOGY}
 SELECT network, from_id, to_id, {FEATURE_LIST},
     common_neighbors, jaccard, preferential_attachment, label
 FROM features JOIN topology USING (network, src, dst)"""
 
-BUILD_DATASETS = f"WITH {TEXT_GRAPH}, {_SAMPLES}, {PAIR_FEATURES} {_TRAINING_ROWS}"
+BUILD_DATASETS = f"WITH {TEXT_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS} {_TRAINING_ROWS}"
 
 BUILD_DATASET_ONE_NETWORK = f"{BUILD_DATASETS} WHERE network = 'Upper Quorlith2'"

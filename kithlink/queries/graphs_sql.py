@@ -7,7 +7,7 @@ from kithlink.queries.inputs_sql import (
     NEIGHBOR_LISTS,
     NETWORK_SIZES,
     NODE_VALUES,
-    PAIR_FEATURES,
+    DESCRIBED_PAIRS,
     for_attributes,
 )
 
@@ -97,7 +97,7 @@ SELECT DISTINCT network, degree, count(*) OVER (PARTITION BY network, degree) AS
     cume_dist() OVER (PARTITION BY network ORDER BY degree DESC) AS share_at_least
 FROM degrees"""
 
-FEATURE_LINK_RATES = f"""WITH {DECODED_GRAPH}, {_ALL_PAIRS}, {PAIR_FEATURES}
+FEATURE_LINK_RATES = f"""WITH {DECODED_GRAPH}, {_ALL_PAIRS}, {DESCRIBED_PAIRS}
 SELECT network, is_dorm, is_year, is_faculty, is_gender, {_LINK_RATE} FROM features GROUP BY ALL"""
 
 YEAR_MIXING = f"""WITH {DECODED_GRAPH}, {_ALL_PAIRS}

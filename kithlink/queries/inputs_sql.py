@@ -46,7 +46,7 @@ mean_years AS (
     FROM nodes WHERE year <> 0 GROUP BY network)"""
 
 # Needs nodes and pairs.
-PAIR_FEATURES = f"""{MEAN_YEARS},
+DESCRIBED_PAIRS = f"""{MEAN_YEARS},
 features AS (
     SELECT p.*,
         coalesce(a.vertex_id, src + 1) AS from_id, coalesce(b.vertex_id, dst + 1) AS to_id,

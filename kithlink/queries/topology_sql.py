@@ -1,6 +1,6 @@
 """What the neighbourhood and suggestion queries return, by brute force in DuckDB SQL."""
 
-from kithlink.queries.inputs_sql import DECODED_GRAPH, PAIR_FEATURES, PAIR_TOPOLOGY, VALID_CHANGES
+from kithlink.queries.inputs_sql import DECODED_GRAPH, DESCRIBED_PAIRS, PAIR_TOPOLOGY, VALID_CHANGES
 
 _TWO_STEPS = """
 two_steps AS (
@@ -51,7 +51,7 @@ FROM walks"""
 
 SCORE_AUC = f"""WITH {DECODED_GRAPH},
 pairs AS (FROM candidate_pairs WHERE src <> dst AND label IS NOT NULL),
-{PAIR_FEATURES}, {PAIR_TOPOLOGY},
+{DESCRIBED_PAIRS}, {PAIR_TOPOLOGY},
 scores AS (
     SELECT label,
         unnest(['is_dorm', 'is_faculty', 'is_gender', 'is_year', 'common_neighbors', 'jaccard',

@@ -4,7 +4,7 @@ from kithlink.queries.inputs_sql import (
     DECODED_GRAPH,
     FEATURE_LIST,
     MATCHED_RUNS,
-    PAIR_FEATURES,
+    DESCRIBED_PAIRS,
     VALID_CHANGES,
 )
 
@@ -44,7 +44,7 @@ FROM (SELECT DISTINCT network, unnest([src, dst]) AS node_id FROM changes)
 LEFT JOIN degrees USING (network, node_id) LEFT JOIN after USING (network, node_id)"""
 
 STREAM_LINK_FEATURES = f"""WITH {DECODED_GRAPH}, {VALID_CHANGES},
-pairs AS (FROM changes WHERE op = 'add'), {PAIR_FEATURES}
+pairs AS (FROM changes WHERE op = 'add'), {DESCRIBED_PAIRS}
 SELECT change_id, network, from_id, to_id, {FEATURE_LIST}, true AS label FROM features"""
 
 STREAM_DAILY_CHANGES = f"""WITH {VALID_CHANGES}

@@ -22,13 +22,13 @@ class Limit(NamedTuple):
 # A lookup table is broadcast only if its measured, uncompressed size is within this.
 BROADCAST_BYTES = Limit("spark.kithlink.broadcastBytes", 32 << 20)
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = Limit("spark.kithlink.rowsPerTask", 2_000_000)
+ROWS_PER_TASK = Limit("spark.kithlink.rowsPerTask", 1_000_000)
 # Windows over the lines of a file or the draws of a sample see blocks of this many rows.
 BLOCK_ROWS = Limit("spark.kithlink.blockRows", 65_536)
 # A node with more neighbours than this is a hub, and its neighbour list is cut into chunks.
 HUB_DEGREE = Limit("spark.kithlink.hubDegree", 512)
 # A graph file with more lines than this is written in parallel, as ordered parts.
-LINES_PER_FILE = Limit("spark.kithlink.linesPerFile", 20_000_000)
+LINES_PER_FILE = Limit("spark.kithlink.linesPerFile", 5_000_000)
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithlink.filesystem import escape_glob
-from kithlink.settings import full_width
+from kithlink.operators.lookup import Lookup
+from kithlink.settings import ROWS_PER_TASK, tasks_for
+from kithlink.staging import stage_measured
 
 # RFC 4180 quoting, and no trimming, so that names come back exactly as they were written.
 _OPTIONS = {
@@ -29,9 +31,9 @@ _OPTIONS = {
 class Table:
     """The name, schema and file layout of a stored table.
 
-    With ``folder_per``, each value of that column gets a sub-folder ``<column>=<value>``, and the
-    rows are spread over tasks by ranges of that column and the ``order`` expressions. So a small
-    network is one file, and a large one is written by many tasks.
+    With ``folder_per``, each value of that column gets a sub-folder ``<column>=<value>``. A small
+    network is one file there, and a large one is written by many tasks. Each file is sorted by the
+    ``order`` expressions.
 
     ``key`` and ``owner`` say how later versions supersede earlier ones; see
     :class:`kithlink.sources.store.Store`.
@@ -53,9 +55,9 @@ class Table:
         """Write the table's columns of ``rows``. An existing folder is an error."""
         rows = rows.select(*self.columns)
         if self.folder_per:
-            keys = [self.folder_per, *map(F.expr, self.order)]
-            ranges = rows.repartitionByRange(full_width(rows.sparkSession), *keys)
-            writer = ranges.sortWithinPartitions(*keys).write.partitionBy(self.folder_per)
+            files = _deal_into_files(rows, self.folder_per)
+            ordered = files.sortWithinPartitions(self.folder_per, *map(F.expr, self.order))
+            writer = ordered.write.partitionBy(self.folder_per)
         else:
             writer = rows.write
         writer.format(self.format).options(**_OPTIONS[self.format]).save(folder)
@@ -79,3 +81,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from the plans that use it."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
     return spark.range(1).where(F.lit(False)).select(*nulls)
+
+
+def _deal_into_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Bring each folder's rows together in one task, or in several if they are too many for one."""
+    spark = rows.sparkSession
+    rows, size = stage_measured(rows, n_rows=F.count("*"))
+    n_tasks, limit = tasks_for(spark, size["n_rows"]), ROWS_PER_TASK.of(spark)
+    if size["n_rows"] <= limit:
+        return rows.repartition(n_tasks, folder)
+    needs = rows.groupBy(folder).agg(F.ceil(F.count("*") / limit).alias("_files"))
+    file_no = F.pmod(F.xxhash64(*rows.columns), "_files")
+    return Lookup(needs, [folder]).attach(rows).repartition(n_tasks, folder, file_no).drop("_files")

@@ -100,12 +100,11 @@ class Store:
             yield commit
         finally:
             commit.wait()
-        record = {
-            "number": number,
-            "batch": latest["batch"] if batch is None else batch,
-            "tables": commit.versions,
-        }
-        (self.root / f"_commits/{number:08d}.json").publish_text(json.dumps(record))
+        batch = latest["batch"] if batch is None else batch
+        self._publish({"number": number, "batch": batch, "tables": commit.versions})
+
+    def _publish(self, record: dict) -> None:
+        (self.root / f"_commits/{record['number']:08d}.json").publish_text(json.dumps(record))
 
     def _latest(self) -> dict:
         commits = self.root / "_commits"
