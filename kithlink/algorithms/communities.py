@@ -18,12 +18,12 @@ _MOVING_SHARE = 0.8
 
 
 def friend_communities(
-    adjacency: Adjacency, nodes: DataFrame, sweeps: int = 6, min_gain: float = 0.01, seed: int = 21
+    adjacency: Adjacency, sweeps: int = 6, min_gain: float = 0.005, seed: int = 21
 ) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
-    Merging goes on while it raises some network's modularity by ``min_gain`` in one step. Groups
-    grow only along edges, so none spans two components.
+    Merging goes on while a step raises the networks' mean modularity, weighted by their edges, by
+    more than ``min_gain``. Groups grow only along edges, so none spans two components.
     """
     volumes = adjacency.nodes.groupBy("network").agg(F.sum("degree").alias("total"))
     totals = Lookup(volumes, ["network"])
@@ -37,16 +37,15 @@ def friend_communities(
     grouped = members.table.drop("degree")
     while True:
         links = stage(links)
-        mergers = Lookup(_best_mergers(links, totals), NODE)
+        mergers = Lookup(_best_mergers(links, totals), NODE, gain=F.round(F.sum("gain"), 3))
         joined = mergers.attach(grouped, "left", {"node_id": "group", "group": "merged"})
         grouped = joined.select(*NODE, F.coalesce("merged", "group").alias("group"))
-        gains = mergers.table.groupBy("network").agg(F.sum("gain").alias("gain"))
-        if gains.where(F.round("gain", 9) >= min_gain).isEmpty():
+        if (mergers.measures["gain"] or 0.0) <= min_gain * adjacency.n_edges:
             break
         renamed = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("src", "dst")}
         links = _contract(mergers.attach_ends(links, "left").withColumns(renamed))
 
-    everyone = nodes.select(*NODE).join(grouped, NODE, "left")
+    everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
     return name_groups(placed, "community_id", "community_size")
 
@@ -76,12 +75,7 @@ def _move_nodes(members: Lookup, totals: Lookup, send: Send, seed: int) -> DataF
     """Let most nodes pick, of their own and their friends' groups, the one that gains most."""
     group = ["network", "group"]
     volumes = members.table.groupBy(*group).agg(F.sum("degree").alias("volume"))
-    ties = (
-        send(members.table.withColumn("tie", F.lit(1)))
-        .unionByName(members.table.drop("degree"), allowMissingColumns=True)
-        .groupBy(*NODE, "group")
-        .agg(F.count("tie").alias("ties"))
-    )
+    ties = send(members.table).groupBy(*NODE, "group").agg(F.expr("count_if(not is_own) as ties"))
     options = Lookup(totals.attach(volumes), group).attach(ties)
     options = members.attach(options, rename={"group": "current"})
     stays = F.col("group") == F.col("current")
@@ -101,10 +95,10 @@ def _contract(links: DataFrame) -> DataFrame:
 
 
 def _best_mergers(links: DataFrame, totals: Lookup) -> DataFrame:
-    """Groups that are each other's best partner. Such mergers are disjoint, so their gains add."""
+    """Groups that are each other's best partner. ``gain`` is their edges beyond chance."""
     volumes = edge_ends(links, "weight").groupBy(*NODE).agg(F.sum("weight").alias("volume"))
     sized = Lookup(totals.attach(volumes), NODE).attach_ends(without_loops(links))
-    gain = F.expr("2 * (weight - src_volume * (dst_volume / src_total)) / src_total")
+    gain = F.expr("weight - src_volume * (dst_volume / src_total)")
     choices = (
         both_directions(sized.withColumn("gain", gain).where("gain > 0"), "gain")
         .groupBy(*NODE)

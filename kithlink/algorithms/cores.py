@@ -2,60 +2,79 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlink.operators.adjacency import Adjacency, Send
+from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
 from kithlink.staging import stage_measured
 
 # ``support[i]`` counts the neighbours whose bound exceeds i. A mark adds n of them up to its level.
-_UPDATED_SUPPORT = """
-    if(marks is null, support, transform(support, (total, i) ->
-        aggregate(marks, total, (sum, mark) -> sum + if(mark.level > i, mark.n, 0))))
+_REMAINING_SUPPORT = """
+    filter(
+        transform(support, (total, i) ->
+            aggregate(marks, total, (sum, mark) -> sum + if(mark.level > i, mark.n, 0))),
+        (total, i) -> total > i)
 """
+# How often the networks that have settled are set aside.
+_STEPS_BETWEEN_SIFTINGS = 5
 
 
-def core_numbers(adjacency: Adjacency, nodes: DataFrame) -> DataFrame:
+def core_numbers(adjacency: Adjacency) -> DataFrame:
     """Each node's degree and core number.
 
     Every node holds an upper bound k, and lowers it until at least k neighbours have a bound of k
     or more; the fixed point is the core number (Montresor et al. 2013, "Distributed k-Core
     Decomposition"). Nodes remember how many neighbours support each level, so only those whose
-    bound fell send messages.
+    bound fell send messages, and a network without any drops out.
     """
     with adjacency.messaging() as send:
         state = _first_bounds(adjacency, send).selectExpr(
             *NODE, "degree", "0L as announced", "array_repeat(0L, int(bound)) as support"
         )
-        bound = F.size("support").cast("bigint")
-        while True:
-            state, step = stage_measured(state, n_news=F.count_if(bound != F.col("announced")))
-            if not step["n_news"]:
+        bound, settled = F.size("support").cast("bigint"), []
+        is_news = bound != F.col("announced")
+        for step in itertools.count(1):
+            state, seen = stage_measured(state, n_news=F.count_if(is_news))
+            if not seen["n_news"]:
                 break
-            news = state.select(*NODE, "degree", "announced", bound.alias("bound"))
-            marks = (
-                send(news.where("bound != announced"))
-                .selectExpr(*NODE, "stack(2, bound, 1, announced, -1) as (level, n)")
-                .groupBy(*NODE, "level")
-                .agg(F.sum("n").alias("n"))
-                # No bound exceeds sqrt(2m) for m edges, which limits a node's marks.
-                .groupBy(*NODE)
-                .agg(F.collect_list(F.struct("level", "n")).alias("marks"))
-            )
-            state = state.join(marks, NODE, "left").selectExpr(
-                *NODE,
-                "degree",
-                "bigint(size(support)) as announced",
-                f"filter({_UPDATED_SUPPORT}, (total, i) -> total > i) as support",
-            )
-    cores = state.select(*NODE, "degree", bound.alias("core_number"))
-    return nodes.select(*NODE).join(cores, NODE, "left").fillna(0, ["degree", "core_number"])
+            news = state.where(is_news).select(*NODE, "degree", "announced", bound.alias("bound"))
+            if step % _STEPS_BETWEEN_SIFTINGS == 0:
+                active = Lookup(news.select("network").distinct(), ["network"])
+                settled.append(active.attach(state, "anti"))
+                state = active.attach(state, "semi")
+            state = _lower_bounds(state, send(news))
+    cores = reduce(DataFrame.unionByName, settled, state).select(*NODE, bound.alias("core_number"))
+    return adjacency.everyone.join(cores, NODE, "left").fillna(0, ["core_number"])
+
+
+def _lower_bounds(state: DataFrame, news: DataFrame) -> DataFrame:
+    """Move the support of each announcing neighbour to its new level, and drop the lost levels."""
+    marks = (
+        news.where("not is_own")
+        .selectExpr(*NODE, "explode(array(bound, -announced)) as signed")
+        .where("signed != 0")
+        .groupBy(*NODE, F.abs("signed").alias("level"))
+        .agg(F.expr("sum(if(signed > 0, 1, -1)) as n"))
+        # No bound exceeds sqrt(2m) for m edges, which limits a node's marks.
+        .groupBy(*NODE)
+        .agg(F.collect_list(F.struct("level", "n")).alias("marks"))
+    )
+    return state.join(marks.hint("shuffle_hash"), NODE, "left").selectExpr(
+        *NODE,
+        "degree",
+        "bigint(size(support)) as announced",
+        f"if(marks is null, support, {_REMAINING_SUPPORT}) as support",
+    )
 
 
 def _first_bounds(adjacency: Adjacency, send: Send) -> DataFrame:
     """For each node, the largest k such that k of its neighbours have k neighbours."""
-    levels = send(adjacency.nodes.withColumn("level", F.col("degree")))
+    levels = send(adjacency.nodes.withColumn("level", F.col("degree"))).where("not is_own")
     at_least = F.sum("count").over(Window.partitionBy(*NODE).orderBy(F.desc("level")))
     return (
         levels.groupBy(*NODE, "level")

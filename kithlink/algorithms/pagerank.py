@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlink.operators.adjacency import Adjacency
+from kithlink.operators.adjacency import Adjacency, own
 from kithlink.operators.graph import both_directions
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
@@ -15,11 +15,10 @@ from kithlink.staging import stage, stage_measured
 
 # The relative error that summing a node's inflow in floating point may leave.
 _SUMMING_ERROR = 1e-11
+_STEPS_PER_STAGING = 4
 
 
-def pagerank(
-    adjacency: Adjacency, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
+def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each node's PageRank within its network, with a relative error of at most ``tolerance``.
 
     Every node is given a mass of ``1 - damping`` plus the damped inflow from its neighbours; the
@@ -30,36 +29,36 @@ def pagerank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie from 0 to under 1, and the tolerance above 0")
     base = 1.0 - damping
-    mean_degree = 2 * adjacency.n_edges / max(adjacency.degrees.n_rows, 1)
-    guess = base + damping * F.col("degree") / mean_degree
-    state = adjacency.nodes.withColumns({"mass": guess, "earlier": guess})
+    is_connected = F.col("degree") > 0
+    networks = Lookup(
+        adjacency.everyone.groupBy("network").agg(
+            F.avg(F.when(is_connected, F.col("degree"))).alias("mean_degree"),
+            # The exact masses average 1 over the nodes with neighbours.
+            F.sum(F.when(is_connected, 1.0).otherwise(base)).alias("total"),
+        ),
+        ["network"],
+    )
+    guess = f"{base}d + {damping}d * degree / mean_degree"
+    state = networks.attach(adjacency.nodes).selectExpr("*", f"{guess} mass", f"{guess} earlier")
+    kept = [own(name) for name in ("degree", "mass", "earlier")]
+    balanced = F.expr(f"{base}d + {damping}d * sum(if(is_own, 0, mass / degree)) as balanced")
+    gap = F.expr(f"max(abs(balanced - earlier) - {_SUMMING_ERROR} * abs(balanced))")
 
     with adjacency.messaging() as send:
-        for weight in _chebyshev_weights(damping):
-            inflow = send(state.selectExpr(*NODE, "degree", "mass / degree as inflow"))
-            balanced = base + damping * F.sum("inflow")
-            extrapolated = F.max("earlier") + weight * (balanced - F.max("earlier"))
-            stepped = (
-                state.unionByName(inflow, allowMissingColumns=True)
-                .groupBy(*NODE)
-                .agg(
-                    F.max("degree").alias("degree"),
-                    extrapolated.alias("mass"),
-                    F.max("mass").alias("earlier"),
-                    balanced.alias("balanced"),
-                )
+        for step, weight in enumerate(_chebyshev_weights(damping), start=1):
+            heard = send(state.select(*NODE, "degree", "mass", "earlier")).groupBy(*NODE)
+            extrapolated = f"earlier + {weight}d * (balanced - earlier) as mass"
+            state = heard.agg(*kept, balanced).selectExpr(
+                *NODE, "degree", extrapolated, "mass as earlier", "balanced"
             )
-            gap = F.expr(f"abs(balanced - earlier) - {_SUMMING_ERROR} * abs(balanced)")
-            state, step = stage_measured(stepped, gap=F.max(gap))
-            if (step["gap"] or 0.0) <= tolerance * base:
-                break
-
-    # The exact masses average 1 over the nodes with neighbours.
-    masses = stage(nodes.select(*NODE).join(state.select(*NODE, "balanced"), NODE, "left"))
-    total = F.sum(F.when(F.col("balanced").isNull(), base).otherwise(1.0)).alias("total")
-    totals = Lookup(masses.groupBy("network").agg(total), ["network"])
+            if step % _STEPS_PER_STAGING == 0:
+                state, seen = stage_measured(state, gap=gap)
+                if (seen["gap"] or 0.0) <= tolerance * base:
+                    break
+
+    masses = adjacency.everyone.join(state.select(*NODE, "balanced"), NODE, "left")
     score = F.coalesce("balanced", F.lit(base)) / F.col("total")
-    return totals.attach(masses).select(*NODE, score.alias("score"))
+    return networks.attach(masses).select(*NODE, score.alias("score"))
 
 
 def rooted_pagerank(
@@ -74,21 +73,18 @@ def rooted_pagerank(
         best = F.min(F.struct(-F.col("degree"), "node_id"))["node_id"]
         roots = adjacency.nodes.groupBy("network").agg(best.alias("root_id"))
     root_of = Lookup(roots, ["network"])
-    start = root_of.table.selectExpr("network", "root_id as node_id")
-    state = adjacency.nodes.join(start, NODE).withColumn("score", F.lit(1.0))
-    constant = stage(
-        adjacency.nodes.join(start.withColumn("score", F.lit(float(restart))), NODE, "left")
-    )
+    start = root_of.table.selectExpr("network", "root_id as node_id", "1d as score")
+    state = adjacency.nodes.join(start, NODE)
+    restarts = f"if(node_id = root_id, {restart}d, 0) as restarts"
+    places = stage(root_of.attach(adjacency.nodes).selectExpr(*NODE, "degree", restarts))
+    inflow = F.expr(f"(1 - {restart}d) * sum(if(is_own, 0, score / degree)) as inflow")
 
     with adjacency.messaging() as send:
-        for _ in range(steps):
-            moving = state.withColumn("score", (1 - restart) * F.col("score") / F.col("degree"))
-            state = stage(
-                constant.unionByName(send(moving), allowMissingColumns=True)
-                .groupBy(*NODE)
-                .agg(F.max("degree").alias("degree"), F.sum("score").alias("score"))
-                .where("score is not null")
-            )
+        for step in range(1, steps + 1):
+            reached = send(state).groupBy(*NODE).agg(inflow).join(places, NODE, "left")
+            state = reached.selectExpr(*NODE, "degree", "inflow + restarts as score")
+            if step % _STEPS_PER_STAGING == 0 or step == steps:
+                state = stage(state)
 
     friends = root_of.attach(both_directions(adjacency.edges)).where("neighbor = root_id")
     return (

@@ -12,14 +12,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlink.operators.adjacency import Adjacency, Send
+from kithlink.operators.adjacency import Adjacency, Send, own
 from kithlink.schema import NODE
 from kithlink.staging import stage
 
+# A sketch takes a byte per register and this much more.
+_HEADER_BYTES = 40
+
 
 def approx_two_hop_reach(adjacency: Adjacency, sketch_bits: int = 11) -> DataFrame:
     """Each node's degree and about how many others are one or two edges away (2.3% error)."""
-    with adjacency.messaging() as send:
+    with adjacency.messaging(_HEADER_BYTES + 2**sketch_bits) as send:
         balls = _grow(stage(_first_balls(adjacency, send, sketch_bits)), send)
         others = F.greatest(F.hll_sketch_estimate("ball") - 1, F.col("degree"))
         return stage(balls.select(*NODE, "degree", others.alias("approx_reach")))
@@ -36,7 +39,7 @@ def approx_distance_profile(
         (F.count("*") / F.hll_sketch_estimate(F.hll_union(everyone, everyone))).alias("scale"),
     )
     sizes = [adjacency.nodes.selectExpr("network", "1 as hops", "degree + 1 as size")]
-    with adjacency.messaging() as send:
+    with adjacency.messaging(_HEADER_BYTES + 2**sketch_bits) as send:
         balls = stage(_first_balls(adjacency, send, sketch_bits))
         for hops in range(2, farthest + 1):
             balls = stage(_grow(balls, send))
@@ -56,17 +59,9 @@ def approx_distance_profile(
 
 def _first_balls(adjacency: Adjacency, send: Send, sketch_bits: int) -> DataFrame:
     """Each node's sketch of itself and its neighbours."""
-    own = adjacency.nodes.withColumn("member", F.xxhash64(*NODE))
-    return (
-        own.unionByName(send(own), allowMissingColumns=True)
-        .groupBy(*NODE)
-        .agg(F.max("degree").alias("degree"), F.hll_sketch_agg("member", sketch_bits).alias("ball"))
-    )
+    members = send(adjacency.nodes.withColumn("member", F.xxhash64(*NODE))).groupBy(*NODE)
+    return members.agg(own("degree"), F.hll_sketch_agg("member", sketch_bits).alias("ball"))
 
 
 def _grow(balls: DataFrame, send: Send) -> DataFrame:
-    return (
-        balls.unionByName(send(balls), allowMissingColumns=True)
-        .groupBy(*NODE)
-        .agg(F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball"))
-    )
+    return send(balls).groupBy(*NODE).agg(own("degree"), F.hll_union_agg("ball").alias("ball"))

@@ -83,7 +83,8 @@ def _apply_laplacian(state: DataFrame, send: Send) -> DataFrame:
     """Add the ``image`` of the preconditioned residual, and pass on who has been reached."""
     messages = state.selectExpr(*NODE, "degree", "residual / n_friends as pull", "is_reached")
     inbox = (
-        send(messages.where("degree > 0"))
+        send(messages)
+        .where("not is_own")
         .groupBy(*NODE)
         .agg(F.sum("pull").alias("pull"), F.bool_or("is_reached").alias("is_near"))
     )

@@ -18,6 +18,11 @@ def ticket(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
+def pair_ticket(salt: Column | str, a: Column | str, b: Column | str) -> Column:
+    """Like :func:`ticket`, for two ids under a salt, and cheap enough to give one to every edge."""
+    return F.shiftrightunsigned(F.xxhash64(salt, a, b), 4)
+
+
 def uniform(seed: int | Column, *key: Column | str) -> Column:
     """A fast uniform number from 0 up to but excluding 1 for a key."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from kithlink.operators.graph import both_directions, degrees, join_edges, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
-from kithlink.settings import HUB_DEGREE, tasks_for
+from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, tasks_for
 from kithlink.staging import stage, stage_measured
 
 Send = Callable[[DataFrame], DataFrame]
 
-_CHUNK = ["network", "chunk", "node_id"]
+
+def own(name: str) -> Column:
+    """The aggregate that picks a node's own value from among the messages sent to it."""
+    return F.expr(f"max(if(is_own, {name}, null)) as {name}")
 
 
 class Adjacency:
@@ -25,21 +28,29 @@ class Adjacency:
 
     A node's neighbours are kept as one short list. A hub's are dealt by hash into as many such
     chunks as it needs, so no row, group or task ever holds a whole hub.
+
+    ``everyone`` lists all nodes with their ``degree``, including those that have only a loop or
+    occur only among the ``further_nodes``. ``nodes`` lists the ones that have a neighbour.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, further_nodes: DataFrame | None = None):
         spark = edges.sparkSession
-        self.edges, size = stage_measured(without_loops(edges).select(*PAIR), n_edges=F.count("*"))
+        edges, size = stage_measured(edges.select(*PAIR), n_edges=F.expr("count_if(src != dst)"))
+        self.edges = without_loops(edges)
         self.n_edges = size["n_edges"]
         self.n_tasks = tasks_for(spark, 2 * self.n_edges)
         self.hub_degree = HUB_DEGREE.of(spark)
-        self.degrees = Lookup(degrees(self.edges), NODE, highest=F.max("degree"))
+        self.degrees = Lookup(
+            degrees(edges, further_nodes),
+            NODE,
+            highest=F.max("degree"),
+            squares=F.expr("sum(double(degree) * degree)"),
+        )
+        self.n_two_step_walks = int(self.degrees.measures["squares"] or 0)
         self.has_hubs = (self.degrees.measures["highest"] or 0) > self.hub_degree
-
-    @property
-    def nodes(self) -> DataFrame:
-        """The nodes that have a neighbour, with their ``degree``."""
-        return self.degrees.table
+        self._list_key = ["network", "chunk", "node_id"] if self.has_hubs else NODE
+        self.everyone = self.degrees.table
+        self.nodes = self.everyone.where("degree > 0")
 
     def arcs(self) -> DataFrame:
         """Each edge from either end: ``node_id``, ``neighbor`` and ``neighbor_degree``."""
@@ -52,8 +63,7 @@ class Adjacency:
 
     def lists_of(self, rows: DataFrame, node: str, degree: str) -> DataFrame:
         """Repeat each row for every chunk of its ``node``'s list, given as ``neighbors``."""
-        chunked = rows.withColumn("chunk", self._each_chunk(degree))
-        return self._lists.attach(chunked, rename={"node_id": node})
+        return self._lists.attach(self._per_chunk(rows, degree), rename={"node_id": node})
 
     def step_from_smaller_end(self, pairs: DataFrame) -> DataFrame:
         """For each pair, every neighbour (``src``) of its smaller end with its other end (``dst``).
@@ -92,20 +102,32 @@ class Adjacency:
         return counted.unionByName(counts.attach(with_hub))
 
     @contextmanager
-    def messaging(self) -> Iterator[Send]:
+    def messaging(self, payload_bytes: int = 16) -> Iterator[Send]:
         """Provide ``send`` to an iterative algorithm, which must stage its result in the block.
 
-        ``send`` takes rows of ``network``, ``node_id``, ``degree`` and a payload, and returns the
-        payload once for each neighbour, as ``node_id``. The lists are partitioned once and cached,
-        so a step shuffles only node states and the messages that its aggregation leaves.
+        ``send`` takes up to one row per node, of ``network``, ``node_id``, ``degree`` and at most
+        ``payload_bytes`` more. It returns a copy addressed to each neighbour, and one to the node
+        itself that is marked ``is_own``. The lists are cached. Each task sends for one range of
+        networks, so its messages go to few nodes, and an aggregation combines them before shuffling.
         """
-        lists = self._collect_lists().persist()
+        state_bytes = (self.degrees.measures["n_bytes"] or 0) + payload_bytes * self.degrees.n_rows
+        is_small = state_bytes <= BROADCAST_BYTES.of(self.edges.sparkSession)
+        loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
+        lists = self._collect_lists(both_directions(self.edges).unionByName(loops))
+        if not is_small:
+            lists = self.spread(lists.withColumn("range", F.spark_partition_id()), *self._list_key)
+        lists.persist()
 
         def send(senders: DataFrame) -> DataFrame:
-            payload = [name for name in senders.columns if name not in (*NODE, "degree")]
-            chunked = senders.select(*NODE, *payload, self._each_chunk("degree").alias("chunk"))
-            return lists.join(chunked.hint("shuffle_hash"), _CHUNK).select(
-                "network", F.explode("neighbors").alias("node_id"), *payload
+            payload = [name for name in senders.columns if name not in NODE]
+            chunked = self._per_chunk(senders, "degree")
+            if is_small:
+                loaded = lists.join(F.broadcast(chunked), self._list_key)
+            else:
+                loaded = lists.join(chunked.hint("shuffle_hash"), self._list_key)
+                loaded = loaded.repartitionById(self.n_tasks, "range")
+            return loaded.selectExpr("*", "explode(neighbors) as receiver").selectExpr(
+                "network", "receiver as node_id", "receiver = node_id as is_own", *payload
             )
 
         try:
@@ -115,25 +137,25 @@ class Adjacency:
 
     @cached_property
     def _lists(self) -> Lookup:
-        return Lookup(self._collect_lists(), _CHUNK)
+        return Lookup(self._collect_lists(both_directions(self.edges)), self._list_key)
 
     @cached_property
     def _hubs(self) -> Lookup:
         return Lookup(self.nodes.where(F.col("degree") > self.hub_degree), NODE)
 
-    def _n_chunks(self, degree: str) -> Column:
-        return F.ceil(F.col(degree) / self.hub_degree).cast("int")
+    def _last_chunk(self, degree: str) -> str:
+        return f"int((greatest({degree}, 1) - 1) div {self.hub_degree})"
 
-    def _each_chunk(self, degree: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.greatest(self._n_chunks(degree) - 1, F.lit(0))))
+    def _per_chunk(self, rows: DataFrame, degree: str) -> DataFrame:
+        if not self.has_hubs:
+            return rows
+        return rows.selectExpr("*", f"explode(sequence(0, {self._last_chunk(degree)})) as chunk")
 
-    def _collect_lists(self) -> DataFrame:
-        arcs, n_chunks = both_directions(self.edges), F.lit(1)
+    def _collect_lists(self, arcs: DataFrame) -> DataFrame:
         if self.has_hubs:
-            arcs = self._hubs.attach(arcs, "left")
-            n_chunks = F.coalesce(self._n_chunks("degree"), n_chunks)
-        chunked = arcs.withColumn("chunk", F.pmod(F.hash("neighbor"), n_chunks))
-        grouped = self.spread(chunked, *_CHUNK).groupBy(*_CHUNK)
+            chunk = f"pmod(hash(neighbor), {self._last_chunk('degree')} + 1) as chunk"
+            arcs = self._hubs.attach(arcs, "left").selectExpr("*", chunk)
+        grouped = arcs.repartitionByRange(self.n_tasks, *self._list_key).groupBy(*self._list_key)
         return grouped.agg(F.collect_list("neighbor").alias("neighbors"))
 
     def _with_a_hub(self, pairs: DataFrame) -> DataFrame:
@@ -143,8 +165,8 @@ class Adjacency:
     def _intersect_lists(self, pairs: DataFrame) -> DataFrame:
         """The pairs without a hub, with their ``shared`` neighbours."""
         if self.has_hubs:
-            pairs = self._hubs.attach_ends(pairs, "anti")
-        listed = self._lists.attach_ends(pairs.withColumn("chunk", F.lit(0)))
+            pairs = self._hubs.attach_ends(pairs, "anti").withColumn("chunk", F.lit(0))
+        listed = self._lists.attach_ends(pairs)
         return listed.withColumn("shared", F.array_intersect("src_neighbors", "dst_neighbors"))
 
     def _probe_edges(self, pairs: DataFrame) -> DataFrame:

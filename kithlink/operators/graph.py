@@ -87,8 +87,8 @@ def join_edges(pairs: DataFrame, edges: DataFrame, how: str) -> DataFrame:
 
 def graph_nodes(pairs: DataFrame, attribute_rows: DataFrame) -> DataFrame:
     """Every id of a pair or an attribute row, with its attributes or nulls."""
-    named = name_attributes(attribute_rows)
-    return merge_node_rows(named.unionByName(edge_ends(pairs), allowMissingColumns=True))
+    described = merge_node_rows(name_attributes(attribute_rows))
+    return edge_ends(pairs).distinct().join(described, NODE, "full")
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
@@ -104,26 +104,21 @@ def numbered_graph(edges: DataFrame, attribute_rows: DataFrame) -> Graph:
 
 def graph_size(graph: Graph) -> DataFrame:
     """Each network's ``n_nodes``, ``n_edges``, ``n_loops`` and ``mean_year``."""
-    nodes = graph.nodes.select("network", "node_id", "year")
-    edges = graph.edges.select("network", (F.col("src") == F.col("dst")).alias("is_loop"))
-    return (
-        nodes.unionByName(edges, allowMissingColumns=True)
-        .groupBy("network")
-        .agg(
-            F.count("node_id").alias("n_nodes"),
-            F.count("is_loop").alias("n_edges"),
-            F.count_if("is_loop").alias("n_loops"),
-            mean_known_year(),
-        )
+    nodes = graph.nodes.groupBy("network").agg(F.count("*").alias("n_nodes"), mean_known_year())
+    edges = graph.edges.groupBy("network").agg(
+        F.count("*").alias("n_edges"), F.expr("count_if(src = dst) as n_loops")
     )
+    sizes = nodes.join(edges.hint("merge"), "network", "left").fillna(0, ["n_edges", "n_loops"])
+    return sizes.select("network", "n_nodes", "n_edges", "n_loops", "mean_year")
 
 
 def degrees(edges: DataFrame, further_nodes: DataFrame | None = None) -> DataFrame:
     """The ``degree`` of every end of an edge and of any further nodes. Loops do not count."""
-    ends = edge_ends(edges, (F.col("src") != F.col("dst")).alias("counts"))
-    if further_nodes is not None:
-        ends = ends.unionByName(further_nodes.select(*NODE), allowMissingColumns=True)
-    return ends.groupBy(*NODE).agg(F.count_if("counts").alias("degree"))
+    ends = edge_ends(edges, F.expr("src != dst as counts"))
+    counted = ends.groupBy(*NODE).agg(F.count_if("counts").alias("degree"))
+    if further_nodes is None:
+        return counted
+    return counted.join(further_nodes.select(*NODE).distinct(), NODE, "full").fillna(0, ["degree"])
 
 
 def adjacency_lists(graph: Graph) -> DataFrame:

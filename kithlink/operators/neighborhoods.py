@@ -115,17 +115,15 @@ def pair_distance(pairs: DataFrame, adjacency: Adjacency, farthest: int = 4) ->
     return _attach_pair_values(pairs, known).withColumn("hops", F.expr("if(src = dst, 0, hops)"))
 
 
-def node_clustering(adjacency: Adjacency, nodes: DataFrame) -> DataFrame:
+def node_clustering(adjacency: Adjacency) -> DataFrame:
     """Each node's degree, triangles, and the share of its friends' pairs that are friends."""
     edges = adjacency.spread(adjacency.edges, *PAIR)
     sides = edge_ends(adjacency.count_shared(edges), "n_shared")
+    # Two sides of each of a node's triangles touch the node.
+    triangles = sides.groupBy(*NODE).agg(F.shiftright(F.sum("n_shared"), 1).alias("triangles"))
     return (
-        sides.unionByName(adjacency.nodes, allowMissingColumns=True)
-        .unionByName(nodes.select(*NODE), allowMissingColumns=True)
-        .groupBy(*NODE)
-        # Two sides of each of a node's triangles touch the node.
-        .agg(F.max("degree").alias("degree"), F.shiftright(F.sum("n_shared"), 1).alias("triangles"))
-        .fillna(0, ["degree", "triangles"])
+        adjacency.everyone.join(triangles, NODE, "left")
+        .fillna(0, ["triangles"])
         .withColumn("clustering", share("triangles", n_pairs(F.col("degree"))))
     )
 

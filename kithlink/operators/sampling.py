@@ -15,12 +15,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlink.functions.hashing import TICKET_RANGE, ticket
+from kithlink.background import together
+from kithlink.functions.hashing import TICKET_RANGE, pair_ticket, ticket
 from kithlink.operators.graph import Graph, graph_size, low_and_high, number_nodes
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import repeat_rows
@@ -81,10 +82,8 @@ def sample_positive(edges: DataFrame, sampling: Sampling = Sampling()) -> DataFr
     """Exactly the sampling's fraction of each network's edges, rounded down. Reads them twice."""
     counts = edges.groupBy("network").agg(F.count("*").alias("n_edges"))
     sized = counts.withColumn("sample_size", sampling.sample_size(F.col("n_edges")))
-    stats = Lookup(
-        sized.withColumn("can_sample", F.lit(True)), ["network"], wanted=F.sum("sample_size")
-    )
-    return _winners(stats, lambda margin: _edge_contenders(edges, stats, sampling, margin))
+    stats = _sampled_networks(sized.withColumn("can_sample", F.lit(True)), sampling)
+    return _winners(stats, partial(_edge_contenders, edges, stats))
 
 
 def draw_candidates(stats: DataFrame, n_draws: Column, sampling: Sampling) -> DataFrame:
@@ -114,10 +113,9 @@ class Sampler:
         self.graph = graph
         self.sampling = sampling
         too_dense = F.when(~F.col("can_sample"), F.col("network"))
-        self.stats = Lookup(
+        self.stats = _sampled_networks(
             network_stats(graph, sampling),
-            ["network"],
-            wanted=F.sum(F.when(F.col("can_sample"), F.col("sample_size"))),
+            sampling,
             n_too_dense=F.count(too_dense),
             example=F.min(too_dense),
         )
@@ -138,20 +136,18 @@ class Sampler:
 
     def balanced(self) -> DataFrame:
         """Exactly ``sample_size`` edges and as many non-edges of each network."""
-
-        def edge_contenders(margin: float) -> DataFrame:
-            return _edge_contenders(self.graph.edges, self.stats, self.sampling, margin)
-
+        edge_contenders = partial(_edge_contenders, self.graph.edges, self.stats)
         return _winners(self.stats, edge_contenders, self._non_edge_contenders)
 
-    def with_features(self, pairs: DataFrame) -> DataFrame:
-        """Add vertex numbers and the nine attribute features to pairs of this graph."""
-        profiles = NodeProfiles(self.graph.nodes, self.stats)
-        return profiles.features(pairs.drop("sample_size"))
+    def described(self) -> DataFrame:
+        """The balanced sample with vertex numbers and the nine attribute features."""
+        describe_nodes = partial(NodeProfiles, self.graph.nodes, self.stats)
+        sample, profiles = together(self.balanced, describe_nodes)
+        return profiles.features(sample.drop("sample_size"))
 
     def link_dataset(self) -> DataFrame:
         """The balanced training set: vertex numbers, nine features and a label per pair."""
-        return self.with_features(self.balanced()).select(*LINK_COLUMNS)
+        return self.described().select(*LINK_COLUMNS)
 
     def _non_edge_contenders(self, margin: float) -> DataFrame:
         needed = self.stats.table.where("can_sample and sample_size > 0")
@@ -175,6 +171,13 @@ def link_dataset(graph: Graph, sampling: Sampling = Sampling()) -> DataFrame:
     return Sampler(graph, sampling).link_dataset()
 
 
+def _sampled_networks(stats: DataFrame, sampling: Sampling, **measures: Column) -> Lookup:
+    """The networks with the ``salt`` of their edges' tickets, and the total sample ``wanted``."""
+    salted = stats.withColumn("salt", ticket(sampling.seed, "pos", "network"))
+    wanted = F.sum(F.when(F.col("can_sample"), F.col("sample_size")))
+    return Lookup(salted, ["network"], wanted=wanted, **measures)
+
+
 def _n_possible_draws(sampling: Sampling) -> Column:
     n = F.col("n_nodes").cast("decimal(15, 0)")
     return n * (n - 1) / (2 // sampling.directions)
@@ -194,13 +197,11 @@ def _draw_budget(sampling: Sampling, margin: float) -> Column:
     return F.ceil(_n_possible_draws(sampling).cast("double") * (mean + margin * spread))
 
 
-def _edge_contenders(
-    edges: DataFrame, stats: Lookup, sampling: Sampling, margin: float
-) -> DataFrame:
+def _edge_contenders(edges: DataFrame, stats: Lookup, margin: float) -> DataFrame:
     return (
         stats.attach(edges.select(*PAIR))
         .where("can_sample and sample_size > 0")
-        .withColumns({"label": F.lit(True), "ticket": ticket(sampling.seed, "pos", *PAIR)})
+        .withColumns({"label": F.lit(True), "ticket": pair_ticket("salt", "src", "dst")})
         .withColumn("likely_rank", F.col("ticket") / float(TICKET_RANGE) * F.col("n_edges"))
         .where(_ranks_below(margin))
         .select(*_CONTENDER_COLUMNS)

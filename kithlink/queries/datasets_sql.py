@@ -9,18 +9,41 @@ from kithlink.queries.inputs_sql import (
     TEXT_GRAPH,
 )
 
+# The five primes of the XXH64 hash function.
+_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+
 
 def _ticket(key: str) -> str:
     return f"('0x' || substr(md5(concat_ws(':', 21, {key})), 1, 15))::BIGINT"
 
 
+def _pair_ticket(*numbers: str) -> str:
+    """The top 60 bits of Spark's ``xxhash64`` of bigints, in unsigned 128-bit arithmetic."""
+
+    def times(x: str, factor: int, plus: int = 0, modulus: int = 2**64) -> str:
+        return f"(({x} * {factor}::UHUGEINT + {plus}::UHUGEINT) % {modulus}::UHUGEINT)"
+
+    def rotated(x: str, bits: int) -> str:
+        return times(x, 2**bits, modulus=2**64 - 1)
+
+    def folded(x: str, bits: int) -> str:
+        return f"xor({x}, {x} >> {bits})"
+
+    mixed = f"xor({times('h', 1, _P5 + 8)}, {times(rotated(times('x', _P2), 31), _P1)})"
+    state = times(rotated(mixed, 27), _P1, _P4)
+    final = folded(times(folded(times(folded(state, 33), _P2), 29), _P3), 32)
+    words = ", ".join(f"(({number} + {2**64}) % {2**64})::UHUGEINT" for number in ("42", *numbers))
+    return f"list_reduce([{words}], lambda h, x: {final}) >> 4"
+
+
+_EDGE_TICKET = _pair_ticket(_ticket("'pos', network"), "src", "dst")
+
 _SAMPLES = f"""{NETWORK_SIZES},
 positives AS (
     SELECT network, src, dst, true AS label, sample_size, can_sample
     FROM edges JOIN sizes USING (network)
-    QUALIFY row_number() OVER (
-        PARTITION BY network ORDER BY {_ticket("'pos', network, src, dst")}, src, dst
-    ) <= sample_size),
+    QUALIFY row_number() OVER (PARTITION BY network ORDER BY {_EDGE_TICKET}) <= sample_size),
 positions AS (
     SELECT network, node_id, row_number() OVER (PARTITION BY network ORDER BY node_id) - 1 AS i
     FROM nodes),

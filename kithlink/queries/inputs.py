@@ -68,3 +68,7 @@ class Inputs:
 
     def adjacency(self) -> Adjacency:
         return Adjacency(self.edges())
+
+    def adjacency_of_everyone(self) -> Adjacency:
+        """The adjacency, knowing also of the nodes that occur in no matrix."""
+        return Adjacency(self.edges(), self.table("attribute_rows"))

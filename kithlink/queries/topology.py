@@ -54,8 +54,7 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each person's triangles and the share of their friends who know each other."""
-    data = Inputs(spark, data_dir)
-    return neighborhoods.node_clustering(data.adjacency(), data.nodes())
+    return neighborhoods.node_clustering(Inputs(spark, data_dir).adjacency_of_everyone())
 
 
 def approx_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the people of each network by influence."""
-    data = Inputs(spark, data_dir)
-    return walks.pagerank(data.adjacency(), data.nodes())
+    return walks.pagerank(Inputs(spark, data_dir).adjacency_of_everyone())
 
 
 def rooted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,21 +101,18 @@ def rooted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the densely knit core of each network from its fringe."""
-    data = Inputs(spark, data_dir)
-    return cores.core_numbers(data.adjacency(), data.nodes())
+    return cores.core_numbers(Inputs(spark, data_dir).adjacency_of_everyone())
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each network's people into communities with many friendships inside."""
-    data = Inputs(spark, data_dir)
-    return communities.friend_communities(data.adjacency(), data.nodes())
+    return communities.friend_communities(Inputs(spark, data_dir).adjacency_of_everyone())
 
 
 def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how clearly each network falls into the communities that are found in it."""
     adjacency = Inputs(spark, data_dir).adjacency()
-    found = communities.friend_communities(adjacency, adjacency.nodes)
-    return communities.modularity(adjacency, found)
+    return communities.modularity(adjacency, communities.friend_communities(adjacency))
 
 
 def propagate_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,35 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Settings of a running session. They affect speed, never results.
+TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Iterative jobs run the same generated code many times, and build many column expressions.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lists and sketches are small here, so many fit in memory before sorting has to take over.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Lets the steps of an iteration share their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_AT_START = {
+    **TUNING,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     app_name: str = "kithlink",
@@ -26,5 +37,29 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session leaves unset, for the length of the block.
+
+    Blocks in several threads may overlap; the last to end leaves the session as it was found.
+    """
+    with _lock:
+        borrowed = [
+            key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithlink.background import together
 from kithlink.filesystem import Location, escape_glob
+from kithlink.session import TUNING, defaults
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a table that lasts until the application ends."""
     spark = rows.sparkSession
     path = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with defaults(spark, TUNING):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kithlink.session import defaults
 from kithlink.sources.store import Commit, Store
 from kithlink.staging import stage
 
@@ -49,18 +49,5 @@ def start_stream(
         .trigger(**trigger)
         .option("checkpointLocation", (store.root / "_progress").uri)
     )
-    with _defaults(rows.sparkSession, _STATE_DEFAULTS):
+    with defaults(rows.sparkSession, _STATE_DEFAULTS):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the moment in which a starting query copies the session's."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

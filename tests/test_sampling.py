@@ -1,9 +1,11 @@
 """Features and samples, on a six-node network worked out by hand and on generated ones."""
 
+import hashlib
 from collections import Counter
 from itertools import combinations
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from kithlink import schema
@@ -63,8 +65,14 @@ def test_features_of_known_and_unknown_values(spark, tiny):
 
 
 def test_the_default_seed_draws_these_pairs(tiny):
+    def edge_ticket(edge):
+        state = 42
+        for number in (int(hashlib.md5(b"21:pos:tiny").hexdigest()[:15], 16), *edge):
+            state = xxhash.xxh64_intdigest(number.to_bytes(8, "little"), seed=state)
+        return state
+
     sample = Sampler(tiny, Sampling(0.8)).balanced()
-    assert drawn(sample, True) == {(0, 2), (3, 4), (0, 1), (1, 2)}
+    assert drawn(sample, True) == set(sorted(TINY_EDGES, key=edge_ticket)[:4])
     assert drawn(sample, False) == {(3, 5), (5, 3), (3, 1), (5, 4)}
 
 
