@@ -99,10 +99,12 @@ def _best_mergers(links: DataFrame, totals: Lookup) -> DataFrame:
     volumes = edge_ends(links, "weight").groupBy(*NODE).agg(F.sum("weight").alias("volume"))
     sized = Lookup(totals.attach(volumes), NODE).attach_ends(without_loops(links))
     gain = F.expr("weight - src_volume * (dst_volume / src_total)")
+    # Both ends break a tie alike, so the best pair of a network always chooses each other.
+    merit = F.struct("gain", F.expr("xxhash64(node_id ^ neighbor)"), "neighbor")
     choices = (
         both_directions(sized.withColumn("gain", gain).where("gain > 0"), "gain")
         .groupBy(*NODE)
-        .agg(F.max(F.struct("gain", F.expr("xxhash64(node_id ^ neighbor)"), "neighbor")).alias("top"))
+        .agg(F.max(merit).alias("top"))
         .withColumns(low_and_high("node_id", "top.neighbor"))
     )
     mutual = choices.groupBy(*PAIR).agg(F.max("top.gain").alias("gain"), F.count("*").alias("n"))

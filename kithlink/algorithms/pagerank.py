@@ -24,7 +24,7 @@ def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-
     Every node is given a mass of ``1 - damping`` plus the damped inflow from its neighbours; the
     scores are these masses divided by their network's total. If no node's equation is off by more
     than ``tolerance`` times that base mass, no mass is off by more than that share of itself.
-    Because the graph is undirected, Chebyshev acceleration gets there in a third of the plain steps.
+    On an undirected graph, Chebyshev acceleration gets there in a third of the plain steps.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie from 0 to under 1, and the tolerance above 0")

@@ -20,12 +20,13 @@ def propagate_year(graph: Graph, tolerance: float = 0.01) -> DataFrame:
     """Give each node of unknown year the mean over its neighbours, known years staying fixed.
 
     That is a linear system in the graph's Laplacian for each network. All are solved together by
-    conjugate gradients, in the form with one reduction per step (Chronopoulos and Gear 1989). Unlike
-    repeated averaging, it stays fast on long chains and where few years are known. Nodes with no
-    path to a known year keep the network's mean. The graph is read several times.
+    conjugate gradients, in the form with one reduction per step (Chronopoulos and Gear 1989).
+    Unlike repeated averaging, it stays fast on long chains and where few years are known. Nodes
+    with no path to a known year keep the network's mean. The nodes are read several times.
     """
     means = Lookup(mean_year(graph.nodes).fillna(0.0), ["network"])
-    known = means.attach(graph.nodes.where("year != 0")).selectExpr(*NODE, "year - mean_year as lead")
+    dated = means.attach(graph.nodes.where("year != 0"))
+    known = dated.selectExpr(*NODE, "year - mean_year as lead")
     edges = stage(
         Lookup(known, NODE)
         .attach_ends(without_loops(graph.edges), "left")

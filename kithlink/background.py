@@ -1,4 +1,4 @@
-"""Runs independent Spark actions side by side, so that one fills the cores the other leaves idle."""
+"""Runs independent Spark actions side by side, so that one fills the cores another leaves idle."""
 
 from __future__ import annotations
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -36,13 +36,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
-def convert(spark: SparkSession, options: argparse.Namespace) -> None:
+def convert(spark: SparkSession, options: Namespace) -> None:
     """Convert a corpus of MAT files to Pajek files and nodelists, or to CSV tables."""
     job = conversion.convert_to_pajek if options.format == "pajek" else conversion.convert_to_csv
     job(read_corpus(spark, options.corpus), options.output, options.limit)
 
 
-def build_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
+def build_dataset(spark: SparkSession, options: Namespace) -> None:
     """Build one network's training set from its Pajek file and nodelist."""
     source = Location(spark, options.data_source)
     name = source.uri.rpartition("/")[2]
@@ -54,7 +54,7 @@ def build_dataset(spark: SparkSession, options: argparse.Namespace) -> None:
     datasets.build_dataset(*lines, network, options.data_output, _sampling(options))
 
 
-def build_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
+def build_datasets(spark: SparkSession, options: Namespace) -> None:
     """Build the training sets of all networks from their Pajek files and nodelists."""
     converted = Store(spark, options.source).folders(conversion.GRAPH_FILES)
     lines = split_by_kind(read_graph_lines(spark, *(converted or [options.source])))
@@ -63,19 +63,19 @@ def build_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
-def mat_to_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
+def mat_to_datasets(spark: SparkSession, options: Namespace) -> None:
     """Go from a corpus of MAT files through stored graphs to training sets."""
     corpus = read_corpus(spark, options.corpus)
     datasets.mat_to_link_datasets(corpus, options.output, _sampling(options))
 
 
-def timing_report(spark: SparkSession, options: argparse.Namespace) -> None:
+def timing_report(spark: SparkSession, options: Namespace) -> None:
     """Write the figures of the run-time report from CSV logs, and print its summary."""
     logs = TimingLogs.from_path(spark, options.logs)
     reports.timing_report(logs, options.output, options.networks).show(truncate=False)
 
 
-def query(spark: SparkSession, options: argparse.Namespace) -> None:
+def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     function = QUERIES[options.name]
     stores_output = "output" in inspect.signature(function).parameters
@@ -86,21 +86,21 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _sampling(options: argparse.Namespace) -> Sampling:
+def _sampling(options: Namespace) -> Sampling:
     return Sampling(options.fraction, options.seed, options.unordered, options.strict)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kithlink", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="kithlink", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    sampling, usual = argparse.ArgumentParser(add_help=False), Sampling()
+    sampling, usual = ArgumentParser(add_help=False), Sampling()
     sampling.add_argument("--fraction", type=float, default=usual.fraction, help="of the edges")
     sampling.add_argument("--seed", type=int, default=usual.seed)
     sampling.add_argument("--unordered", action="store_true", help="lower id first in non-edges")
     sampling.add_argument("--strict", action="store_true", help="fail on too few non-edges")
 
-    def command(run: Callable, *shared: argparse.ArgumentParser, **paths: str):
+    def command(run: Callable, *shared: ArgumentParser, **paths: str) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,6 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence:
         glob = Location(self.spark, f"{escape_glob(self.uri)}/{pattern}")
         return self._fs.globStatus(glob._path) or []

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlink.operators.graph import both_directions, degrees, join_edges, without_loops
+from kithlink.operators.graph import both_directions, degrees, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, tasks_for
@@ -61,9 +61,15 @@ class Adjacency:
         """Share rows among all tasks ahead of a step that multiplies them."""
         return rows.repartition(self.n_tasks, *keys)
 
+    def per_chunk(self, rows: DataFrame, degree: str) -> DataFrame:
+        """Repeat each row for every ``chunk`` of a list of its degree, if there are hubs at all."""
+        if not self.has_hubs:
+            return rows
+        return rows.selectExpr("*", f"explode(sequence(0, {self._last_chunk(degree)})) as chunk")
+
     def lists_of(self, rows: DataFrame, node: str, degree: str) -> DataFrame:
         """Repeat each row for every chunk of its ``node``'s list, given as ``neighbors``."""
-        return self._lists.attach(self._per_chunk(rows, degree), rename={"node_id": node})
+        return self._lists.attach(self.per_chunk(rows, degree), rename={"node_id": node})
 
     def step_from_smaller_end(self, pairs: DataFrame) -> DataFrame:
         """For each pair, every neighbour (``src``) of its smaller end with its other end (``dst``).
@@ -84,22 +90,32 @@ class Adjacency:
         )
 
     def shared_neighbors(self, pairs: DataFrame) -> DataFrame:
-        """A row for each common ``neighbor`` of distinct pairs."""
-        shared = self._intersect_lists(pairs).select(*PAIR, F.explode("shared").alias("neighbor"))
+        """For distinct pairs, a row per common ``neighbor``, and one with null for an edge."""
+        if self.has_hubs:
+            pairs = stage(pairs)
+        shared = self._intersect_lists(pairs).selectExpr(
+            *PAIR, "explode(if(is_edge, array_append(shared, bigint(null)), shared)) as neighbor"
+        )
         if not self.has_hubs:
             return shared
-        return shared.unionByName(self._probe_edges(self._with_a_hub(pairs)))
+        return shared.unionByName(self._probe_hubs(self._with_a_hub(pairs)))
 
     def count_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_shared``, the number of common neighbours. Rows with none may be left out."""
-        n_shared = F.size("shared").cast("bigint").alias("n_shared")
-        counted = self._intersect_lists(pairs).select(*pairs.columns, n_shared)
+        """Add ``n_shared`` neighbours and ``is_edge``. Rows with neither may be left out."""
+        if self.has_hubs:
+            pairs = stage(pairs)
+        counted = self._intersect_lists(pairs).selectExpr(
+            *pairs.columns, "bigint(size(shared)) as n_shared", "is_edge"
+        )
         if not self.has_hubs:
             return counted
-        with_hub = stage(self._with_a_hub(pairs))
-        probed = self._probe_edges(with_hub.select(*PAIR).distinct())
-        counts = Lookup(probed.groupBy(*PAIR).agg(F.count("*").alias("n_shared")), PAIR)
-        return counted.unionByName(counts.attach(with_hub))
+        with_hub = self._with_a_hub(pairs)
+        counts = (
+            self._probe_hubs(with_hub.select(*PAIR).distinct())
+            .groupBy(*PAIR)
+            .agg(F.count("neighbor").alias("n_shared"), F.expr("bool_or(neighbor is null) is_edge"))
+        )
+        return counted.unionByName(Lookup(counts, PAIR).attach(with_hub))
 
     @contextmanager
     def messaging(self, payload_bytes: int = 16) -> Iterator[Send]:
@@ -108,19 +124,18 @@ class Adjacency:
         ``send`` takes up to one row per node, of ``network``, ``node_id``, ``degree`` and at most
         ``payload_bytes`` more. It returns a copy addressed to each neighbour, and one to the node
         itself that is marked ``is_own``. The lists are cached. Each task sends for one range of
-        networks, so its messages go to few nodes, and an aggregation combines them before shuffling.
+        networks, so its messages go to few nodes, and are combined before they are shuffled.
         """
         state_bytes = (self.degrees.measures["n_bytes"] or 0) + payload_bytes * self.degrees.n_rows
         is_small = state_bytes <= BROADCAST_BYTES.of(self.edges.sparkSession)
-        loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
-        lists = self._collect_lists(both_directions(self.edges).unionByName(loops))
+        lists = self._collect_lists(self._arcs_and_loops())
         if not is_small:
             lists = self.spread(lists.withColumn("range", F.spark_partition_id()), *self._list_key)
         lists.persist()
 
         def send(senders: DataFrame) -> DataFrame:
             payload = [name for name in senders.columns if name not in NODE]
-            chunked = self._per_chunk(senders, "degree")
+            chunked = self.per_chunk(senders, "degree")
             if is_small:
                 loaded = lists.join(F.broadcast(chunked), self._list_key)
             else:
@@ -143,14 +158,17 @@ class Adjacency:
     def _hubs(self) -> Lookup:
         return Lookup(self.nodes.where(F.col("degree") > self.hub_degree), NODE)
 
+    @cached_property
+    def _hub_arcs(self) -> Lookup:
+        return Lookup(self._hubs.attach(self._arcs_and_loops(), "semi"), [*NODE, "neighbor"])
+
+    def _arcs_and_loops(self) -> DataFrame:
+        loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
+        return both_directions(self.edges).unionByName(loops)
+
     def _last_chunk(self, degree: str) -> str:
         return f"int((greatest({degree}, 1) - 1) div {self.hub_degree})"
 
-    def _per_chunk(self, rows: DataFrame, degree: str) -> DataFrame:
-        if not self.has_hubs:
-            return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._last_chunk(degree)})) as chunk")
-
     def _collect_lists(self, arcs: DataFrame) -> DataFrame:
         if self.has_hubs:
             chunk = f"pmod(hash(neighbor), {self._last_chunk('degree')} + 1) as chunk"
@@ -163,14 +181,20 @@ class Adjacency:
         return marked.where("coalesce(src_degree, dst_degree) is not null").select(*pairs.columns)
 
     def _intersect_lists(self, pairs: DataFrame) -> DataFrame:
-        """The pairs without a hub, with their ``shared`` neighbours."""
+        """The pairs without a hub, with their ``shared`` neighbours and ``is_edge``."""
         if self.has_hubs:
             pairs = self._hubs.attach_ends(pairs, "anti").withColumn("chunk", F.lit(0))
         listed = self._lists.attach_ends(pairs)
-        return listed.withColumn("shared", F.array_intersect("src_neighbors", "dst_neighbors"))
+        return listed.selectExpr(
+            "*",
+            "array_intersect(src_neighbors, dst_neighbors) as shared",
+            "array_contains(src_neighbors, dst) as is_edge",
+        )
 
-    def _probe_edges(self, pairs: DataFrame) -> DataFrame:
+    def _probe_hubs(self, pairs: DataFrame) -> DataFrame:
+        """Look up the smaller end's neighbours among those of the hub at the other end."""
         steps = self.step_from_smaller_end(self.spread(pairs, *PAIR))
-        return join_edges(steps, self.edges, "semi").selectExpr(
-            "network", "from_src as src", "from_dst as dst", "src as neighbor"
+        found = self._hub_arcs.attach(steps, "semi", {"node_id": "dst", "neighbor": "src"})
+        return found.selectExpr(
+            "network", "from_src as src", "from_dst as dst", "nullif(src, dst) as neighbor"
         )

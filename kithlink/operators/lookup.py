@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from kithlink.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from kithlink.staging import stage, stage_measured
+from kithlink.staging import stage_measured
 
 # Only the hottest keys are salted, which bounds the broadcast list of them. Any other key holds
 # under a ten-thousandth of the rows and is joined whole.
@@ -21,8 +21,9 @@ _PROBES_PER_TASK = 400
 class Lookup:
     """A table with one row per key, staged and measured once, to be attached to other rows.
 
-    It is broadcast if its measured size allows. Beyond that both sides are shuffled, and the rows
-    of each hot key (a huge network, a hub) are dealt out over as many tasks as they need.
+    It is broadcast if its measured size allows. Beyond that both sides are shuffled: of the table
+    only what is asked for, if the rows are few, and with the rows of each hot key (a huge network,
+    a hub) dealt out over as many tasks as they need, if they are many.
 
     Further ``measures`` of the table are taken in the same pass and kept in ``self.measures``.
     """
@@ -51,19 +52,42 @@ class Lookup:
         return self._join(pairs, how, renames)
 
     def _join(self, rows: DataFrame, how: str, renames: list[Mapping[str, str]]) -> DataFrame:
-        joined = rows = rows if self.is_small else stage(rows)
-        for rename in renames:
-            table = self.table.toDF(*[rename.get(name, name) for name in self.table.columns])
-            keys = [rename.get(key, key) for key in self.keys]
-            if self.is_small:
+        views = [self._renamed(names) for names in renames]
+        if self.is_small:
+            joined = rows
+            for table, keys in views:
                 joined = joined.join(F.broadcast(table), keys, how)
-            else:
-                joined = _salted_join(joined, table, keys, how, _hot_keys(rows, keys))
-        return joined
+        else:
+            joined = _shuffled_joins(rows, views, how)
+        return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
+    def _renamed(self, names: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+        """The table and its keys under other names."""
+        table = self.table.toDF(*[names.get(name, name) for name in self.table.columns])
+        return table, [names.get(key, key) for key in self.keys]
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need more than one task, with their number of ``_salts``.
+
+def _shuffled_joins(
+    rows: DataFrame, views: list[tuple[DataFrame, list[str]]], how: str
+) -> DataFrame:
+    spark = rows.sparkSession
+    key_bytes = F.sum(_row_bytes(rows.select(*views[0][1])))
+    rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
+    joined = rows
+    for table, keys in views:
+        if (size["key_bytes"] or 0) <= BROADCAST_BYTES.of(spark):
+            table = table.join(F.broadcast(rows.select(*keys)), keys, "semi")
+        hot = _hot_keys(rows, keys) if size["n_rows"] > ROWS_PER_TASK.of(spark) else None
+        # Keys end in their most telling column, and a sort that begins with it is much cheaper.
+        if hot is None:
+            joined = joined.join(table.hint("merge"), keys[::-1], how)
+        else:
+            joined = _salted_join(joined, table, keys[::-1], how, hot)
+    return joined
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need more than one task, if any, with their number of ``_salts``.
 
     The counts are estimates. They only decide how the rows are spread, never what is joined.
     """
@@ -71,7 +95,9 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     rate = min(1.0, _PROBES_PER_TASK / rows_per_task)
     n_salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("_salts")
     counted = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(n_salts)
-    return stage(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
+    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
+    hot, found = stage_measured(hottest, n_keys=F.count("*"))
+    return hot if found["n_keys"] else None
 
 
 def _salted_join(

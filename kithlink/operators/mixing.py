@@ -49,11 +49,12 @@ def feature_link_rates(graph: Graph) -> DataFrame:
     def has(mask: str, name: str) -> Column:
         return F.col(mask).bitwiseAND(bits[name]) != 0
 
+    shared_values = {name: F.when(has("shared", name), F.col(name)).otherwise(0) for name in names}
     groups = (
         profiles.table.groupBy("network", *names)
         .count()
         .select("*", masks("shared"))
-        .withColumns({name: F.when(has("shared", name), F.col(name)).otherwise(0) for name in names})
+        .withColumns(shared_values)
         .dropna(subset=names)
         .groupBy("network", "shared", *names)
         .agg(n_pairs(F.sum("count")).alias("n_pairs"))

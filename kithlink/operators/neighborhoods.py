@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithlink.functions.hashing import uniform
 from kithlink.functions.numbers import n_pairs, share
 from kithlink.operators.adjacency import Adjacency
-from kithlink.operators.graph import edge_ends, join_edges, low_and_high, without_loops
+from kithlink.operators.graph import edge_ends, low_and_high, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import NODE, PAIR
@@ -36,16 +36,12 @@ def topology_features(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
     The ends are left out of each other's neighbours, so the scores do not show whether the pair is
     an edge itself.
     """
-    distinct = stage(_distinct_pairs(pairs, adjacency))
-    shared = adjacency.degrees.attach(
-        adjacency.shared_neighbors(distinct), rename={"node_id": "neighbor"}
-    )
-    own_edges = join_edges(distinct, adjacency.edges, "semi").withColumn("own_edge", F.lit(1))
+    shared = adjacency.shared_neighbors(_distinct_pairs(pairs, adjacency))
     sums = (
-        shared.unionByName(own_edges, allowMissingColumns=True)
+        adjacency.degrees.attach(shared, "left", {"node_id": "neighbor"})
         .groupBy(*PAIR)
         .agg(
-            F.count("own_edge").alias("own_edge"),
+            F.count_if(F.isnull("neighbor")).alias("own_edge"),
             F.count("neighbor").alias("common_neighbors"),
             F.sum(1 / F.log("degree")).alias("adamic_adar"),
             F.sum(1 / F.col("degree")).alias("resource_allocation"),
@@ -64,38 +60,25 @@ def topology_features(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
 
 
 def count_walks(pairs: DataFrame, adjacency: Adjacency, length: int) -> DataFrame:
-    """The distinct pairs that a walk of exactly ``length`` edges joins, with their ``n_walks``."""
-    if length == 1:
-        edges = join_edges(pairs, adjacency.edges, "semi")
-        return edges.withColumn("n_walks", F.lit(1).cast("bigint"))
-    if length == 2:
-        counted = adjacency.count_shared(pairs).where("n_shared > 0")
-        return counted.withColumnRenamed("n_shared", "n_walks")
+    """The distinct pairs joined by walks of ``length`` edges, three or more, with ``n_walks``."""
     steps = adjacency.step_from_smaller_end(adjacency.spread(pairs, *PAIR))
     if length == 3:
-        continued = count_walks(steps, adjacency, 2)
+        continued = adjacency.count_shared(steps).withColumnRenamed("n_shared", "n_walks")
     else:
         remainders = count_walks(steps.select(*PAIR).distinct(), adjacency, length - 1)
         continued = Lookup(remainders, PAIR).attach(steps)
     totals = continued.groupBy("network", "from_src", "from_dst").agg(F.sum("n_walks"))
-    return totals.toDF(*PAIR, "n_walks")
+    return totals.toDF(*PAIR, "n_walks").where("n_walks > 0")
 
 
-def katz_scores(
-    pairs: DataFrame, adjacency: Adjacency, damping: float = 0.05, longest: int = 3
-) -> DataFrame:
-    """Add ``walks_1`` to ``walks_<longest>`` and their damped sum to the rows of two nodes."""
+def katz_scores(pairs: DataFrame, adjacency: Adjacency, damping: float = 0.05) -> DataFrame:
+    """Add ``walks_1`` to ``walks_3`` and their damped sum to the rows of two different nodes."""
     distinct = stage(_distinct_pairs(pairs, adjacency))
-    names = {length: f"walks_{length}" for length in range(1, longest + 1)}
-    counts = [
-        count_walks(distinct, adjacency, length).withColumn("length", F.lit(length))
-        for length in names
-    ]
-    of_length = [
-        F.sum(F.when(F.col("length") == length, F.col("n_walks"))).alias(name)
-        for length, name in names.items()
-    ]
-    walks = reduce(DataFrame.unionByName, counts).groupBy(*PAIR).agg(*of_length)
+    short = adjacency.count_shared(distinct).selectExpr(
+        *PAIR, "bigint(is_edge) as walks_1", "n_shared as walks_2"
+    )
+    walks = short.join(count_walks(distinct, adjacency, 3).toDF(*PAIR, "walks_3"), PAIR, "full")
+    names = {length: f"walks_{length}" for length in (1, 2, 3)}
     katz = sum(damping**length * F.col(name) for length, name in names.items())
     scored = _attach_pair_values(without_loops(pairs), walks).fillna(0, list(names.values()))
     return scored.withColumn("katz", katz)
@@ -106,12 +89,14 @@ def pair_distance(pairs: DataFrame, adjacency: Adjacency, farthest: int = 4) ->
 
     Each length is tried only on the pairs that no shorter one has joined.
     """
-    known = _distinct_pairs(pairs, adjacency).withColumn("hops", F.lit(None).cast("int"))
-    for length in range(1, farthest + 1):
-        known = stage(known)
-        found = count_walks(known.where("hops is null").select(*PAIR), adjacency, length)
-        both = known.unionByName(found.select(*PAIR, F.lit(length).alias("hops")))
-        known = both.groupBy(*PAIR).agg(F.min("hops").alias("hops"))
+    apart = stage(_distinct_pairs(pairs, adjacency))
+    near = adjacency.count_shared(apart).where("is_edge or n_shared > 0")
+    found = [stage(near.selectExpr(*PAIR, "if(is_edge, 1, 2) as hops"))]
+    for length in range(3, farthest + 1):
+        apart = apart.join(found[-1], PAIR, "anti")
+        joined = count_walks(apart, adjacency, length)
+        found.append(stage(joined.select(*PAIR, F.lit(length).alias("hops"))))
+    known = reduce(DataFrame.union, found).where(F.col("hops") <= farthest)
     return _attach_pair_values(pairs, known).withColumn("hops", F.expr("if(src = dst, 0, hops)"))
 
 
@@ -193,13 +178,11 @@ def similar_neighborhoods(
         .withColumns(low_and_high())
         .select(*PAIR, total.alias("total"))
     )
-    similar = (
+    return (
         adjacency.count_shared(adjacency.spread(candidates, *PAIR).distinct())
-        .select(*PAIR, F.expr("n_shared / (total - n_shared) as jaccard"))
+        .selectExpr(*PAIR, "n_shared / (total - n_shared) as jaccard", "is_edge")
         .where(F.col("jaccard") >= threshold)
     )
-    edges = adjacency.edges.withColumn("is_edge", F.lit(True))
-    return join_edges(similar, edges, "left").fillna(False, ["is_edge"])
 
 
 def _join_in_chunks(smaller: DataFrame, larger: DataFrame, adjacency: Adjacency) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that turn graphs from one stored form into another.
 
-Each writes its tables to a :class:`~kithlink.sources.store.Store` in one commit, so a rerun replaces
-the earlier output as a whole, and returns what it wrote, read back.
+Each writes its tables to a :class:`~kithlink.sources.store.Store` in one commit, so a rerun
+replaces the earlier output as a whole, and returns what it wrote, read back.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from kithlink.sources.nodelist import Nodelist
 from kithlink.sources.store import Store
 
 GRAPH_FILES = "graphs"
-UNSOUND_FILES = Table("quarantine", "file_path string, network string, status string, reason string")
+UNSOUND_FILES = Table(
+    "quarantine", "file_path string, network string, status string, reason string"
+)
 BAD_LINES = Table(
     "quarantine", "network string, file_kind string, line_no bigint, problem string, detail string"
 )

@@ -87,8 +87,8 @@ def refresh_link_datasets(
     """Make the stored training sets those of ``graph`` after all of ``changes``.
 
     A new output first gets the training sets of the unchanged graph. Then only the networks whose
-    stored set does not reflect their net changes are rebuilt; the other networks' files stay as they
-    are. Returns each network's edges before and after, and its stored rows by label.
+    stored set does not reflect their net changes are rebuilt; the other networks' files stay as
+    they are. Returns each network's edges before and after, and its stored rows by label.
     """
     store = Store(changes.sparkSession, output)
     unchanged = F.xxhash64(F.lit(repr(sampling)))
@@ -140,7 +140,7 @@ def _store_sample(store: Store, sampler: Sampler, networks: DataFrame) -> None:
 def _arrival_batches(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """The changes of equally long, consecutive periods of ``received_at``."""
     received = F.col("received_at")
-    first, last = changes.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+    first, last = changes.agg(*[F.unix_micros(end(received)) for end in (F.min, F.max)]).first()
     if first is None:
         return
     period = (last - first) // n_batches + 1

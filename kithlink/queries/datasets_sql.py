@@ -21,11 +21,14 @@ def _ticket(key: str) -> str:
 def _pair_ticket(*numbers: str) -> str:
     """The top 60 bits of Spark's ``xxhash64`` of bigints, in unsigned 128-bit arithmetic."""
 
-    def times(x: str, factor: int, plus: int = 0, modulus: int = 2**64) -> str:
-        return f"(({x} * {factor}::UHUGEINT + {plus}::UHUGEINT) % {modulus}::UHUGEINT)"
+    def wrapped(x: str) -> str:
+        return f"(({x}) & {2**64 - 1}::UHUGEINT)"
+
+    def times(x: str, factor: int, plus: int = 0) -> str:
+        return wrapped(f"{x} * {factor}::UHUGEINT + {plus}::UHUGEINT")
 
     def rotated(x: str, bits: int) -> str:
-        return times(x, 2**bits, modulus=2**64 - 1)
+        return wrapped(f"({x} * {2**64 + 1}::UHUGEINT) >> {64 - bits}")
 
     def folded(x: str, bits: int) -> str:
         return f"xor({x}, {x} >> {bits})"
@@ -89,7 +92,8 @@ SAMPLE_NEGATIVE = f"WITH {DECODED_GRAPH}, {_SAMPLES} SELECT * FROM negatives"
 
 LINK_DATASET = f"WITH {DECODED_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS} {_TRAINING_ROWS}"
 
-LINK_DATASET_WITH_TOPOLOGY = f"""WITH {DECODED_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS}, {PAIR_TOPOLOGY}
+LINK_DATASET_WITH_TOPOLOGY = f"""WITH {DECODED_GRAPH}, {_SAMPLES},
+{DESCRIBED_PAIRS}, {PAIR_TOPOLOGY}
 SELECT network, from_id, to_id, {FEATURE_LIST},
     common_neighbors, jaccard, preferential_attachment, label
 FROM features JOIN topology USING (network, src, dst)"""

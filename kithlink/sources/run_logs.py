@@ -51,7 +51,8 @@ class TimingLogs(NamedTuple):
         body = self.lines.withColumn("line_text", without_carriage_return("line_text")).where(
             "line_no > 1 and line_text != ''"
         )
-        idx, quoted, bare, time = (F.regexp_extract("line_text", _GOOD_LINE, i) for i in range(1, 5))
+        fields = [F.regexp_extract("line_text", _GOOD_LINE, group) for group in range(1, 5)]
+        idx, quoted, bare, time = fields
         network = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare)
         return _tag_variant(body).withColumns(
             {

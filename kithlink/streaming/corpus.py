@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithlink import schema
@@ -26,7 +27,8 @@ def convert_files(files: DataFrame, store: Store, every: str | None = None) -> S
         corpus = DecodedCorpus(batch)
         stored = store.read(NETWORKS).withColumnRenamed("file_path", "stored_path")
         compared = corpus.networks().join(stored, "network", "left")
-        newer = Lookup(compared.where("stored_path is null or file_path > stored_path"), ["network"])
+        is_newer = F.expr("stored_path is null or file_path > stored_path")
+        newer = Lookup(compared.where(is_newer), ["network"])
         nodes, edges = corpus.graph()
         commit.add(UNSOUND_FILES, corpus.quarantine())
         commit.add(NETWORKS, newer.table)

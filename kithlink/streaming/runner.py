@@ -30,9 +30,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``apply`` with the commit to write it to.
 
-    The query runs at the interval ``every``, or without one ends when it has caught up. Its progress
-    is kept in the store's folder, so starting it again goes on where it stopped. If it stopped
-    between a commit and recording that, the batch is recognised and not applied twice.
+    The query runs at the interval ``every``, or without one ends when it has caught up. Its
+    progress is kept in the store's folder, so starting it again goes on where it stopped. If it
+    stopped between a commit and recording that, the batch is recognised and not applied twice.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:

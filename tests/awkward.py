@@ -93,7 +93,8 @@ def _attributes(dice):
 
 
 def _attribute_rows(dice, ids):
-    rows = [("no edges", n, [1, 1, 1, 0, 2, year, 4]) for n, year in enumerate([2005, 0, 2007, 2006])]
+    years = [2005, 0, 2007, 2006]
+    rows = [("no edges", n, [1, 1, 1, 0, 2, year, 4]) for n, year in enumerate(years)]
     rows += [("Chain", n, [1, 2, 3, 4, 0, 0, 6]) for n in (0, 1, 9)]
     rows += [(CHAIN, 3, [1, 1, 1, 1, 1, 2000, 1]), (CHAIN, 8, [1, 1, 1, 1, 1, 2030, 1])]
     for network in (HUBS, SPARSE_IDS, "", "007"):
@@ -171,7 +172,7 @@ def _text_files(dice, graphs):
         listed = [*range(3, len(numbers) + 2), 5, 5, -1]
         good = ["\t".join(map(str, [node, *_attributes(dice)])) for node in listed]
         bad = [None, " ", "1\t2", good[0] + "\t", good[1].replace("\t", " "), good[2] + "\tNA"]
-        nodelists[name] = [good[0], *good[1:8], *bad, good[8] + "\t5\r", *good[9:], "\r", good[0], "x"]
+        nodelists[name] = [*good[:8], *bad, good[8] + "\t5\r", *good[9:], "\r", good[0], "x"]
 
     def numbered(files):
         rows = [(name, 3 * i - 7, text) for name in files for i, text in enumerate(files[name])]
@@ -181,7 +182,8 @@ def _text_files(dice, graphs):
 
 
 def _timing_files():
-    lines = ['0,"Low, ""Old"" Town",12.5', "1, padded ,-3", "2,,1e3", "3,x,", "4,x", "5,", "", '6,"",7']
+    lines = ['0,"Low, ""Old"" Town",12.5', "1, padded ,-3", "2,,1e3", "3,x,", "4,x"]
+    lines += ["5,", "", '6,"",7']
     bad = [",network,time", "7", "8,x,fast", "9,x,1,2", "-1,x,1", "10,x, 1", '11,"open,1']
     return [
         ("logs/1/results.csv", "\n".join([",network,time", *lines, *bad])),
@@ -204,9 +206,9 @@ def _run_log(dice, networks):
 
 
 def _run_events(dice):
-    events = []
+    events, names = [], [HUBS, ' "quoted" ', ""]
     for _ in range(400):
-        run = (dice.randrange(25), dice.choice([HUBS, ' "quoted" ', ""]), dice.choice(["spark", "py"]))
+        run = (dice.randrange(25), dice.choice(names), dice.choice(["spark", "py"]))
         moment = START + timedelta(minutes=20 * dice.randrange(30), microseconds=dice.randrange(2))
         phase = dice.choice(["start", "start", "finish", "finish", "Start"])
         events.append((*run, phase, moment, moment + timedelta(days=dice.randrange(3))))

@@ -1,5 +1,6 @@
 """The jobs that write training sets: their files, restarts and refreshes."""
 
+from collections import Counter
 from itertools import count
 from pathlib import Path
 
@@ -103,8 +104,8 @@ def test_a_refresh_rewrites_only_changed_networks_once(spark, awkward_dir, tmp_p
     graph, changes = data.numbered_graph(), data.table("edge_changes")
     summary = rows(updates.refresh_link_datasets(graph, changes, output, how))
     written = csv_files(output)
-    versions = {name: {p.parts[-3] for p in written if name in p.parts[-2]} for name in ("Sør", "Hub")}
-    assert len(versions["Sør"]) == 1 and len(versions["Hub"]) == 2
+    versions = Counter(path.parent.name for path in written)
+    assert versions[f"network={SPARSE_IDS}"] == 1 and versions["network=Hubs, A+M%3D100%2525"] == 2
     assert {row[0]: row[3] for row in summary}.items() >= {(SPARSE_IDS, False), (HUBS, True)}
 
     assert rows(updates.refresh_link_datasets(graph, changes, output, how)) == summary

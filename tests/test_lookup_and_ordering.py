@@ -44,7 +44,7 @@ def test_a_small_lookup_is_broadcast(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(wide_spark, how):
-    facts = wide_spark.range(600).selectExpr("case when id < 300 then 1 when id > 305 then id end k")
+    facts = wide_spark.range(600).selectExpr("if(id < 300, 1, if(id > 305, id, null)) as k")
     table = wide_spark.range(400).selectExpr("id as k", "-id as v")
     assert rows(Lookup(table, ["k"]).attach(facts, how)) == rows(facts.join(table, "k", how))
 

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import numpy as np
-import pytest
 
 from kithlink import cli
 from kithlink.operators import run_times

@@ -6,7 +6,6 @@ from itertools import combinations
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from kithlink import schema
 from kithlink.operators import sampling
