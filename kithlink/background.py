@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import Future, wait
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark import InheritableThread
 
 
 def in_background(action: Callable[[], Any]) -> Future:
-    """Start an action in a thread that belongs to the caller's job group and scheduler pool."""
+    """Start an action in a thread that shares the caller's context and Spark job group."""
     outcome: Future = Future()
 
     def run() -> None:
@@ -19,7 +20,7 @@ def in_background(action: Callable[[], Any]) -> Future:
         except BaseException as failure:
             outcome.set_exception(failure)
 
-    InheritableThread(run).start()
+    InheritableThread(contextvars.copy_context().run, args=(run,)).start()
     return outcome
 
 

@@ -67,13 +67,19 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"Another writer has created {self.uri}")
 
-    def make_scratch_folder(self, prefix: str) -> Location:
-        """Create a new, uniquely named folder in this one that goes away with the application."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def _matches(self, pattern: str) -> Sequence:
         glob = Location(self.spark, f"{escape_glob(self.uri)}/{pattern}")
         return self._fs.globStatus(glob._path) or []
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder. It goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/kithlink-staging-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -13,7 +13,7 @@ from kithlink.operators.graph import both_directions, degrees, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, tasks_for
-from kithlink.staging import stage, stage_measured
+from kithlink.staging import lasting, stage, stage_measured
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -151,14 +151,17 @@ class Adjacency:
             lists.unpersist()
 
     @cached_property
+    @lasting()
     def _lists(self) -> Lookup:
         return Lookup(self._collect_lists(both_directions(self.edges)), self._list_key)
 
     @cached_property
+    @lasting()
     def _hubs(self) -> Lookup:
         return Lookup(self.nodes.where(F.col("degree") > self.hub_degree), NODE)
 
     @cached_property
+    @lasting()
     def _hub_arcs(self) -> Lookup:
         return Lookup(self._hubs.attach(self._arcs_and_loops(), "semi"), [*NODE, "neighbor"])
 

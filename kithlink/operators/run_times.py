@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import exact_quantiles, rank_within, repeat_rows, top_per_group
 from kithlink.settings import full_width
 
+LOG_COLUMNS = ["idx", "network", "time_ms", "variant"]
 RUN = ["run_id", "network", "variant"]
 # The new and the old variant of the job.
 VARIANTS = ("spark", "py")
@@ -23,6 +25,11 @@ PERCENTILES = (25, 50, 75, 95, 99)
 _NEGLIGIBLE_DENSITY = 1e-36
 
 
+def union_run_logs(*logs: DataFrame) -> DataFrame:
+    """The runs of several logs, stacked. Equal rows all count."""
+    return reduce(DataFrame.union, [log.select(*LOG_COLUMNS) for log in logs])
+
+
 def timed(log: DataFrame) -> DataFrame:
     """The runs with a finite time."""
     return log.where(is_finite("time_ms"))

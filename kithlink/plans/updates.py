@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlink import schema
+from kithlink.background import together
 from kithlink.operators import changes as edits
 from kithlink.operators.attributes import merge_node_rows
 from kithlink.operators.graph import Graph, edge_ends, graph_size
@@ -92,33 +93,36 @@ def refresh_link_datasets(
     """
     store = Store(changes.sparkSession, output)
     unchanged = F.xxhash64(F.lit(repr(sampling)))
-    if store.is_empty():
-        sampler = Sampler(graph, sampling)
-        _store_sample(store, sampler, sampler.stats.table.withColumn("revision", unchanged))
-
     effective = stage(edits.effective_changes(changes, graph.edges))
     differences = effective.groupBy("network").agg(
         F.bit_xor(F.xxhash64("src", "dst")).alias("difference")
     )
+    stored = store.read(SAMPLED_NETWORKS).selectExpr("network", "revision as stored_revision")
     networks = stage(
         graph_size(graph)
         .join(differences, "network", "full")
+        .join(stored, "network", "left")
         .select(
             "network",
             F.coalesce("n_edges", F.lit(0)).alias("edges_before"),
             F.col("difference").isNotNull().alias("rebuilt"),
+            F.coalesce("stored_revision", unchanged).alias("stored_revision"),
             unchanged.bitwiseXOR(F.coalesce("difference", F.lit(0))).alias("revision"),
         )
     )
-    outdated = networks.join(store.read(SAMPLED_NETWORKS), ["network", "revision"], "anti")
-    stale = Lookup(outdated.select("network", "revision"), ["network"])
+    stale = Lookup(networks.where("revision != stored_revision"), ["network"])
+
+    def store_unchanged() -> None:
+        if store.is_empty():
+            sampler = Sampler(graph, sampling)
+            sizes = sampler.stats.table.withColumn("revision", unchanged)
+            _store_samples(store, sizes, sampler.link_dataset())
+
     if stale.n_rows:
-        newcomers = edge_ends(effective.where("is_edge"))
-        nodes = graph.nodes.unionByName(newcomers, allowMissingColumns=True)
-        edges = stale.attach(edits.apply_changes(graph.edges, effective), "semi")
-        changed = Graph(merge_node_rows(stale.attach(nodes, "semi")), stage(edges))
-        sampler = Sampler(changed, sampling)
-        _store_sample(store, sampler, stale.table.join(sampler.stats.table, "network", "left"))
+        _, rebuilt = together(store_unchanged, lambda: _resample(graph, effective, stale, sampling))
+        _store_samples(store, *rebuilt)
+    else:
+        store_unchanged()
 
     label = F.col("label")
     counts = (
@@ -131,10 +135,21 @@ def refresh_link_datasets(
     return summary.select("network", "edges_before", "edges_after", "rebuilt", "n_true", "n_false")
 
 
-def _store_sample(store: Store, sampler: Sampler, networks: DataFrame) -> None:
+def _resample(
+    graph: Graph, effective: DataFrame, stale: Lookup, sampling: Sampling
+) -> tuple[DataFrame, DataFrame]:
+    """The stale networks with their sizes after the changes, and their new training sets."""
+    newcomers = edge_ends(effective.where("is_edge"))
+    nodes = graph.nodes.unionByName(newcomers, allowMissingColumns=True)
+    edges = stale.attach(edits.apply_changes(graph.edges, effective), "semi")
+    sampler = Sampler(Graph(merge_node_rows(stale.attach(nodes, "semi")), stage(edges)), sampling)
+    return stale.table.join(sampler.stats.table, "network"), stage(sampler.link_dataset())
+
+
+def _store_samples(store: Store, networks: DataFrame, links: DataFrame) -> None:
     with store.commit() as commit:
         commit.add(SAMPLED_NETWORKS, networks)
-        commit.add(CURRENT_LINKS, sampler.link_dataset())
+        commit.add(CURRENT_LINKS, links)
 
 
 def _arrival_batches(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:

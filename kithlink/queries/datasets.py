@@ -11,6 +11,12 @@ from kithlink.queries.inputs import Inputs
 from kithlink.staging import output_folder, stage
 
 
+def enrich_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the attributes of both ends of every candidate pair, and its network's mean year."""
+    data = Inputs(spark, data_dir)
+    return pairs.NodeProfiles(data.described_nodes()).enrich_pairs(data.table("candidate_pairs"))
+
+
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the nine attribute features of every candidate pair."""
     data = Inputs(spark, data_dir)
@@ -18,6 +24,11 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("pair_id", *LINK_COLUMNS)
 
 
+def distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ordered candidate pair once, with its first id and how often it was drawn."""
+    return pairs.distinct_candidates(Inputs(spark, data_dir).table("candidate_pairs"), "pair_id")
+
+
 def reject_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the candidate pairs to the distinct ones that are true non-edges."""
     data = Inputs(spark, data_dir)
@@ -29,6 +40,13 @@ def sample_positive(spark: SparkSession, data_dir: str, how: Sampling = Sampling
     return sampling.sample_positive(stage(Inputs(spark, data_dir).edges()), how)
 
 
+def draw_candidates(spark: SparkSession, data_dir: str, how: Sampling = Sampling()) -> DataFrame:
+    """Draw one uniform pair of node positions for each edge in a network's sample."""
+    stats = sampling.network_stats(Inputs(spark, data_dir).graph(), how)
+    draws = sampling.draw_candidates(stats, stats["sample_size"], how)
+    return draws.select("network", "draw", "src", "dst")
+
+
 def sample_negative(
     spark: SparkSession, data_dir: str, output: str | None = None, how: Sampling = Sampling()
 ) -> DataFrame:

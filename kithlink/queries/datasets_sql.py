@@ -2,9 +2,10 @@
 
 from kithlink.queries.inputs_sql import (
     DECODED_GRAPH,
+    DESCRIBED_PAIRS,
     FEATURE_LIST,
+    MEAN_YEARS,
     NETWORK_SIZES,
-    DESCRIBED_PAIRS,
     PAIR_TOPOLOGY,
     TEXT_GRAPH,
 )
@@ -41,6 +42,9 @@ def _pair_ticket(*numbers: str) -> str:
 
 
 _EDGE_TICKET = _pair_ticket(_ticket("'pos', network"), "src", "dst")
+_DRAW = f"""
+    {_ticket("'x', network, draw")} % n_nodes AS x,
+    {_ticket("'y', network, draw")} % (n_nodes - 1) AS y"""
 
 _SAMPLES = f"""{NETWORK_SIZES},
 positives AS (
@@ -51,8 +55,7 @@ positions AS (
     SELECT network, node_id, row_number() OVER (PARTITION BY network ORDER BY node_id) - 1 AS i
     FROM nodes),
 draws AS (
-    SELECT network, sample_size, draw, {_ticket("'x', network, draw")} % n_nodes AS x,
-        {_ticket("'y', network, draw")} % (n_nodes - 1) AS y
+    SELECT network, sample_size, draw, {_DRAW}
     FROM (
         SELECT *, unnest(range(
             (4 * sample_size + 64) * n_nodes * n_nodes // (n_non_edges - sample_size + 1))) AS draw
@@ -77,6 +80,28 @@ _TRAINING_ROWS = f"SELECT network, from_id, to_id, {FEATURE_LIST}, label FROM fe
 PAIR_FEATURES = f"""WITH {DECODED_GRAPH}, pairs AS (FROM candidate_pairs), {DESCRIBED_PAIRS}
 SELECT pair_id, network, from_id, to_id, {FEATURE_LIST}, label FROM features"""
 
+_END_ATTRIBUTES = ", ".join(
+    f"{end}.{name} AS {end}_{name}"
+    for end in ("src", "dst")
+    for name in ("student_fac", "gender", "major_index", "dorm", "year", "high_school")
+)
+
+ENRICH_PAIRS = f"""WITH {DECODED_GRAPH}, {MEAN_YEARS}
+SELECT p.*, mean_year, {_END_ATTRIBUTES}
+FROM candidate_pairs p
+LEFT JOIN mean_years m ON m.network = p.network
+LEFT JOIN raw_nodes src ON src.network = p.network AND src.node_id = p.src
+LEFT JOIN raw_nodes dst ON dst.network = p.network AND dst.node_id = p.dst"""
+
+DISTINCT_CANDIDATES = """
+SELECT network, src, dst, min(pair_id) AS pair_id, count(*) AS n_draws
+FROM candidate_pairs GROUP BY ALL"""
+
+DRAW_CANDIDATES = f"""WITH {DECODED_GRAPH}, {NETWORK_SIZES}
+SELECT network, draw, x AS src, y + (y >= x)::INT AS dst
+FROM (SELECT network, draw, {_DRAW} FROM (SELECT *, unnest(range(sample_size)) AS draw FROM sizes))
+"""
+
 REJECT_EDGES = f"""WITH {DECODED_GRAPH}
 SELECT network, src, dst, min(pair_id) AS first_pair_id, count(*) AS n_draws,
     row_number() OVER (PARTITION BY network ORDER BY min(pair_id)) AS draw_rank

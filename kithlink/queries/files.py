@@ -80,6 +80,17 @@ def validate_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return GraphFiles(*Inputs(spark, data_dir).graph_lines()).validate()
 
 
+def relabel_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each Pajek file's vertices from 0 in the order of their lines."""
+    vertices = GraphFiles(*Inputs(spark, data_dir).graph_lines()).vertices
+    return vertices.select("network", "vertex_id", "vertex_label", "node_id")
+
+
+def simplify_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the Pajek files' arcs and parallel edges into undirected edges between node ids."""
+    return GraphFiles(*Inputs(spark, data_dir).graph_lines()).graph().edges.drop("weight")
+
+
 def load_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the text files' graphs as tables, and return each node with its neighbours."""
     files = GraphFiles(*Inputs(spark, data_dir).graph_lines())

@@ -21,6 +21,10 @@ FROM records WHERE kind <> 'header'"""
 
 READ_NODELIST = f"WITH {NODELIST_RECORDS} SELECT * FROM listed"
 
+RELABEL_NODES = f"WITH {TEXT_GRAPH} SELECT * FROM vertices"
+
+SIMPLIFY_EDGES = f"WITH {TEXT_GRAPH} SELECT * FROM edges"
+
 LOAD_GRAPH = f"""WITH {TEXT_GRAPH}, {NEIGHBOR_LISTS}
 SELECT network, node_id, vertex_id, vertex_label, {ATTRIBUTE_LIST}, coalesce(ids, []) AS neighbors
 FROM vertices LEFT JOIN listed USING (network, node_id) LEFT JOIN lists USING (network, node_id)"""

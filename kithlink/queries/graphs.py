@@ -21,6 +21,11 @@ def validate_attribute_rows(spark: SparkSession, data_dir: str, strict: bool = F
     return attributes.validate_attribute_rows(rows, strict)
 
 
+def expand_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each well-formed attribute row into seven named columns."""
+    return Inputs(spark, data_dir).described_nodes()
+
+
 def attribute_partition(
     spark: SparkSession, data_dir: str, names: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
@@ -46,6 +51,16 @@ def matrix_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.matrix_to_edges(Inputs(spark, data_dir).table("matrix_entries"))
 
 
+def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each network's nodes and edges."""
+    return graph.graph_size(Inputs(spark, data_dir).graph()).select("network", "n_nodes", "n_edges")
+
+
+def mean_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean known year of each network that has any."""
+    return attributes.mean_year(Inputs(spark, data_dir).described_nodes()).dropna()
+
+
 def network_stats(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """Give each network its size, mean year and sample size."""
     return sampling.network_stats(Inputs(spark, data_dir).graph(), sampling.Sampling(fraction))

@@ -3,11 +3,11 @@
 from kithlink.queries.inputs_sql import (
     ATTRIBUTE_LIST,
     DECODED_GRAPH,
+    DESCRIBED_PAIRS,
     MEAN_YEARS,
     NEIGHBOR_LISTS,
     NETWORK_SIZES,
     NODE_VALUES,
-    DESCRIBED_PAIRS,
     for_attributes,
 )
 
@@ -37,6 +37,10 @@ SELECT DISTINCT network, node_id, len(attrs)::INT AS width,
         WHEN width > 7 THEN 'too_long' WHEN n_null > 0 THEN 'null_value' END AS problem
 FROM attribute_rows WHERE problem IS NOT NULL"""
 
+EXPAND_ATTRIBUTES = f"""
+SELECT DISTINCT network, node_id, {for_attributes("attrs[{i}] AS {name}")}
+FROM attribute_rows WHERE len(attrs) = 7"""
+
 ATTRIBUTE_PARTITION = for_attributes(
     """SELECT network, node_id, '{name}' AS attribute, attrs[{i}] AS attr_value
     FROM attribute_rows WHERE len(attrs) = 7""",
@@ -52,6 +56,10 @@ SELECT network, src::VARCHAR AS source, dst::VARCHAR AS target FROM edges"""
 
 MATRIX_TO_EDGES = f"WITH {DECODED_GRAPH} SELECT * FROM edges"
 
+GRAPH_SIZE = f"WITH {DECODED_GRAPH}, {NETWORK_SIZES} SELECT network, n_nodes, n_edges FROM sizes"
+
+MEAN_YEAR = f"WITH {DECODED_GRAPH}, {MEAN_YEARS} SELECT * FROM mean_years"
+
 NETWORK_STATS = f"""WITH {DECODED_GRAPH}, {MEAN_YEARS}, {NETWORK_SIZES}
 SELECT network, n_nodes, n_edges, n_loops, mean_year, sample_size, n_non_edges, can_sample
 FROM sizes LEFT JOIN mean_years USING (network)"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithlink.operators import run_times
 from kithlink.plans import reports
 from kithlink.queries.inputs import Inputs
+from kithlink.sources.run_logs import good_runs
 from kithlink.sources.tables import read_table
 from kithlink.staging import output_folder
 
@@ -25,6 +26,12 @@ def read_run_logs(spark: SparkSession, data_dir: str, output: str | None = None)
     return reports.load_run_logs(logs, output_folder(spark, "read_run_logs", output))
 
 
+def union_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the runs of the CSV logs and those that are loaded already."""
+    data = Inputs(spark, data_dir)
+    return run_times.union_run_logs(good_runs(data.timing_logs().parse()), data.table("run_log"))
+
+
 def timing_report(
     spark: SparkSession,
     data_dir: str,

@@ -45,6 +45,9 @@ FROM runs WHERE finished >= started"""
 
 READ_RUN_LOGS = f"WITH {_LOG_LINES} SELECT * FROM lines WHERE idx IS NOT NULL"
 
+UNION_RUN_LOGS = f"""WITH {_LOG_LINES}
+SELECT idx, network, time_ms, variant FROM lines WHERE idx IS NOT NULL UNION ALL FROM run_log"""
+
 TIMING_REPORT = f"""WITH {_LOG_LINES}
 SELECT f.variant, count(DISTINCT f.file_path) AS n_files, count(idx) AS n_rows,
     count(l.file_path) - count(idx) AS n_bad, count(network) AS n_named,

@@ -2,9 +2,9 @@
 
 from kithlink.queries.inputs_sql import (
     DECODED_GRAPH,
+    DESCRIBED_PAIRS,
     FEATURE_LIST,
     MATCHED_RUNS,
-    DESCRIBED_PAIRS,
     VALID_CHANGES,
 )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlink.filesystem import Location, escape_glob
@@ -29,7 +29,7 @@ class TimingLogs(NamedTuple):
     @classmethod
     def from_texts(cls, texts: DataFrame) -> TimingLogs:
         """From a table with each file's ``file_path`` and whole ``content``."""
-        logs = _tag_variant(texts)
+        logs = tag_variant(texts)
         lines = logs.select("file_path", F.posexplode(F.split("content", "\n"))).selectExpr(
             "file_path", "pos + 1L as line_no", "col as line_text"
         )
@@ -44,7 +44,7 @@ class TimingLogs(NamedTuple):
             return cls.from_texts(reader.parquet(escape_glob(path)))
         names = "{" + ",".join(VARIANT_OF_FILE) + "}"
         lines = read_numbered_lines(spark, [path], names, lambda file: {"file_path": file})
-        return cls(_tag_variant(lines.where("line_no = 1").select("file_path")), lines)
+        return cls(tag_variant(lines.where("line_no = 1").select("file_path")), lines)
 
     def parse(self) -> DataFrame:
         """Each non-empty line below a header, tagged by variant. A bad line's ``idx`` is null."""
@@ -54,7 +54,7 @@ class TimingLogs(NamedTuple):
         fields = [F.regexp_extract("line_text", _GOOD_LINE, group) for group in range(1, 5)]
         idx, quoted, bare, time = fields
         network = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare)
-        return _tag_variant(body).withColumns(
+        return tag_variant(body).withColumns(
             {
                 "idx": idx.try_cast("bigint"),
                 "network": F.nullif(network, F.lit("")),
@@ -63,6 +63,13 @@ class TimingLogs(NamedTuple):
         )
 
 
+def tag_variant(rows: DataFrame) -> DataFrame:
+    """Add the ``variant`` that each row's ``file_path`` stands for, and drop other files' rows."""
+    variants = F.create_map(*[F.lit(text) for item in VARIANT_OF_FILE.items() for text in item])
+    variant = F.try_element_at(variants, file_name("file_path"))
+    return rows.withColumn("variant", variant).where("variant is not null")
+
+
 def good_runs(parsed: DataFrame) -> DataFrame:
     """The runs among the lines of :meth:`TimingLogs.parse`."""
     runs = parsed.where("idx is not null")
@@ -100,12 +107,3 @@ def read_run_log(spark: SparkSession, path: str, by_variant: bool = False) -> Da
     return spark.read.csv(
         escape_glob(path), schema, header=True, escape='"', multiLine=True, mode="FAILFAST"
     )
-
-
-def _variant(path: Column | str) -> Column:
-    variants = F.create_map(*[F.lit(text) for item in VARIANT_OF_FILE.items() for text in item])
-    return F.try_element_at(variants, file_name(path))
-
-
-def _tag_variant(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("variant", _variant("file_path")).where("variant is not null")

@@ -10,16 +10,21 @@ import functools
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithlink.background import together
-from kithlink.filesystem import Location, escape_glob
+from kithlink.filesystem import ScratchFolder, escape_glob
 from kithlink.session import TUNING, defaults
 
 log = logging.getLogger(__name__)
 
+_temporary_folder: ContextVar[ScratchFolder | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -40,13 +45,17 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a table that lasts until the application ends."""
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a table, read by their session or by ``reader``.
+
+    The table lasts until the application ends, unless it is staged in a :func:`temporary` block.
+    """
     spark = rows.sparkSession
-    path = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _temporary_folder.get() or _lasting_folder(spark, shared_folder(spark))
+    path = f"{folder.uri}/{uuid.uuid4().hex}"
     with defaults(spark, TUNING):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return (reader or spark).read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -61,6 +70,28 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     return stage(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged in the block at its end, as a job that never ends has to."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
+
+
+@contextmanager
+def lasting() -> Iterator[None]:
+    """Keep what is staged in the block, even within a :func:`temporary` one."""
+    token = _temporary_folder.set(None)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+
+
 @functools.lru_cache(maxsize=16)
-def _staging_folder(spark: SparkSession, shared: str) -> str:
-    return Location(spark, shared).make_scratch_folder("kithlink-staging").uri
+def _lasting_folder(spark: SparkSession, shared: str) -> ScratchFolder:
+    return ScratchFolder(spark, shared)

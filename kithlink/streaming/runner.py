@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithlink.session import defaults
 from kithlink.sources.store import Commit, Store
-from kithlink.staging import stage
+from kithlink.staging import stage, temporary
 
 # No job may drop a late row, so state cannot expire. RocksDB keeps it on disk rather than in the
 # heap, and checkpoints only what changed. A session's own choice of these settings is kept.
@@ -36,11 +36,13 @@ def start_stream(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be computed too, or the state behind it would not advance.
-        batch = stage(batch)
-        if not store.has_batch(batch_id):
-            with store.commit(batch_id) as commit:
-                apply(batch, commit)
+        with temporary(store.spark):
+            # A replayed batch must be computed too, or the state behind it would not advance.
+            # The store's session reads it, because the stream's own has no adaptive execution.
+            batch = stage(batch, reader=store.spark)
+            if not store.has_batch(batch_id):
+                with store.commit(batch_id) as commit:
+                    apply(batch, commit)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (

@@ -4,6 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from kithlink import staging
+from kithlink.filesystem import Location
+from kithlink.session import defaults
 from kithlink.sources.folders import Table
 from kithlink.sources.store import Store
 from tests.support import rows
@@ -72,6 +74,27 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(str(shared) in path for path in staging.stage(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_go_with_their_block_and_lasting_ones_stay(spark):
+    with staging.temporary(spark):
+        (brief,) = staging.stage_all(spark.range(3))
+        with staging.lasting():
+            kept = staging.stage(spark.range(3))
+        assert brief.count() == 3
+    assert not any(Location(spark, path).exists() for path in brief.inputFiles())
+    assert kept.count() == 3
+
+
+def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
+    session = spark.newSession()
+    session.conf.set("example.chosen", "mine")
+    settings = {"example.chosen": "default", "example.open": "default"}
+    with defaults(session, settings):
+        with defaults(session, settings):
+            pass
+        assert [session.conf.get(key) for key in settings] == ["mine", "default"]
+    assert [session.conf.get(key, None) for key in settings] == ["mine", None]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
