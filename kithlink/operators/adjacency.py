@@ -117,6 +117,11 @@ class Adjacency:
         )
         return counted.unionByName(Lookup(counts, PAIR).attach(with_hub))
 
+    def mark_hub_edges(self, pairs: DataFrame) -> DataFrame:
+        """Add ``is_edge`` to pairs whose ``dst`` is a hub."""
+        marked = self._hub_arcs.attach(pairs, "left", {"node_id": "dst", "neighbor": "src"})
+        return marked.fillna(False, ["is_edge"])
+
     @contextmanager
     def messaging(self, payload_bytes: int = 16) -> Iterator[Send]:
         """Provide ``send`` to an iterative algorithm, which must stage its result in the block.
@@ -128,7 +133,8 @@ class Adjacency:
         """
         state_bytes = (self.degrees.measures["n_bytes"] or 0) + payload_bytes * self.degrees.n_rows
         is_small = state_bytes <= BROADCAST_BYTES.of(self.edges.sparkSession)
-        lists = self._collect_lists(self._arcs_and_loops())
+        loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
+        lists = self._collect_lists(both_directions(self.edges).unionByName(loops))
         if not is_small:
             lists = self.spread(lists.withColumn("range", F.spark_partition_id()), *self._list_key)
         lists.persist()
@@ -163,11 +169,8 @@ class Adjacency:
     @cached_property
     @lasting()
     def _hub_arcs(self) -> Lookup:
-        return Lookup(self._hubs.attach(self._arcs_and_loops(), "semi"), [*NODE, "neighbor"])
-
-    def _arcs_and_loops(self) -> DataFrame:
-        loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
-        return both_directions(self.edges).unionByName(loops)
+        arcs = self._hubs.attach(both_directions(self.edges), "semi")
+        return Lookup(arcs.withColumn("is_edge", F.lit(True)), [*NODE, "neighbor"])
 
     def _last_chunk(self, degree: str) -> str:
         return f"int((greatest({degree}, 1) - 1) div {self.hub_degree})"
@@ -197,7 +200,7 @@ class Adjacency:
     def _probe_hubs(self, pairs: DataFrame) -> DataFrame:
         """Look up the smaller end's neighbours among those of the hub at the other end."""
         steps = self.step_from_smaller_end(self.spread(pairs, *PAIR))
-        found = self._hub_arcs.attach(steps, "semi", {"node_id": "dst", "neighbor": "src"})
+        found = self.mark_hub_edges(steps).where("is_edge or src = dst")
         return found.selectExpr(
             "network", "from_src as src", "from_dst as dst", "nullif(src, dst) as neighbor"
         )

@@ -78,11 +78,15 @@ def edge_ends(pairs: DataFrame, *keep: Column | str) -> DataFrame:
 
 def join_edges(pairs: DataFrame, edges: DataFrame, how: str) -> DataFrame:
     """Join pairs, given in either order, to a table with one row per unordered pair."""
-    # The ids lead the key because they tell rows apart, which makes the join's sort cheap.
-    keys = ["_low", "_high", "network"]
-    keyed = pairs.withColumns({"_low": F.least("src", "dst"), "_high": F.greatest("src", "dst")})
-    table = edges.withColumnsRenamed({"src": "_low", "dst": "_high"})
-    return keyed.join(table.hint("merge"), keys, how).drop("_low", "_high")
+    keys = ["_hash", "_low", "_high", "network"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        low, high = F.least("src", "dst"), F.greatest("src", "dst")
+        # A hash leads the key because it tells rows apart, which makes the join's sort cheap.
+        return rows.withColumns(dict(zip(keys, (F.xxhash64("network", low, high), low, high))))
+
+    table = keyed(edges).drop("src", "dst").hint("merge")
+    return keyed(pairs).join(table, keys, how).drop(*keys[:3])
 
 
 def graph_nodes(pairs: DataFrame, attribute_rows: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from kithlink.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from kithlink.settings import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
 from kithlink.staging import stage_measured
 
 # Only the hottest keys are salted, which bounds the broadcast list of them. Any other key holds
@@ -16,6 +16,8 @@ from kithlink.staging import stage_measured
 _MAX_HOT_KEYS = 10_000
 # Hot keys are found from a sample with this many rows for each task's worth of rows.
 _PROBES_PER_TASK = 400
+# A shuffled table is cut so that each task can hold its part as a hash table.
+_HASHED_BYTES_PER_TASK = 64 << 20
 
 
 class Lookup:
@@ -58,7 +60,7 @@ class Lookup:
             for table, keys in views:
                 joined = joined.join(F.broadcast(table), keys, how)
         else:
-            joined = _shuffled_joins(rows, views, how)
+            joined = _shuffled_joins(rows, views, how, self.measures["n_bytes"])
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
     def _renamed(self, names: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
@@ -68,21 +70,22 @@ class Lookup:
 
 
 def _shuffled_joins(
-    rows: DataFrame, views: list[tuple[DataFrame, list[str]]], how: str
+    rows: DataFrame, views: list[tuple[DataFrame, list[str]]], how: str, table_bytes: int
 ) -> DataFrame:
     spark = rows.sparkSession
     key_bytes = F.sum(_row_bytes(rows.select(*views[0][1])))
     rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
+    n_tasks = max(tasks_for(spark, size["n_rows"]), table_bytes // _HASHED_BYTES_PER_TASK)
     joined = rows
     for table, keys in views:
         if (size["key_bytes"] or 0) <= BROADCAST_BYTES.of(spark):
             table = table.join(F.broadcast(rows.select(*keys)), keys, "semi")
         hot = _hot_keys(rows, keys) if size["n_rows"] > ROWS_PER_TASK.of(spark) else None
-        # Keys end in their most telling column, and a sort that begins with it is much cheaper.
-        if hot is None:
-            joined = joined.join(table.hint("merge"), keys[::-1], how)
-        else:
-            joined = _salted_join(joined, table, keys[::-1], how, hot)
+        if hot is not None:
+            joined, table = _salt(joined, table, keys, hot)
+            keys = [*keys, "_salt"]
+        hashed = table.repartition(n_tasks, *keys).hint("shuffle_hash")
+        joined = joined.repartition(n_tasks, *keys).join(hashed, keys, how).drop("_salt")
     return joined
 
 
@@ -100,9 +103,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return hot if found["n_keys"] else None
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
-) -> DataFrame:
+def _salt(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of its key's salts, and copy the table's row for all of them."""
     hot = F.broadcast(hot_keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads even rows that are exact copies of each other.
@@ -111,15 +115,23 @@ def _salted_join(
     copied = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt, copied
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About the bytes that a row of scalars and numeric arrays takes in memory."""
-    size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+    """About the bytes that a row takes in memory."""
+    return 8 + sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda n, x: n + _value_bytes(x, kind.elementType))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlink.functions.features import attribute_features
 from kithlink.operators.attributes import mean_year
-from kithlink.operators.graph import Graph, join_edges, without_loops
+from kithlink.operators.graph import Graph, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import NODE, PAIR
@@ -53,8 +53,14 @@ def distinct_candidates(candidates: DataFrame, order: str) -> DataFrame:
 
 
 def reject_edges(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """The candidates that no edge joins, in either direction."""
-    return join_edges(candidates, edges, "anti")
+    """The candidates that no edge joins, in either direction.
+
+    Candidates are far fewer than edges, so they are hashed and the edges stream past unsorted.
+    """
+    keyed = candidates.selectExpr("*", "least(src, dst) as _low", "greatest(src, dst) as _high")
+    table = edges.selectExpr("network", "src as _low", "dst as _high", "true as _is_edge")
+    joined = keyed.hint("shuffle_hash").join(table, ["network", "_low", "_high"], "left")
+    return joined.where("_is_edge is null").select(*candidates.columns)
 
 
 def true_non_edges(candidates: DataFrame, graph: Graph) -> DataFrame:

@@ -12,7 +12,7 @@ from kithlink.functions.numbers import floor_div
 from kithlink.functions.text import DECIMAL, NUMBER, file_name, without_carriage_return
 from kithlink.schema import INPUT_TABLES
 from kithlink.settings import ROWS_PER_TASK
-from kithlink.sources.text_files import read_numbered_lines
+from kithlink.sources.text_files import number_lines, scan_lines
 
 # The variant of the job whose runs a log of each name records.
 VARIANT_OF_FILE = {"results.csv": "spark", "results-old.csv": "py"}
@@ -43,7 +43,8 @@ class TimingLogs(NamedTuple):
             reader = spark.read.schema(INPUT_TABLES["timing_files"])
             return cls.from_texts(reader.parquet(escape_glob(path)))
         names = "{" + ",".join(VARIANT_OF_FILE) + "}"
-        lines = read_numbered_lines(spark, [path], names, lambda file: {"file_path": file})
+        numbered = number_lines(scan_lines(spark, [path], names), lambda file: {"log": file})
+        lines = numbered.withColumnRenamed("log", "file_path")
         return cls(tag_variant(lines.where("line_no = 1").select("file_path")), lines)
 
     def parse(self) -> DataFrame:

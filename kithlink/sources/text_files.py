@@ -8,33 +8,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlink.filesystem import escape_glob
-from kithlink.functions.text import percent_decode
+from kithlink.functions.text import file_name, percent_decode
 from kithlink.operators.ordering import number_pieces
 
+_SPLIT = ["file_path", "file_block_start"]
 
-def read_numbered_lines(
-    spark: SparkSession,
-    paths: Sequence[str],
-    name_pattern: str,
-    identify: Callable[[Column], Mapping[str, Column]],
-) -> DataFrame:
-    """The lines of the files under ``paths`` whose names match a glob pattern.
 
-    ``identify`` turns a file's path into the columns that name its document. Each row has those,
-    ``line_text``, and ``line_no`` from 1. Files with the same name columns are the parts of one
-    document, in the order of their part numbers and paths. A large file is read by many tasks.
+def scan_lines(spark: SparkSession, paths: Sequence[str], name_pattern: str) -> DataFrame:
+    """The ``line_text`` of the files under ``paths`` whose names match a glob pattern.
+
+    A large file is read by many tasks; ``file_path`` and ``file_block_start`` name a line's split.
     """
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_pattern)
     text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
-    path = F.col("_metadata.file_path")
-    part_no = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).try_cast("int")
-    document = identify(percent_decode(path))
-    splits = text.select(
-        *[column.alias(name) for name, column in document.items()],
-        F.coalesce(part_no, F.lit(0)).alias("_part"),
-        path.alias("_path"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = number_pieces(splits, list(document), ["_part", "_path", "_offset"], "line_no")
+    return text.selectExpr(*[f"_metadata.{name}" for name in _SPLIT], "value as line_text")
+
+
+def number_lines(
+    scanned: DataFrame, identify: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Number the lines of :func:`scan_lines` from 1, as ``line_no``.
+
+    ``identify`` turns a file's path into the columns that name its document. Files of the same
+    document are its parts, in the order of their part numbers and paths. Columns that were added
+    to the scan must be constant within a file.
+    """
+    split = [name for name in scanned.columns if name != "line_text"]
+    document = identify(percent_decode(F.col("file_path")))
+    part_no = F.regexp_extract(file_name("file_path"), r"\Apart-([0-9]+)", 1).try_cast("int")
+    numbered = number_pieces(scanned, split, document, [part_no, *_SPLIT], "line_no")
     return numbered.select(*document, "line_no", "line_text")

@@ -159,7 +159,7 @@ def _text_files(dice, graphs):
     nodelists["no net file"] = ["", "0\t1\t1\t1\t1\t1\t1\t1"]
     for name, source in (("Upper Quorlith2", HUBS), ("", ""), ("complete", "complete")):
         numbers = list({end + 1 for edge in graphs[source] for end in edge})
-        dice.shuffle(numbers)
+        numbers = sorted(numbers) if name == "complete" else dice.sample(numbers, len(numbers))
         styles = ["{0} {0} 0.0 0.0 ellipse", '  {0}\t"Hall {0}" box', "{0} m{0}\r", '00{0} ""']
         vertices = [dice.choice(styles).format(number) for number in numbers]
         weights = ["", " 2.5", "\t-1e2 c", " heavy", " .5\r", " 1.0", " NaN"]

@@ -28,7 +28,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, for which quick compilation and small pages pay.
+            # Thousands of tiny jobs are quickest with few tasks, light compilation and small pages.
+            "spark.default.parallelism": "2",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
             # Nothing may depend on the session's time zone.

@@ -7,8 +7,10 @@ import pytest
 from kithlink import cli
 from kithlink.plans import conversion
 from kithlink.queries import files
+from kithlink.schema import LINES
 from kithlink.sources import corpus
 from kithlink.sources.graph_files import GraphFiles, read_graph_lines, split_by_kind
+from kithlink.sources.pajek import read_pajek
 from kithlink.sources.store import Store
 from tests.mat_builder import HEADER, network_file
 from tests.support import assert_rows, rows
@@ -177,3 +179,16 @@ def test_unusable_graph_lines_are_quarantined(spark, tmp_path, output):
         ("g", "nodelist", 3, "unknown_id", "3"),
         ("g", "nodelist", 4, "bad_line", "1\t2"),
     ]
+
+
+def test_sections_are_found_in_a_file_with_hundreds_of_headers(tight_spark):
+    lines, kinds = [], {}
+    for i in range(300):
+        kind = ("edge", "arc", "bad")[i % 3]
+        lines.append(f"*{kind}s")
+        for _ in range(150 if i % 100 == 7 else i % 4):
+            kinds[len(lines)] = kind
+            lines.append("1 2")
+    numbered = [("g", line_no, text) for line_no, text in enumerate(lines)]
+    records = read_pajek(tight_spark.createDataFrame(numbered * 2, LINES))
+    assert_rows(rows(records.select("line_no", "kind")), kinds.items())
