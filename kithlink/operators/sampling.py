@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,9 +35,6 @@ LINK_COLUMNS = ["network", "from_id", "to_id", *FEATURES, "label"]
 SAMPLE_COLUMNS = [*PAIR, "label", "sample_size"]
 _CONTENDER_COLUMNS = [*SAMPLE_COLUMNS, "ticket", "likely_rank"]
 
-# Half the width of the band at each attempt, in standard deviations of a contender's rank.
-_MARGINS = (12.0, 50.0, 200.0)
-
 
 @dataclass(frozen=True)
 class Sampling:
@@ -47,14 +44,18 @@ class Sampling:
     keeps the order in which its ends were drawn, while an edge has its lower id first, so the order
     of the ids hints at the label. ``unordered`` puts the lower id first in both. A network with too
     few non-edges is left out and reported, or raises ``ValueError`` if ``strict``.
+
+    ``margins`` are half the width of the ordered band at each attempt, in standard deviations of a
+    contender's rank. They affect the cost only.
     """
 
     fraction: float = 0.01
     seed: int = 21
     unordered: bool = False
     strict: bool = False
+    margins: tuple[float, ...] = field(default=(12.0, 50.0, 200.0), repr=False)
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if not 0 <= self.fraction <= 1:
             raise ValueError(f"The fraction must lie from 0 to 1, not {self.fraction}")
 
@@ -83,7 +84,7 @@ def sample_positive(edges: DataFrame, sampling: Sampling = Sampling()) -> DataFr
     counts = edges.groupBy("network").agg(F.count("*").alias("n_edges"))
     sized = counts.withColumn("sample_size", sampling.sample_size(F.col("n_edges")))
     stats = _sampled_networks(sized.withColumn("can_sample", F.lit(True)), sampling)
-    return _winners(stats, partial(_edge_contenders, edges, stats))
+    return _winners(stats, sampling, partial(_edge_contenders, edges, stats))
 
 
 def draw_candidates(stats: DataFrame, n_draws: Column, sampling: Sampling) -> DataFrame:
@@ -132,12 +133,12 @@ class Sampler:
 
     def negatives(self) -> DataFrame:
         """Exactly ``sample_size`` different non-edges of each network."""
-        return _winners(self.stats, self._non_edge_contenders)
+        return _winners(self.stats, self.sampling, self._non_edge_contenders)
 
     def balanced(self) -> DataFrame:
         """Exactly ``sample_size`` edges and as many non-edges of each network."""
         edge_contenders = partial(_edge_contenders, self.graph.edges, self.stats)
-        return _winners(self.stats, edge_contenders, self._non_edge_contenders)
+        return _winners(self.stats, self.sampling, edge_contenders, self._non_edge_contenders)
 
     def described(self) -> DataFrame:
         """The balanced sample with vertex numbers and the nine attribute features."""
@@ -212,12 +213,14 @@ def _ranks_below(deviations: float) -> Column:
     return F.col("likely_rank") < F.col("sample_size") + deviations * F.sqrt("sample_size")
 
 
-def _winners(stats: Lookup, *sources: Callable[[float], DataFrame]) -> DataFrame:
+def _winners(
+    stats: Lookup, sampling: Sampling, *sources: Callable[[float], DataFrame]
+) -> DataFrame:
     """The ``sample_size`` lowest tickets per network from each source of contenders."""
     wanted = len(sources) * (stats.measures["wanted"] or 0)
     group = ["network", "label", "sample_size"]
     place = F.row_number().over(Window.partitionBy(*group).orderBy("ticket", "src", "dst"))
-    for margin in _MARGINS:
+    for margin in sampling.margins:
         contenders = stage(reduce(DataFrame.unionByName, [source(margin) for source in sources]))
         is_sure = _ranks_below(-margin)
         tallies = contenders.groupBy(*group).agg(

@@ -20,6 +20,13 @@ TIGHT_LIMITS = {
 }
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Start the comparisons with SQL first and check them last, so they run beside other tests."""
+    compared = [item for item in items if "outcomes" in item.fixturenames]
+    items[:] = compared[:1] + [item for item in items if item not in compared] + compared[1:]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -58,7 +58,7 @@ def test_a_stopped_batch_resumes_to_the_same_rows(spark, awkward_dir, tmp_path,
     output, build_wave, waves = str(tmp_path / "stopped"), datasets._build_wave, count()
 
     def stop_in_second_wave(wave, *arguments):
-        if next(waves):
+        if arguments[-1].root.uri == output and next(waves):
             half_written = Path(output, "links/version=00000002-0/network=x")
             half_written.mkdir(parents=True)
             (half_written / "part-0.csv").write_text("from_id\n1,2,")

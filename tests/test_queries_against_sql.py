@@ -4,6 +4,8 @@ Each runs on the sample tables with the usual limits, and on the awkward tables
 that it takes its routes for hot keys, hubs and huge files.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kithlink.queries import (
@@ -37,8 +39,8 @@ STATED = {
 }
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, pool, spark, tight_spark, data_root, awkward_dir):
+@pytest.fixture(scope="session")
+def outcomes(request, spark, tight_spark, data_root, awkward_dir):
     setups = {"sample": (spark, str(data_root / "sf0.001")), "awkward": (tight_spark, awkward_dir)}
 
     def run(name, tables):
@@ -49,9 +51,11 @@ def outcomes(request, pool, spark, tight_spark, data_root, awkward_dir):
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if item.module is request.module
+        if "outcomes" in item.fixturenames
     ]
-    return {case: pool.submit(run, *case) for case in selected}
+    executor = ThreadPoolExecutor(4)
+    yield {case: executor.submit(run, *case) for case in selected}
+    executor.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

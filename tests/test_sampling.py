@@ -117,16 +117,16 @@ def test_every_edge_and_every_non_edge_is_equally_likely(spark):
         assert all(n == pytest.approx(6000 / n_choices, rel=0.1) for n in counts.values())
 
 
-def test_the_winners_do_not_depend_on_the_band(tight_spark, monkeypatch):
+def test_the_winners_do_not_depend_on_the_band(tight_spark):
     graph = graph_of(tight_spark, {"rings": [(i, i + j) for i in range(300) for j in (1, 2, 3)]})
-    sampler = Sampler(graph, Sampling(0.7))
-    monkeypatch.setattr(sampling, "_MARGINS", (1000.0,))
-    fully_sorted = rows(sampler.balanced())
-    monkeypatch.setattr(sampling, "_MARGINS", (0.0, 3.0))
-    assert rows(sampler.balanced()) == fully_sorted and len(fully_sorted) == 2 * 630
-    monkeypatch.setattr(sampling, "_MARGINS", (0.0,))
+
+    def sample(*margins):
+        return rows(Sampler(graph, Sampling(0.7, margins=margins)).balanced())
+
+    fully_sorted = sample(1000.0)
+    assert sample(0.0, 3.0) == fully_sorted and len(fully_sorted) == 2 * 630
     with pytest.raises(ValueError, match="short"):
-        sampler.balanced()
+        sample(0.0)
 
 
 def test_the_largest_sample_tables_give_the_stated_training_sets(spark, data_root, output):
