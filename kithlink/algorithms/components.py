@@ -12,12 +12,25 @@ from kithlink.staging import stage, stage_measured
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's component (named by its lowest id), its size, and whether it is the largest.
+    """Each node's component (named by its lowest id), its size, and whether it is the largest."""
+    alone = nodes.select(*NODE, F.col("node_id").alias("group"))
+    named = name_groups(connected_groups(edges, alone), "component_id", "component_size")
+    rank = F.struct(-F.col("component_size"), "component_id")
+    largest = (
+        named.where("node_id = component_id")
+        .groupBy("network")
+        .agg(F.min(rank)["component_id"].alias("largest"))
+    )
+    marked = Lookup(largest, ["network"]).attach(named)
+    return marked.selectExpr(*named.columns, "component_id = largest as in_largest")
+
+
+def connected_groups(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Merge the members' groups along edges between groups, until each component is one ``group``.
 
     The graph is contracted again and again by merging every node into a leader next to it, until no
     edge is left (Boegeholz et al. 2020, "In-database Connected Component Analysis").
     """
-    members = nodes.select(*NODE, F.col("node_id").alias("group"))
     edges, step = without_loops(edges).select(*PAIR), 0
     while True:
         edges, size = stage_measured(edges, n_edges=F.count("*"))
@@ -29,16 +42,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         )
         merged = leaders.attach_ends(edges).withColumns(low_and_high("src_leader", "dst_leader"))
         edges, step = without_loops(merged).select(*PAIR).distinct(), step + 1
-
-    named = name_groups(members, "component_id", "component_size")
-    rank = F.struct(-F.col("component_size"), "component_id")
-    largest = (
-        named.where("node_id = component_id")
-        .groupBy("network")
-        .agg(F.min(rank)["component_id"].alias("largest"))
-    )
-    marked = Lookup(largest, ["network"]).attach(named)
-    return marked.selectExpr(*named.columns, "component_id = largest as in_largest")
+    return members
 
 
 def random_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -49,13 +49,16 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")

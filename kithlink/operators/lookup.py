@@ -11,9 +11,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from kithlink.settings import BROADCAST_BYTES, ROWS_PER_TASK, tasks_for
 from kithlink.staging import stage_measured
 
-# Only the hottest keys are salted, which bounds the broadcast list of them. Any other key holds
-# under a ten-thousandth of the rows and is joined whole.
-_MAX_HOT_KEYS = 10_000
 # Hot keys are found from a sample with this many rows for each task's worth of rows.
 _PROBES_PER_TASK = 400
 # A shuffled table is cut so that each task can hold its part as a hash table.
@@ -39,10 +36,17 @@ class Lookup:
         self.is_small = (self.measures["n_bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(
-        self, rows: DataFrame, how: str = "inner", rename: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        rename: Mapping[str, str] | None = None,
+        stored: bool = False,
     ) -> DataFrame:
-        """Join the table, with its columns renamed, to ``rows``: inner, left, semi or anti."""
-        return self._join(rows, how, [rename or {}])
+        """Join the table, with its columns renamed, to ``rows``: inner, left, semi or anti.
+
+        Say that the rows are ``stored`` if reading them again costs less than staging them.
+        """
+        return self._join(rows, how, [rename or {}], stored)
 
     def attach_ends(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Look up ``src`` and ``dst`` by the last key; values become ``src_*`` and ``dst_*``."""
@@ -53,14 +57,16 @@ class Lookup:
         ]
         return self._join(pairs, how, renames)
 
-    def _join(self, rows: DataFrame, how: str, renames: list[Mapping[str, str]]) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, how: str, renames: list[Mapping[str, str]], stored: bool = False
+    ) -> DataFrame:
         views = [self._renamed(names) for names in renames]
         if self.is_small:
             joined = rows
             for table, keys in views:
                 joined = joined.join(F.broadcast(table), keys, how)
         else:
-            joined = _shuffled_joins(rows, views, how, self.measures["n_bytes"])
+            joined = _shuffled_joins(rows, views, how, self.measures["n_bytes"], stored)
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
     def _renamed(self, names: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
@@ -70,11 +76,18 @@ class Lookup:
 
 
 def _shuffled_joins(
-    rows: DataFrame, views: list[tuple[DataFrame, list[str]]], how: str, table_bytes: int
+    rows: DataFrame,
+    views: list[tuple[DataFrame, list[str]]],
+    how: str,
+    table_bytes: int,
+    stored: bool,
 ) -> DataFrame:
     spark = rows.sparkSession
     key_bytes = F.sum(_row_bytes(rows.select(*views[0][1])))
-    rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
+    if stored:
+        size = rows.agg(F.count("*").alias("n_rows"), key_bytes.alias("key_bytes")).first()
+    else:
+        rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
     n_tasks = max(tasks_for(spark, size["n_rows"]), table_bytes // _HASHED_BYTES_PER_TASK)
     joined = rows
     for table, keys in views:
@@ -89,7 +102,7 @@ def _shuffled_joins(
     return joined
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> Lookup | None:
     """The keys that need more than one task, if any, with their number of ``_salts``.
 
     The counts are estimates. They only decide how the rows are spread, never what is joined.
@@ -98,20 +111,26 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     rate = min(1.0, _PROBES_PER_TASK / rows_per_task)
     n_salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("_salts")
     counted = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(n_salts)
-    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    hot, found = stage_measured(hottest, n_keys=F.count("*"))
-    return hot if found["n_keys"] else None
+    hot = Lookup(counted.where("_salts > 1"), keys)
+    return hot if hot.n_rows else None
 
 
 def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: Lookup
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's salts, and copy the table's row for all of them."""
-    hot = F.broadcast(hot_keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads even rows that are exact copies of each other.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    dealt = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    if hot_keys.is_small:
+        hot = F.broadcast(hot_keys.table)
+        marked = drawn.join(hot, keys, "left")
+    else:
+        hot, n_lanes = hot_keys.table, rows.sparkSession.sparkContext.defaultParallelism
+        lanes = hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        in_lanes = drawn.withColumn("_lane", F.pmod("_draw", F.lit(n_lanes)))
+        marked = in_lanes.join(lanes, [*keys, "_lane"], "left")
+    dealt = marked.select(*rows.columns, F.pmod("_draw", salts).alias("_salt"))
     copied = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

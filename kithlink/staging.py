@@ -10,8 +10,8 @@ import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -45,14 +45,19 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as a staged table."""
+    folder = _temporary_folder.get() or _lasting_folder(spark, shared_folder(spark))
+    return f"{folder.uri}/{uuid.uuid4().hex}"
+
+
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a table, read by their session or by ``reader``.
 
     The table lasts until the application ends, unless it is staged in a :func:`temporary` block.
     """
     spark = rows.sparkSession
-    folder = _temporary_folder.get() or _lasting_folder(spark, shared_folder(spark))
-    path = f"{folder.uri}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     with defaults(spark, TUNING):
         rows.write.parquet(path)
     return (reader or spark).read.schema(rows.schema).parquet(escape_glob(path))
@@ -71,21 +76,28 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
 
 
 @contextmanager
-def temporary(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged in the block at its end, as a job that never ends has to."""
+def temporary(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManager]]:
+    """Remove what is staged in the block at its end.
+
+    The block is given a context manager, in which it can stage the results that outlive it.
+    """
+    outside = functools.partial(_staging_in, _temporary_folder.get())
     folder = ScratchFolder(spark, shared_folder(spark))
-    token = _temporary_folder.set(folder)
     try:
-        yield
+        with _staging_in(folder):
+            yield outside
     finally:
-        _temporary_folder.reset(token)
         folder.remove()
 
 
-@contextmanager
-def lasting() -> Iterator[None]:
+def lasting() -> AbstractContextManager:
     """Keep what is staged in the block, even within a :func:`temporary` one."""
-    token = _temporary_folder.set(None)
+    return _staging_in(None)
+
+
+@contextmanager
+def _staging_in(folder: ScratchFolder | None) -> Iterator[None]:
+    token = _temporary_folder.set(folder)
     try:
         yield
     finally:
