@@ -34,6 +34,14 @@ class Location:
             raise FileNotFoundError(f"The {what} does not exist: {self.uri}")
         return self
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def make_folder(self) -> Location:
+        self._fs.mkdirs(self._path)
+        return self
+
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
