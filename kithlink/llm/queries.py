@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlink.filesystem import escape_glob
+from kithlink.llm import warc
 from kithlink.llm.decontamination import Benchmark
+from kithlink.llm.documents import labelled_texts
 from kithlink.llm.exact_dedup import find_copies
+from kithlink.llm.html_text import render_html
 from kithlink.llm.jaccard_join import similar_groups
 from kithlink.llm.language import fit_languages
 from kithlink.llm.pieces import PieceModel
+from kithlink.llm.quality import fit_quality
 from kithlink.llm.shingles import Similarity
+from kithlink.llm.toxicity import fit_lexicon
 from kithlink.sources.tables import table_path
+from kithlink.staging import scratch_path, temporary
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -69,3 +75,45 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different SentencePiece segmentations of each document, each decoded again."""
     return PieceModel.load(spark).encode(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable, and describe the records read back from them.
+
+    The normalised archives and their indexes stay in ``output`` if it is given.
+    """
+    with temporary(spark) as outside:
+        streams, seekable = scratch_path(spark), output or scratch_path(spark)
+        warc.write_pages(read_table(spark, data_dir, "pages"), streams)
+        damaged = warc.normalise(spark, streams, seekable).where("error is not null").first()
+        if damaged:
+            raise OSError(f"{damaged.source}: {damaged.error}")
+        records = warc.read_records(warc.read_index(spark, seekable), seekable)
+        with outside():
+            return warc.describe_pages(records)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's title and visible text, with its layout."""
+    pages = read_table(spark, data_dir, "pages")
+    rendered = pages.select("page_id", "url", render_html(F.col("html")).alias("page"))
+    return rendered.select("page_id", "url", "page.title", "page.text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with the terms behind it. A fifth of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    found = fit_lexicon(labelled_texts(docs, labels, "toxic")).score(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.score", "int(found.score >= 0.5D) predicted", "found.terms"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text. A quarter of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    score = fit_quality(labelled_texts(docs, labels, "quality")).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
