@@ -108,7 +108,9 @@ class _Join:
 
     def members(self) -> DataFrame:
         """Every row with its ``component_id``, and whether it is the one that is ``kept``."""
-        rows = stage(self._groups().attach(self.rows_with_sets(), "left"))
+        # A text that links with no other still links its own copies.
+        group = F.expr("coalesce(binary(string(group)), if(n_shingles > 0, text_key, null))")
+        rows = stage(self._groups().attach(self.rows_with_sets(), "left").withColumn("group", group))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_no")
         heads = rows.where("group is not null").groupBy("group").agg(F.min(rank).alias("head"))
         heads = heads.selectExpr("group", "head.doc_id head_id", "head.row_no head_row")
