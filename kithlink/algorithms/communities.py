@@ -11,40 +11,22 @@ from kithlink.operators.adjacency import Adjacency, Send
 from kithlink.operators.graph import both_directions, edge_ends, low_and_high, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
-from kithlink.staging import stage
+from kithlink.staging import iteration, stage, stage_all
 
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.8
 
 
-def friend_communities(
-    adjacency: Adjacency, sweeps: int = 6, min_gain: float = 0.005, seed: int = 21
-) -> DataFrame:
+def friend_communities(adjacency: Adjacency, min_gain: float = 0.005, seed: int = 21) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
-    Merging goes on while a step raises the networks' mean modularity, weighted by their edges, by
-    more than ``min_gain``. Groups grow only along edges, so none spans two components.
+    A network leaves either phase when a step raises its own modularity by ``min_gain`` at most, so
+    other networks never affect it. Groups grow only along edges, and none spans two components.
     """
     volumes = adjacency.nodes.groupBy("network").agg(F.sum("degree").alias("total"))
     totals = Lookup(volumes, ["network"])
-    seeded = random_leaders(adjacency.edges, seed).withColumnRenamed("leader", "group")
-    members = Lookup(adjacency.nodes.join(seeded, NODE), NODE)
-    with adjacency.messaging() as send:
-        for sweep in range(sweeps):
-            members = Lookup(_move_nodes(members, totals, send, seed + sweep), NODE)
-
-    links = _contract(members.attach_ends(adjacency.edges).withColumn("weight", F.lit(1)))
-    grouped = members.table.drop("degree")
-    while True:
-        links = stage(links)
-        mergers = Lookup(_best_mergers(links, totals), NODE, gain=F.round(F.sum("gain"), 3))
-        joined = mergers.attach(grouped, "left", {"node_id": "group", "group": "merged"})
-        grouped = joined.select(*NODE, F.coalesce("merged", "group").alias("group"))
-        if (mergers.measures["gain"] or 0.0) <= min_gain * adjacency.n_edges:
-            break
-        renamed = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("src", "dst")}
-        links = _contract(mergers.attach_ends(links, "left").withColumns(renamed))
-
+    members = Lookup(_settle_nodes(adjacency, totals, min_gain, seed), NODE)
+    grouped = _merge_groups(members, adjacency, totals, min_gain)
     everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
     return name_groups(placed, "community_id", "community_size")
@@ -71,11 +53,61 @@ def modularity(adjacency: Adjacency, communities: DataFrame) -> DataFrame:
     )
 
 
+def _settle_nodes(adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int) -> DataFrame:
+    """Each node's ``group`` once its network's moves have stopped paying."""
+    seeded = random_leaders(adjacency.edges, seed).withColumnRenamed("leader", "group")
+    moving = adjacency.nodes.join(seeded, NODE).withColumn("earlier", F.lit(-1.0))
+    total = F.sum("degree").cast("double")
+    quality = (F.sum("inside") - F.sum("by_chance").cast("double") / total) / total
+    is_open = (quality > F.max("earlier") + min_gain).alias("is_open")
+    with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
+        for sweep in loop:
+            moved = stage(_move_nodes(Lookup(moving, NODE), totals, send, seed + sweep))
+            progress = moved.groupBy("network").agg(quality.alias("quality"), is_open)
+            networks = Lookup(progress, ["network"], n_open=F.count_if("is_open"))
+            moved = networks.attach(moved, stored=True)
+            if not networks.measures["n_open"]:
+                break
+            if networks.measures["n_open"] < networks.n_rows:
+                loop.set_aside(moved.where("not is_open").select(*NODE, "group"))
+            moving = moved.where("is_open").selectExpr(*NODE, "degree", "group", "quality earlier")
+        return loop.set_aside(moved.select(*NODE, "group"))
+
+
+def _merge_groups(
+    members: Lookup, adjacency: Adjacency, totals: Lookup, min_gain: float
+) -> DataFrame:
+    """Each node's ``group`` once its network's mergers have stopped paying."""
+    links = _contract(members.attach_ends(adjacency.edges).withColumn("weight", F.lit(1)))
+    fates = members.table.selectExpr("network", "group as node_id", "group").distinct()
+    renamed = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("src", "dst")}
+    with iteration(adjacency.spark) as loop:
+        for _ in loop:
+            links, fates = stage_all(links, fates)
+            mergers = Lookup(_best_mergers(links, totals), NODE)
+            joined = mergers.attach(fates, "left", {"node_id": "group", "group": "merged"})
+            fates = joined.select(*NODE, F.coalesce("merged", "group").alias("group"))
+            gains = mergers.table.groupBy("network").agg(F.round(F.sum("gain"), 3).alias("gain"))
+            paying = totals.attach(gains).where(2 * F.col("gain") > min_gain * F.col("total"))
+            paying = Lookup(paying, ["network"])
+            if not paying.n_rows:
+                break
+            merging = mergers.attach_ends(paying.attach(links, "semi", stored=True), "left")
+            links = _contract(merging.withColumns(renamed))
+        fates = loop.set_aside(fates.toDF("network", "group", "merged"))
+    merged = Lookup(fates, ["network", "group"]).attach(members.table, stored=True)
+    return merged.selectExpr(*NODE, "merged as `group`")
+
+
 def _move_nodes(members: Lookup, totals: Lookup, send: Send, seed: int) -> DataFrame:
-    """Let most nodes pick, of their own and their friends' groups, the one that gains most."""
+    """Let most nodes pick, of their own and their friends' groups, the one that gains most.
+
+    ``inside`` and ``by_chance`` are each node's exact terms of the modularity before the move.
+    """
     group = ["network", "group"]
     volumes = members.table.groupBy(*group).agg(F.sum("degree").alias("volume"))
-    ties = send(members.table).groupBy(*NODE, "group").agg(F.expr("count_if(not is_own) as ties"))
+    heard = send(members.table.drop("earlier"))
+    ties = heard.groupBy(*NODE, "group").agg(F.expr("count_if(not is_own) as ties"))
     options = Lookup(totals.attach(volumes), group).attach(ties)
     options = members.attach(options, rename={"group": "current"})
     stays = F.col("group") == F.col("current")
@@ -83,8 +115,12 @@ def _move_nodes(members: Lookup, totals: Lookup, send: Send, seed: int) -> DataF
     gain = F.col("ties") - F.col("degree") * (others / F.col("total"))
     return (
         options.where(stays | (uniform(seed, *NODE) < _MOVING_SHARE))
-        .groupBy(*NODE, "degree")
-        .agg(F.max(F.struct(gain, "group"))["group"].alias("group"))
+        .groupBy(*NODE, "degree", "earlier")
+        .agg(
+            F.max(F.struct(gain, "group"))["group"].alias("group"),
+            F.max(F.when(stays, F.col("ties"))).alias("inside"),
+            F.max(F.when(stays, F.expr("cast(degree as decimal(18)) * volume"))).alias("by_chance"),
+        )
     )
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlink.algorithms.components import connected_groups
 from kithlink.operators.adjacency import Adjacency, Send
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
-from kithlink.staging import stage_measured
+from kithlink.staging import iteration, stage, stage_measured, temporary
 
 # ``support[i]`` counts the neighbours whose bound exceeds i. A mark adds n of them up to its level.
 _REMAINING_SUPPORT = """
@@ -24,34 +22,55 @@ _REMAINING_SUPPORT = """
 _STEPS_BETWEEN_SIFTINGS = 5
 
 
-def core_numbers(adjacency: Adjacency) -> DataFrame:
+def core_numbers(adjacency: Adjacency, patience: int = 32) -> DataFrame:
     """Each node's degree and core number.
 
     Every node holds an upper bound k, and lowers it until at least k neighbours have a bound of k
     or more; the fixed point is the core number (Montresor et al. 2013, "Distributed k-Core
     Decomposition"). Nodes remember how many neighbours support each level, so only those whose
-    bound fell send messages, and a network without any drops out.
+    bound fell send messages, and a network without any drops out. A fall travels one edge a step,
+    so every ``patience`` steps the chains along which it is bound to go on are lowered at once.
     """
-    with adjacency.messaging() as send:
+    bound = F.size("support").cast("bigint")
+    is_news, result = bound != F.col("announced"), [*NODE, bound.alias("core_number")]
+    with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
         state = _first_bounds(adjacency, send).selectExpr(
             *NODE, "degree", "0L as announced", "array_repeat(0L, int(bound)) as support"
         )
-        bound, settled = F.size("support").cast("bigint"), []
-        is_news = bound != F.col("announced")
-        for step in itertools.count(1):
+        for step in loop:
             state, seen = stage_measured(state, n_news=F.count_if(is_news))
             if not seen["n_news"]:
                 break
+            if step % patience == 0:
+                state = _collapse_chains(state, adjacency)
             news = state.where(is_news).select(*NODE, "degree", "announced", bound.alias("bound"))
             if step % _STEPS_BETWEEN_SIFTINGS == 0:
                 active = Lookup(news.select("network").distinct(), ["network"])
-                settled.append(active.attach(state, "anti"))
-                state = active.attach(state, "semi")
+                loop.set_aside(active.attach(state, "anti", stored=True).select(result))
+                state = active.attach(state, "semi", stored=True)
             state = _lower_bounds(state, send(news))
-    cores = reduce(DataFrame.unionByName, settled, state).select(*NODE, bound.alias("core_number"))
+        cores = loop.set_aside(state.select(result))
     return adjacency.everyone.join(cores, NODE, "left").fillna(0, ["core_number"])
 
 
+def _collapse_chains(state: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Lower every node that has no support to spare and that such nodes connect to a fallen one."""
+    has_fallen = F.size("support") < F.col("announced")
+    is_tight = ~has_fallen & (F.try_element_at("support", F.lit(-1)) == F.col("announced"))
+    with temporary(adjacency.spark) as outside:
+        shaky = state.where(has_fallen | is_tight)
+        shaky = Lookup(shaky.select(*NODE, "announced", has_fallen.alias("has_fallen")), NODE)
+        links = shaky.attach_ends(adjacency.edges).where("src_announced = dst_announced")
+        chains = connected_groups(links, shaky.table.selectExpr(*NODE, "node_id as `group`"))
+        chains = stage(shaky.attach(chains))
+        falling = chains.where("has_fallen").select("network", "group").distinct()
+        doomed = Lookup(falling, falling.columns).attach(chains.where("not has_fallen"), "semi")
+        marked = state.join(doomed.select(*NODE, "group"), NODE, "left")
+        support = F.expr("slice(support, 1, size(support) - int(group is not null))")
+        with outside():
+            return stage(marked.withColumn("support", support).drop("group"))
+
+
 def _lower_bounds(state: DataFrame, news: DataFrame) -> DataFrame:
     """Move the support of each announcing neighbour to its new level, and drop the lost levels."""
     marks = (
@@ -64,7 +83,7 @@ def _lower_bounds(state: DataFrame, news: DataFrame) -> DataFrame:
         .groupBy(*NODE)
         .agg(F.collect_list(F.struct("level", "n")).alias("marks"))
     )
-    return state.join(marks.hint("shuffle_hash"), NODE, "left").selectExpr(
+    return state.join(marks, NODE, "left").selectExpr(
         *NODE,
         "degree",
         "bigint(size(support)) as announced",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from kithlink.operators.adjacency import Adjacency, own
 from kithlink.operators.graph import both_directions
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
-from kithlink.staging import stage, stage_measured
+from kithlink.staging import iteration, stage, stage_measured
 
 # The relative error that summing a node's inflow in floating point may leave.
 _SUMMING_ERROR = 1e-11
@@ -44,19 +45,21 @@ def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-
     balanced = F.expr(f"{base}d + {damping}d * sum(if(is_own, 0, mass / degree)) as balanced")
     gap = F.expr(f"max(abs(balanced - earlier) - {_SUMMING_ERROR} * abs(balanced))")
 
-    with adjacency.messaging() as send:
-        for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-            heard = send(state.select(*NODE, "degree", "mass", "earlier")).groupBy(*NODE)
-            extrapolated = f"earlier + {weight}d * (balanced - earlier) as mass"
-            state = heard.agg(*kept, balanced).selectExpr(
-                *NODE, "degree", extrapolated, "mass as earlier", "balanced"
-            )
-            if step % _STEPS_PER_STAGING == 0:
-                state, seen = stage_measured(state, gap=gap)
-                if (seen["gap"] or 0.0) <= tolerance * base:
-                    break
-
-    masses = adjacency.everyone.join(state.select(*NODE, "balanced"), NODE, "left")
+    weights = _chebyshev_weights(damping)
+    with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
+        for _ in loop:
+            for weight in islice(weights, _STEPS_PER_STAGING):
+                heard = send(state.select(*NODE, "degree", "mass", "earlier")).groupBy(*NODE)
+                extrapolated = f"earlier + {weight}d * (balanced - earlier) as mass"
+                state = heard.agg(*kept, balanced).selectExpr(
+                    *NODE, "degree", extrapolated, "mass as earlier", "balanced"
+                )
+            state, seen = stage_measured(state, gap=gap)
+            if (seen["gap"] or 0.0) <= tolerance * base:
+                break
+        masses = loop.set_aside(state.select(*NODE, "balanced"))
+
+    masses = adjacency.everyone.join(masses, NODE, "left")
     score = F.coalesce("balanced", F.lit(base)) / F.col("total")
     return networks.attach(masses).select(*NODE, score.alias("score"))
 
@@ -79,12 +82,13 @@ def rooted_pagerank(
     places = stage(root_of.attach(adjacency.nodes).selectExpr(*NODE, "degree", restarts))
     inflow = F.expr(f"(1 - {restart}d) * sum(if(is_own, 0, score / degree)) as inflow")
 
-    with adjacency.messaging() as send:
-        for step in range(1, steps + 1):
-            reached = send(state).groupBy(*NODE).agg(inflow).join(places, NODE, "left")
-            state = reached.selectExpr(*NODE, "degree", "inflow + restarts as score")
-            if step % _STEPS_PER_STAGING == 0 or step == steps:
-                state = stage(state)
+    with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
+        for done, _ in zip(range(0, steps, _STEPS_PER_STAGING), loop):
+            state = stage(state) if done else state
+            for _ in range(min(_STEPS_PER_STAGING, steps - done)):
+                reached = send(state).groupBy(*NODE).agg(inflow).join(places, NODE, "left")
+                state = reached.selectExpr(*NODE, "degree", "inflow + restarts as score")
+        state = loop.set_aside(state)
 
     friends = root_of.attach(both_directions(adjacency.edges)).where("neighbor = root_id")
     return (

@@ -7,14 +7,12 @@ edges, however many people a hub brings within reach.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlink.operators.adjacency import Adjacency, Send, own
 from kithlink.schema import NODE
-from kithlink.staging import stage
+from kithlink.staging import iteration, stage
 
 # A sketch takes a byte per register and this much more.
 _HEADER_BYTES = 40
@@ -38,18 +36,20 @@ def approx_distance_profile(
         F.count("*").alias("n_nodes"),
         (F.count("*") / F.hll_sketch_estimate(F.hll_union(everyone, everyone))).alias("scale"),
     )
-    sizes = [adjacency.nodes.selectExpr("network", "1 as hops", "degree + 1 as size")]
-    with adjacency.messaging(_HEADER_BYTES + 2**sketch_bits) as send:
-        balls = stage(_first_balls(adjacency, send, sketch_bits))
-        for hops in range(2, farthest + 1):
+    sizes = adjacency.nodes.selectExpr("network", "1 as hops", "degree + 1 as size")
+    messaging = adjacency.messaging(_HEADER_BYTES + 2**sketch_bits)
+    with messaging as send, iteration(adjacency.spark) as loop:
+        balls, farther = stage(_first_balls(adjacency, send, sketch_bits)), sizes.limit(0)
+        for hops, _ in zip(range(2, farthest + 1), loop):
             balls = stage(_grow(balls, send))
-            sizes.append(balls.selectExpr("network", f"{hops} hops", "hll_sketch_estimate(ball)"))
+            total = F.sum(F.hll_sketch_estimate("ball")).alias("size")
+            farther = loop.set_aside(balls.groupBy("network").agg(F.lit(hops).alias("hops"), total))
 
     n = F.col("n_nodes")
     pairs = F.round(F.col("size") * F.expr("if(hops = 1, 1.0d, scale)")).cast("bigint") - n
     rising = F.max(pairs).over(Window.partitionBy("network").orderBy("hops"))
     return (
-        reduce(DataFrame.union, sizes)
+        sizes.union(farther)
         .groupBy("network", "hops")
         .agg(F.sum("size").alias("size"))
         .join(networks, "network")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from kithlink.operators.attributes import mean_year
 from kithlink.operators.graph import Graph, edge_ends, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
-from kithlink.staging import stage
+from kithlink.staging import Iteration, iteration, stage
 
 
 def propagate_year(graph: Graph, tolerance: float = 0.01) -> DataFrame:
@@ -45,8 +43,8 @@ def propagate_year(graph: Graph, tolerance: float = 0.01) -> DataFrame:
         .join(unknown, NODE, "semi")
     )
     among_unknown = Adjacency(edges.where("src_lead is null and dst_lead is null"))
-    with among_unknown.messaging() as send:
-        solved = _solve(equations, send, tolerance)
+    with among_unknown.messaging() as send, iteration(edges.sparkSession) as loop:
+        solved = _solve(equations, send, loop, tolerance)
     return means.attach(unknown.join(solved, NODE, "left")).selectExpr(
         *NODE,
         "mean_year + coalesce(lead, 0.0d) as year_estimate",
@@ -54,11 +52,12 @@ def propagate_year(graph: Graph, tolerance: float = 0.01) -> DataFrame:
     )
 
 
-def _solve(equations: DataFrame, send: Send, tolerance: float) -> DataFrame:
+def _solve(equations: DataFrame, send: Send, loop: Iteration, tolerance: float) -> DataFrame:
     """Each node's ``lead`` over the mean year, and whether a known year reaches it."""
     zeros = ("lead", "direction", "direction_image", "last_norm", "last_stride")
     state = stage(equations.withColumns({name: F.lit(0.0) for name in zeros}))
-    for depth in itertools.count(1):
+    result = [*NODE, "lead", "is_reached"]
+    for depth in loop:
         state = stage(_apply_laplacian(state, send))
         # No error exceeds depth * sqrt(norm * volume) once every node within reach of a known year
         # is at most ``depth`` edges from one: the depth bounds both a node's effective resistance
@@ -70,14 +69,17 @@ def _solve(equations: DataFrame, send: Send, tolerance: float) -> DataFrame:
             F.expr("sum(n_friends) as volume"),
             F.expr("bool_or(is_news) as is_spreading"),
         )
+        is_open = F.col("is_spreading") | (error_bound > tolerance)
         networks = Lookup(
-            sums.withColumn("is_close", error_bound <= tolerance),
-            ["network"],
-            n_open=F.expr("count_if(is_spreading or not is_close)"),
+            sums.withColumn("is_open", is_open), ["network"], n_open=F.count_if("is_open")
         )
+        state = networks.attach(state, stored=True)
         if not networks.measures["n_open"]:
-            return state.select(*NODE, "lead", "is_reached")
-        state = _descend(networks.attach(state))
+            break
+        if networks.measures["n_open"] < networks.n_rows:
+            loop.set_aside(state.where("not is_open").select(result))
+        state = _descend(state.where("is_open"))
+    return loop.set_aside(state.select(result))
 
 
 def _apply_laplacian(state: DataFrame, send: Send) -> DataFrame:

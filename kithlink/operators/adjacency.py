@@ -34,7 +34,7 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, further_nodes: DataFrame | None = None):
-        spark = edges.sparkSession
+        self.spark = spark = edges.sparkSession
         edges, size = stage_measured(edges.select(*PAIR), n_edges=F.expr("count_if(src != dst)"))
         self.edges = without_loops(edges)
         self.n_edges = size["n_edges"]
@@ -132,7 +132,7 @@ class Adjacency:
         networks, so its messages go to few nodes, and are combined before they are shuffled.
         """
         state_bytes = (self.degrees.measures["n_bytes"] or 0) + payload_bytes * self.degrees.n_rows
-        is_small = state_bytes <= BROADCAST_BYTES.of(self.edges.sparkSession)
+        is_small = state_bytes <= BROADCAST_BYTES.of(self.spark)
         loops = self.nodes.select(*NODE, F.col("node_id").alias("neighbor"))
         lists = self._collect_lists(both_directions(self.edges).unionByName(loops))
         if not is_small:

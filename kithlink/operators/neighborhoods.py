@@ -28,6 +28,8 @@ TOPOLOGY_FEATURES = [
 
 # Keeps a bound that is met exactly from being missed by a floating-point error.
 _SLACK = 1e-9
+# The pair that a step was taken for.
+_ORIGIN = ["network", "from_src", "from_dst"]
 
 
 def topology_features(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
@@ -59,25 +61,15 @@ def topology_features(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
     )
 
 
-def count_walks(pairs: DataFrame, adjacency: Adjacency, length: int) -> DataFrame:
-    """The distinct pairs joined by walks of ``length`` edges, three or more, with ``n_walks``."""
-    steps = adjacency.step_from_smaller_end(adjacency.spread(pairs, *PAIR))
-    if length == 3:
-        continued = adjacency.count_shared(steps).withColumnRenamed("n_shared", "n_walks")
-    else:
-        remainders = count_walks(steps.select(*PAIR).distinct(), adjacency, length - 1)
-        continued = Lookup(remainders, PAIR).attach(steps)
-    totals = continued.groupBy("network", "from_src", "from_dst").agg(F.sum("n_walks"))
-    return totals.toDF(*PAIR, "n_walks").where("n_walks > 0")
-
-
 def katz_scores(pairs: DataFrame, adjacency: Adjacency, damping: float = 0.05) -> DataFrame:
     """Add ``walks_1`` to ``walks_3`` and their damped sum to the rows of two different nodes."""
     distinct = stage(_distinct_pairs(pairs, adjacency))
     short = adjacency.count_shared(distinct).selectExpr(
         *PAIR, "bigint(is_edge) as walks_1", "n_shared as walks_2"
     )
-    walks = short.join(count_walks(distinct, adjacency, 3).toDF(*PAIR, "walks_3"), PAIR, "full")
+    continued = adjacency.count_shared(_first_steps(distinct, adjacency))
+    long = continued.groupBy(*_ORIGIN).agg(F.sum("n_shared")).toDF(*PAIR, "walks_3")
+    walks = short.join(long, PAIR, "full")
     names = {length: f"walks_{length}" for length in (1, 2, 3)}
     katz = sum(damping**length * F.col(name) for length, name in names.items())
     scored = _attach_pair_values(without_loops(pairs), walks).fillna(0, list(names.values()))
@@ -93,8 +85,8 @@ def pair_distance(pairs: DataFrame, adjacency: Adjacency, farthest: int = 4) ->
     near = adjacency.count_shared(apart).where("is_edge or n_shared > 0")
     found = [stage(near.selectExpr(*PAIR, "if(is_edge, 1, 2) as hops"))]
     for length in range(3, farthest + 1):
-        apart = apart.join(found[-1], PAIR, "anti")
-        joined = count_walks(apart, adjacency, length)
+        apart = stage(apart.join(found[-1], PAIR, "anti"))
+        joined = _joined(apart, adjacency, length)
         found.append(stage(joined.select(*PAIR, F.lit(length).alias("hops"))))
     known = reduce(DataFrame.union, found).where(F.col("hops") <= farthest)
     return _attach_pair_values(pairs, known).withColumn("hops", F.expr("if(src = dst, 0, hops)"))
@@ -149,30 +141,51 @@ def similar_neighborhoods(
 ) -> DataFrame:
     """All pairs of nodes whose neighbour sets have a Jaccard similarity of at least ``threshold``.
 
-    With every list ordered from its rarest neighbour to its most popular, two similar lists must
-    meet near their fronts (Xiao et al. 2008, "Efficient Similarity Joins for Near Duplicate
-    Detection"). Only the fronts are joined, which loses no pair, and hubs stand at the back.
+    With every list ordered from its rarest neighbour to its most popular, two similar lists share
+    c + 1 neighbours near their fronts (Xiao et al. 2008, "Efficient Similarity Joins for Near
+    Duplicate Detection"). If neighbours are dealt into c colours, two of those have one colour. So
+    lists are joined on such couples, which loses no pair, and no single hub brings people together.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must lie above 0 and up to 1, not {threshold}")
     arcs = adjacency.degrees.attach(adjacency.arcs()).where(F.col("degree") >= min_degree)
     listed = rank_within(arcs, NODE, ["neighbor_degree", "neighbor"], "place", start=0)
     # Two sets of sizes a and b are similar enough if they share this part of a + b.
-    needed = threshold / (1 + threshold) - _SLACK
-
-    def front(end: str, least_overlap: float) -> DataFrame:
-        left = F.col("degree") - F.col("place")
-        return listed.where(left >= least_overlap * F.col("degree")).select(
-            "network",
-            "neighbor",
-            F.col("node_id").alias(end),
-            F.col("degree").alias(f"{end}_size"),
-            left.alias(f"{end}_left"),
+    needed, degree = threshold / (1 + threshold) - _SLACK, F.col("degree")
+
+    def level(size: Column) -> Column:
+        """There are 2^level colours if the smaller set has this size, or none for an overlap of 1."""
+        overlap = F.ceil(2 * needed * size)
+        return F.when(overlap > 1, F.floor(F.log2(F.greatest(overlap / 3, F.lit(1))))).otherwise(-1)
+
+    def front(end: str, least_overlap: float, least_size: Column) -> DataFrame:
+        left = F.col("degree") - F.col("place") + F.col("c")
+        colour = F.pmod(F.xxhash64("neighbor"), F.greatest("c", F.lit(1)))
+        run = F.sort_array(F.collect_list(F.struct(left.alias("left"), "neighbor")), asc=False)
+        return (
+            listed.withColumn("level", F.explode(F.sequence(level(least_size), level(degree))))
+            .withColumn("c", F.floor(F.pow(F.lit(2), "level")))
+            .where(left >= least_overlap * F.col("degree"))
+            .groupBy(*NODE, "degree", "c", colour)
+            .agg(run.alias("run"))
+            .selectExpr(*NODE, "degree", "c", "run", "posexplode(run) as (i, later)")
+            .selectExpr(
+                "network",
+                "c",
+                "explode(if(c = 0, array(later.neighbor), slice(run.neighbor, 1, i))) as earlier",
+                "later.neighbor",
+                f"node_id as {end}",
+                f"degree as {end}_size",
+                f"later.left as {end}_left",
+            )
         )
 
+    least_partner = F.greatest(F.ceil(degree * (threshold - _SLACK)), F.lit(min_degree))
+    smaller = front("src", 2 * needed, degree)
+    larger = front("dst", threshold - _SLACK, least_partner)
     total = F.col("src_size") + F.col("dst_size")
     candidates = (
-        _join_in_chunks(front("src", 2 * needed), front("dst", threshold - _SLACK), adjacency)
+        _join_in_chunks(smaller, larger, adjacency)
         .where("src_size < dst_size or (src_size = dst_size and src < dst)")
         .where(F.least("src_left", "dst_left") >= needed * total)
         .withColumns(low_and_high())
@@ -186,8 +199,8 @@ def similar_neighborhoods(
 
 
 def _join_in_chunks(smaller: DataFrame, larger: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """Join on the neighbour, cutting the rows of one that is in many fronts into chunks."""
-    keys = ["network", "neighbor"]
+    """Join on the couple, cutting the rows of one that is in many fronts into chunks."""
+    keys = ["network", "c", "earlier", "neighbor"]
     if adjacency.has_hubs:
         n_chunks = F.ceil(F.count("*") / adjacency.hub_degree).alias("n_chunks")
         crowded = Lookup(smaller.groupBy(*keys).agg(n_chunks).where("n_chunks > 1"), keys)
@@ -197,8 +210,53 @@ def _join_in_chunks(smaller: DataFrame, larger: DataFrame, adjacency: Adjacency)
         smaller = crowded.attach(smaller, "left").withColumn("chunk", one_chunk).drop("n_chunks")
         larger = crowded.attach(larger, "left").withColumn("chunk", each_chunk).drop("n_chunks")
         keys = [*keys, "chunk"]
-    indexed = adjacency.spread(smaller, *keys).hint("shuffle_hash")
-    return adjacency.spread(larger, *keys).join(indexed, keys)
+    return adjacency.spread(larger, *keys).join(adjacency.spread(smaller, *keys), keys)
+
+
+def _first_steps(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
+    return adjacency.step_from_smaller_end(adjacency.spread(pairs, *PAIR))
+
+
+def _joined(pairs: DataFrame, adjacency: Adjacency, length: int) -> DataFrame:
+    """The distinct pairs between which there is a walk of ``length`` edges, three or more."""
+    if length == 4:
+        return _meet_in_the_middle(pairs, adjacency)
+    return _continued(_first_steps(pairs, adjacency), adjacency, length - 1)
+
+
+def _continued(steps: DataFrame, adjacency: Adjacency, length: int) -> DataFrame:
+    """The distinct origins of the steps that a walk of ``length`` more edges completes."""
+    if length == 2:
+        completed = adjacency.count_shared(steps).where("n_shared > 0")
+    else:
+        remainders = _joined(stage(steps.select(*PAIR).distinct()), adjacency, length)
+        completed = Lookup(remainders, PAIR).attach(steps, "semi")
+    return completed.select(*_ORIGIN).distinct().toDF(*PAIR)
+
+
+def _meet_in_the_middle(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Walks of four edges. Each end's frontier at two is built once, however many pairs have it.
+
+    A frontier leaves out what lies behind a hub. The hub is asked instead, once for all its friends,
+    whether it reaches the other end in three.
+    """
+    arcs = stage(Lookup(edge_ends(pairs).distinct(), NODE).attach(adjacency.arcs(), "semi"))
+    is_hub = F.col("neighbor_degree") > adjacency.hub_degree
+    lists = adjacency.lists_of(arcs.where(~is_hub), "neighbor", "neighbor_degree")
+    reached = adjacency.spread(lists, *NODE).select(*NODE, F.explode("neighbors").alias("middle"))
+    frontiers = stage(reached.distinct())
+    ends = adjacency.degrees.attach_ends(pairs).selectExpr(
+        *PAIR,
+        "if(src_degree <= dst_degree, src, dst) as node_id",
+        "if(src_degree <= dst_degree, dst, src) as other",
+    )
+    opposite = frontiers.withColumnRenamed("node_id", "other")
+    met = ends.join(frontiers, NODE).join(opposite, opposite.columns, "semi").select(*PAIR)
+    if adjacency.has_hubs:
+        steps = edge_ends(pairs, "src", "dst").join(arcs.where(is_hub), NODE)
+        steps = steps.selectExpr(*PAIR, "neighbor", "if(node_id = src, dst, src)")
+        met = met.union(_continued(steps.toDF(*_ORIGIN, "src", "dst"), adjacency, 3))
+    return met.distinct()
 
 
 def _distinct_pairs(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:

@@ -55,11 +55,12 @@ def distinct_candidates(candidates: DataFrame, order: str) -> DataFrame:
 def reject_edges(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """The candidates that no edge joins, in either direction.
 
-    Candidates are far fewer than edges, so they are hashed and the edges stream past unsorted.
+    Candidates are far fewer than edges. As an outer join, this lets adaptive execution hash them,
+    once it has measured them, and stream the edges past unsorted.
     """
     keyed = candidates.selectExpr("*", "least(src, dst) as _low", "greatest(src, dst) as _high")
     table = edges.selectExpr("network", "src as _low", "dst as _high", "true as _is_edge")
-    joined = keyed.hint("shuffle_hash").join(table, ["network", "_low", "_high"], "left")
+    joined = keyed.join(table, ["network", "_low", "_high"], "left")
     return joined.where("_is_edge is null").select(*candidates.columns)
 
 

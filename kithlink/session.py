@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # Settings of a running session. They affect speed, never results.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares a join its sorts where every measured partition of one side fits a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lists and sketches are small here, so many fit in memory before sorting has to take over.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Lets the steps of an iteration share their generated code.

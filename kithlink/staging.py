@@ -7,6 +7,7 @@ consumers share one computation, and gives the planner the true size of the resu
 from __future__ import annotations
 
 import functools
+import itertools
 import logging
 import tempfile
 import uuid
@@ -46,7 +47,7 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as a staged table."""
+    """An unused shared path. What is written there lasts as long as a staged table would."""
     folder = _temporary_folder.get() or _lasting_folder(spark, shared_folder(spark))
     return f"{folder.uri}/{uuid.uuid4().hex}"
 
@@ -90,6 +91,36 @@ def temporary(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManag
         folder.remove()
 
 
+class Iteration:
+    """Counts steps from 1. What a step stages is removed at the end of the step after it."""
+
+    def __init__(self, spark: SparkSession, results: str):
+        self._spark, self._results, self._steps = spark, results, scratch_path(spark)
+
+    def __iter__(self) -> Iterator[int]:
+        previous = None
+        for number in itertools.count(1):
+            folder = ScratchFolder(self._spark, self._steps)
+            _temporary_folder.set(folder)
+            yield number
+            if previous:
+                previous.remove()
+            previous = folder
+
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """Add finished rows to the one table that outlives the iteration, and return that table."""
+        rows.write.mode("append").parquet(self._results)
+        return self._spark.read.schema(rows.schema).parquet(escape_glob(self._results))
+
+
+@contextmanager
+def iteration(spark: SparkSession) -> Iterator[Iteration]:
+    """Provide a loop whose scratch space does not grow with its number of steps."""
+    results = scratch_path(spark)
+    with temporary(spark):
+        yield Iteration(spark, results)
+
+
 def lasting() -> AbstractContextManager:
     """Keep what is staged in the block, even within a :func:`temporary` one."""
     return _staging_in(None)
