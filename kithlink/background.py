@@ -25,7 +25,11 @@ def in_background(action: Callable[[], Any]) -> Future:
 
 
 def together(*actions: Callable[[], Any]) -> list:
-    """The results of all the actions. A failure is raised once none of them is running."""
-    outcomes = [in_background(action) for action in actions]
+    """Run all the actions at once, and return their :func:`results`."""
+    return results([in_background(action) for action in actions])
+
+
+def results(outcomes: list[Future]) -> list:
+    """The results of started actions. A failure is raised once none of them is running."""
     wait(outcomes)
     return [outcome.result() for outcome in outcomes]

@@ -6,20 +6,19 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from kithlink.filesystem import Location
 from kithlink.operators.sampling import Sampling
-from kithlink.plans import conversion, datasets, reports
+from kithlink.plans import conversion, datasets, publishing, reports
 from kithlink.queries import datasets as dataset_queries
 from kithlink.queries import files, graphs, models, run_times, topology, updates
 from kithlink.session import build_session
 from kithlink.sources.corpus import read_corpus
 from kithlink.sources.graph_files import NET, NODELIST, read_graph_lines, split_by_kind
+from kithlink.sources.output import Output
 from kithlink.sources.run_logs import TimingLogs
-from kithlink.sources.store import Store
 
 QUERIES = {
     name: function
@@ -46,20 +45,23 @@ def build_dataset(spark: SparkSession, options: Namespace) -> None:
     """Build one network's training set from its Pajek file and nodelist."""
     source = Location(spark, options.data_source)
     name = source.uri.rpartition("/")[2]
-    network = unquote(name.removeprefix("network=")) if name.startswith("network=") else name
-    paths = [f"{source.uri}.{kind}" for kind in (NET, NODELIST)]
-    if source.exists() and not Location(spark, paths[0]).exists():
-        paths = [source.uri]
-    lines = split_by_kind(read_graph_lines(spark, *paths))
-    datasets.build_dataset(*lines, network, options.data_output, _sampling(options))
+    stem = source.uri if Location(spark, f"{source.uri}.{NET}").exists() else f"{source.uri}/{name}"
+    lines = split_by_kind(read_graph_lines(spark, f"{stem}.{NET}", f"{stem}.{NODELIST}"))
+    datasets.build_dataset(*lines, name, options.data_output, _sampling(options))
 
 
 def build_datasets(spark: SparkSession, options: Namespace) -> None:
     """Build the training sets of all networks from their Pajek files and nodelists."""
-    converted = Store(spark, options.source).folders(conversion.GRAPH_FILES)
-    lines = split_by_kind(read_graph_lines(spark, *(converted or [options.source])))
+    source = Output(spark, options.source)
+    is_converted = source.has(conversion.GRAPH_FILES) and source.has(conversion.UNSOUND_FILES.name)
+    folder = source.path(conversion.GRAPH_FILES) if is_converted else options.source
     datasets.build_datasets(
-        *lines, options.output, _sampling(options), options.networks, options.resume
+        *split_by_kind(read_graph_lines(spark, folder)),
+        options.output,
+        _sampling(options),
+        options.networks,
+        options.resume,
+        options.lines_per_wave,
     )
 
 
@@ -69,6 +71,12 @@ def mat_to_datasets(spark: SparkSession, options: Namespace) -> None:
     datasets.mat_to_link_datasets(corpus, options.output, _sampling(options))
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish a corpus as graph files and training-set folders named after their networks."""
+    corpus = read_corpus(spark, options.corpus)
+    publishing.publish_network_folders(corpus, options.output, _sampling(options))
+
+
 def timing_report(spark: SparkSession, options: Namespace) -> None:
     """Write the figures of the run-time report from CSV logs, and print its summary."""
     logs = TimingLogs.from_path(spark, options.logs)
@@ -124,8 +132,10 @@ def _parser() -> ArgumentParser:
     added = command(build_datasets, sampling, source=source, output="must be new unless resuming")
     added.add_argument("--networks", nargs="+", help="only these")
     added.add_argument("--resume", action="store_true", help="keep the finished networks")
+    added.add_argument("--lines-per-wave", type=int, help="the most work that a stop can lose")
 
-    command(mat_to_datasets, sampling, corpus=corpus, output="graphs stored there are reused")
+    command(mat_to_datasets, sampling, corpus=corpus, output="graphs of this corpus there are reused")
+    command(publish, sampling, corpus=corpus, output="gets data/, output/ and results.csv")
 
     added = command(timing_report, logs="a folder of CSV logs", output="for the figures")
     added.add_argument("--networks", nargs="+", help="whose mean times to compare")

@@ -20,7 +20,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -75,22 +75,39 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"Another writer has created {self.uri}")
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"Another writer has created {target.uri}")
 
     def _matches(self, pattern: str) -> Sequence:
         glob = Location(self.spark, f"{escape_glob(self.uri)}/{pattern}")
         return self._fs.globStatus(glob._path) or []
 
 
-class ScratchFolder(Location):
+class NewLocation(Location):
+    """A path at which nothing is yet. Only what the library makes at such a path is ever removed."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        super().__init__(spark, uri)
+        if self.exists():
+            raise FileExistsError(f"Another writer has created {self.uri}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class ScratchFolder(NewLocation):
     """A new, uniquely named folder. It goes away with the application at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/kithlink-staging-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.id = uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/kithlink-staging-{self.id}")
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -39,11 +39,6 @@ def network_name(path: Column | str) -> Column:
     return F.substring_index(file_name(path), ".", 1)
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo the percent escapes of a URI or a partition folder. A plus sign stays one."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def plain_decimal(value: Column) -> Column:
     """A finite double as the shortest decimal with a fraction and no exponent: 1.0, 0.00005."""
     usual = value.cast("string")

@@ -27,21 +27,24 @@ _ATTRIBUTE_OF_FLAG = {
 
 
 def feature_link_rates(graph: Graph) -> DataFrame:
-    """The share of all node pairs that are friends, per network and combination of match flags.
+    """The share of all node pairs that are friends, per network and combination of match flags."""
+    nodes = stage(graph.nodes.select(*NODE, *_ATTRIBUTE_OF_FLAG.values()))
+    values = {flag: if_known(F.col(name)) for flag, name in _ATTRIBUTE_OF_FLAG.items()}
+    values["is_year"] = filled_year(F.col("year"), F.col("mean_year"))
+    filled = Lookup(mean_year(nodes), ["network"]).attach(nodes).withColumns(values)
+    return _with_link_rate(match_patterns(filled.select(*NODE, *values), graph.edges))
 
-    The pairs that match on at least a set of attributes follow from the sizes of the groups that
-    share those values. Inclusion and exclusion turn them into the pairs that match on exactly it.
+
+def match_patterns(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per network, ``n_pairs`` and ``n_edges`` by which values the two nodes share, as 0/1 flags.
+
+    The pairs that match on at least a set of columns follow from the sizes of the groups that share
+    those values; null matches nothing. Inclusion and exclusion give those that match on exactly it.
     """
-    names = list(_ATTRIBUTE_OF_FLAG.values())
-    # A set of attributes is a bit mask, with the first attribute in the highest bit.
+    names = [name for name in nodes.columns if name not in NODE]
+    # A set of columns is a bit mask, with the first column in the highest bit.
     bits = {name: 1 << i for i, name in enumerate(reversed(names))}
-    every_bit = sum(bits.values())
-
-    nodes = stage(graph.nodes.select(*NODE, *names))
-    comparable = {name: if_known(F.col(name)) for name in names}
-    comparable["year"] = filled_year(F.col("year"), F.col("mean_year"))
-    filled = Lookup(mean_year(nodes), ["network"]).attach(nodes).withColumns(comparable)
-    profiles = Lookup(filled.select(*NODE, *names), NODE)
+    every_bit, profiles = sum(bits.values()), Lookup(nodes, NODE)
 
     def masks(name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(every_bit))).alias(name)
@@ -68,15 +71,15 @@ def feature_link_rates(graph: Graph) -> DataFrame:
         .select("network", "matched", (sign * F.col("n_pairs")).alias("n_pairs"))
     )
     matched = sum(F.when(_src(name) == _dst(name), bit).otherwise(0) for name, bit in bits.items())
-    edges = profiles.attach_ends(without_loops(graph.edges)).select(
+    edges = profiles.attach_ends(without_loops(edges)).select(
         "network", matched.alias("matched"), F.lit(True).alias("is_edge")
     )
-    flags = [has("matched", name).cast("int").alias(f) for f, name in _ATTRIBUTE_OF_FLAG.items()]
+    flags = [has("matched", name).cast("int").alias(name) for name in names]
     return (
         pairs.unionByName(edges, allowMissingColumns=True)
         .groupBy("network", *flags)
         .agg(F.sum("n_pairs").alias("n_pairs"), F.count("is_edge").alias("n_edges"))
-        .transform(_with_link_rate)
+        .where("n_pairs > 0")
     )
 
 

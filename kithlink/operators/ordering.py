@@ -25,37 +25,17 @@ def rank_within(
     """Number each group's rows from ``start``. Rows that differ must differ in ``order``."""
     keys = [*group, *order]
     ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    pieces = ranges.withColumn("_piece", F.spark_partition_id())
-    labels = {column: F.col(column) for column in group}
-    numbered = number_pieces(pieces, [*group, "_piece"], labels, ["_piece"], name, start)
-    return numbered.select(*rows.columns, name)
-
-
-def number_pieces(
-    rows: DataFrame,
-    piece: list[str],
-    group: Mapping[str, Column],
-    order: Order,
-    name: str,
-    start: int = 1,
-) -> DataFrame:
-    """Number each group's rows from ``start``, for rows that already lie in ordered pieces.
-
-    Rows with the same ``piece`` columns must be adjacent and in order within one partition.
-    ``group`` names the group of a piece and ``order`` its place in it. Both are expressions over
-    the ``piece`` columns, and are evaluated only once per piece.
-    """
-    placed, size = stage_measured(
-        rows.withColumn("_place", F.monotonically_increasing_id()), n_rows=F.count("*")
-    )
+    places = {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed, size = stage_measured(ranges.withColumns(places), n_rows=F.count("*"))
+    piece = [*group, "_piece"]
     sizes = placed.groupBy(*piece).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-    shift = _sum_before("_size", Window.partitionBy(*group).orderBy(*order)) - F.col("_first")
-    shifts = sizes.withColumns(dict(group)).withColumn("_shift", shift).drop("_size", "_first")
+    shift = _sum_before("_size", Window.partitionBy(*group).orderBy("_piece")) - F.col("_first")
+    shifts = sizes.select(*piece, shift.alias("_shift"))
     if size["n_rows"] > ROWS_PER_TASK.of(rows.sparkSession):
         # Once staged, the summary is known to be small, which spares the rows a shuffle.
         shifts = stage(shifts)
     number = F.col("_place") + F.col("_shift") + start
-    return placed.join(shifts, piece, "left").withColumn(name, number).drop("_place", "_shift")
+    return placed.join(shifts, piece, "left").select(*rows.columns, number.alias(name))
 
 
 def total_before(

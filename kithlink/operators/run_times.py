@@ -23,6 +23,8 @@ PERCENTILES = (25, 50, 75, 95, 99)
 
 # A kernel is evaluated as far out as its height stays above this, however narrow it is.
 _NEGLIGIBLE_DENSITY = 1e-36
+# A chart draws a lower curve as 0.
+_LEAST_HEIGHT = 1e-9
 
 
 def union_run_logs(*logs: DataFrame) -> DataFrame:
@@ -163,6 +165,26 @@ def time_density(log: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
+def distribution_chart(histogram: DataFrame, density: DataFrame) -> DataFrame:
+    """The bars of :func:`time_histogram`, and the curves of :func:`time_density` on their scale."""
+    scales = Lookup(
+        histogram.groupBy("variant").agg(
+            F.sum("n_runs").alias("n"),
+            ((F.max("bin_high") - F.min("bin_low")) / F.count("*")).alias("bin_width"),
+        ),
+        ["variant"],
+    )
+    bars = scales.attach(histogram).selectExpr(
+        "variant", "'bar'", "bin_no", "(bin_low + bin_high) / 2", "bin_width", "double(n_runs)"
+    )
+    height = F.expr("density * n * bin_width")
+    visible = F.when(height >= _LEAST_HEIGHT, height).otherwise(0.0)
+    curves = scales.attach(density).select(
+        "variant", F.lit("curve"), "point_no", "x", "bin_width", visible
+    )
+    return bars.union(curves).toDF("variant", "layer", "point_no", "x", "bin_width", "height")
+
+
 def profile_table(table: DataFrame) -> DataFrame:
     """Each column's position, type and number of values that are neither null nor NaN."""
     numbered = table.toDF(*[f"c{i}" for i in range(len(table.columns))])

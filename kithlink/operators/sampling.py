@@ -68,15 +68,20 @@ class Sampling:
         return 1 if self.unordered else 2
 
 
-def network_stats(graph: Graph, sampling: Sampling = Sampling()) -> DataFrame:
-    """Each network's size, mean year and sample size, and whether it has enough non-edges."""
+def network_stats(
+    graph: Graph, sampling: Sampling = Sampling(), sample_sizes: DataFrame | None = None
+) -> DataFrame:
+    """Each network's size, mean year and sample size, and whether it has enough non-edges.
+
+    ``sample_sizes`` may name the networks and their ``sample_size``, in place of the fraction.
+    """
     joined = (F.col("n_edges") - F.col("n_loops")) * sampling.directions
-    return (
-        graph_size(graph)
-        .withColumn("sample_size", sampling.sample_size(F.col("n_edges")))
-        .withColumn("n_non_edges", _saturated(_n_possible_draws(sampling) - joined))
-        .withColumn("can_sample", F.col("n_non_edges") >= F.col("sample_size"))
-    )
+    if sample_sizes is None:
+        sized = graph_size(graph).withColumn("sample_size", sampling.sample_size(F.col("n_edges")))
+    else:
+        sized = graph_size(graph).join(sample_sizes, "network")
+    sized = sized.withColumn("n_non_edges", _saturated(_n_possible_draws(sampling) - joined))
+    return sized.withColumn("can_sample", F.col("n_non_edges") >= F.col("sample_size"))
 
 
 def sample_positive(edges: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
@@ -108,14 +113,16 @@ class Sampler:
     The graph is read several times, so it should be stored or staged.
     """
 
-    def __init__(self, graph: Graph, sampling: Sampling = Sampling()):
+    def __init__(
+        self, graph: Graph, sampling: Sampling = Sampling(), sample_sizes: DataFrame | None = None
+    ):
         if "position" not in graph.nodes.columns:
             graph = Graph(number_nodes(graph.nodes), graph.edges)
         self.graph = graph
         self.sampling = sampling
         too_dense = F.when(~F.col("can_sample"), F.col("network"))
         self.stats = _sampled_networks(
-            network_stats(graph, sampling),
+            network_stats(graph, sampling, sample_sizes),
             sampling,
             n_too_dense=F.count(too_dense),
             example=F.min(too_dense),

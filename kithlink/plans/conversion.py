@@ -1,7 +1,7 @@
 """Jobs that turn graphs from one stored form into another.
 
-Each writes its tables to a :class:`~kithlink.sources.store.Store` in one commit, so a rerun
-replaces the earlier output as a whole, and returns what it wrote, read back.
+Each writes its tables to an :class:`~kithlink.sources.output.Output`, where a rerun replaces them,
+and returns what it wrote, read back.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from kithlink.sources.corpus import DecodedCorpus, limit_networks
 from kithlink.sources.folders import Table
 from kithlink.sources.graph_files import GraphFiles, read_graph_lines, write_graph_files
 from kithlink.sources.nodelist import Nodelist
-from kithlink.sources.store import Store
+from kithlink.sources.output import Output
 
 GRAPH_FILES = "graphs"
 UNSOUND_FILES = Table(
@@ -73,42 +73,42 @@ def ingest_attributes(files: DataFrame, output: str) -> DataFrame:
 
 def convert_to_pajek(files: DataFrame, output: str, limit: int | None = None) -> DataFrame:
     """Write a Pajek file and a nodelist for every network of a corpus, or the first ``limit``."""
-    corpus, store = _decode(files, limit), Store(files.sparkSession, output)
-    with store.commit() as commit:
-        commit.replace(UNSOUND_FILES, corpus.quarantine())
-        commit.save(GRAPH_FILES, partial(write_graph_files, corpus.graph(), corpus.networks()))
-    return read_graph_lines(store.spark, *store.folders(GRAPH_FILES))
+    corpus, tables = _decode(files, limit), Output(files.sparkSession, output)
+    with tables.replacing() as draft:
+        draft.replace(UNSOUND_FILES, corpus.quarantine())
+        draft.save(GRAPH_FILES, partial(write_graph_files, corpus.graph(), corpus.networks()))
+    return read_graph_lines(tables.spark, tables.path(GRAPH_FILES))
 
 
 def convert_to_csv(files: DataFrame, output: str, limit: int | None = None) -> Graph:
     """Write a node CSV and an edge CSV for each network that has edges, and list the others."""
-    corpus, store = _decode(files, limit), Store(files.sparkSession, output)
+    corpus, tables = _decode(files, limit), Output(files.sparkSession, output)
     graph = corpus.graph()
     empty = Lookup(corpus.networks().where("n_edges = 0"), ["network"])
-    with store.commit() as commit:
-        commit.replace(UNSOUND_FILES, corpus.quarantine())
-        commit.replace(EMPTY_GRAPHS, empty.table)
-        commit.replace(NODE_CSV, node_table(empty.attach(graph.nodes, "anti")))
-        commit.replace(EDGE_CSV, edge_table(graph.edges))
-    return Graph(store.read(NODE_CSV), store.read(EDGE_CSV))
+    with tables.replacing() as draft:
+        draft.replace(UNSOUND_FILES, corpus.quarantine())
+        draft.replace(EMPTY_GRAPHS, empty.table)
+        draft.replace(NODE_CSV, node_table(empty.attach(graph.nodes, "anti")))
+        draft.replace(EDGE_CSV, edge_table(graph.edges))
+    return Graph(tables.read(NODE_CSV), tables.read(EDGE_CSV))
 
 
 def load_nodelist(nodelist: Nodelist, output: str) -> DataFrame:
     """Quarantine the bad lines of parsed nodelists, and return their nodes."""
-    with Store(nodelist.nodes.sparkSession, output).commit() as commit:
-        commit.replace(BAD_NODELIST_LINES, nodelist.bad_lines)
+    with Output(nodelist.nodes.sparkSession, output).replacing() as draft:
+        draft.replace(BAD_NODELIST_LINES, nodelist.bad_lines)
     return nodelist.nodes
 
 
 def load_graph(files: GraphFiles, output: str) -> Graph:
     """Store the graph of Pajek files and nodelists as tables, and quarantine the unused lines."""
     nodes, edges = files.graph()
-    store = Store(nodes.sparkSession, output)
-    with store.commit() as commit:
-        commit.replace(LOADED_NODES, nodes)
-        commit.replace(LOADED_EDGES, edges)
-        commit.replace(BAD_LINES, files.quarantine())
-    return Graph(store.read(LOADED_NODES), store.read(LOADED_EDGES))
+    tables = Output(nodes.sparkSession, output)
+    with tables.replacing() as draft:
+        draft.replace(LOADED_NODES, nodes)
+        draft.replace(LOADED_EDGES, edges)
+        draft.replace(BAD_LINES, files.quarantine())
+    return Graph(tables.read(LOADED_NODES), tables.read(LOADED_EDGES))
 
 
 def export_graph_files(graph: Graph, output: str) -> DataFrame:
@@ -117,21 +117,21 @@ def export_graph_files(graph: Graph, output: str) -> DataFrame:
     edges = positions.attach_ends(graph.edges).withColumns(
         {"src": F.col("src_position"), "dst": F.col("dst_position")}
     )
-    store = Store(edges.sparkSession, output)
-    with store.commit() as commit:
+    tables = Output(edges.sparkSession, output)
+    with tables.replacing() as draft:
         renumbered = Graph(graph.nodes, edges)
-        commit.save(GRAPH_FILES, partial(write_graph_files, renumbered, graph_size(graph)))
-    return read_graph_lines(store.spark, *store.folders(GRAPH_FILES))
+        draft.save(GRAPH_FILES, partial(write_graph_files, renumbered, graph_size(graph)))
+    return read_graph_lines(tables.spark, tables.path(GRAPH_FILES))
 
 
 def export_node_table(graph: Graph, output: str) -> DataFrame:
     """Write a node CSV for each network that has edges, and list the others."""
     populated, empty = drop_empty_networks(graph)
-    store = Store(empty.sparkSession, output)
-    with store.commit() as commit:
-        commit.replace(EMPTY_GRAPHS, empty)
-        commit.replace(NODE_CSV, node_table(populated.nodes))
-    return store.read(NODE_CSV)
+    tables = Output(empty.sparkSession, output)
+    with tables.replacing() as draft:
+        draft.replace(EMPTY_GRAPHS, empty)
+        draft.replace(NODE_CSV, node_table(populated.nodes))
+    return tables.read(NODE_CSV)
 
 
 def _decode(files: DataFrame, limit: int | None) -> DecodedCorpus:
@@ -139,8 +139,8 @@ def _decode(files: DataFrame, limit: int | None) -> DecodedCorpus:
 
 
 def _ingest(corpus: DecodedCorpus, table: Table, rows: DataFrame, output: str) -> DataFrame:
-    store = Store(rows.sparkSession, output)
-    with store.commit() as commit:
-        commit.replace(UNSOUND_FILES, corpus.quarantine())
-        commit.replace(table, rows)
-    return store.read(table)
+    tables = Output(rows.sparkSession, output)
+    with tables.replacing() as draft:
+        draft.replace(UNSOUND_FILES, corpus.quarantine())
+        draft.replace(table, rows)
+    return tables.read(table)

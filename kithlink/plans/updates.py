@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from kithlink.operators.sampling import Sampler, Sampling
 from kithlink.plans import datasets
 from kithlink.schema import PAIR
 from kithlink.sources.folders import Table
+from kithlink.sources.output import Output
 from kithlink.sources.store import Store
 from kithlink.staging import stage
 
@@ -26,17 +26,15 @@ PAIR_STATES = Table(
     "pairs",
     f"{schema.EDGES}, changed_at timestamp, change_id bigint, is_edge boolean",
     key=tuple(PAIR),
+    bucket_by=tuple(PAIR),
 )
 INVALID_CHANGES = Table(
     "quarantine", schema.INPUT_TABLES["edge_changes"] + ", problem string", key=("change_id",)
 )
 # ``revision`` identifies the changes and the sampling that a network's training set reflects.
 SAMPLED_NETWORKS = Table(
-    "networks",
-    "network string, n_edges bigint, can_sample boolean, revision bigint",
-    key=("network",),
+    "networks", "network string, n_edges bigint, can_sample boolean, revision bigint"
 )
-CURRENT_LINKS = replace(datasets.LINKS, owner=SAMPLED_NETWORKS)
 
 
 def store_starting_edges(store: Store, edges: DataFrame) -> None:
@@ -46,24 +44,24 @@ def store_starting_edges(store: Store, edges: DataFrame) -> None:
             *PAIR, "timestamp(null) as changed_at", "bigint(null) as change_id", "true as is_edge"
         )
         with store.commit() as commit:
-            commit.replace(PAIR_STATES, states)
+            commit.add(PAIR_STATES, states)
 
 
 def overruling_changes(store: Store, changes: DataFrame) -> DataFrame:
     """The decisions of a batch that are newer than the stored ones, with ``was_edge``.
 
-    The stored table is scanned for the batch's pairs, not shuffled, unless the batch is large too.
+    Only the buckets that the batch touches are read, and they are not shuffled unless it is large.
     """
     decisions = Lookup(edits.decide_pairs(changes), PAIR)
-    concerned = decisions.attach(store.read(PAIR_STATES), "semi")
+    concerned = decisions.attach(store.read(PAIR_STATES, near=decisions.table), "semi")
     return edits.newer_decisions(decisions.table, concerned)
 
 
 def merge_batch(store: Store, changes: DataFrame) -> None:
     """Merge changes into the stored edge table. Their order and repetition do not matter."""
     with store.commit() as commit:
-        commit.upsert(INVALID_CHANGES, edits.invalid_changes(changes))
-        commit.upsert(PAIR_STATES, overruling_changes(store, changes))
+        commit.add(INVALID_CHANGES, edits.invalid_changes(changes))
+        commit.add(PAIR_STATES, overruling_changes(store, changes))
 
 
 def stored_edges(store: Store) -> DataFrame:
@@ -91,13 +89,13 @@ def refresh_link_datasets(
     stored set does not reflect their net changes are rebuilt; the other networks' files stay as
     they are. Returns each network's edges before and after, and its stored rows by label.
     """
-    store = Store(changes.sparkSession, output)
+    tables = Output(changes.sparkSession, output)
     unchanged = F.xxhash64(F.lit(repr(sampling)))
     effective = stage(edits.effective_changes(changes, graph.edges))
     differences = effective.groupBy("network").agg(
         F.bit_xor(F.xxhash64("src", "dst")).alias("difference")
     )
-    stored = store.read(SAMPLED_NETWORKS).selectExpr("network", "revision as stored_revision")
+    stored = tables.read(SAMPLED_NETWORKS).selectExpr("network", "revision as stored_revision")
     networks = stage(
         graph_size(graph)
         .join(differences, "network", "full")
@@ -113,24 +111,24 @@ def refresh_link_datasets(
     stale = Lookup(networks.where("revision != stored_revision"), ["network"])
 
     def store_unchanged() -> None:
-        if store.is_empty():
+        if not tables.has(SAMPLED_NETWORKS.name):
             sampler = Sampler(graph, sampling)
             sizes = sampler.stats.table.withColumn("revision", unchanged)
-            _store_samples(store, sizes, sampler.link_dataset())
+            _store_samples(tables, sizes, sampler.link_dataset())
 
     if stale.n_rows:
         _, rebuilt = together(store_unchanged, lambda: _resample(graph, effective, stale, sampling))
-        _store_samples(store, *rebuilt)
+        _store_samples(tables, *rebuilt)
     else:
         store_unchanged()
 
     label = F.col("label")
     counts = (
-        store.read(CURRENT_LINKS)
+        tables.read(datasets.LINKS)
         .groupBy("network")
         .agg(F.count_if(label).alias("n_true"), F.count_if(~label).alias("n_false"))
     )
-    after = store.read(SAMPLED_NETWORKS).selectExpr("network", "n_edges as edges_after")
+    after = tables.read(SAMPLED_NETWORKS).selectExpr("network", "n_edges as edges_after")
     summary = networks.join(after, "network").join(counts, "network", "left").fillna(0)
     return summary.select("network", "edges_before", "edges_after", "rebuilt", "n_true", "n_false")
 
@@ -146,10 +144,12 @@ def _resample(
     return stale.table.join(sampler.stats.table, "network"), stage(sampler.link_dataset())
 
 
-def _store_samples(store: Store, networks: DataFrame, links: DataFrame) -> None:
-    with store.commit() as commit:
-        commit.add(SAMPLED_NETWORKS, networks)
-        commit.add(CURRENT_LINKS, links)
+def _store_samples(tables: Output, networks: DataFrame, links: DataFrame) -> None:
+    """Replace the networks' folders. After a stop in mid-swap, the next refresh starts afresh."""
+    others = tables.read(SAMPLED_NETWORKS).join(networks, "network", "anti")
+    with tables.replacing() as draft:
+        draft.replace_folders(datasets.LINKS, links, networks)
+        draft.replace(SAMPLED_NETWORKS, others.union(networks.select(*others.columns)))
 
 
 def _arrival_batches(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlink.operators import pairs, sampling
 from kithlink.operators.sampling import LINK_COLUMNS, Sampler, Sampling
-from kithlink.plans import datasets
+from kithlink.plans import datasets, publishing
 from kithlink.queries.inputs import Inputs
 from kithlink.staging import output_folder, stage
 
@@ -91,11 +91,12 @@ def build_datasets(
     output: str | None = None,
     resume: bool = False,
     how: Sampling = Sampling(),
+    lines_per_wave: int | None = None,
 ) -> DataFrame:
     """Write every network's training set from its Pajek file and nodelist, with a run log."""
     output = output_folder(spark, "build_datasets", output)
     lines = Inputs(spark, data_dir).graph_lines()
-    return datasets.build_datasets(*lines, output, how, resume=resume)
+    return datasets.build_datasets(*lines, output, how, None, resume, lines_per_wave)
 
 
 def mat_to_link_datasets(
@@ -104,3 +105,19 @@ def mat_to_link_datasets(
     """Go from the raw MAT files through stored graphs to training sets."""
     output = output_folder(spark, "mat_to_link_datasets", output)
     return datasets.mat_to_link_datasets(Inputs(spark, data_dir).corpus(), output, how)
+
+
+def publish_network_folders(
+    spark: SparkSession, data_dir: str, output: str | None = None, how: Sampling = Sampling()
+) -> DataFrame:
+    """Publish the corpus as graph files and training-set folders named after their networks."""
+    output = output_folder(spark, "publish_network_folders", output)
+    return publishing.publish_network_folders(Inputs(spark, data_dir).corpus(), output, how)
+
+
+def temporal_link_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 21
+) -> DataFrame:
+    """Write training sets of the friendships made later, described by the earlier matrices."""
+    data, output = Inputs(spark, data_dir), output_folder(spark, "temporal_link_dataset", output)
+    return datasets.build_temporal(data.numbered_graph(), data.table("edge_changes"), output, seed)

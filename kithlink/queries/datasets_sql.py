@@ -1,4 +1,4 @@
-"""What the sampling and training-set queries return with their defaults, in DuckDB SQL."""
+"""What the pair and non-edge queries return with their defaults, in DuckDB SQL."""
 
 from kithlink.queries.inputs_sql import (
     DECODED_GRAPH,
@@ -6,51 +6,18 @@ from kithlink.queries.inputs_sql import (
     FEATURE_LIST,
     MEAN_YEARS,
     NETWORK_SIZES,
-    PAIR_TOPOLOGY,
-    TEXT_GRAPH,
 )
 
-# The five primes of the XXH64 hash function.
-_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
-_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
-
 
 def _ticket(key: str) -> str:
     return f"('0x' || substr(md5(concat_ws(':', 21, {key})), 1, 15))::BIGINT"
 
 
-def _pair_ticket(*numbers: str) -> str:
-    """The top 60 bits of Spark's ``xxhash64`` of bigints, in unsigned 128-bit arithmetic."""
-
-    def wrapped(x: str) -> str:
-        return f"(({x}) & {2**64 - 1}::UHUGEINT)"
-
-    def times(x: str, factor: int, plus: int = 0) -> str:
-        return wrapped(f"{x} * {factor}::UHUGEINT + {plus}::UHUGEINT")
-
-    def rotated(x: str, bits: int) -> str:
-        return wrapped(f"({x} * {2**64 + 1}::UHUGEINT) >> {64 - bits}")
-
-    def folded(x: str, bits: int) -> str:
-        return f"xor({x}, {x} >> {bits})"
-
-    mixed = f"xor({times('h', 1, _P5 + 8)}, {times(rotated(times('x', _P2), 31), _P1)})"
-    state = times(rotated(mixed, 27), _P1, _P4)
-    final = folded(times(folded(times(folded(state, 33), _P2), 29), _P3), 32)
-    words = ", ".join(f"(({number} + {2**64}) % {2**64})::UHUGEINT" for number in ("42", *numbers))
-    return f"list_reduce([{words}], lambda h, x: {final}) >> 4"
-
-
-_EDGE_TICKET = _pair_ticket(_ticket("'pos', network"), "src", "dst")
 _DRAW = f"""
     {_ticket("'x', network, draw")} % n_nodes AS x,
     {_ticket("'y', network, draw")} % (n_nodes - 1) AS y"""
 
 _SAMPLES = f"""{NETWORK_SIZES},
-positives AS (
-    SELECT network, src, dst, true AS label, sample_size, can_sample
-    FROM edges JOIN sizes USING (network)
-    QUALIFY row_number() OVER (PARTITION BY network ORDER BY {_EDGE_TICKET}) <= sample_size),
 positions AS (
     SELECT network, node_id, row_number() OVER (PARTITION BY network ORDER BY node_id) - 1 AS i
     FROM nodes),
@@ -70,12 +37,7 @@ negatives AS (
     SELECT d.network, d.src, d.dst, false AS label, sample_size
     FROM drawn d ANTI JOIN edges e
         ON e.network = d.network AND e.src = least(d.src, d.dst) AND e.dst = greatest(d.src, d.dst)
-    QUALIFY row_number() OVER (PARTITION BY d.network ORDER BY first_draw) <= sample_size),
-pairs AS (
-    SELECT * EXCLUDE (can_sample) FROM positives WHERE can_sample
-    UNION ALL SELECT * FROM negatives)"""
-
-_TRAINING_ROWS = f"SELECT network, from_id, to_id, {FEATURE_LIST}, label FROM features"
+    QUALIFY row_number() OVER (PARTITION BY d.network ORDER BY first_draw) <= sample_size)"""
 
 PAIR_FEATURES = f"""WITH {DECODED_GRAPH}, pairs AS (FROM candidate_pairs), {DESCRIBED_PAIRS}
 SELECT pair_id, network, from_id, to_id, {FEATURE_LIST}, label FROM features"""
@@ -111,18 +73,4 @@ SEMI JOIN node_ids b ON b.network = p.network AND b.node_id = p.dst
 ANTI JOIN arcs USING (network, src, dst)
 WHERE src <> dst GROUP BY network, src, dst"""
 
-SAMPLE_POSITIVE = f"WITH {DECODED_GRAPH}, {_SAMPLES} SELECT * EXCLUDE (can_sample) FROM positives"
-
 SAMPLE_NEGATIVE = f"WITH {DECODED_GRAPH}, {_SAMPLES} SELECT * FROM negatives"
-
-LINK_DATASET = f"WITH {DECODED_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS} {_TRAINING_ROWS}"
-
-LINK_DATASET_WITH_TOPOLOGY = f"""WITH {DECODED_GRAPH}, {_SAMPLES},
-{DESCRIBED_PAIRS}, {PAIR_TOPOLOGY}
-SELECT network, from_id, to_id, {FEATURE_LIST},
-    common_neighbors, jaccard, preferential_attachment, label
-FROM features JOIN topology USING (network, src, dst)"""
-
-BUILD_DATASETS = f"WITH {TEXT_GRAPH}, {_SAMPLES}, {DESCRIBED_PAIRS} {_TRAINING_ROWS}"
-
-BUILD_DATASET_ONE_NETWORK = f"{BUILD_DATASETS} WHERE network = 'Upper Quorlith2'"

@@ -90,3 +90,8 @@ def time_against_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each variant's fixed cost and cost per edge."""
     data = Inputs(spark, data_dir)
     return run_times.time_against_size(data.table("run_log"), data.edges())
+
+
+def time_distribution_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each variant's histogram bars from the CSV logs, and its density curve scaled to them."""
+    return reports.distribution_chart(Inputs(spark, data_dir).timing_logs())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithlink.operators import history
 from kithlink.plans import updates
 from kithlink.queries.inputs import Inputs
 from kithlink.sources.store import Store
-from kithlink.staging import output_folder
+from kithlink.staging import output_folder, stage
 from kithlink.streaming import changes, corpus, runs
 
 
@@ -66,3 +67,15 @@ def stream_run_times(spark: SparkSession, data_dir: str, output: str | None = No
     store = Store(spark, output_folder(spark, "stream_run_times", output))
     runs.monitor_runs(Inputs(spark, data_dir).stream("run_events"), store).awaitTermination()
     return runs.stored_hours(store)
+
+
+def friendship_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each spell of friendship with its start and end, which gives the graph at any moment."""
+    data = Inputs(spark, data_dir)
+    return history.friendship_history(stage(data.edges()), data.table("edge_changes"))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe both people's neighbourhoods as they stood just before each friendship was made."""
+    data = Inputs(spark, data_dir)
+    return history.point_in_time_features(stage(data.edges()), data.table("edge_changes"))

@@ -27,8 +27,8 @@ ROWS_PER_TASK = Limit("spark.kithlink.rowsPerTask", 1_000_000)
 BLOCK_ROWS = Limit("spark.kithlink.blockRows", 65_536)
 # A node with more neighbours than this is a hub, and its neighbour list is cut into chunks.
 HUB_DEGREE = Limit("spark.kithlink.hubDegree", 512)
-# A graph file with more lines than this is written in parallel, as ordered parts.
-LINES_PER_FILE = Limit("spark.kithlink.linesPerFile", 5_000_000)
+# A text file is read in ranges of this many bytes.
+RANGE_BYTES = Limit("spark.kithlink.rangeBytes", 4 << 20)
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:

@@ -1,11 +1,13 @@
 """A corpus of MAT files, one per network: listing, checking and decoding it into tables.
 
-A corpus is a DataFrame of ``file_path`` and ``content``. Each file is decoded by one task, which
-the format bounds at 2 GiB a variable, and leaves it in chunks, so later steps are split by rows.
+A corpus is a DataFrame of ``file_path`` and ``n_bytes``, with the ``content`` too if it is a packed
+table. Only network files are ever opened. Each is decoded by one task and leaves it in chunks, so
+later steps are split by rows.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -22,8 +24,11 @@ from kithlink.operators.graph import Graph, matrix_to_edges
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import ATTRIBUTES, INPUT_TABLES, NODE
+from kithlink.settings import Limit
 from kithlink.sources import matfile
+from kithlink.sources.text_files import list_files
 from kithlink.staging import stage
+from kithlink.task_files import open_file
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(matfile)
@@ -34,7 +39,11 @@ NETWORK_SUFFIX = ".mat"
 SCHOOL_INDEX = "schools.mat"
 # How many networks a full corpus has.
 NETWORK_LIMIT = 100
+# One task holds a whole file, so a larger one is quarantined unread. The format allows 2 GiB for
+# each of its two variables.
+MAT_FILE_BYTES = Limit("spark.kithlink.matFileBytes", 4 << 30)
 
+_BYTES_PER_TASK = 32 << 20
 _CHUNK_ROWS = 16_384
 _RECORD = pa.schema(
     [
@@ -60,14 +69,14 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     if pattern.endswith(".parquet"):
         packed = spark.read.schema(INPUT_TABLES["mat_files"]).parquet(pattern)
         return packed.withColumn("n_bytes", F.length("content").cast("bigint"))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return from_binary_files(reader.load(pattern))
+    return list_files(spark, path)
 
 
-def from_binary_files(files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source the columns of a corpus."""
-    names = {"path": "file_path", "modificationTime": "modified_at", "length": "n_bytes"}
-    return files.withColumnsRenamed(names)
+def fingerprint(files: DataFrame) -> str:
+    """A text that changes when a network file is added, removed or changed."""
+    digest = F.xxhash64(*sorted(files.columns))
+    n_files, combined = files.where(is_network_file()).agg(F.count("*"), F.bit_xor(digest)).first()
+    return f"{n_files} files, hash {combined}"
 
 
 def is_network_file() -> Column:
@@ -162,11 +171,13 @@ def _mark_superseded(records: DataFrame) -> DataFrame:
 
 
 def _decode(files: DataFrame, with_data: bool) -> DataFrame:
+    spark, limit = files.sparkSession, MAT_FILE_BYTES.of(files.sparkSession)
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_values = [], 0
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                for record, size in _file_records(content.as_py(), with_data):
+            for i, path in enumerate(batch["file_path"].to_pylist()):
+                for record, size in _file_records(batch[i : i + 1].to_pylist()[0], limit, with_data):
                     pending.append({"file_path": path, **record})
                     n_values += size
                     if n_values >= 16 * _CHUNK_ROWS:
@@ -174,14 +185,28 @@ def _decode(files: DataFrame, with_data: bool) -> DataFrame:
                         pending, n_values = [], 0
         yield pa.RecordBatch.from_pylist(pending, _RECORD)
 
-    network_files = files.where(is_network_file()).select("file_path", "content")
-    return network_files.mapInArrow(decode_batches, from_arrow_schema(_RECORD))
+    files = files.where(is_network_file())
+    if "content" in files.columns:
+        files = files.select("file_path", "content")
+    else:
+        n_tasks = math.ceil((files.agg(F.sum("n_bytes")).first()[0] or 0) / _BYTES_PER_TASK)
+        files = files.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+    return files.mapInArrow(decode_batches, from_arrow_schema(_RECORD))
+
+
+def _content(file: dict, limit: int) -> bytes | None:
+    if file.get("n_bytes", len(file.get("content") or b"")) > limit:
+        raise matfile.UnsoundFile("unreadable", f"larger than {limit} bytes")
+    if "content" in file:
+        return file["content"]
+    with open_file(file["file_path"]) as stream:
+        return stream.read()
 
 
-def _file_records(content: bytes | None, with_data: bool) -> Iterator[tuple[dict, int]]:
+def _file_records(file: dict, limit: int, with_data: bool) -> Iterator[tuple[dict, int]]:
     """A file's verdict and then its chunks of cells and of nodes, each with its number of rows."""
     try:
-        matrix, attributes = matfile.decode_network(content, len(ATTRIBUTES))
+        matrix, attributes = matfile.decode_network(_content(file, limit), len(ATTRIBUTES))
     except matfile.UnsoundFile as fault:
         yield {"kind": "verdict", "status": fault.status, "reason": str(fault)}, 1
         return

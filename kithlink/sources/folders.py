@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithlink.filesystem import escape_glob
+from kithlink.filesystem import Location, escape_glob
 from kithlink.operators.lookup import Lookup
 from kithlink.settings import ROWS_PER_TASK, tasks_for
 from kithlink.staging import stage_measured
 
+# Lists the names that are too long for a folder, which is named by their SHA-256 instead.
+LONG_NAMES = "_long_names"
+MAX_NAME_BYTES = 240
+# What Spark writes as a percent escape in a partition folder, and what it writes for no name.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # RFC 4180 quoting, and no trimming, so that names come back exactly as they were written.
 _OPTIONS = {
     "parquet": {},
@@ -32,11 +40,10 @@ class Table:
     """The name, schema and file layout of a stored table.
 
     With ``folder_per``, each value of that column gets a sub-folder ``<column>=<value>``. A small
-    network is one file there, and a large one is written by many tasks. Each file is sorted by the
-    ``order`` expressions.
+    network is one file there, and a large one is written by many tasks. Either way its rows are
+    sorted by the ``order`` expressions, from each part file to the next.
 
-    ``key`` and ``owner`` say how later versions supersede earlier ones; see
-    :class:`kithlink.sources.store.Store`.
+    ``key`` and ``bucket_by`` apply in a :class:`kithlink.sources.store.Store`.
     """
 
     name: str
@@ -45,7 +52,7 @@ class Table:
     folder_per: str | None = None
     order: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
-    owner: Table | None = None
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -55,15 +62,24 @@ class Table:
         """Write the table's columns of ``rows``. An existing folder is an error."""
         rows = rows.select(*self.columns)
         if self.folder_per:
-            files = _deal_into_files(rows, self.folder_per)
-            ordered = files.sortWithinPartitions(self.folder_per, *map(F.expr, self.order))
-            writer = ordered.write.partitionBy(self.folder_per)
+            writer = self._deal_into_files(rows, folder).write.partitionBy(self.folder_per)
         else:
             writer = rows.write
         writer.format(self.format).options(**_OPTIONS[self.format]).save(folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self.scan(spark, folder, [folder], self.schema).select(*self.columns)
+        rows, owner = self.scan(spark, folder, [folder], self.schema), self.folder_per
+        if owner and (listed := Location(spark, folder) / LONG_NAMES).exists():
+            names = spark.read.schema("_name string").parquet(f"{escape_glob(listed.uri)}/part-*")
+            names = Lookup(names.distinct().withColumn(owner, F.sha2("_name", 256)), [owner])
+            rows = names.attach(rows, "left").withColumn(owner, F.coalesce("_name", owner))
+        return rows.select(*self.columns)
+
+    def folders_of(self, owners: DataFrame) -> list[str]:
+        """The sub-folders that hold the rows of some values of ``folder_per``."""
+        names = (row[0] for row in owners.select(self._folder_value()).distinct().collect())
+        escaped = (re.sub(_ESCAPED, lambda c: f"%{ord(c[0]):02X}", name) for name in names)
+        return [f"{self.folder_per}={name or NO_NAME}" for name in escaped]
 
     def scan(
         self, spark: SparkSession, base: str, folders: Sequence[str], schema: str
@@ -76,20 +92,34 @@ class Table:
         # Spark gives an empty name the folder of null.
         return rows.fillna("", [self.folder_per]) if self.folder_per else rows
 
+    def _is_too_long(self) -> Column:
+        n_bytes = F.octet_length(self.folder_per)
+        escaped = n_bytes + 2 * F.regexp_count(self.folder_per, F.lit(_ESCAPED))
+        return (3 * n_bytes > MAX_NAME_BYTES) & (escaped > MAX_NAME_BYTES)
+
+    def _folder_value(self) -> Column:
+        name = F.col(self.folder_per)
+        return F.when(self._is_too_long(), F.sha2(name, 256)).otherwise(name)
+
+    def _deal_into_files(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Give each folder's rows to one task, or ranges of them to several if they are too many."""
+        spark, owner, order = rows.sparkSession, self.folder_per, list(map(F.expr, self.order))
+        rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(self._is_too_long()))
+        if size["n_long"]:
+            names = rows.where(self._is_too_long()).select(F.col(owner).alias("_name"))
+            names.distinct().write.parquet(f"{folder}/{LONG_NAMES}")
+            rows = rows.withColumn(owner, self._folder_value())
+        n_tasks, limit = tasks_for(spark, size["n_rows"]), ROWS_PER_TASK.of(spark)
+        if size["n_rows"] <= limit:
+            return rows.repartition(n_tasks, owner).sortWithinPartitions(owner, *order)
+        sizes = Lookup(rows.groupBy(owner).agg(F.count("*").alias("_size")), [owner])
+        # Equal keys share a range, so only the folders over the limit are cut.
+        cuts = [F.when(F.col("_size") > limit, key) for key in order]
+        ranges = sizes.attach(rows, stored=True).repartitionByRange(n_tasks, owner, *cuts)
+        return ranges.drop("_size").sortWithinPartitions(owner, *order)
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from the plans that use it."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
     return spark.range(1).where(F.lit(False)).select(*nulls)
-
-
-def _deal_into_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Bring each folder's rows together in one task, or in several if they are too many for one."""
-    spark = rows.sparkSession
-    rows, size = stage_measured(rows, n_rows=F.count("*"))
-    n_tasks, limit = tasks_for(spark, size["n_rows"]), ROWS_PER_TASK.of(spark)
-    if size["n_rows"] <= limit:
-        return rows.repartition(n_tasks, folder)
-    needs = rows.groupBy(folder).agg(F.ceil(F.count("*") / limit).alias("_files"))
-    file_no = F.pmod(F.xxhash64(*rows.columns), "_files")
-    return Lookup(needs, [folder]).attach(rows).repartition(n_tasks, folder, file_no).drop("_files")

@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlink.filesystem import Location, escape_glob
-from kithlink.functions.numbers import floor_div
 from kithlink.functions.text import DECIMAL, NUMBER, file_name, without_carriage_return
 from kithlink.schema import INPUT_TABLES
-from kithlink.settings import ROWS_PER_TASK
-from kithlink.sources.text_files import number_lines, scan_lines
+from kithlink.sources.folders import NO_NAME
+from kithlink.sources.text_files import list_files, read_lines, write_lines
+from kithlink.staging import stage_measured
 
+LOG_FILE = "results.csv"
 # The variant of the job whose runs a log of each name records.
-VARIANT_OF_FILE = {"results.csv": "spark", "results-old.csv": "py"}
-
+VARIANT_OF_FILE = {LOG_FILE: "spark", "results-old.csv": "py"}
+
+_CSV_OPTIONS = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _GOOD_LINE = rf'\A({NUMBER}),(?:"((?:[^"]++|"")*+)"|([^,"][^,]*+)?)(?:,({DECIMAL})?)?\z'
 
 
@@ -42,10 +49,8 @@ class TimingLogs(NamedTuple):
         if path.endswith(".parquet"):
             reader = spark.read.schema(INPUT_TABLES["timing_files"])
             return cls.from_texts(reader.parquet(escape_glob(path)))
-        names = "{" + ",".join(VARIANT_OF_FILE) + "}"
-        numbered = number_lines(scan_lines(spark, [path], names), lambda file: {"log": file})
-        lines = numbered.withColumnRenamed("log", "file_path")
-        return cls(tag_variant(lines.where("line_no = 1").select("file_path")), lines)
+        logs = tag_variant(list_files(spark, path))
+        return cls(logs.select("file_path", "variant"), read_lines(logs, "file_path"))
 
     def parse(self) -> DataFrame:
         """Each non-empty line below a header, tagged by variant. A bad line's ``idx`` is null."""
@@ -82,24 +87,20 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def write_run_log(log: DataFrame, folder: str) -> None:
-    """Write ``idx``, ``network`` and ``time_ms`` as a CSV log, one per ``variant`` if it has one.
+    """Write ``idx``, ``network`` and ``time_ms`` as the one file ``results.csv`` in a folder.
 
-    A long log is written by several tasks, each with whole stretches of the index.
+    If the rows have a ``variant``, each gets such a file in a sub-folder ``variant=<name>``.
     """
-    variant = [name for name in log.columns if name == "variant"]
-    stretch = floor_div(F.col("idx"), ROWS_PER_TASK.of(log.sparkSession))
-    ordered = log.repartition(*variant, stretch).sortWithinPartitions(*variant, "idx")
-    named = ordered.select(*variant, "idx", "network", "time_ms").toDF(
-        *variant, "", "network", "time"
-    )
-    named.write.partitionBy(*variant).csv(
-        folder,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    path = F.lit(LOG_FILE)
+    if "variant" in log.columns:
+        name = F.replace(F.url_encode("variant"), F.lit("+"), F.lit("%20"))
+        name = F.coalesce(F.nullif(name, F.lit("")), F.lit(NO_NAME))
+        path = F.format_string(f"variant=%s/{LOG_FILE}", name)
+    line = F.to_csv(F.struct("idx", "network", "time_ms"), _CSV_OPTIONS).alias("line_text")
+    lines, size = stage_measured(log.select(path.alias("path"), "idx", line), n=F.count("*"))
+    files = lines.select("path") if "variant" in log.columns else log.sparkSession.range(1).select(path)
+    headers = files.distinct().select("*", F.lit(None), F.lit(",network,time"))
+    write_lines(lines.union(headers), folder, ["path"], F.col("path"), ["idx"], size["n"])
 
 
 def read_run_log(spark: SparkSession, path: str, by_variant: bool = False) -> DataFrame:

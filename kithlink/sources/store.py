@@ -1,49 +1,42 @@
-"""A job's output folder, in which several tables change together or not at all.
+"""The tables of an incremental job, which change together or not at all.
 
-Files are never changed or deleted. A commit writes new folders ``<table>/version=<id>`` and then
-publishes a small file under ``_commits`` that lists the versions in force. A job that stops halfway
-therefore leaves the last complete output readable, on object stores too.
+A commit writes new folders ``<table>/version=<id>`` and then publishes a small file under
+``_commits`` that lists the versions in force. A job that stops halfway therefore leaves the last
+complete tables readable, on object stores too.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, wait
+from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlink.background import in_background
-from kithlink.filesystem import Location
-from kithlink.operators.lookup import Lookup
+from kithlink.background import in_background, results
+from kithlink.filesystem import Location, NewLocation
+from kithlink.settings import full_width
 from kithlink.sources.folders import Table
 
-# A keyed table is rewritten as one version once it has this many, provided that the later ones have
-# grown to half the size of the first. That keeps the cost of rewriting in proportion to new data.
-_VERSIONS_BEFORE_COMPACTION = 8
+_MAX_VERSIONS = 8
 
 
 class Store:
     """The tables under one folder. There may be many readers, but one writer at a time.
 
-    How the versions of a table combine depends on its definition:
-
-    - with a ``key``, each key's row comes from the latest version that has one;
-    - with an ``owner``, all rows of an owner's key (a network, say) come from the version that last
-      wrote that key to the owner table, even if there are none;
-    - otherwise the versions add up.
+    A table's versions add up, except that a ``key`` has only its latest row. A table with
+    ``bucket_by`` is stored in hash buckets, as many as the session had shuffle partitions at the
+    first commit. What this object wrote is deleted two commits after it was last in force.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
-
-    def is_empty(self) -> bool:
-        return self._latest()["number"] == 0
+        self._own: list[NewLocation] = []
 
     def has_batch(self, batch: int) -> bool:
         """Whether this micro-batch of the folder's stream has been committed."""
@@ -51,113 +44,129 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's versions in force, oldest first."""
-        return [self.folder(name, version) for version in self._latest()["tables"].get(name, [])]
-
-    def folder(self, name: str, version: str) -> str:
-        return f"{self.root.uri}/{name}/version={version}"
+        return self._folders(self._latest(), name)
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned versions, which may be removed while no job uses the store."""
-        names = [name for name in self.root.names("*") if not name.startswith("_")]
-        used = {folder for name in names for folder in self.folders(name)}
+        used = self._paths(self._latest())
         found = [
             f"{self.root.uri}/{name}/{entry}"
-            for name in names
+            for name in self.root.names("[^_]*")
             for entry in (self.root / name).names("version=*")
         ]
         return [folder for folder in found if folder not in used]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
-        return self.read_with_version(table).select(*table.columns)
-
-    def read_with_version(self, table: Table) -> DataFrame:
-        """The table's current rows, each with the ``version`` that holds it."""
-        folders = self.folders(table.name)
-        if len(folders) <= 1 or not (table.key or table.owner):
-            return self._scan(table, folders)
-        if table.owner:
-            keys = [*table.owner.key, "version"]
-            current = Lookup(self.read_with_version(table.owner).select(*keys), keys)
-            return current.attach(self._scan(table, folders), "semi")
-        values = [name for name in (*table.columns, "version") if name not in table.key]
-        newer = (
-            self._scan(table, folders[1:])
-            .groupBy(*table.key)
-            .agg(F.max_by(F.struct(*values), "version").alias("row"))
-            .select(*table.key, "row.*")
-        )
-        kept = self._scan(table, folders[:1]).join(newer, list(table.key), "anti")
-        return kept.unionByName(newer)
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those in the buckets that the rows of ``near`` touch."""
+        record, buckets = self._latest(), None
+        if near is not None:
+            touched = near.select(_bucket(table, record)).distinct()
+            buckets = [row[0] for row in touched.collect()]
+        return self._combined(table, self._folders(record, table.name), buckets)
 
     @contextmanager
     def commit(self, batch: int | None = None) -> Iterator[Commit]:
         """Everything written in the block takes effect at its end, unless it raises."""
         latest = self._latest()
-        number = latest["number"] + 1
-        commit = Commit(self, f"{number:08d}-{uuid.uuid4().hex[:8]}", latest["tables"])
+        record = latest | {"number": latest["number"] + 1, "tables": dict(latest["tables"])}
+        commit = Commit(self, record if batch is None else record | {"batch": batch})
         try:
             yield commit
         finally:
-            commit.wait()
-        batch = latest["batch"] if batch is None else batch
-        self._publish({"number": number, "batch": batch, "tables": commit.versions})
+            results(commit.writes)
+        if self._latest()["number"] != latest["number"]:
+            raise FileExistsError(f"Another writer has committed to {self.root.uri}")
+        self._publish(commit.record)
+        needed = self._paths(latest) | self._paths(commit.record)
+        for path in [path for path in self._own if path.uri not in needed]:
+            self._own.remove(path)
+            path.remove()
 
     def _publish(self, record: dict) -> None:
-        (self.root / f"_commits/{record['number']:08d}.json").publish_text(json.dumps(record))
+        self._create(self._commit_file(record)).publish_text(json.dumps(record))
+
+    def _create(self, uri: str) -> NewLocation:
+        self._own.append(NewLocation(self.spark, uri))
+        return self._own[-1]
 
     def _latest(self) -> dict:
         commits = self.root / "_commits"
         name = commits.last_name("*.json")
         if name is None:
-            return {"number": 0, "batch": -1, "tables": {}}
+            return {"number": 0, "batch": -1, "buckets": full_width(self.spark), "tables": {}}
         return json.loads((commits / name).read_text())
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        base = f"{self.root.uri}/{table.name}"
-        return table.scan(self.spark, base, folders, f"{table.schema}, version string")
+    def _commit_file(self, record: dict) -> str:
+        return f"{self.root.uri}/_commits/{record['number']:08d}.json"
+
+    def _folders(self, record: dict, name: str) -> list[str]:
+        versions = record["tables"].get(name, [])
+        return [f"{self.root.uri}/{name}/version={version}" for version in versions]
+
+    def _paths(self, record: dict) -> set[str]:
+        folders = (folder for name in record["tables"] for folder in self._folders(record, name))
+        return {self._commit_file(record), *folders}
+
+    def _combined(self, table: Table, folders: list[str], buckets: list | None = None) -> DataFrame:
+        def scan(some: list[str]) -> DataFrame:
+            schema = f"{table.schema}, version string" + ", bucket int" * bool(table.bucket_by)
+            rows = table.scan(self.spark, f"{self.root.uri}/{table.name}", some, schema)
+            return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+
+        if len(folders) <= 1 or not table.key:
+            return scan(folders).select(*table.columns)
+        values = [name for name in table.columns if name not in table.key]
+        newer = (
+            scan(folders[1:])
+            .groupBy(*table.key)
+            .agg(F.max_by(F.struct(*values), "version").alias("row"))
+            .select(*table.key, "row.*")
+        )
+        kept = scan(folders[:1]).join(newer, list(table.key), "anti")
+        return kept.select(*table.columns).unionByName(newer)
 
 
 class Commit:
     """The new versions of one commit, at most one per table. They are written side by side."""
 
-    def __init__(self, store: Store, version: str, versions: dict[str, list[str]]):
+    def __init__(self, store: Store, record: dict):
+        self.record = record
+        self.writes: list[Future] = []
         self._store = store
-        self._version = version
-        self._writes: list[Future] = []
-        self.versions = versions
+        self._version = f"{record['number']:08d}-{uuid.uuid4().hex[:8]}"
 
     def add(self, table: Table, rows: DataFrame) -> None:
-        """Write a version on top of the table's earlier ones."""
-        self.save(table.name, partial(table.write, rows), keep_earlier=True)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Write a version that takes the place of all earlier ones."""
-        self.save(table.name, partial(table.write, rows))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Like :meth:`add`, but compact the table when due. For keyed tables that own no other."""
-        if self._compaction_is_due(table):
-            kept = self._store.read(table).join(rows, list(table.key), "anti")
-            self.replace(table, kept.unionByName(rows.select(*table.columns)))
-        else:
-            self.add(table, rows)
-
-    def save(self, name: str, write: Callable[[str], None], keep_earlier: bool = False) -> None:
-        """Have ``write`` fill the folder of a new version, with a model or files of any kind."""
-        earlier = self.versions.get(name, []) if keep_earlier else []
-        self.versions[name] = [*earlier, self._version]
-        self._writes.append(in_background(partial(write, self._store.folder(name, self._version))))
-
-    def wait(self) -> None:
-        """Wait for all writes that have been started, and raise if one failed."""
-        wait(self._writes)
-        for write in self._writes:
-            write.result()
-
-    def _compaction_is_due(self, table: Table) -> bool:
-        folders = self._store.folders(table.name)
-        if not folders or len(folders) % _VERSIONS_BEFORE_COMPACTION:
-            return False
-        first, *later = (Location(self._store.spark, folder).n_bytes() for folder in folders)
-        return 2 * sum(later) >= first
+        """Add rows, which supersede those with the same key if the table has one."""
+        store, rows = self._store, rows.select(*table.columns)
+        folders = store._folders(self.record, table.name)
+        n_kept = self._n_kept(folders)
+        if n_kept < len(folders):
+            merged = store._combined(table, folders[n_kept:])
+            kept = merged.join(rows, list(table.key), "anti") if table.key else merged
+            rows = rows.unionByName(kept)
+        earlier = self.record["tables"].get(table.name, [])
+        self.record["tables"][table.name] = [*earlier[:n_kept], self._version]
+        folder = store._create(store._folders(self.record, table.name)[-1]).uri
+        write = partial(table.write, rows)
+        if table.bucket_by:
+            dealt = rows.withColumn("bucket", _bucket(table, self.record)).hint("rebalance", "bucket")
+            write = dealt.write.partitionBy("bucket").parquet
+        self.writes.append(in_background(partial(write, folder)))
+
+    def _n_kept(self, folders: list[str]) -> int:
+        """How many versions stay as they are. The later ones are merged into the new one.
+
+        A version is rewritten only once those after it have grown to half its size, which keeps the
+        cost of rewriting in proportion to the new data.
+        """
+        if len(folders) < _MAX_VERSIONS:
+            return len(folders)
+        sizes = [Location(self._store.spark, folder).n_bytes() for folder in folders]
+        n_kept = len(folders) - 1
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
+        return n_kept
+
+
+def _bucket(table: Table, record: dict) -> Column:
+    return F.pmod(F.xxhash64(*table.bucket_by), F.lit(record["buckets"])).cast("int")

@@ -1,40 +1,173 @@
-"""Text files of any size as tables of numbered lines."""
+"""Files with exact names, of any size, as tables of numbered lines and back.
+
+Spark's own sources skip empty files and names that start with ``_`` or ``.``, which networks may
+have, and its sinks choose the names themselves. So tasks move the bytes here, and Spark does all
+splitting, sorting and numbering.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+import sys
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from kithlink.filesystem import Location
+from kithlink.settings import RANGE_BYTES, tasks_for
+from kithlink.staging import scratch_path, stage, stage_measured, temporary
+from kithlink.task_files import entries, open_file, published
+
+# The task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "n_bytes": pa.int64(),
+    }
+)
+_RANGES_PER_TASK = 16
 
-from kithlink.filesystem import escape_glob
-from kithlink.functions.text import file_name, percent_decode
-from kithlink.operators.ordering import number_pieces
 
-_SPLIT = ["file_path", "file_block_start"]
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``n_bytes`` of every file under the paths, staged.
+
+    The entries of the paths themselves are dealt out to the executors, which list below them.
+    """
+    roots = F.lit([Location(spark, path).qualified() for path in paths])
+    listed = spark.range(1, numPartitions=1).select(F.explode(roots).alias("file_path"))
+    listed = listed.mapInArrow(partial(_list, recursive=False), from_arrow_schema(_ENTRY))
+    listed = listed.repartition(spark.sparkContext.defaultParallelism)
+    listed = listed.mapInArrow(partial(_list, recursive=True), from_arrow_schema(_ENTRY))
+    return stage(listed.where("n_bytes is not null"))
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str], name_pattern: str) -> DataFrame:
-    """The ``line_text`` of the files under ``paths`` whose names match a glob pattern.
+def read_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of listed files, with ``line_no`` from 1 and ``line_text``.
 
-    A large file is read by many tasks; ``file_path`` and ``file_block_start`` name a line's split.
+    A large file is read by many tasks. An empty one has a single null line.
     """
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_pattern)
-    text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
-    return text.selectExpr(*[f"_metadata.{name}" for name in _SPLIT], "value as line_text")
+    spark = files.sparkSession
+    size = RANGE_BYTES.of(spark)
+    files, seen = stage_measured(files, total=F.sum("n_bytes"), largest=F.max("n_bytes"))
+    n_tasks = math.ceil((seen["total"] or 0) / size / _RANGES_PER_TASK)
+
+    def with_lines(ranges: DataFrame) -> DataFrame:
+        spread = ranges.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+        read = spread.mapInArrow(
+            partial(_read_ranges, size=size), f"{ranges.schema.toDDL()}, content binary"
+        )
+        return read.withColumn("lines", F.split(F.col("content").cast("string"), "\n"))
 
+    starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(size))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn("n_before", F.lit(0))
+    if (seen["largest"] or 0) > size:
+        counts = with_lines(ranges.where(F.col("start") + size < F.col("n_bytes"))).select(
+            "file_path", (F.col("start") + size).alias("start"), F.array_size("lines").alias("n")
+        )
+        n_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("start"))
+        ranges = ranges.join(counts, ["file_path", "start"], "left").fillna(0, ["n"])
+        ranges = stage(ranges.withColumn("n_before", n_before))
+    lines = F.when(F.col("n_bytes") > 0, F.col("lines")).otherwise(F.array(F.lit(None)))
+    numbered = with_lines(ranges).select(*keep, "n_before", F.posexplode(lines))
+    return numbered.selectExpr(*keep, "n_before + pos + 1L as line_no", "col as line_text")
 
-def number_lines(
-    scanned: DataFrame, identify: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Number the lines of :func:`scan_lines` from 1, as ``line_no``.
 
-    ``identify`` turns a file's path into the columns that name its document. Files of the same
-    document are its parts, in the order of their part numbers and paths. Columns that were added
-    to the scan must be constant within a file.
+def write_lines(
+    lines: DataFrame, folder: str, file: Sequence[str], path: Column, order: Sequence[str], n: int
+) -> None:
+    """Write about ``n`` rows of ``line_text`` as one sorted file per value of the ``file`` columns.
+
+    ``path`` is an expression over those columns, relative to ``folder``. Ranges of lines are sorted
+    and written in parallel, whatever file they belong to. A file's task then only joins its bytes.
     """
-    split = [name for name in scanned.columns if name != "line_text"]
-    document = identify(percent_decode(F.col("file_path")))
-    part_no = F.regexp_extract(file_name("file_path"), r"\Apart-([0-9]+)", 1).try_cast("int")
-    numbered = number_pieces(scanned, split, document, [part_no, *_SPLIT], "line_no")
-    return numbered.select(*document, "line_no", "line_text")
+    spark = lines.sparkSession
+    n_tasks, folder = tasks_for(spark, n), Location(spark, folder).make_folder().qualified()
+    ordered = lines.repartitionByRange(n_tasks, *file, *order).sortWithinPartitions(*file, *order)
+    ended = ordered.select(*file, F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+    piece = f"{lines.select(*file).schema.toDDL()}, range int, blob string, start long, stop long"
+    with temporary(spark):
+        scratch = Location(spark, scratch_path(spark)).qualified()
+        (
+            ended.mapInArrow(partial(_write_range, folder=scratch), piece)
+            .withColumn("file_path", F.concat(F.lit(f"{folder}/"), path))
+            .repartition(n_tasks, "file_path")
+            .sortWithinPartitions("file_path", "range", "start")
+            .mapInArrow(_join_pieces, "file_path string")
+            .write.format("noop")
+            .mode("append")
+            .save()
+        )
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _list(batches: Batches, recursive: bool) -> Batches:
+    """Replace each folder, which is a row without a size, by what is in it."""
+    for batch in batches:
+        known = batch.to_pylist()
+        yield pa.RecordBatch.from_pylist([r for r in known if r.get("n_bytes") is not None], _ENTRY)
+        for folder in (row["file_path"] for row in known if row.get("n_bytes") is None):
+            found = [
+                {"file_path": path, "modified_at": info.mtime, "n_bytes": info.size}
+                for path, info in entries(folder, recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+
+
+def _read_ranges(batches: Batches, size: int) -> Batches:
+    """Add the lines that start in each range, without the last line end, or null if none does."""
+    for batch in batches:
+        for i, row in enumerate(batch.to_pylist()):
+            with open_file(row["file_path"]) as file:
+                file.seek(max(row["start"] - 1, 0))
+                own = file.read(size + 1).partition(b"\n")[2] if row["start"] else file.read(size)
+                content = bytearray(own)
+                while content and not content.endswith(b"\n") and (more := file.read(1 << 16)):
+                    content += b"".join(more.partition(b"\n")[:2])
+            value = bytes(content.removesuffix(b"\n")) if content else None
+            yield batch[i : i + 1].append_column("content", pa.array([value], pa.binary()))
+
+
+def _write_range(batches: Batches, folder: str) -> Batches:
+    """Write a task's lines to one blob, and say where the pieces of each file lie in it."""
+    blob, range_no = f"{folder}/{uuid.uuid4().hex}", TaskContext.get().partitionId()
+    with published(blob) as stream:
+        for batch in batches:
+            keys, lines = batch.drop_columns("line"), batch["line"]
+            changes = [pc.not_equal(key[1:], key[:-1]) for key in keys.columns]
+            firsts = np.flatnonzero(np.r_[True, np.any(changes, axis=0)])
+            offsets = stream.tell() + np.r_[0, np.cumsum(pc.binary_length(lines), dtype=np.int64)]
+            whole = pa.ListArray.from_arrays([0, len(lines)], lines)
+            stream.write(pc.binary_join(whole, pa.scalar(b"", lines.type))[0].as_buffer())
+            yield (
+                keys.take(firsts)
+                .append_column("range", pa.array([range_no] * len(firsts), pa.int32()))
+                .append_column("blob", pa.array([blob] * len(firsts)))
+                .append_column("start", pa.array(offsets[firsts]))
+                .append_column("stop", pa.array(offsets[np.r_[firsts[1:], len(lines)]]))
+            )
+
+
+def _join_pieces(batches: Batches) -> Batches:
+    for path, pieces in groupby(_rows(batches), lambda piece: piece["file_path"]):
+        with published(path) as file:
+            for piece in pieces:
+                with open_file(piece["blob"]) as blob:
+                    file.write(blob.read_at(piece["stop"] - piece["start"], piece["start"]))
+        yield pa.record_batch({"file_path": [path]})

@@ -19,11 +19,14 @@ from kithlink.sources.store import Commit, Store
 from kithlink.staging import stage
 from kithlink.streaming.runner import start_stream
 
-STARTING_DEGREES = Table("starting_degrees", "network string, node_id bigint, degree bigint")
+STARTING_DEGREES = Table(
+    "starting_degrees", "network string, node_id bigint, degree bigint", bucket_by=tuple(NODE)
+)
 DEGREES = Table(
     "degrees",
     "network string, node_id bigint, degree_before bigint, degree_now bigint",
     key=tuple(NODE),
+    bucket_by=tuple(NODE),
 )
 POSITIVE_ROWS = Table("links", f"change_id bigint, {schema.LINKS}")
 DAILY_CHANGES = Table(
@@ -31,6 +34,7 @@ DAILY_CHANGES = Table(
     "network string, change_day date, n_adds bigint, n_removes bigint, n_late bigint, "
     "n_people bigint",
     key=("network", "change_day"),
+    bucket_by=("change_day",),
 )
 
 
@@ -41,7 +45,7 @@ def track_degrees(
     updates.store_starting_edges(store, without_loops(edges))
     if not store.folders(STARTING_DEGREES.name):
         with store.commit() as commit:
-            commit.replace(STARTING_DEGREES, degrees(updates.stored_edges(store)))
+            commit.add(STARTING_DEGREES, degrees(updates.stored_edges(store)))
 
     def update_counts(batch: DataFrame, commit: Commit) -> None:
         decided = stage(updates.overruling_changes(store, batch))
@@ -49,10 +53,11 @@ def track_degrees(
         moved = Lookup(steps.groupBy(*NODE).agg(F.sum("step").alias("step")), NODE)
         counts = moved.table
         for table in (STARTING_DEGREES, DEGREES):
-            counts = counts.join(moved.attach(store.read(table), "semi"), NODE, "left")
+            stored = moved.attach(store.read(table, near=moved.table), "semi")
+            counts = counts.join(stored, NODE, "left")
         before, now = "coalesce(degree, 0)", "coalesce(degree_now, degree, 0) + step"
-        commit.upsert(updates.PAIR_STATES, decided)
-        commit.upsert(DEGREES, counts.selectExpr(*NODE, before, now).toDF(*DEGREES.columns))
+        commit.add(updates.PAIR_STATES, decided)
+        commit.add(DEGREES, counts.selectExpr(*NODE, before, now).toDF(*DEGREES.columns))
 
     return start_stream(changes, store, update_counts, every)
 
@@ -99,8 +104,8 @@ def count_daily_changes(
         }
         counts = [F.count_if(holds).alias(name) for name, holds in counted.items()]
         news = batch.where(is_valid).groupBy(*day).agg(*counts)
-        both = store.read(DAILY_CHANGES).join(news, day, "semi").unionByName(news)
-        commit.upsert(updates.INVALID_CHANGES, invalid_changes(batch))
-        commit.upsert(DAILY_CHANGES, both.groupBy(*day).agg(*[F.sum(n).alias(n) for n in counted]))
+        both = store.read(DAILY_CHANGES, near=batch).join(news, day, "semi").unionByName(news)
+        commit.add(updates.INVALID_CHANGES, invalid_changes(batch))
+        commit.add(DAILY_CHANGES, both.groupBy(*day).agg(*[F.sum(n).alias(n) for n in counted]))
 
     return start_stream(facts, store, add_counts, every)

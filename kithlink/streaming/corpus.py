@@ -12,34 +12,44 @@ from kithlink.operators.lookup import Lookup
 from kithlink.plans.conversion import UNSOUND_FILES
 from kithlink.sources.corpus import DecodedCorpus, is_network_file
 from kithlink.sources.folders import Table
+from kithlink.sources.output import Output
 from kithlink.sources.store import Commit, Store
 from kithlink.streaming.runner import start_stream
 
-NETWORKS = Table("networks", "network string, file_path string", key=("network",))
-NODES = Table("nodes", schema.NODES, owner=NETWORKS)
-EDGES = Table("edges", f"{schema.EDGES}, weight double", owner=NETWORKS)
+NETWORKS = Table(
+    "networks", "network string, file_path string", key=("network",), bucket_by=("network",)
+)
+NODES = Table("nodes", schema.NODES, folder_per="network", order=("node_id",))
+EDGES = Table("edges", f"{schema.EDGES}, weight double", folder_per="network", order=("src", "dst"))
 
 
 def convert_files(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each network's stored nodes and edges those of its sound file with the greatest path."""
+    """Keep each network's stored nodes and edges those of its sound file with the greatest path.
+
+    They lie in a plain folder per network, which is replaced. The list of networks is committed
+    after that, so a batch that stops in between replaces the same folders again.
+    """
+    tables = Output(store.spark, store.root.uri)
 
     def upsert_networks(batch: DataFrame, commit: Commit) -> None:
         corpus = DecodedCorpus(batch)
-        stored = store.read(NETWORKS).withColumnRenamed("file_path", "stored_path")
+        stored = store.read(NETWORKS, near=corpus.networks()).toDF("network", "stored_path")
         compared = corpus.networks().join(stored, "network", "left")
         is_newer = F.expr("stored_path is null or file_path > stored_path")
         newer = Lookup(compared.where(is_newer), ["network"])
         nodes, edges = corpus.graph()
         commit.add(UNSOUND_FILES, corpus.quarantine())
         commit.add(NETWORKS, newer.table)
-        commit.add(NODES, newer.attach(nodes, "semi"))
-        commit.add(EDGES, newer.attach(edges, "semi"))
+        with tables.replacing() as draft:
+            draft.replace_folders(NODES, newer.attach(nodes, "semi"), newer.table)
+            draft.replace_folders(EDGES, newer.attach(edges, "semi"), newer.table)
 
     return start_stream(files.where(is_network_file()), store, upsert_networks, every)
 
 
 def stored_graph(store: Store) -> Graph:
-    return Graph(store.read(NODES), store.read(EDGES))
+    tables = Output(store.spark, store.root.uri)
+    return Graph(tables.read(NODES), tables.read(EDGES))
 
 
 def stored_networks(store: Store) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithlink.operators.lookup import Lookup
@@ -10,9 +11,22 @@ from kithlink.operators.run_times import RUN, hourly_runs, match_runs
 from kithlink.plans.reports import RUN_FIELDS
 from kithlink.sources.folders import Table
 from kithlink.sources.store import Commit, Store
+from kithlink.staging import stage
 from kithlink.streaming.runner import start_stream
 
-RUNS = Table("runs", f"{RUN_FIELDS}, time_ms double, hour_start timestamp", key=tuple(RUN))
+RUNS = Table(
+    "runs",
+    f"{RUN_FIELDS}, time_ms double, hour_start timestamp",
+    key=tuple(RUN),
+    bucket_by=tuple(RUN),
+)
+# The same runs, to be found by their hour. One that has moved on stays behind, marked so.
+RUNS_BY_HOUR = Table(
+    "runs_by_hour",
+    f"{RUNS.schema}, has_moved boolean",
+    key=(*RUN, "hour_start"),
+    bucket_by=("hour_start",),
+)
 HOURLY_RUNS = Table(
     "hourly_runs",
     "variant string, hour_start timestamp, n_done bigint, n_open bigint, n_broken bigint, "
@@ -29,15 +43,20 @@ def monitor_runs(events: DataFrame, store: Store, every: str | None = None) -> S
     hour = list(HOURLY_RUNS.key)
 
     def recount_hours(changed: DataFrame, commit: Commit) -> None:
-        stored = store.read(RUNS)
-        concerned = changed.unionByName(stored.join(changed, RUN, "semi"))
-        hours = Lookup(concerned.select(*hour).distinct(), hour)
-        runs = hours.attach(stored, "semi").join(changed, RUN, "anti").unionByName(changed)
-        commit.upsert(RUNS, changed)
-        # The bare hours make sure that one which lost its last run is overwritten too.
-        commit.upsert(
-            HOURLY_RUNS, hourly_runs(runs.unionByName(hours.table, allowMissingColumns=True))
+        earlier = store.read(RUNS, near=changed).join(changed, RUN, "semi")
+        left = earlier.join(changed, list(RUNS_BY_HOUR.key), "anti")
+        news = stage(
+            changed.withColumn("has_moved", F.lit(False)).unionByName(
+                left.withColumn("has_moved", F.lit(True))
+            )
         )
+        hours = Lookup(news.select(*hour).distinct(), hour)
+        stored = hours.attach(store.read(RUNS_BY_HOUR, near=hours.table), "semi")
+        runs = stored.join(changed, RUN, "anti").unionByName(news).where("not has_moved")
+        commit.add(RUNS, changed)
+        commit.add(RUNS_BY_HOUR, news)
+        # The bare hours make sure that one which lost its last run is overwritten too.
+        commit.add(HOURLY_RUNS, hourly_runs(runs.unionByName(hours.table, allowMissingColumns=True)))
 
     return start_stream(match_runs(events), store, recount_hours, every, output_mode="update")
 

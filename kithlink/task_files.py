@@ -1,0 +1,52 @@
+"""File access from the Python side of a task, through Arrow's file systems.
+
+Paths are qualified Hadoop paths: they have a scheme and are not percent-encoded.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+from pyarrow import NativeFile, fs
+from pyspark import cloudpickle
+
+# This module travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def open_file(uri: str) -> NativeFile:
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def published(uri: str) -> Iterator[NativeFile]:
+    """Write a file that gets its name only when complete, so that a task may die or run twice."""
+    system, path = _locate(uri)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, path)
+
+
+def entries(uri: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The path and status of everything in a folder, or of a file itself."""
+    system, path = _locate(uri)
+    found = [system.get_file_info(path)]
+    if not found[0].is_file:
+        found = system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    return ((uri + info.path.removeprefix(path), info) for info in found)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
