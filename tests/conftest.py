@@ -16,7 +16,7 @@ TIGHT_LIMITS = {
     settings.ROWS_PER_TASK.key: "300",
     settings.BLOCK_ROWS.key: "64",
     settings.HUB_DEGREE.key: "12",
-    settings.LINES_PER_FILE.key: "100",
+    settings.RANGE_BYTES.key: "700",
 }
 
 
@@ -59,6 +59,8 @@ def tight_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

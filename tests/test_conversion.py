@@ -1,17 +1,19 @@
 """From a folder of MAT files to stored graphs. The corpus, broken files included, is made up."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
 
-from kithlink import cli
+from kithlink import cli, settings
 from kithlink.plans import conversion
 from kithlink.queries import files
 from kithlink.schema import LINES
 from kithlink.sources import corpus
 from kithlink.sources.graph_files import GraphFiles, read_graph_lines, split_by_kind
+from kithlink.sources.output import Output
 from kithlink.sources.pajek import read_pajek
-from kithlink.sources.store import Store
+from tests.awkward import START, write_table
 from tests.mat_builder import HEADER, network_file
 from tests.support import assert_rows, rows
 
@@ -48,9 +50,8 @@ def by_path(frame):
     return {path.split("drop [1]/")[1]: tuple(rest) for path, *rest in frame.collect()}
 
 
-def texts(store, name, pattern):
-    (version,) = store.folders(name)
-    return [path.read_text() for path in sorted(Path(version).glob(pattern))]
+def texts(tables, name, pattern):
+    return [path.read_text() for path in sorted(Path(tables.path(name)).glob(pattern))]
 
 
 def test_a_missing_corpus_is_an_error(spark, tmp_path, output):
@@ -87,18 +88,18 @@ def test_cells_and_attribute_rows_are_stored_as_they_are(spark, objects, output)
         rows(conversion.ingest_attributes(objects, output)),
         [(NAME, 0, *known), (NAME, 1, *[0] * 7), ("loner", 0, *known)],
     )
-    assert by_path(Store(spark, output).read(conversion.UNSOUND_FILES)) == {
+    assert by_path(Output(spark, output).read(conversion.UNSOUND_FILES)) == {
         f"c/{NAME}.mat": (NAME, "missing_variable", "no sparse matrix A"),
         "z/torn.mat": ("torn", "unreadable", "no little-endian Level 5 header"),
     }
 
 
 def test_pajek_files_are_written_and_a_rerun_replaces_them(spark, folder, output):
-    store = Store(spark, output)
+    tables = Output(spark, output)
     cli.main(["convert", "--corpus", folder, "--output", output])
     vertices = "".join(f"{i + 1} {i} 0.0 0.0 ellipse\n" for i in range(11))
     largest = f"*vertices 11\n{vertices}*edges\n1 2 3.0\n2 2 0.0\n3 11 0.5\n"
-    assert texts(store, conversion.GRAPH_FILES, "*/file_kind=net/*.txt") == [
+    assert texts(tables, conversion.GRAPH_FILES, "*/*.net") == [
         largest,
         "*vertices 1\n1 0 0.0 0.0 ellipse\n*edges\n",
         "*vertices 0\n*edges\n",
@@ -106,21 +107,79 @@ def test_pajek_files_are_written_and_a_rerun_replaces_them(spark, folder, output
     header = "node_id\tstudent_fac\tgender\tmajor_index\tsecond_major\tdorm\tyear\thigh_school\n"
     first = "0\t1\t2\t10\t0\t5\t2006\t300\n"
     unknown = "".join(f"{i}" + "\t0" * 7 + "\n" for i in range(1, 11))
-    nodelists = texts(store, conversion.GRAPH_FILES, "*/file_kind=nodelist/*.txt")
+    nodelists = texts(tables, conversion.GRAPH_FILES, "*/*.nodelist")
     assert nodelists == [header + first + unknown, header + first, header]
 
     cli.main(["convert", "--corpus", folder, "--output", output, "--limit", "1"])
-    assert texts(store, conversion.GRAPH_FILES, "*/file_kind=net/*.txt") == [largest]
+    assert texts(tables, conversion.GRAPH_FILES, "*/*.net") == [largest]
 
 
 def test_csv_tables_leave_out_and_report_empty_graphs(spark, folder, output):
-    store = Store(spark, output)
+    tables = Output(spark, output)
     cli.main(["convert", "--corpus", folder, "--output", output, "--format", "csv"])
-    assert texts(store, "edges", "*/*.csv") == ["source,target\n0,1\n1,1\n2,10\n"]
-    (nodes,) = texts(store, "nodes", "*/*.csv")
+    assert texts(tables, "edges", "*/*.csv") == ["source,target\n0,1\n1,1\n2,10\n"]
+    (nodes,) = texts(tables, "nodes", "*/*.csv")
     assert nodes.splitlines()[1:4] == ["0,1,2,10,0,5,2006,300", "1,0,0,0,0,0,0,0", "2,,,,,,,"]
-    assert {row[0] for row in rows(store.read(conversion.NODE_CSV))} == {NAME}
-    assert rows(store.read(conversion.EMPTY_GRAPHS)) == [("loner", 1), ("nobody", 0)]
+    assert {row[0] for row in rows(tables.read(conversion.NODE_CSV))} == {NAME}
+    assert rows(tables.read(conversion.EMPTY_GRAPHS)) == [("loner", 1), ("nobody", 0)]
+
+    cli.main(["convert", "--corpus", folder, "--output", output, "--format", "csv"])
+    plainly_read = spark.read.csv(f"{output}/edges", header=True)
+    assert rows(plainly_read) == [("0", "1", NAME), ("1", "1", NAME), ("2", "10", NAME)]
+
+
+def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, tmp_path):
+    sound = network_file(2, {(0, 1): 1.0}, ATTRIBUTES)
+    contents = {"A1.mat": sound, "_B2.mat": sound, "_x/.mat": sound, "Empty.mat": b""}
+    contents |= {"Huge.mat": sound + bytes(2000), "archive.zip": b""}
+    for path, content in contents.items():
+        (tmp_path / "drop [1]" / path).parent.mkdir(exist_ok=True)
+        (tmp_path / "drop [1]" / path).write_bytes(content)
+    with open(tmp_path / "drop [1]/archive.zip", "wb") as sparse:
+        sparse.truncate(5 << 30)
+    packed = [(f"drop [1]/{path}", START, content) for path, content in contents.items()]
+    write_table(tmp_path / "packed.parquet", "mat_files", packed)
+    session = spark.newSession()
+    session.conf.set(corpus.MAT_FILE_BYTES.key, 2000)
+    for source in ("drop [1]", "packed.parquet"):
+        verdicts = corpus.validate_mat_files(corpus.read_corpus(session, str(tmp_path / source)))
+        assert by_path(verdicts.select("file_path", "network", "status", "reason")) == {
+            "A1.mat": ("A1", "ok", None),
+            "_B2.mat": ("_B2", "ok", None),
+            "_x/.mat": ("", "ok", None),
+            "Empty.mat": ("Empty", "unreadable", "no little-endian Level 5 header"),
+            "Huge.mat": ("Huge", "unreadable", "larger than 2000 bytes"),
+            "archive.zip": (None, "skipped", None),
+        }
+
+
+def test_files_are_the_same_under_tight_limits_and_any_name_survives(spark, tight_spark, tmp_path, pool):
+    names = ["large", "_hidden", "", "a:b", "Ü" * 130]
+    large = network_file(400, {(i, (i * 7 + j) % 400): 1.0 for i in range(400) for j in (1, 2)}, [])
+    objects = [(f"{name}.mat", large if name == "large" else OBJECTS[f"a/{NAME}.mat"]) for name in names]
+
+    def convert(session, folder):
+        packed = session.createDataFrame(objects, "file_path string, content binary")
+        lines = conversion.convert_to_pajek(packed, f"{folder}/text")
+        edges = conversion.convert_to_csv(packed, f"{folder}/csv").edges
+        assert {row[0] for row in rows(lines)} == {row[0] for row in rows(edges)} == set(names)
+        parts = sorted(folder.glob("csv/edges/network=large/*.csv"))
+        written = {path.name: path.read_bytes() for path in folder.glob("text/graphs/*/*")}
+        return written, [line for part in parts for line in part.read_text().split()[1:]], len(parts)
+
+    usual, tight = pool.map(convert, (spark, tight_spark), (tmp_path / "usual", tmp_path / "tight"))
+    assert usual[:2] == tight[:2] and usual[2] == 1 < tight[2]
+    hashed = [hashlib.sha256(name.encode()).hexdigest() for name in names[2:]]
+    graph_files = {f"{stem}.{kind}" for stem in names[:2] + hashed for kind in ("net", "nodelist")}
+    assert usual[0].keys() == graph_files | {f"{stem}.json" for stem in hashed}
+
+
+def test_of_two_files_for_one_network_the_greater_path_counts(spark, tmp_path):
+    for path, text in {"a/X.net": "old\n", "b/X.net": "new\n", "a/X.nodelist": ""}.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text)
+    found = rows(read_graph_lines(spark, str(tmp_path)))
+    assert found == [("X", "net", 1, "new"), ("X", "nodelist", 1, None)]
 
 
 def test_a_file_of_several_chunks_is_decoded_whole(spark):
@@ -135,10 +194,10 @@ def test_a_file_of_several_chunks_is_decoded_whole(spark):
 
 
 def test_lines_keep_their_order_when_many_tasks_read_one_file(spark, tmp_path):
-    lines = [f"line {i}\r" if i % 7 else "" for i in range(3000)]
+    lines = [f"line {i}\r" if i % 7 else "" for i in range(3000)] + ["long" * 200, "end"]
     (tmp_path / "St. A+B 1%.net").write_bytes("\n".join(lines).encode())
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set(settings.RANGE_BYTES.key, "200")
     expected = [("St. A+B 1%", "net", i, text) for i, text in enumerate(lines, 1)]
     assert_rows(rows(read_graph_lines(session, str(tmp_path))), expected)
 
@@ -173,7 +232,7 @@ def test_unusable_graph_lines_are_quarantined(spark, tmp_path, output):
         (2, 5, "m", None),
     ]
     assert rows(edges) == [("g", 0, 2, 2.0)]
-    assert rows(Store(spark, output).read(conversion.BAD_LINES)) == [
+    assert rows(Output(spark, output).read(conversion.BAD_LINES)) == [
         ("g", "net", 5, "bad_line", "stray"),
         ("g", "net", 9, "undeclared_vertex", "2 9"),
         ("g", "nodelist", 3, "unknown_id", "3"),

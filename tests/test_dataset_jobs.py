@@ -1,6 +1,6 @@
 """The jobs that write training sets: their files, restarts and refreshes."""
 
-from collections import Counter
+import hashlib
 from itertools import count
 from pathlib import Path
 
@@ -9,8 +9,10 @@ import pytest
 from kithlink import cli
 from kithlink.operators.graph import numbered_graph
 from kithlink.operators.sampling import LINK_COLUMNS, Sampling, link_dataset
-from kithlink.plans import conversion, datasets, updates
+from kithlink.plans import conversion, datasets, publishing, updates
 from kithlink.queries.inputs import Inputs
+from kithlink.schema import LINKS
+from kithlink.sources.output import Output
 from kithlink.sources.run_logs import read_run_log
 from kithlink.sources.store import Store
 from tests.awkward import HUBS, SPARSE_IDS
@@ -35,7 +37,13 @@ TINY_NET = """*vertices 6
 
 
 def csv_files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).glob("links/*/*/*.csv")}
+    return {path: path.stat().st_mtime_ns for path in Path(folder).glob("links/*/*.csv")}
+
+
+def plainly_read(spark, folder):
+    """The training sets as someone without this library reads them."""
+    links = spark.read.csv(f"{folder}/links", LINKS, header=True)
+    return rows(links.select(*LINK_COLUMNS).fillna(""))
 
 
 def test_one_network_goes_from_its_files_to_a_csv_folder(spark, tmp_path, output):
@@ -53,59 +61,99 @@ def test_one_network_goes_from_its_files_to_a_csv_folder(spark, tmp_path, output
         cli.main(command)
 
 
-def test_a_stopped_batch_resumes_to_the_same_rows(spark, awkward_dir, tmp_path, monkeypatch):
-    lines, how = Inputs(spark, awkward_dir).graph_lines(), Sampling(0.1)
-    output, build_wave, waves = str(tmp_path / "stopped"), datasets._build_wave, count()
+def test_a_stopped_batch_resumes_to_the_same_rows(spark, tmp_path, output, monkeypatch):
+    for name in "ABCD":
+        (tmp_path / f"{name}.net").write_text(TINY_NET + "stray\n")
+    (tmp_path / "complete.net").write_text("*vertices 2\n1 a\n2 b\n*edges\n1 2\n1 1\n")
+    command = ["build-datasets", "--source", str(tmp_path), "--fraction", "0.8", "--output"]
+    publish, waves = Output._publish, count(1)
 
-    def stop_in_second_wave(wave, *arguments):
-        if arguments[-1].root.uri == output and next(waves):
-            half_written = Path(output, "links/version=00000002-0/network=x")
-            half_written.mkdir(parents=True)
-            (half_written / "part-0.csv").write_text("from_id\n1,2,")
+    def stop_before_the_second_wave_counts_as_finished(tables, draft):
+        stops = tables.root.uri == output and next(waves) == 2
+        if stops:
+            draft.names.popitem()
+        publish(tables, draft)
+        if stops:
             raise InterruptedError
-        build_wave(wave, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(datasets, "_build_wave", stop_in_second_wave)
-        datasets.build_datasets(*lines, output, how, lines_per_wave=400)
-    store, finished = Store(spark, output), csv_files(output)
-    assert 0 < store.read(datasets.FINISHED).count() < 5
+        patch.setattr(Output, "_publish", stop_before_the_second_wave_counts_as_finished)
+        cli.main([*command, output, "--lines-per-wave", "25"])
+    tables = Output(spark, output)
+    done = {f"network={row.network}" for row in tables.read(datasets.FINISHED).collect()}
+    finished = {path: time for path, time in csv_files(output).items() if path.parent.name in done}
+    assert 0 < len(finished) < len(csv_files(output))
 
     with pytest.raises(FileExistsError):
-        datasets.build_datasets(*lines, output, how)
+        cli.main([*command, output])
     with pytest.raises(ValueError, match="another sampling"):
-        datasets.build_datasets(*lines, output, Sampling(0.1, seed=1), resume=True)
-    resumed = rows(datasets.build_datasets(*lines, output, how, resume=True))
+        cli.main([*command, output, "--resume", "--seed", "1"])
+    cli.main([*command, output, "--resume"])
+    cli.main([*command, f"{output} unbroken"])
 
-    assert resumed == rows(datasets.build_datasets(*lines, str(tmp_path / "unbroken"), how)) != []
+    assert plainly_read(spark, output) == plainly_read(spark, f"{output} unbroken") != []
     assert finished.items() <= csv_files(output).items()
-    assert [row[0] for row in rows(store.read(datasets.TOO_DENSE))] == ["complete"]
-    log = rows(read_run_log(spark, *store.folders(datasets.RUN_LOG)))
+    assert [row[0] for row in rows(tables.read(datasets.TOO_DENSE))] == ["complete"]
+    assert [row[0] for row in rows(tables.read(conversion.BAD_LINES))] == list("ABCD")
+    log = rows(read_run_log(spark, tables.path(datasets.RUN_LOG)))
     assert [idx for idx, _, _ in log] == [0, 1, 2, 3, 4] and all(ms > 0 for _, _, ms in log)
 
 
+def test_logged_times_are_readings_of_the_clock(spark, awkward_dir, output):
+    lines, clock = Inputs(spark, awkward_dir).graph_lines(), iter([10.0, 12.5]).__next__
+    links = datasets.build_datasets(*lines, output, networks=["", "no net file"], clock=clock)
+    assert plainly_read(spark, output) == rows(links) != []
+    log = Path(output, datasets.RUN_LOG, "results.csv").read_text()
+    assert log == ",network,time\n0,,2500.0\n1,no net file,2500.0\n"
+
+
+def test_published_folders_lie_where_the_result_says(spark, awkward_dir, output):
+    corpus, clock = Inputs(spark, awkward_dir).corpus(), iter([1.0, 1.25]).__next__
+    found = publishing.publish_network_folders(corpus, output, Sampling(0.1), clock).collect()
+    assert {row.network for row in found} == {HUBS, "", "emptied", "complete"}
+    for row in found:
+        stem = row.network or hashlib.sha256(b"").hexdigest()
+        assert row[1:3] == (f"data/{stem}/{stem}.net", f"data/{stem}/{stem}.nodelist")
+        assert row[4:6] == tuple(Path(output, path).stat().st_size for path in row[1:3])
+        n_edges = Path(output, row.net_path).read_text().partition("*edges\n")[2].count("\n")
+        assert row.n_true == row.n_false == (0 if row.network == "complete" else n_edges // 10)
+        assert row.links_path == (f"output/{stem}" if row.n_true else None)
+        if row.links_path:
+            links = spark.read.csv(f"{output}/{row.links_path}", header=True)
+            assert links.columns == LINK_COLUMNS[1:] and links.count() == 2 * row.n_true
+    assert {row.time_ms for row in read_run_log(spark, f"{output}/results.csv").collect()} == {250}
+    with pytest.raises(FileExistsError):
+        cli.main(["publish", "--corpus", f"{awkward_dir}/mat_files.parquet", "--output", output])
+
+
 def test_both_routes_from_mat_files_give_the_same_rows(spark, awkward_dir, tmp_path):
     corpus, graphs = f"{awkward_dir}/mat_files.parquet", str(tmp_path / "graphs")
     direct, by_text = (str(tmp_path / name) for name in ("direct", "by text"))
     cli.main(["mat-to-datasets", "--corpus", corpus, "--output", direct, "--fraction", "0.1"])
     cli.main(["convert", "--corpus", corpus, "--output", graphs])
     cli.main(["build-datasets", "--source", graphs, "--output", by_text, "--fraction", "0.1"])
-    links = rows(Store(spark, direct).read(datasets.LINKS))
-    assert links == rows(Store(spark, by_text).read(datasets.LINKS))
+    links, tables = plainly_read(spark, direct), Output(spark, direct)
+    assert links == plainly_read(spark, by_text)
     assert {row[0] for row in links} == {HUBS, ""}
-    assert Store(spark, direct).read(conversion.UNSOUND_FILES).count() == 1
+    assert tables.read(conversion.UNSOUND_FILES).count() == 1
+
+    files, stored_graphs = Inputs(spark, awkward_dir).corpus(), set(Path(direct).glob("edges/*"))
+    assert rows(datasets.mat_to_link_datasets(files, direct, Sampling(0.1))) == links
+    assert plainly_read(spark, direct) == links and set(Path(direct).glob("edges/*")) == stored_graphs
 
-    corpus_is_gone = Inputs(spark, awkward_dir).corpus().limit(0)
-    assert rows(datasets.mat_to_link_datasets(corpus_is_gone, direct, Sampling(0.1))) == links
+    fewer = datasets.mat_to_link_datasets(files.where("file_path like '%/.mat'"), direct, Sampling(0.1))
+    assert rows(fewer) == plainly_read(spark, direct) == [row for row in links if row[0] == ""]
 
 
 def test_a_refresh_rewrites_only_changed_networks_once(spark, awkward_dir, tmp_path, output):
     data, how = Inputs(spark, awkward_dir), Sampling(0.1)
     graph, changes = data.numbered_graph(), data.table("edge_changes")
+    updates.refresh_link_datasets(graph, changes.limit(0), output, how)
+    at_first = csv_files(output)
     summary = rows(updates.refresh_link_datasets(graph, changes, output, how))
     written = csv_files(output)
-    versions = Counter(path.parent.name for path in written)
-    assert versions[f"network={SPARSE_IDS}"] == 1 and versions["network=Hubs, A+M%3D100%2525"] == 2
+    untouched = {path.parent.name for path, _ in at_first.items() & written.items()}
+    assert f"network={SPARSE_IDS}" in untouched and "network=Hubs, A+M%3D100%2525" not in untouched
     assert {row[0]: row[3] for row in summary}.items() >= {(SPARSE_IDS, False), (HUBS, True)}
 
     assert rows(updates.refresh_link_datasets(graph, changes, output, how)) == summary
@@ -116,7 +164,7 @@ def test_a_refresh_rewrites_only_changed_networks_once(spark, awkward_dir, tmp_p
         "network", "node_id", f"array({', '.join(graph.nodes.columns[2:9])}) as attrs"
     )
     from_scratch = link_dataset(numbered_graph(merged, described), how)
-    assert rows(Store(spark, output).read(updates.CURRENT_LINKS)) == rows(from_scratch)
+    assert plainly_read(spark, output) == rows(from_scratch)
 
 
 def test_merging_ignores_the_order_and_repetition_of_batches(spark, awkward_dir, tmp_path, output):

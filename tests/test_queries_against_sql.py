@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the rows of that statement.
+"""Queries give the rows that their SQL states, and those that brute force finds.
 
 Each runs on the sample tables with the usual limits, and on the awkward tables with limits so tight
 that it takes its routes for hot keys, hubs and huge files.
@@ -8,34 +8,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from kithlink.cli import QUERIES
 from kithlink.queries import (
-    datasets,
     datasets_sql,
-    files,
     files_sql,
-    graphs,
     graphs_sql,
-    run_times,
     run_times_sql,
-    topology,
     topology_sql,
-    updates,
     updates_sql,
 )
+from tests.brute_force import EXPECTED
 from tests.support import arrow_rows, assert_rows, plan_of, run_sql
 
 STATED = {
-    name: (query, getattr(statements, name.upper()))
-    for queries, statements in (
-        (datasets, datasets_sql),
-        (files, files_sql),
-        (topology, topology_sql),
-        (updates, updates_sql),
-        (graphs, graphs_sql),
-        (run_times, run_times_sql),
-    )
-    for name, query in vars(queries).items()
-    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
+    name: getattr(statements, name.upper())
+    for statements in (datasets_sql, files_sql, topology_sql, updates_sql, graphs_sql, run_times_sql)
+    for name in QUERIES
+    if hasattr(statements, name.upper())
 }
 
 
@@ -44,9 +33,9 @@ def outcomes(request, spark, tight_spark, data_root, awkward_dir):
     setups = {"sample": (spark, str(data_root / "sf0.001")), "awkward": (tight_spark, awkward_dir)}
 
     def run(name, tables):
-        (query, statement), (session, data_dir) = STATED[name], setups[tables]
-        result = query(session, data_dir)
-        return plan_of(result), result.toArrow(), run_sql(statement, data_dir)
+        result = QUERIES[name](*setups[tables])
+        stated = run_sql(STATED[name], setups[tables][1]) if name in STATED else None
+        return plan_of(result), result.toArrow(), stated
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -54,7 +43,7 @@ def outcomes(request, spark, tight_spark, data_root, awkward_dir):
         if "outcomes" in item.fixturenames
     ]
     executor = ThreadPoolExecutor(4)
-    yield {case: executor.submit(run, *case) for case in selected}
+    yield {case: executor.submit(run, *case) for case in dict.fromkeys(selected)}
     executor.shutdown(cancel_futures=True)
 
 
@@ -67,3 +56,11 @@ def test_query_matches_its_statement(outcomes, name, tables):
     assert_rows(arrow_rows(actual), arrow_rows(expected))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_matches_brute_force(outcomes, name, tables):
+    expected = list(EXPECTED[name]())
+    assert expected
+    assert_rows(arrow_rows(outcomes[name, tables].result()[1]), expected)

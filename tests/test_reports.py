@@ -1,6 +1,7 @@
 """Run logs as files, and the report on them. The logs are made up."""
 
 from pathlib import Path
+from statistics import NormalDist, stdev
 
 import numpy as np
 
@@ -9,7 +10,7 @@ from kithlink.operators import run_times
 from kithlink.plans import reports
 from kithlink.queries import run_times as queries
 from kithlink.queries.inputs import Inputs
-from kithlink.sources.store import Store
+from kithlink.sources.output import Output
 from tests.awkward import CHAIN
 from tests.support import rows
 
@@ -26,23 +27,29 @@ def test_the_report_writes_all_its_figures(spark, tmp_path, output, capsys):
     cli.main(["timing-report", "--logs", str(tmp_path), "--output", output, "--networks", "A, B"])
 
     assert "|spark|1|2|1|2|2|20.0|" in capsys.readouterr().out.replace(" ", "")
-    store = Store(spark, output)
-    assert [row[1:] for row in rows(store.read(reports.BAD_LINES))] == [(4, "2,C,slow")]
-    assert rows(store.read(reports.NETWORK_MEANS)) == [("A, B", 1, 1, 10.0, 50.0)]
-    assert [row[-1] for row in rows(store.read(reports.HISTOGRAM))] == [0, 0, 1, 1, 1, 0]
-    assert rows(store.read(reports.DENSITY).groupBy("variant").count()) == [("spark", 200)]
-    assert ("time_ms", 2, "double", 4, 3) in rows(store.read(reports.PROFILE))
+    tables = Output(spark, output)
+    assert [row[1:] for row in rows(tables.read(reports.BAD_LINES))] == [(4, "2,C,slow")]
+    assert rows(tables.read(reports.NETWORK_MEANS)) == [("A, B", 1, 1, 10.0, 50.0)]
+    assert [row[-1] for row in rows(tables.read(reports.HISTOGRAM))] == [0, 0, 1, 1, 1, 0]
+    assert rows(tables.read(reports.DENSITY).groupBy("variant").count()) == [("spark", 200)]
+    assert ("time_ms", 2, "double", 4, 3) in rows(tables.read(reports.PROFILE))
+
+    chart, width = {row[:3]: row[3:] for row in rows(tables.read(reports.CHART))}, 40 / 3
+    kernel = NormalDist(10, stdev([10, 30]) * 2**-0.2)
+    assert len(chart) == 3 + 3 + 200
+    assert chart["py", "bar", 2] == pytest.approx((50 - width / 2, width, 1))
+    assert chart["spark", "curve", 0] == pytest.approx((10, width, width * sum(map(kernel.pdf, [10, 30]))))
 
 
 def test_written_logs_have_an_unnamed_index_and_runs_are_set_aside(spark, awkward_dir, output):
     n_logged = queries.write_run_log(spark, awkward_dir, output).count()
-    store = Store(spark, output)
-    (log,) = Path(*store.folders(reports.LOGS)).glob("variant=py/*.csv")
+    tables = Output(spark, output)
+    (log,) = Path(tables.path(reports.LOGS)).glob("variant=py/*.csv")
     header, *lines = log.read_text().splitlines()
     assert header == ",network,time"
     assert [int(line.split(",")[0]) for line in lines] == list(range(len(lines)))
     runs = run_times.match_runs(Inputs(spark, awkward_dir).table("run_events"))
-    assert n_logged + store.read(reports.UNFINISHED_RUNS).count() == runs.count()
+    assert n_logged + tables.read(reports.UNFINISHED_RUNS).count() == runs.count()
 
 
 def test_equal_times_make_one_bin_and_no_curve(spark):

@@ -1,18 +1,21 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from kithlink import staging
 from kithlink.filesystem import Location
 from kithlink.session import defaults
 from kithlink.sources.folders import Table
+from kithlink.sources.output import Output
 from kithlink.sources.store import Store
 from tests.support import rows
 
 FIELDS = "name string, n int"
 KEYED = Table("keyed", FIELDS, key=("name",))
-OWNED = Table("owned", FIELDS, "csv", folder_per="name", owner=KEYED)
+BUCKETED = Table("bucketed", FIELDS, key=("name",), bucket_by=("name",))
+BY_NAME = Table("by_name", FIELDS, "csv", folder_per="name")
 PLAIN = Table("plain", FIELDS, "csv")
 
 
@@ -26,27 +29,49 @@ def frame(store, *items):
 
 
 def test_versions_combine_by_the_kind_of_table(store):
-    assert store.is_empty() and rows(store.read(OWNED)) == []
+    assert rows(store.read(BUCKETED, near=frame(store, ("a", 1)))) == []
     with store.commit() as commit:
         commit.add(KEYED, frame(store, ("", 1), ("007", 1), ("a/b", 1)))
-        commit.add(OWNED, frame(store, ("", 1), ("", 2), ("007", 1), ("a/b", 1), ("a/b", 2)))
         commit.add(PLAIN, frame(store, (' "x", ', 1)))
     with store.commit() as commit:
         commit.add(KEYED, frame(store, ("007", 2), ("a/b", 2)))
-        commit.add(OWNED, frame(store, ("007", 9)))
         commit.add(PLAIN, frame(store, (' "x", ', 1)))
     assert rows(store.read(KEYED)) == [("", 1), ("007", 2), ("a/b", 2)]
-    assert rows(store.read(OWNED)) == [("", 1), ("", 2), ("007", 9)]
     assert rows(store.read(PLAIN)) == [(' "x", ', 1)] * 2
 
 
+def test_an_output_deletes_only_its_own_replaced_folders_and_sets_older_ones_aside(spark, output):
+    def replace(tables, items, names):
+        with tables.replacing() as draft:
+            draft.replace_folders(BY_NAME, frame(tables, *items), frame(tables, *zip(names, range(9))))
+
+    first, long, longer = Output(spark, output), "Ü" * 130, "%" * 90
+    replace(first, [("", 1), ("007", 1), ("a/b", 1), (long, 1)], [])
+    replace(first, [("007", 9), (longer, 2)], ["007", "a/b", longer])
+    assert not Path(output, "_replaced").exists()
+    replace(Output(spark, output), [("", 2)], [""])
+    assert sorted(rows(first.read(BY_NAME))) == [("", 2), (longer, 2), ("007", 9), (long, 1)]
+    assert [path.read_text() for path in Path(output, "_replaced").rglob("*.csv")] == ["n\n1\n"]
+    assert not list(Path(output, "_drafts").iterdir())
+
+
+def test_a_failed_replacement_leaves_the_earlier_output(spark, output):
+    tables = Output(spark, output)
+    with tables.replacing() as draft:
+        draft.replace(PLAIN, frame(tables, ("a", 1)))
+    with pytest.raises(InterruptedError), tables.replacing() as draft:
+        draft.replace(PLAIN, frame(tables, ("a", 2)))
+        raise InterruptedError
+    assert rows(tables.read(PLAIN)) == [("a", 1)]
+
+
 def test_a_failed_commit_changes_no_table(store):
     with store.commit(batch=0) as commit:
-        commit.replace(KEYED, frame(store, ("a", 1)))
+        commit.add(KEYED, frame(store, ("a", 1)))
     failing = frame(store, ("a", 3)).selectExpr("name", "int(raise_error('disk lost')) as n")
     with pytest.raises(Exception, match="disk lost"), store.commit(batch=1) as commit:
-        commit.replace(KEYED, frame(store, ("a", 2)))
-        commit.replace(PLAIN, failing)
+        commit.add(KEYED, frame(store, ("a", 2)))
+        commit.add(PLAIN, failing)
     assert rows(store.read(KEYED)) == [("a", 1)]
     assert store.has_batch(0) and not store.has_batch(1)
     assert any("/keyed/" in folder for folder in store.unused_folders())
@@ -55,18 +80,34 @@ def test_a_failed_commit_changes_no_table(store):
 
 def test_of_two_writers_the_later_one_fails(store):
     with pytest.raises(FileExistsError), store.commit() as slow:
-        slow.replace(KEYED, frame(store, ("slow", 1)))
+        slow.add(KEYED, frame(store, ("slow", 1)))
         with store.commit() as quick:
-            quick.replace(KEYED, frame(store, ("quick", 1)))
+            quick.add(KEYED, frame(store, ("quick", 1)))
     assert rows(store.read(KEYED)) == [("quick", 1)]
 
 
-def test_upserts_are_compacted(store):
-    for n in range(10):
-        with store.commit() as commit:
-            commit.upsert(KEYED, frame(store, (f"k{n % 4}", n)))
-    assert rows(store.read(KEYED)) == [("k0", 8), ("k1", 9), ("k2", 6), ("k3", 7)]
-    assert len(store.folders("keyed")) == 2
+def test_fifty_batches_leave_few_versions(store):
+    for n in range(50):
+        row = store.spark.sql(f"select 'k{n % 4}' as name, {n} as n")
+        with store.commit(batch=n) as commit:
+            commit.add(KEYED, row)
+            commit.add(PLAIN, row)
+    assert rows(store.read(KEYED)) == [("k0", 48), ("k1", 49), ("k2", 46), ("k3", 47)]
+    assert sorted(n for _, n in rows(store.read(PLAIN))) == list(range(50))
+    for name in ("keyed", "plain", "_commits"):
+        assert len(list(Path(store.root.uri, name).glob("[!.]*"))) <= 9
+
+
+def test_a_small_batch_opens_only_the_buckets_that_it_touches(store):
+    with store.commit() as commit:
+        commit.add(BUCKETED, frame(store, *((f"k{n}", n) for n in range(100))))
+    files = list(Path(store.root.uri).glob("bucketed/*/bucket=*/*.parquet"))
+    others = [path for path in files if "k7" not in pq.ParquetFile(path).read()["name"].to_pylist()]
+    for path in others:
+        # Made unreadable for the test, so that opening it would fail.
+        path.write_bytes(b"?")
+    assert len(others) == len(files) - 1 > 0
+    assert ("k7", 7) in rows(store.read(BUCKETED, near=frame(store, ("k7", 0))))
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):
