@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from kithlink.filesystem import Location, escape_glob
 from kithlink.llm.documents import text_key
-from kithlink.llm.warc_files import INDEX_SUFFIX, INDEXED_FIELDS, open_file, read_member, repack
+from kithlink.llm.warc_files import INDEX_SUFFIX, INDEXED_FIELDS, read_member, repack
 from kithlink.operators.lookup import Lookup
 from kithlink.settings import full_width
 from kithlink.staging import stage
+from kithlink.task_files import open_file
 
 _INDEX = "archive string, offset long, length long" + "".join(
     f", {column} string" for column in INDEXED_FIELDS

@@ -5,14 +5,13 @@ from __future__ import annotations
 import gzip
 import json
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile
+
+from kithlink.task_files import open_file, published
 
 INDEX_SUFFIX = ".idx"
 # The header fields that the index repeats, by their column names.
@@ -41,8 +40,8 @@ def repack(source: str, target: str, level: int) -> dict:
     name, n_records, error = target.rpartition("/")[2], 0, None
     with (
         open_file(source) as packed,
-        _published(target + INDEX_SUFFIX) as index,
-        _published(target) as archive,
+        published(target + INDEX_SUFFIX) as index,
+        published(target) as archive,
     ):
         try:
             for fields, member in _members(gzip.GzipFile(fileobj=packed, mode="rb"), level):
@@ -66,11 +65,6 @@ def read_member(archive: NativeFile, offset: int, length: int) -> tuple[dict[str
     return fields, block
 
 
-def open_file(uri: str) -> NativeFile:
-    system, path = _locate(uri)
-    return system.open_input_file(path)
-
-
 def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
     """Records are framed by their lengths, so a payload may itself look like a record."""
     while header := _header(stream):
@@ -107,22 +101,3 @@ def _fields(header: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
-
-
-@contextmanager
-def _published(uri: str) -> Iterator[NativeFile]:
-    system, path = _locate(uri)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
-        yield stream
-    system.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
