@@ -60,12 +60,18 @@ class Table:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the table's columns of ``rows``. An existing folder is an error."""
-        rows = rows.select(*self.columns)
-        if self.folder_per:
-            writer = self._deal_into_files(rows, folder).write.partitionBy(self.folder_per)
-        else:
-            writer = rows.write
-        writer.format(self.format).options(**_OPTIONS[self.format]).save(folder)
+        rows, owner, options = rows.select(*self.columns), self.folder_per, _OPTIONS[self.format]
+        if not owner:
+            rows.write.save(folder, self.format, **options)
+            return
+        is_long = self._is_too_long()
+        rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(is_long))
+        renamed = rows.withColumn(owner, self._folder_value()) if size["n_long"] else rows
+        files = self._deal_into_files(renamed, size["n_rows"])
+        files.write.save(folder, self.format, partitionBy=owner, **options)
+        if size["n_long"]:
+            names = rows.where(is_long).select(F.col(owner).alias("_name")).distinct()
+            names.write.parquet(f"{folder}/{LONG_NAMES}")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         rows, owner = self.scan(spark, folder, [folder], self.schema), self.folder_per
@@ -101,16 +107,11 @@ class Table:
         name = F.col(self.folder_per)
         return F.when(self._is_too_long(), F.sha2(name, 256)).otherwise(name)
 
-    def _deal_into_files(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Give each folder's rows to one task, or ranges of them to several if they are too many."""
+    def _deal_into_files(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Give each folder's rows to one task, or ranges of them to several if they are many."""
         spark, owner, order = rows.sparkSession, self.folder_per, list(map(F.expr, self.order))
-        rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(self._is_too_long()))
-        if size["n_long"]:
-            names = rows.where(self._is_too_long()).select(F.col(owner).alias("_name"))
-            names.distinct().write.parquet(f"{folder}/{LONG_NAMES}")
-            rows = rows.withColumn(owner, self._folder_value())
-        n_tasks, limit = tasks_for(spark, size["n_rows"]), ROWS_PER_TASK.of(spark)
-        if size["n_rows"] <= limit:
+        n_tasks, limit = tasks_for(spark, n_rows), ROWS_PER_TASK.of(spark)
+        if n_rows <= limit:
             return rows.repartition(n_tasks, owner).sortWithinPartitions(owner, *order)
         sizes = Lookup(rows.groupBy(owner).agg(F.count("*").alias("_size")), [owner])
         # Equal keys share a range, so only the folders over the limit are cut.

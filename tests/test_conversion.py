@@ -147,7 +147,7 @@ def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, t
             "A1.mat": ("A1", "ok", None),
             "_B2.mat": ("_B2", "ok", None),
             "_x/.mat": ("", "ok", None),
-            "Empty.mat": ("Empty", "unreadable", "no little-endian Level 5 header"),
+            "Empty.mat": ("Empty", "unreadable", "no content"),
             "Huge.mat": ("Huge", "unreadable", "larger than 2000 bytes"),
             "archive.zip": (None, "skipped", None),
         }

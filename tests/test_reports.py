@@ -4,6 +4,7 @@ from pathlib import Path
 from statistics import NormalDist, stdev
 
 import numpy as np
+import pytest
 
 from kithlink import cli
 from kithlink.operators import run_times
