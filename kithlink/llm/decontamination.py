@@ -97,14 +97,19 @@ class Benchmark:
         return marked.select(row.alias("row")).select("row.*")
 
     def _found(self, docs: DataFrame) -> Lookup:
-        """The spans and items of each different text that has any. Copies merge before the shuffle."""
-        stretch = F.struct("start", (F.col("start") + F.size("window")).alias("stop"))
-        found = self._occurrences(docs).groupBy("text_key").agg(
-            F.sort_array(F.collect_set(stretch)).alias("stretches"),
+        """The spans and items of each different text that has any. Copies merge in each task."""
+        positions = F.sequence("start", F.col("start") + F.size("window") - 1)
+        hits = self._occurrences(docs).withColumn("position", F.explode(positions))
+        found = hits.groupBy("text_key").agg(
+            F.sort_array(F.collect_set("position")).alias("hit"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        spans = _merged(F.col("stretches")).alias("spans")
-        return Lookup(found.select("text_key", spans, "items"), ["text_key"])
+        after_hit = F.transform("hit", lambda position: position + 1)
+        spans = F.arrays_zip(
+            F.array_except("hit", after_hit).alias("start"),
+            F.array_except(after_hit, "hit").alias("stop"),
+        )
+        return Lookup(found.select("text_key", spans.alias("spans"), "items"), ["text_key"])
 
     def _occurrences(self, docs: DataFrame) -> DataFrame:
         """``text_key``, ``start``, ``window`` and ``items`` of every occurrence of a window."""
@@ -137,15 +142,3 @@ class Benchmark:
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-
-
-def _merged(stretches: Column) -> Column:
-    """Sorted stretches, with those that overlap or touch made into one."""
-
-    def extend(spans: Column, stretch: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last.stop, stretch.stop))
-        joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-        return F.when(stretch.start <= last.stop, joined).otherwise(F.array_append(spans, stretch))
-
-    return F.aggregate(stretches, F.array().cast("array<struct<start:int,stop:int>>"), extend)

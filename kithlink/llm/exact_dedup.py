@@ -1,9 +1,9 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
 A directory maps the leading bits of a text's key to a bucket. An overfull bucket splits in two, and
-the directory doubles when it has no bit left to tell the halves apart (Fagin et al. 1979). Each task
-owns a range of buckets. It chains the texts that share a key, compares their bytes, and writes one
-record per different text to the bucket's file. A later batch can be checked against those files.
+the directory doubles when it has no bit left to tell the halves apart (Fagin et al. 1979). Each
+task owns a range of buckets. It chains the texts that share a key, compares their bytes, and writes
+one record per different text to the bucket's file. A later batch can be held against those files.
 """
 
 from __future__ import annotations
@@ -274,13 +274,19 @@ def _combine(batches: Iterator[pa.RecordBatch], directory: Directory) -> Iterato
         for record in _records(batch.add_column(0, "bucket", buckets)):
             table.insert(record)
             if table.n_bytes > _COMBINER_BYTES:
-                leaving, table = sorted(table.records(), key=lambda r: r.group_size), _Chains()
-                while leaving and leaving[-1].group_size > 1 and table.n_bytes < _COMBINER_BYTES / 4:
-                    table.insert(leaving.pop())
+                table, leaving = _make_room(table)
                 yield _batch(leaving)
     yield _batch(table.records())
 
 
+def _make_room(table: _Chains) -> tuple[_Chains, list[_Record]]:
+    """A new table that starts with the most copied records, and the others."""
+    leaving, staying = sorted(table.records(), key=lambda record: record.group_size), _Chains()
+    while leaving and leaving[-1].group_size > 1 and staying.n_bytes < _COMBINER_BYTES / 4:
+        staying.insert(leaving.pop())
+    return staying, leaving
+
+
 def _fill_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An owner's work. Entries come sorted by bucket, and one bucket is in memory at a time."""
     entries = (record for batch in batches for record in _records(batch))

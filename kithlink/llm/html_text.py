@@ -42,7 +42,8 @@ def render_html(html: Column) -> Column:
     by ``display`` and ``visibility``, whether inline or in a rule for one tag, class or id. Any
     string is a page: broken markup is mended as browsers do, and null or empty HTML gives "".
     """
-    return text_function(lambda: _render_all, "title string, text string")(F.coalesce(html, F.lit("")))
+    render = text_function(lambda: _render_all, "title string, text string")
+    return render(F.coalesce(html, F.lit("")))
 
 
 def render_page(page: str) -> dict[str, str | None]:
@@ -177,7 +178,8 @@ class _Renderer:
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
         if tag in _PREFORMATTED or "white-space" in style:
-            context = context._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
+            keeps_blanks = style.get("white-space", "pre").startswith("pre")
+            context = context._replace(preformatted=keeps_blanks)
         if display.startswith(("inline", "contents")):
             return context, 0
         nested_list = tag in LISTS and context.markers
@@ -216,7 +218,8 @@ class _Renderer:
     def _table(self, table: Element, flow: _Flow, context: _Context) -> None:
         order = ["caption", "thead", "tbody", "tfoot"]
         rows: list[list[_Cell]] = []
-        for part, inside in sorted(self._shown(table, context), key=lambda p: order.index(p[0].tag)):
+        parts = sorted(self._shown(table, context), key=lambda shown: order.index(shown[0].tag))
+        for part, inside in parts:
             if part.tag in ROW_GROUPS:
                 rows += self._rows(part, inside)
             else:

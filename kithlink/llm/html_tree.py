@@ -16,8 +16,8 @@ def tags(names: str) -> frozenset[str]:
 HEADINGS = tags("h1 h2 h3 h4 h5 h6")
 LISTS = tags("dir menu ol ul")
 BLOCKS = HEADINGS | LISTS | tags(
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr li listing main nav p pre search section summary table xmp"
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form header hgroup hr li listing main nav p pre search section summary table xmp"
 )
 CELLS = tags("td th")
 ROW_GROUPS = tags("tbody tfoot thead")
@@ -67,7 +67,7 @@ class Tree:
     def __init__(self, page: str):
         self.body, self.title, self.sheets = Element("body"), None, []
         self._open = [self.body]
-        page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+        page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         page, at = page.replace("\0", ""), 0
         while markup := _MARKUP.search(page, at):
             self._add_text(_unescape(page[at : markup.start()]))

@@ -46,7 +46,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each of the :func:`similar_groups`: the one that names it."""
+    """The row that names each of the :func:`similar_groups`, once and with all its columns."""
     with temporary(docs.sparkSession) as outside:
         members = _Join(docs, similarity).members()
         with outside():
@@ -87,7 +87,8 @@ class _Join:
             (F.octet_length("text") + 100).alias("n_bytes"),
         )
         self.rows, size = stage_measured(described, n_bytes=F.sum("n_bytes"))
-        profiles = profile_texts(texts, similarity, size["n_bytes"] or 0, BLOCK_BYTES.of(self.spark))
+        block_bytes = BLOCK_BYTES.of(self.spark)
+        profiles = profile_texts(texts, similarity, size["n_bytes"] or 0, block_bytes)
         set_id = F.when(F.col("matches").isNotNull(), F.monotonically_increasing_id())
         self.profiles = stage(profiles.withColumn("set_id", set_id))
         self.sets = self.profiles.where("set_id is not null").withColumns(
@@ -110,7 +111,8 @@ class _Join:
         """Every row with its ``component_id``, and whether it is the one that is ``kept``."""
         # A text that links with no other still links its own copies.
         group = F.expr("coalesce(binary(string(group)), if(n_shingles > 0, text_key, null))")
-        rows = stage(self._groups().attach(self.rows_with_sets(), "left").withColumn("group", group))
+        rows = self._groups().attach(self.rows_with_sets(), "left")
+        rows = stage(rows.withColumn("group", group))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_no")
         heads = rows.where("group is not null").groupBy("group").agg(F.min(rank).alias("head"))
         heads = heads.selectExpr("group", "head.doc_id head_id", "head.row_no head_row")
@@ -140,7 +142,7 @@ class _Join:
             step, earlier_pairs = step + 1, n_pairs
 
     def _postings(self) -> DataFrame:
-        """A row for each token of each shortest prefix, with the set's tokens ``left`` from it on."""
+        """A row for each token of each shortest prefix, with the tokens ``left`` from it on."""
         tokens = F.posexplode(F.expr("slice(tokens, 1, cast(reach as int))"))
         posted = self.sets.select("set_id", "size", "n_tokens", "commonness", tokens)
         return posted.selectExpr("col token", "set_id", "size", "commonness", "n_tokens - pos left")
@@ -182,7 +184,7 @@ class _Join:
         return outside.agg(F.min_by("centre", "centre_rank").alias("dst"))
 
     def _meetings(self, hopeful: DataFrame) -> DataFrame:
-        """All candidates from different groups. The largest group of a token is on one side only."""
+        """All candidates from different groups. A token's largest group is on one side only."""
         side = TILE_SETS.of(self.spark)
         n_tiles = {"x": F.ceil(F.col("n_minor") / side), "y": F.ceil(F.col("n_all") / side)}
 

@@ -88,7 +88,8 @@ class LanguageModel:
             best, confidence = np.full(len(texts), -1), np.zeros(len(texts))
             legible = [i for i, text in enumerate(texts) if any(map(str.isalpha, text or ""))]
             if legible and self.languages:
-                odds = np.exp(_SHARPNESS * self.spectrum.times([texts[i] for i in legible], columns))
+                values = self.spectrum.times([texts[i] for i in legible], columns)
+                odds = np.exp(_SHARPNESS * values)
                 best[legible] = odds.argmax(axis=1)
                 confidence[legible] = odds.max(axis=1) / odds.sum(axis=1)
             fields = [pa.array(names[best], pa.string()), pa.array(confidence.round(4))]
@@ -112,7 +113,8 @@ def fit_languages(
     four at least.
     """
     examples = docs.select("text", F.col("lang").alias("label"))
-    sample = sample_by_label(examples, label_counts(examples), rows_per_language, bytes_per_language)
+    counts = label_counts(examples)
+    sample = sample_by_label(examples, counts, rows_per_language, bytes_per_language)
     with temporary(docs.sparkSession):
         sample = stage(sample.where(F.col("text").rlike(r"\p{L}")))
         first_ranks = dict(sample.groupBy("label").agg(F.min("rank")).collect())
@@ -122,7 +124,8 @@ def fit_languages(
             return LanguageModel((), spectrum, no_landmarks, np.zeros((0, 0)))
         first = F.create_map(*[F.lit(x) for pair in first_ranks.items() for x in pair])
         share = max(4, n_landmarks // len(languages))
-        landmarks = _landmarks(sample.where(F.col("rank") < first[F.col("label")] + share), spectrum)
+        chosen = sample.where(F.col("rank") < first[F.col("label")] + share)
+        landmarks = _landmarks(chosen, spectrum)
         sums = _normal_equations(sample, landmarks, languages, spectrum)
     columns, n = _unit_columns(landmarks), len(landmarks)
     penalty = ridge * (columns.T @ columns + 1e-6 * np.eye(n))

@@ -45,12 +45,13 @@ class Vocabulary:
         self._build_trie(surfaces)
         for byte, piece in enumerate(self.byte_pieces):
             surfaces[piece] = bytes([byte])
-        surfaces[processor.unk_id()] = "�".encode()
+        surfaces[processor.unk_id()] = "\ufffd".encode()
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
     def _build_trie(self, surfaces: list[bytes]) -> None:
         prefixes = {text[:n] for text in surfaces for n in range(len(text))}
-        nodes = {text: n for n, text in enumerate(sorted(prefixes) + sorted({*surfaces} - prefixes))}
+        leaves = set(surfaces) - prefixes
+        nodes = {text: n for n, text in enumerate(sorted(prefixes) + sorted(leaves))}
         # Leaves share one empty row of the table. No step leads back to the root, which is 0.
         self.rows = np.minimum(np.arange(len(nodes)), len(prefixes)) * 256
         self.steps = np.zeros((len(prefixes) + 1) * 256, np.int32)

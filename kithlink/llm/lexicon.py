@@ -1,4 +1,4 @@
-"""A weighted lexicon, matched by Aho-Corasick in text from which disguises have been folded away."""
+"""Matches a lexicon by Aho-Corasick, in text from which disguises have been folded away."""
 
 from __future__ import annotations
 
@@ -60,8 +60,12 @@ def _fold(character: str) -> str:
     return "".join(c if kind[0] in "LMN" else " " for c, kind in kinds if kind != "Cf")
 
 
-_FOLDED = _Table(_fold)
-_UNACCENTED = _Table(lambda c: base if (base := unicodedata.normalize("NFD", c)[0]).isascii() else c)
+def _unaccent(character: str) -> str:
+    base = unicodedata.normalize("NFD", character)[0]
+    return base if base.isascii() else character
+
+
+_FOLDED, _UNACCENTED = _Table(_fold), _Table(_unaccent)
 
 
 def folded_words(text: str) -> list[str]:
@@ -71,7 +75,7 @@ def folded_words(text: str) -> list[str]:
 
 
 def _read_as_letters(run: re.Match) -> str:
-    """Digits stand for letters next to a letter. Signs do inside a word, and $ also at its start."""
+    """Digits stand for letters beside a letter. Signs do inside a word, and $ at its start too."""
     after_letter = run.string[max(run.start() - 1, 0) : run.start()].isalpha()
     before_letter = run.string[run.end() : run.end() + 1].isalpha()
     spelt = run[0] if before_letter else run[0].rstrip("@$!") + " "
@@ -112,5 +116,5 @@ class Matcher:
                     excused_until.update(dict.fromkeys(range(last - length + 1, last), last))
                 else:
                     matches.append((number, last - length + 1, last))
-        counts = Counter(term for term, first, last in matches if excused_until.get(first, 0) < last)
+        counts = Counter(term for term, at, last in matches if excused_until.get(at, 0) < last)
         return {term: count / math.sqrt(1 + len(words) / 100) for term, count in counts.items()}

@@ -1,8 +1,8 @@
 """A quality classifier: a support vector machine on naive Bayes features (Wang and Manning 2012).
 
-A text is the set of its token unigrams and bigrams. Each of these indicators is scaled by the log of
-how much commoner it is in good text than in bad, counted over all labelled rows. A linear model with
-hinge loss is fitted to those vectors by dual coordinate descent (Hsieh et al. 2008).
+A text is the set of its token unigrams and bigrams. Each of these indicators is scaled by the log
+of how much commoner it is in good text than in bad, counted over all labelled rows. A linear model
+with hinge loss is fitted to those vectors by dual coordinate descent (Hsieh et al. 2008).
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kithlink.llm.batches import ngram_hashes, runs, sorted_distinct, text_function, word_hashes
 from kithlink.llm.documents import label_counts, sample_by_label

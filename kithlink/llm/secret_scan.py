@@ -36,7 +36,9 @@ _CONTEXT_CHARS = 60
 
 # Words that name a credential, words that name something harmless, and words of placeholders.
 _SECRET_WORDS = "api_?key|auth|bearer|credential|key|pass|private|pwd|secret|token"
-_HARMLESS_WORDS = "checksum|commit|digest|etag|hash|integrity|md5|revision|sha|uuid|version|[^a-z]id"
+_HARMLESS_WORDS = (
+    "checksum|commit|digest|etag|hash|integrity|md5|revision|sha|uuid|version|[^a-z]id"
+)
 PLACEHOLDER_WORDS = tuple(
     "access api change changeme default dummy example fake goes here insert key password "
     "placeholder redacted replace sample secret test todo token value xxx your".split()
@@ -84,7 +86,8 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
 
 def common_words(docs: DataFrame, n_words: int = 2000) -> list[str]:
     """A dictionary: the commonest runs of three to twelve small letters in all the texts."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{3,}"), 0)).alias("word"))
+    runs = F.regexp_extract_all("text", F.lit("[a-z]{3,}"), 0)
+    words = docs.select(F.explode(runs).alias("word"))
     counted = words.where(F.octet_length("word") <= 12).groupBy("word").count()
     return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(n_words).collect()]
 
@@ -101,7 +104,7 @@ class SecretForest:
         return self.judge(find_candidates(docs, path))
 
     def judge(self, findings: DataFrame) -> DataFrame:
-        """Set each finding's ``score``, the share of votes, and ``is_secret``. A tie is a secret."""
+        """Set each finding's ``score``, its share of votes, and ``is_secret``, true for a tie."""
         described = _once(findings.select(F.struct("*").alias("row"), *_features(self.dictionary)))
         score = F.expr(" + ".join(self.trees)) / len(self.trees)
         row = F.col("row").withField("score", F.col("share"))
@@ -119,9 +122,9 @@ def fit_forest(
 ) -> SecretForest:
     """Learn from findings (``path``, ``before``, ``value``, ``after``) with a 0/1 ``label``.
 
-    The forest is fitted on at most ``rows_per_label`` different findings of each label, and 32 MB of
-    them. ``dictionary`` adds to the placeholder words. Without both labels nothing can be ruled out,
-    and every candidate is a secret.
+    The forest is fitted on at most ``rows_per_label`` different findings of each label, and 32 MB
+    of them. ``dictionary`` adds to the placeholder words. Without both labels nothing can be ruled
+    out, and every candidate is a secret.
     """
     words = tuple(sorted({*PLACEHOLDER_WORDS, *filter(str.isalpha, map(str.lower, dictionary))}))
     examples = findings.where("value is not null and label in (0, 1)").select(
@@ -139,7 +142,8 @@ def fit_forest(
         names = described.columns[2:]
         # The bootstrap draws follow the order of the rows, which is fixed here.
         ordered = described.repartition(4, "rank").sortWithinPartitions("rank", "label")
-        model = forest.fit(ordered.select("label", array_to_vector(F.array(names)).alias("features")))
+        vector = array_to_vector(F.array(names)).alias("features")
+        model = forest.fit(ordered.select("label", vector))
     outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
     return SecretForest(tuple(_tree_sql(outline, names) for outline in outlines), words)
 
@@ -184,7 +188,8 @@ def _features(dictionary: Sequence[str]) -> list[Column]:
 
 def _any_of(words: Sequence[str]) -> str:
     """A pattern for the longest of the words, which tries only those with the right initial."""
-    by_initial = groupby(sorted(words, key=lambda word: (word[0], -len(word))), lambda word: word[0])
+    ordered = sorted(words, key=lambda word: (word[0], -len(word)))
+    by_initial = groupby(ordered, lambda word: word[0])
     return "|".join(f"{initial}(?:{'|'.join(w[1:] for w in some)})" for initial, some in by_initial)
 
 

@@ -1,4 +1,4 @@
-"""Toxicity scores from a weighted lexicon, which is written by hand, learned from labels, or both."""
+"""Toxicity scores from a weighted lexicon: written by hand, learned from labels, or both."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ _LEAST_RATIO, _LEAST_G = 5.0, 24.0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with weights in log-odds, phrases in which they do not count, and a clean text's odds."""
+    """Terms with weights in log-odds, phrases in which they do not count, and the base log-odds."""
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
@@ -116,7 +116,7 @@ def fit_lexicon(
 
 
 def _families(texts: list[str]) -> pa.Array:
-    """A min-hash, which near copies mostly share. Counted singly, they would teach all their words."""
+    """A min-hash, which near copies mostly share. Counted singly, they teach all their words."""
     hashes = (word_hashes(text.encode().split() or [b""]) for text in texts)
     return pa.array([int(ngram_hashes(h, min(5, len(h))).min()) >> 1 for h in hashes], pa.int64())
 

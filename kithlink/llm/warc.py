@@ -30,6 +30,9 @@ _REPORT = "source string, archive string, n_records long, error string"
 # Records that lie within this many bytes of each other are read by one task.
 _STRETCH_BYTES = 4 << 20
 _BATCH_BYTES = 8 << 20
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
+)
 # The profile that WARC 1.1 defines for a payload that is stored elsewhere.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -75,14 +78,14 @@ def write_pages(
 def normalise(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
     """Re-pack every ``*.gz`` archive under ``source`` into ``target``, each with its index.
 
-    Records keep their bytes and order. The index ``<archive>.idx`` has a line of JSON for each, with
-    its ``offset`` and ``length``. Archives that are packed by record already are fine too. A damaged
-    one keeps the records before the damage. Returns ``source``, ``archive``, ``n_records`` and
-    ``error`` for each file.
+    Records keep their bytes and order. The index ``<archive>.idx`` has a line of JSON for each,
+    with its ``offset`` and ``length``. Archives that are packed by record already are fine too, and
+    a damaged one keeps the records before the damage. Returns ``source``, ``archive``,
+    ``n_records`` and ``error`` for each file. As usual in Spark, hidden files are no input.
     """
     folder = Location(spark, target).make_folder().qualified()
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.gz")
-    files = reader.load(escape_glob(source)).select("path")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
+    files = spark.read.load(escape_glob(source), "binaryFile", **options).select("path")
     stem = F.regexp_extract("path", r"/[_.]*([^/.]{0,200})[^/]*$", 1)
     name = F.concat(stem, F.lit("-"), F.substring(F.md5("path"), 1, 16), F.lit(".warc.gz"))
 
@@ -172,15 +175,14 @@ def describe_pages(records: DataFrame) -> DataFrame:
 def _uuid(*parts: Column | str) -> Column:
     """A name-based UUID, so that a retried task writes the same records."""
     digits = F.md5(F.concat_ws(" ", *parts))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _record(date: str) -> Column:
     revisit = F.expr("original is not null and not page_id <=> original.page_id")
     size = F.octet_length("html")
-    http = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", size
-    )
+    http = F.format_string(_HTTP_HEADER, size)
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),

@@ -11,8 +11,9 @@ ITEMS = [
     *[(14, None), (15, "?!"), (None, "an item without id")],
 ]
 ROWS = [
-    *[(1, None), (2, ""), (3, "... Solo!"), (4, "soloist"), (5, "über 42 things"), (6, "Über-42, THINGS")],
-    *[(7, "repeated solo"), (7, "repeated solo"), (7, "same id"), (None, "just an item without id")],
+    *[(1, None), (2, ""), (3, "... Solo!"), (4, "soloist")],
+    *[(5, "über 42 things"), (6, "Über-42, THINGS"), (None, "just an item without id")],
+    *[(7, "repeated solo"), (7, "repeated solo"), (7, "same id")],
     (8, f"{prose(8, 60_000)} {ITEMS[1][1].upper()}; {ITEMS[0][1]} {ITEMS[2][1]}"),
     (9, "solo x " * 3000),
     *[(100 + i, f"{prose(i, i)} {edited(ITEMS[i % 3][1], i, i % 4)} the end") for i in range(40)],
@@ -68,7 +69,8 @@ def test_cutting_spans_removes_exactly_the_hit_words(benchmark, docs):
     cut = benchmark.drop_spans(docs)
     found = [row[:2] for row in cut.collect()]
     assert cut.columns == docs.columns
-    assert bag((i, words_of(text)) for i, text in found) == bag((i, clean_words(t)) for i, t in ROWS)
+    expected = [(doc_id, clean_words(text)) for doc_id, text in ROWS]
+    assert bag((doc_id, words_of(text)) for doc_id, text in found) == bag(expected)
     assert {(1, None), (3, "... "), (4, "soloist"), (None, "just ")} <= set(found)
 
 

@@ -23,7 +23,9 @@ LAYOUTS = {
     "<table><td rowspan=2>a<td>bb<td>c<tr><td colspan=2>wide cell<tr><td>d<br>e<td><td>f</table>": (
         "a  bb  c\n   wide cell\nd      f\ne"
     ),
-    "<table>stray<tfoot><td>end<tbody><td>a<table><td>b<td>c</table></table>": "stray\n\na\n\nb  c\nend",
+    "<table>stray<tfoot><td>end<tbody><td>a<table><td>b<td>c</table></table>": (
+        "stray\n\na\n\nb  c\nend"
+    ),
 }
 HIDING = [
     "<head><title>x</title><meta x><script>if (a < b) '</p>x'</script></head>shown",
@@ -36,11 +38,9 @@ HIDING = [
     "<i class='big ad'>x</i><i id=top>x</i><p aria-hidden=true>shown",
     "<svg><title>x</title><defs/></svg>shown<!-- never closed <p>x",
 ]
-FRAGMENTS = [
-    f"<{slash}{tag}>"
-    for tag in "a b br button caption dd div h1 li ol option p pre select table tbody td tr ul".split()
-    for slash in ("", "/")
-]
+TAGS = "a b br button caption dd div h1 li ol option p pre select table tbody td tr ul".split()
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+EXTREMES = ["<div>Z", "<table><td>Z", "<ul><li>Z", "<b><table>Z", "Z&#" + "9" * 5000]
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
@@ -59,7 +59,7 @@ def test_no_tag_soup_loses_or_doubles_visible_text(parts):
     assert render_page("".join(parts))["text"].count("Z") == parts.count("Z")
 
 
-@pytest.mark.parametrize("unit", ["<div>Z", "<table><td>Z", "<ul><li>Z", "<b><table>Z", "Z&#" + "9" * 5000])
+@pytest.mark.parametrize("unit", EXTREMES, ids=lambda unit: unit[:12])
 def test_extreme_pages_keep_their_text(unit):
     assert render_page(unit * 1000)["text"].count("Z") == 1000
 

@@ -61,9 +61,8 @@ def test_without_training_rows_every_text_is_undetermined(spark):
 def test_a_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     rows = [(prose(i, 5), 0) for i in range(300)] + [("x" * 900 + str(i % 8), 1) for i in range(30)]
     examples = spark.createDataFrame(rows, "text string, label int")
-    samples = [
-        bag(sample_by_label(examples.repartition(n), label_counts(examples), 20, 5000)) for n in (1, 5)
-    ]
+    counts = label_counts(examples)
+    samples = [bag(sample_by_label(examples.repartition(n), counts, 20, 5000)) for n in (1, 5)]
     assert samples[0] == samples[1]
     assert [sum(row[0] == label for row in set(samples[0])) for label in (0, 1)] == [20, 5]
 

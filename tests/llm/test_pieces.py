@@ -92,5 +92,5 @@ def test_rows_are_encoded_by_their_key_wherever_they_lie(spark, model):
 def test_odd_ids_and_empty_tables(spark, model):
     rows = [(None,), ([],), ([None],), ([32_000],), ([1, 0, 258, 2],)]
     decoded = spark.createDataFrame(rows, "ids array<int>").select(model.decode(F.col("ids")))
-    assert [row[0] for row in decoded.collect()] == [None, "", None, None, "��"]
+    assert [row[0] for row in decoded.collect()] == [None, "", None, None, "\ufffd\ufffd"]
     assert model.encode(spark.createDataFrame([], DOCUMENTS)).isEmpty()

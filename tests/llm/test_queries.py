@@ -36,7 +36,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
     ],
 )
 def test_held_out_accuracy(spark, data_dir, query, table, is_right, fold, least):
-    joined = query(spark, data_dir).join(queries.read_table(spark, data_dir, table), "doc_id", "left")
+    truth = queries.read_table(spark, data_dir, table)
+    joined = query(spark, data_dir).join(truth, "doc_id", "left")
     rows = joined.select("doc_id", "held_out", "score", F.expr(is_right).alias("right")).collect()
     for row in rows:
         assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % fold[0] == fold[1])
@@ -69,7 +70,8 @@ def test_each_pipeline_stage_removes_its_own_cases(spark, tmp_path):
         frame = spark.createDataFrame(content, queries.TABLES[table])
         frame.write.parquet(str(tmp_path / f"{table}.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "rank", "round_trip")
-    assert bag(encoded) == bag((row[0], rank, True) for row in clean + odd_but_clean for rank in (1, 2))
+    staying = clean + odd_but_clean
+    assert bag(encoded) == bag((row[0], rank, True) for row in staying for rank in (1, 2))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -46,7 +46,8 @@ def test_candidates_lie_at_their_offsets_in_odd_rows(spark):
     late = f"{prose(0, 200_000)} {key} {'.' * 50_000} {'A1' * 50_000}"
     rows = [(1, line), (1, line), (None, key), (2, None), (3, ""), (4, late)]
     found = find_candidates(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))).collect()
-    expected = [(1, "hunter2!"), (1, key), (1, key)] * 2 + [(None, key), (4, key), (4, "A1" * 50_000)]
+    expected = [(1, "hunter2!"), (1, key), (1, key)] * 2
+    expected += [(None, key), (4, key), (4, "A1" * 50_000)]
     assert bag((row.doc_id, row.value) for row in found) == bag(expected)
     for row in found:
         around = row.before + row.value + row.after
@@ -55,7 +56,8 @@ def test_candidates_lie_at_their_offsets_in_odd_rows(spark):
 
 def test_a_scan_uses_the_path_and_stays_in_the_jvm(spark, forest, capsys):
     text = f'token = "{finding(5)[2]}"'
-    rows = [(1, text, "src/app.py"), (2, text, "tests/data.py"), (3, text, None), (4, prose(1, 500), "")]
+    rows = [(1, text, "src/app.py"), (2, text, "tests/data.py"), (3, text, None)]
+    rows.append((4, prose(1, 500), ""))
     docs = spark.createDataFrame(rows, f"{DOCUMENTS}, file string")
     found = forest.scan(docs, F.col("file"))
     assert {row.doc_id: row.is_secret for row in found.collect()} == {1: True, 2: False, 3: True}

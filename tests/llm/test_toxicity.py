@@ -22,7 +22,7 @@ def matched(text):
         ("IDIOTS! @loser", ["idiot*", "loser"]),
         ("1d10t 1os3r tr@$h", ["idiot*", "loser", "trash"]),
         ("іdіоt ｌｏｓｅｒ 𝐭𝐫𝐚𝐬𝐡$$$", ["idiot*", "loser", "trash"]),
-        ("lo​ser ídíot id!ot", ["idiot*", "loser"]),
+        ("lo\u200bser ídi\u0301ot id!ot", ["idiot*", "loser"]),
         ("shut...\n up", ["shut up"]),
         ("AÑO", ["año"]),
         ("closer trashy classic ano 455", []),
@@ -43,7 +43,7 @@ def test_a_match_weighs_less_in_a_longer_text():
 
 def test_odd_rows_have_defined_scores(spark):
     late = prose(0, 100_000) + " kill yourself" * 40
-    rows = [(None,), ("",), ("kind words",), ("you idiot, you moron",), ("you idiot, you moron",), (late,)]
+    rows = zip([None, "", "kind words", *["you idiot, you moron"] * 2, late])
     texts = with_clashing_columns(spark.createDataFrame(rows, "text string"))
     found = [row[0] for row in texts.select(STARTER_LEXICON.score(F.col("text"))).collect()]
     assert found[0] == found[1] == found[2] and found[0].score < 0.05 and found[0].terms == []

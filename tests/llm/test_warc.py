@@ -13,9 +13,10 @@ from tests.llm.corpus import bag, prose, with_clashing_columns
 PAGES = "page_id long, url string, html string"
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
 ROWS = [
-    *[(1, "http://a.example/", "<p>é"), (7, None, "<p>é"), (3, "http://b.example/\r\nX: y", "<p>é")],
-    *[(4, "", None), (5, "u", ""), (None, "u", ""), (None, "u", "no id"), (6, "u", LOOKS_LIKE_A_RECORD)],
-    *[(8, "u", "repeated"), (9, "u", "repeated"), (9, "u", "repeated"), (10, "u", prose(0, 400_000))],
+    *[(1, "http://a.example/", "<p>é"), (3, "http://b.example/\r\nX: y", "<p>é")],
+    *[(7, None, "<p>é"), (4, "", None), (5, "u", ""), (None, "u", ""), (None, "u", "no id")],
+    *[(8, "u", "repeated"), (9, "u", "repeated"), (9, "u", "repeated")],
+    *[(6, "u", LOOKS_LIKE_A_RECORD), (10, "u", prose(0, 400_000))],
 ]
 
 
@@ -34,7 +35,7 @@ def record(number, block):
     return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-@pytest.mark.parametrize("rows, min_bytes", [(ROWS, 0), (ROWS, 6), ([], 0)], ids=["all", "large", "none"])
+@pytest.mark.parametrize("rows, min_bytes", [(ROWS, 0), (ROWS, 6), ([], 0)])
 def test_pages_survive_the_round_trip(spark, output, rows, min_bytes):
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     warc.write_pages(pages, f"{output}/streams", min_bytes)
