@@ -134,7 +134,7 @@ def _parser() -> ArgumentParser:
     added.add_argument("--resume", action="store_true", help="keep the finished networks")
     added.add_argument("--lines-per-wave", type=int, help="the most work that a stop can lose")
 
-    command(mat_to_datasets, sampling, corpus=corpus, output="graphs of this corpus there are reused")
+    command(mat_to_datasets, sampling, corpus=corpus, output="its graphs there are reused")
     command(publish, sampling, corpus=corpus, output="gets data/, output/ and results.csv")
 
     added = command(timing_report, logs="a folder of CSV logs", output="for the figures")

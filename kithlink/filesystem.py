@@ -88,7 +88,7 @@ class Location:
 
 
 class NewLocation(Location):
-    """A path at which nothing is yet. Only what the library makes at such a path is ever removed."""
+    """A path at which nothing is yet. Only what is made at such a path is ever removed."""
 
     def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)

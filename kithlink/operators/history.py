@@ -74,8 +74,8 @@ def _degrees_before(adds: DataFrame, spells: DataFrame) -> DataFrame:
     opened = own.selectExpr(*NODE, "valid_from", "1")
     closed = own.where("valid_to is not null").selectExpr(*NODE, "valid_to", "-1")
     steps = asked.union(opened).union(closed).groupBy(*NODE, "changed_at")
-    totals = total_before(steps.agg(F.sum("step").alias("step")), NODE, ["changed_at"], "step", "degree")
-    return totals.drop("step")
+    net = steps.agg(F.sum("step").alias("step"))
+    return total_before(net, NODE, ["changed_at"], "step", "degree").drop("step")
 
 
 def _ties_before(adds: DataFrame, spells: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def _salt(
     """Give each row one of its key's salts, and copy the table's row for all of them."""
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads even rows that are exact copies of each other.
-    drawn = rows.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    drawn = rows.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *hashable))
     if hot_keys.is_small:
         hot = F.broadcast(hot_keys.table)
         marked = drawn.join(hot, keys, "left")

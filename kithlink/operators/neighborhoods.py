@@ -154,7 +154,7 @@ def similar_neighborhoods(
     needed, degree = threshold / (1 + threshold) - _SLACK, F.col("degree")
 
     def level(size: Column) -> Column:
-        """There are 2^level colours if the smaller set has this size, or none for an overlap of 1."""
+        """A smaller set of this size asks for 2^level colours, or none for an overlap of 1."""
         overlap = F.ceil(2 * needed * size)
         return F.when(overlap > 1, F.floor(F.log2(F.greatest(overlap / 3, F.lit(1))))).otherwise(-1)
 
@@ -237,8 +237,8 @@ def _continued(steps: DataFrame, adjacency: Adjacency, length: int) -> DataFrame
 def _meet_in_the_middle(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
     """Walks of four edges. Each end's frontier at two is built once, however many pairs have it.
 
-    A frontier leaves out what lies behind a hub. The hub is asked instead, once for all its friends,
-    whether it reaches the other end in three.
+    A frontier leaves out what lies behind a hub. The hub is asked instead, once for all of its
+    friends, whether it reaches the other end in three.
     """
     arcs = stage(Lookup(edge_ends(pairs).distinct(), NODE).attach(adjacency.arcs(), "semi"))
     is_hub = F.col("neighbor_degree") > adjacency.hub_degree

@@ -38,11 +38,12 @@ def publish_network_folders(
     """
     tables = Output(files.sparkSession, root)
     if existing := (tables.root / TRAINING_SETS).last_name("*"):
-        raise FileExistsError(f"A training set exists already: {tables.path(TRAINING_SETS)}/{existing}")
+        raise FileExistsError(f"A training set exists already: {root}/{TRAINING_SETS}/{existing}")
     corpus = DecodedCorpus(files)
     with tables.replacing() as draft:
         draft.replace(UNSOUND_FILES, corpus.quarantine())
-        draft.save(GRAPHS, partial(graph_files.write_graph_files, corpus.graph(), corpus.networks()))
+        write = partial(graph_files.write_graph_files, corpus.graph(), corpus.networks())
+        draft.save(GRAPHS, write)
 
     started = clock()
     written = graph_files.list_graph_files(tables.spark, tables.path(GRAPHS))
@@ -75,7 +76,7 @@ def _describe(graphs: DataFrame, training_sets: DataFrame) -> DataFrame:
     def path(kind: str) -> Column:
         return F.format_string(f"{GRAPHS}/%1$s/%1$s.{kind}", "stem").alias(f"{kind}_path")
 
-    parts = training_sets.withColumn("stem", F.regexp_extract("file_path", "([^/]+)/part-[^/]+$", 1))
+    parts = training_sets.withColumn("stem", F.regexp_extract("file_path", "([^/]+)/[^/]+$", 1))
     counts = read_lines(parts, "stem").groupBy("stem").agg(n_rows("true"), n_rows("false"))
     counts = counts.withColumn("links_path", F.concat(F.lit(f"{TRAINING_SETS}/"), "stem"))
     return (

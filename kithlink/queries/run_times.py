@@ -93,5 +93,5 @@ def time_against_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_distribution_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each variant's histogram bars from the CSV logs, and its density curve scaled to them."""
+    """Give each variant's histogram bars from the CSV logs, and its density on their scale."""
     return reports.distribution_chart(Inputs(spark, data_dir).timing_logs())

@@ -177,7 +177,8 @@ def _decode(files: DataFrame, with_data: bool) -> DataFrame:
         pending, n_values = [], 0
         for batch in batches:
             for i, path in enumerate(batch["file_path"].to_pylist()):
-                for record, size in _file_records(batch[i : i + 1].to_pylist()[0], limit, with_data):
+                (file,) = batch[i : i + 1].to_pylist()
+                for record, size in _file_records(file, limit, with_data):
                     pending.append({"file_path": path, **record})
                     n_values += size
                     if n_values >= 16 * _CHUNK_ROWS:

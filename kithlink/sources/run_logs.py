@@ -98,11 +98,19 @@ def write_run_log(log: DataFrame, folder: str) -> None:
         path = F.format_string(f"variant=%s/{LOG_FILE}", name)
     line = F.to_csv(F.struct("idx", "network", "time_ms"), _CSV_OPTIONS).alias("line_text")
     lines, size = stage_measured(log.select(path.alias("path"), "idx", line), n=F.count("*"))
-    files = lines.select("path") if "variant" in log.columns else log.sparkSession.range(1).select(path)
-    headers = files.distinct().select("*", F.lit(None), F.lit(",network,time"))
+    files = lines.select("path").distinct()
+    if "variant" not in log.columns:
+        files = log.sparkSession.range(1).select(path)
+    headers = files.select("*", F.lit(None), F.lit(",network,time"))
     write_lines(lines.union(headers), folder, ["path"], F.col("path"), ["idx"], size["n"])
 
 
+def write_log_parts(log: DataFrame, folder: str) -> None:
+    """Write a log as a folder of CSV parts, in the order of the index."""
+    ordered = log.orderBy("idx").select("idx", "network", "time_ms")
+    ordered.toDF("", "network", "time").write.csv(folder, header=True, **_CSV_OPTIONS)
+
+
 def read_run_log(spark: SparkSession, path: str, by_variant: bool = False) -> DataFrame:
     """Read what :func:`write_run_log` wrote, or any well-formed log. A bad line is an error."""
     schema = "idx bigint, network string, time_ms double" + ", variant string" * by_variant

@@ -57,7 +57,7 @@ class Store:
         return [folder for folder in found if folder not in used]
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those in the buckets that the rows of ``near`` touch."""
+        """The table's current rows, or only those in the buckets that ``near`` touches."""
         record, buckets = self._latest(), None
         if near is not None:
             touched = near.select(_bucket(table, record)).distinct()
@@ -149,8 +149,8 @@ class Commit:
         folder = store._create(store._folders(self.record, table.name)[-1]).uri
         write = partial(table.write, rows)
         if table.bucket_by:
-            dealt = rows.withColumn("bucket", _bucket(table, self.record)).hint("rebalance", "bucket")
-            write = dealt.write.partitionBy("bucket").parquet
+            dealt = rows.withColumn("bucket", _bucket(table, self.record))
+            write = dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet
         self.writes.append(in_background(partial(write, folder)))
 
     def _n_kept(self, folders: list[str]) -> int:

@@ -56,7 +56,8 @@ def monitor_runs(events: DataFrame, store: Store, every: str | None = None) -> S
         commit.add(RUNS, changed)
         commit.add(RUNS_BY_HOUR, news)
         # The bare hours make sure that one which lost its last run is overwritten too.
-        commit.add(HOURLY_RUNS, hourly_runs(runs.unionByName(hours.table, allowMissingColumns=True)))
+        padded = runs.unionByName(hours.table, allowMissingColumns=True)
+        commit.add(HOURLY_RUNS, hourly_runs(padded))
 
     return start_stream(match_runs(events), store, recount_hours, every, output_mode="update")
 

@@ -131,12 +131,13 @@ def score_auc():
     scored = defaultdict(list)
     for _, network, a, b, label in PAIRS:
         flags = features(network, a, b)
-        scores = *flags[:2], *flags[7:], *overlap(friends(network, a) - {b}, friends(network, b) - {a})
+        shared = overlap(friends(network, a) - {b}, friends(network, b) - {a})
+        scores = *flags[:2], *flags[7:], *shared
         for name, score in zip(names.split(), scores):
             scored[name].append((score, label))
     for name, rows in scored.items():
         true, false = ([score for score, label in rows if label is side] for side in (True, False))
-        yield name, len(true), len(false), statistics.fmean(true), statistics.fmean(false), auc(rows)
+        yield name, len(true), len(false), *map(statistics.fmean, (true, false)), auc(rows)
 
 
 @expected
@@ -204,7 +205,7 @@ def rooted_pagerank():
 
 
 def link_rates(kind_of):
-    pairs = ((n, a, b) for n, people in NETWORKS.items() for a, b in combinations(sorted(people), 2))
+    pairs = ((n, *pair) for n in NETWORKS for pair in combinations(sorted(NETWORKS[n]), 2))
     for (network, kind), linked in grouped(((p[0], kind_of(*p)), p in EDGES) for p in pairs):
         yield network, *kind, len(linked), sum(linked), sum(linked) / len(linked)
 
@@ -222,7 +223,7 @@ def year_mixing():
 
 @expected
 def attribute_homophily():
-    ends = (((n, name), (value(n, a, name), value(n, b, name))) for n, a, b in EDGES for name in NAMES)
+    ends = (((n, k), (value(n, a, k), value(n, b, k))) for n, a, b in EDGES for k in NAMES)
     for key, pairs in grouped((key, pair) for key, pair in ends if all(pair)):
         counts, n_same = Counter(sum(pairs, ())), sum(a == b for a, b in pairs)
         chance = sum((n / 2 / len(pairs)) ** 2 for n in counts.values())
@@ -254,7 +255,7 @@ def audit_matrix():
     described = {row[:2] for row in TABLES["attribute_rows"]}
     for network, rows in grouped((row[0], row[1:]) for row in TABLES["matrix_entries"]):
         cells = {(a, b) for a, b, _ in rows}
-        sound = ((frozenset(ends), 1 if w is None or not math.isfinite(w) else w) for *ends, w in rows)
+        sound = ((frozenset(e), 1 if w is None or not math.isfinite(w) else w) for *e, w in rows)
         conflicts = sum(len(set(weights)) > 1 for _, weights in grouped(sound))
         faults = sum((b, a) not in cells for a, b in cells), conflicts
         bare = len({(network, end) for cell in cells for end in cell} - described)
@@ -296,7 +297,8 @@ def variant_speedup():
     for network, runs in grouped((run[1], run) for run in compared):
         times = [[run[2] for run in runs if run[3] == variant] for variant in ("spark", "py")]
         new, old = (statistics.fmean(some) if some else None for some in times)
-        yield network, *map(len, times), new, old, old / new if min(new or 0, old or 0) > 0 else None
+        speedup = old / new if min(new or 0, old or 0) > 0 else None
+        yield network, *map(len, times), new, old, speedup
 
 
 @expected

@@ -153,10 +153,11 @@ def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, t
         }
 
 
-def test_files_are_the_same_under_tight_limits_and_any_name_survives(spark, tight_spark, tmp_path, pool):
+def test_tight_limits_give_the_same_files_and_any_name_survives(spark, tight_spark, tmp_path, pool):
     names = ["large", "_hidden", "", "a:b", "Ü" * 130]
     large = network_file(400, {(i, (i * 7 + j) % 400): 1.0 for i in range(400) for j in (1, 2)}, [])
-    objects = [(f"{name}.mat", large if name == "large" else OBJECTS[f"a/{NAME}.mat"]) for name in names]
+    small = OBJECTS[f"a/{NAME}.mat"]
+    objects = [(f"{name}.mat", large if name == "large" else small) for name in names]
 
     def convert(session, folder):
         packed = session.createDataFrame(objects, "file_path string, content binary")
@@ -165,7 +166,8 @@ def test_files_are_the_same_under_tight_limits_and_any_name_survives(spark, tigh
         assert {row[0] for row in rows(lines)} == {row[0] for row in rows(edges)} == set(names)
         parts = sorted(folder.glob("csv/edges/network=large/*.csv"))
         written = {path.name: path.read_bytes() for path in folder.glob("text/graphs/*/*")}
-        return written, [line for part in parts for line in part.read_text().split()[1:]], len(parts)
+        records = [line for part in parts for line in part.read_text().split()[1:]]
+        return written, records, len(parts)
 
     usual, tight = pool.map(convert, (spark, tight_spark), (tmp_path / "usual", tmp_path / "tight"))
     assert usual[:2] == tight[:2] and usual[2] == 1 < tight[2]

@@ -80,7 +80,7 @@ def test_a_stopped_batch_resumes_to_the_same_rows(spark, tmp_path, output, monke
         patch.setattr(Output, "_publish", stop_before_the_second_wave_counts_as_finished)
         cli.main([*command, output, "--lines-per-wave", "25"])
     tables = Output(spark, output)
-    done = {f"network={row.network}" for row in tables.read(datasets.FINISHED).collect()}
+    done = {f"network={row.network}" for row in datasets.finished_networks(tables).collect()}
     finished = {path: time for path, time in csv_files(output).items() if path.parent.name in done}
     assert 0 < len(finished) < len(csv_files(output))
 
@@ -103,8 +103,8 @@ def test_logged_times_are_readings_of_the_clock(spark, awkward_dir, output):
     lines, clock = Inputs(spark, awkward_dir).graph_lines(), iter([10.0, 12.5]).__next__
     links = datasets.build_datasets(*lines, output, networks=["", "no net file"], clock=clock)
     assert plainly_read(spark, output) == rows(links) != []
-    log = Path(output, datasets.RUN_LOG, "results.csv").read_text()
-    assert log == ",network,time\n0,,2500.0\n1,no net file,2500.0\n"
+    (log,) = Path(output, datasets.RUN_LOG).rglob("*.csv")
+    assert log.read_text() == ",network,time\n0,,2500.0\n1,no net file,2500.0\n"
 
 
 def test_published_folders_lie_where_the_result_says(spark, awkward_dir, output):
@@ -139,9 +139,11 @@ def test_both_routes_from_mat_files_give_the_same_rows(spark, awkward_dir, tmp_p
 
     files, stored_graphs = Inputs(spark, awkward_dir).corpus(), set(Path(direct).glob("edges/*"))
     assert rows(datasets.mat_to_link_datasets(files, direct, Sampling(0.1))) == links
-    assert plainly_read(spark, direct) == links and set(Path(direct).glob("edges/*")) == stored_graphs
+    assert plainly_read(spark, direct) == links
+    assert set(Path(direct).glob("edges/*")) == stored_graphs
 
-    fewer = datasets.mat_to_link_datasets(files.where("file_path like '%/.mat'"), direct, Sampling(0.1))
+    changed = files.where("file_path like '%/.mat'")
+    fewer = datasets.mat_to_link_datasets(changed, direct, Sampling(0.1))
     assert rows(fewer) == plainly_read(spark, direct) == [row for row in links if row[0] == ""]
 
 

@@ -24,7 +24,8 @@ def session(spark):
 def followers(n_people, n_hubs, n_followed):
     """Everyone follows some of the hubs, which have negative ids, and a few have a friend too."""
     dice = random.Random(n_people)
-    edges = [(-1 - hub, n) for n in range(n_people) for hub in dice.sample(range(n_hubs), n_followed)]
+    hubs = range(-n_hubs, 0)
+    edges = [(hub, n) for n in range(n_people) for hub in dice.sample(hubs, n_followed)]
     return [("n", *edge) for edge in edges + [(n, n + 1) for n in range(0, n_people - 1, 7)]]
 
 
@@ -35,10 +36,9 @@ def people_of(edges):
 def test_suggestions_around_more_hubs_than_a_list_holds_equal_brute_force(session):
     edges = followers(150, 20, 18)
     people, adjacency = people_of(edges), Adjacency(session.createDataFrame(edges, EDGES))
-    assert_rows(
-        rows(friend_suggestions(adjacency)),
-        [("n", n, i, *found) for n in people for i, found in enumerate(best_strangers(people, n), 1)],
-    )
+    ranked = ((n, *found) for n in people for found in enumerate(best_strangers(people, n), 1))
+    expected = [("n", node, rank, *found) for node, rank, found in ranked]
+    assert_rows(rows(friend_suggestions(adjacency)), expected)
 
 
 @pytest.mark.parametrize("n_hubs", [8, 12])

@@ -20,9 +20,10 @@ from kithlink.queries import (
 from tests.brute_force import EXPECTED
 from tests.support import arrow_rows, assert_rows, plan_of, run_sql
 
+MODULES = (datasets_sql, files_sql, topology_sql, updates_sql, graphs_sql, run_times_sql)
 STATED = {
     name: getattr(statements, name.upper())
-    for statements in (datasets_sql, files_sql, topology_sql, updates_sql, graphs_sql, run_times_sql)
+    for statements in MODULES
     for name in QUERIES
     if hasattr(statements, name.upper())
 }

@@ -39,7 +39,8 @@ def test_the_report_writes_all_its_figures(spark, tmp_path, output, capsys):
     kernel = NormalDist(10, stdev([10, 30]) * 2**-0.2)
     assert len(chart) == 3 + 3 + 200
     assert chart["py", "bar", 2] == pytest.approx((50 - width / 2, width, 1))
-    assert chart["spark", "curve", 0] == pytest.approx((10, width, width * sum(map(kernel.pdf, [10, 30]))))
+    height = width * (kernel.pdf(10) + kernel.pdf(30))
+    assert chart["spark", "curve", 0] == pytest.approx((10, width, height))
 
 
 def test_written_logs_have_an_unnamed_index_and_runs_are_set_aside(spark, awkward_dir, output):

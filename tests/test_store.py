@@ -43,7 +43,8 @@ def test_versions_combine_by_the_kind_of_table(store):
 def test_an_output_deletes_only_its_own_replaced_folders_and_sets_older_ones_aside(spark, output):
     def replace(tables, items, names):
         with tables.replacing() as draft:
-            draft.replace_folders(BY_NAME, frame(tables, *items), frame(tables, *zip(names, range(9))))
+            owners = frame(tables, *((name, 0) for name in names))
+            draft.replace_folders(BY_NAME, frame(tables, *items), owners)
 
     first, long, longer = Output(spark, output), "Ü" * 130, "%" * 90
     replace(first, [("", 1), ("007", 1), ("a/b", 1), (long, 1)], [])

@@ -6,7 +6,16 @@ import pytest
 
 from kithlink.operators.sampling import Sampling
 from kithlink.queries import datasets
-from tests.brute_force import CHANGES, EDGES, EDGES_AND_LOOPS, NETWORKS, features, friends, overlap, pair_of
+from tests.brute_force import (
+    CHANGES,
+    EDGES,
+    EDGES_AND_LOOPS,
+    NETWORKS,
+    features,
+    friends,
+    overlap,
+    pair_of,
+)
 from tests.support import assert_rows, rows
 
 HOW = Sampling(0.1)
@@ -21,10 +30,11 @@ def result(pool, tight_spark, awkward_dir):
         datasets.link_dataset: {"how": HOW},
         datasets.sample_positive: {"how": HOW},
     }
-    started = {
-        query: pool.submit(lambda query=query: rows(query(tight_spark, awkward_dir, **options[query])))
-        for query in options
-    }
+
+    def run(query):
+        return rows(query(tight_spark, awkward_dir, **options[query]))
+
+    started = {query: pool.submit(run, query) for query in options}
     return lambda query: started[query].result()
 
 
