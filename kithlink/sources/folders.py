@@ -62,13 +62,13 @@ class Table:
         """Write the table's columns of ``rows``. An existing folder is an error."""
         rows, owner, options = rows.select(*self.columns), self.folder_per, _OPTIONS[self.format]
         if not owner:
-            rows.write.save(folder, self.format, **options)
+            rows.write.options(**options).save(folder, self.format)
             return
         is_long = self._is_too_long()
         rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(is_long))
         renamed = rows.withColumn(owner, self._folder_value()) if size["n_long"] else rows
         files = self._deal_into_files(renamed, size["n_rows"])
-        files.write.save(folder, self.format, partitionBy=owner, **options)
+        files.write.options(**options).partitionBy(owner).save(folder, self.format)
         if size["n_long"]:
             names = rows.where(is_long).select(F.col(owner).alias("_name")).distinct()
             names.write.parquet(f"{folder}/{LONG_NAMES}")
