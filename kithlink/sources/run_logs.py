@@ -114,6 +114,7 @@ def write_log_parts(log: DataFrame, folder: str) -> None:
 def read_run_log(spark: SparkSession, path: str, by_variant: bool = False) -> DataFrame:
     """Read what :func:`write_run_log` wrote, or any well-formed log. A bad line is an error."""
     schema = "idx bigint, network string, time_ms double" + ", variant string" * by_variant
-    return spark.read.csv(
+    log = spark.read.csv(
         escape_glob(path), schema, header=True, escape='"', multiLine=True, mode="FAILFAST"
     )
+    return log.select("idx", "network", "time_ms", *["variant"] * by_variant)
