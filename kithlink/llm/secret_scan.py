@@ -13,7 +13,7 @@ from itertools import groupby
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.llm.documents import label_counts, sample_by_label
@@ -61,27 +61,20 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.lit("") if path is None else path, F.lit("")).alias("path"),
-        F.monotonically_increasing_id().alias("row_no"),
         "text",
     )
     texts = _once(texts, values=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     texts = _once(texts.where(F.size("values") > 0), gaps=F.split("text", _CANDIDATE))
-    leading = "concat_ws('', get(values, position - 1), gaps[position])"
-    found = texts.select("*", F.posexplode("values").alias("position", "value")).select(
+    strides = F.zip_with("gaps", "values", lambda gap, value: F.length(gap) + F.length(value))
+    texts = _once(texts.drop("text"), stops=_running_totals(strides))
+    return texts.select("*", F.posexplode("values").alias("i", "value")).selectExpr(
         "doc_id",
+        "bigint(stops[i] - length(value)) as start",
         "path",
-        "row_no",
-        "position",
-        F.expr("length(gaps[position])").alias("skipped"),
-        F.expr(f"right({leading}, {_CONTEXT_CHARS})").alias("before"),
+        f"right(concat_ws('', get(values, i - 1), gaps[i]), {_CONTEXT_CHARS}) as before",
         "value",
-        F.expr(f"left(gaps[position + 1], {_CONTEXT_CHARS})").alias("after"),
+        f"left(gaps[i + 1], {_CONTEXT_CHARS}) as after",
     )
-    stop = F.sum(F.col("skipped") + F.length("value")).over(
-        Window.partitionBy("row_no").orderBy("position")
-    )
-    start = (stop - F.length("value")).alias("start")
-    return found.select("doc_id", start, "path", "before", "value", "after")
 
 
 def common_words(docs: DataFrame, n_words: int = 2000) -> list[str]:
@@ -203,6 +196,16 @@ def _tree_sql(outline: Iterator[str], names: Sequence[str]) -> str:
     return f"if({names[int(feature)]} <= {threshold}D, {low}, {high})"
 
 
+def _running_totals(numbers: Column) -> Column:
+    """An array's prefix sums, by adding it to itself at shifts of 1, 2, 4 and so on."""
+
+    def add_shifted(sums: Column, power: Column) -> Column:
+        shift = F.pow(F.lit(2), power).cast("int")
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - shift), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, add_shifted)
+
+
 def _once(rows: DataFrame, **more: Column) -> DataFrame:
     """Add columns behind a generator, so that the optimizer does not repeat costly expressions."""
     columns = [*rows.columns, *(column.alias(name) for name, column in more.items())]

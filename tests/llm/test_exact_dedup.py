@@ -11,7 +11,8 @@ from tests.llm.corpus import CLASHING, DOCUMENTS, bag, prose, with_clashing_colu
 
 LONG = prose(0, 150_000)
 ODD_ROWS = [
-    *[(1, "a b"), (2, "a\tb\n"), (3, "ab"), (4, " a\vb"), (None, "a\f\rb"), (5, "a\u00a0b"), (6, "A b")],
+    *[(1, "a\u00a0b"), (2, "a\tb\n"), (3, "ab"), (4, " a\vb"), (None, "a\f\rb")],
+    *[(5, "a\u00a0b"), (6, "A b")],
     *[(7, None), (8, ""), (9, " "), (10, "é 😀"), (11, "é😀"), (None, "no id"), (None, "no id")],
     *[(12, "repeated"), (12, "repeated"), (12, "same id"), (13, "ti e"), (13, "t ie")],
     *[(14, LONG), (15, LONG + " "), (16, LONG + ".")],
