@@ -17,15 +17,18 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def text_function(
     prepare: Callable[[], Callable[[list], pa.Array]], result_type: str
-) -> Callable[[Column], Column]:
-    """A column function. ``prepare`` runs once per task and returns a function of some texts."""
+) -> Callable[[Column | str], Column]:
+    """A column function. ``prepare`` runs once per task and returns a function of some texts.
+
+    Bytes that are no UTF-8 reach it as U+FFFD.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
             yield pa.concat_arrays([compute(texts[run].to_pylist()) for run in runs(texts)])
 
-    return F.arrow_udf(apply, result_type)
+    return lambda text: F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
 def runs(texts: pa.Array, n_bytes: int = _RUN_BYTES) -> Iterator[slice]:

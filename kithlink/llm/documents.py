@@ -92,7 +92,7 @@ def sample_by_label(examples: DataFrame, counts: dict, n_rows: int, n_bytes: int
     candidates = examples.where(wanted & (F.octet_length("text") <= n_bytes))
     so_far = Window.partitionBy("label").orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        candidates.select("label", "text")
+        candidates.select("label", F.make_valid_utf8("text").alias("text"))
         .distinct()
         .withColumn("rank", F.row_number().over(so_far))
         .withColumn("spent", F.sum(F.octet_length("text")).over(so_far))

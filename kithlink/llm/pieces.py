@@ -66,7 +66,8 @@ class PieceModel:
                     yield _sampled(vocabulary, batch[run], k)
 
         seeded = texts_of(docs).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))
-        return seeded.mapInArrow(encode_batches, _SAMPLE)
+        legible = seeded.withColumn("text", F.make_valid_utf8("text"))
+        return legible.mapInArrow(encode_batches, _SAMPLE)
 
     def decode(self, ids: Column) -> Column:
         """The text that an array of ids spells. Bytes that are no UTF-8 become U+FFFD.

@@ -78,7 +78,8 @@ def fit_quality(
     folds set the scale of the scores. Without texts of both labels, every text that is not blank
     gets the smoothed share of label 1.
     """
-    examples = examples.where("text is not null and label in (0, 1)").select("text", "label")
+    examples = examples.where("text is not null and label in (0, 1)")
+    examples = examples.selectExpr("make_valid_utf8(text) as text", "label")
     population = label_counts(examples)
     sample = sample_by_label(examples, population, rows_per_label, bytes_per_label)
     packed = text_function(lambda: _packed_features, "binary")("text").alias("features")

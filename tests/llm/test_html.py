@@ -40,7 +40,7 @@ HIDING = [
 ]
 TAGS = "a b br button caption dd div h1 li ol option p pre select table tbody td tr ul".split()
 FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
-EXTREMES = ["<div>Z", "<table><td>Z", "<ul><li>Z", "<b><table>Z", "Z&#" + "9" * 5000]
+EXTREMES = ["<div>Z", "<table><td>Z", "<table>Z<p>", "<ul><li>Z", "<b><table>Z", "Z&#" + "9" * 5000]
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
