@@ -16,7 +16,7 @@ from kithlink.queries import datasets as dataset_queries
 from kithlink.queries import files, graphs, models, run_times, topology, updates
 from kithlink.session import build_session
 from kithlink.sources.corpus import read_corpus
-from kithlink.sources.graph_files import NET, NODELIST, read_graph_lines, split_by_kind
+from kithlink.sources.graph_files import NET, NODELIST, list_graph_files, read_by_kind
 from kithlink.sources.output import Output
 from kithlink.sources.run_logs import TimingLogs
 
@@ -46,7 +46,7 @@ def build_dataset(spark: SparkSession, options: Namespace) -> None:
     source = Location(spark, options.data_source)
     name = source.uri.rpartition("/")[2]
     stem = source.uri if Location(spark, f"{source.uri}.{NET}").exists() else f"{source.uri}/{name}"
-    lines = split_by_kind(read_graph_lines(spark, f"{stem}.{NET}", f"{stem}.{NODELIST}"))
+    lines = read_by_kind(list_graph_files(spark, f"{stem}.{NET}", f"{stem}.{NODELIST}"))
     datasets.build_dataset(*lines, name, options.data_output, _sampling(options))
 
 
@@ -56,7 +56,7 @@ def build_datasets(spark: SparkSession, options: Namespace) -> None:
     is_converted = source.has(conversion.GRAPH_FILES) and source.has(conversion.UNSOUND_FILES.name)
     folder = source.path(conversion.GRAPH_FILES) if is_converted else options.source
     datasets.build_datasets(
-        *split_by_kind(read_graph_lines(spark, folder)),
+        *read_by_kind(list_graph_files(spark, folder)),
         options.output,
         _sampling(options),
         options.networks,

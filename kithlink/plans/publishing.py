@@ -47,8 +47,7 @@ def publish_network_folders(
 
     started = clock()
     written = graph_files.list_graph_files(tables.spark, tables.path(GRAPHS))
-    lines = graph_files.split_by_kind(read_lines(written, "network", "file_kind"))
-    sampler = sampler_of(GraphFiles(*lines), sampling)
+    sampler = sampler_of(GraphFiles(*graph_files.read_by_kind(written)), sampling)
     with tables.replacing() as draft:
         draft.replace(TOO_DENSE, sampler.too_dense())
         draft.save(TRAINING_SETS, partial(_write_training_sets, sampler.link_dataset()))
