@@ -24,16 +24,18 @@ class Lookup:
     only what is asked for, if the rows are few, and with the rows of each hot key (a huge network,
     a hub) dealt out over as many tasks as they need, if they are many.
 
-    Further ``measures`` of the table are taken in the same pass and kept in ``self.measures``.
+    Further ``measures`` of the table are taken in the same pass and kept in ``self.measures``. A
+    job that uses many lookups at once can give each a ``share`` of the limit for a broadcast.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
+    def __init__(self, table: DataFrame, keys: Sequence[str], share: float = 1, **measures: Column):
         self.keys = list(keys)
+        self._limit = share * BROADCAST_BYTES.of(table.sparkSession)
         self.table, self.measures = stage_measured(
             table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table)), **measures
         )
         self.n_rows = self.measures["n_rows"]
-        self.is_small = (self.measures["n_bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_small = (self.measures["n_bytes"] or 0) <= self._limit
 
     def attach(
         self,
@@ -66,7 +68,7 @@ class Lookup:
             for table, keys in views:
                 joined = joined.join(F.broadcast(table), keys, how)
         else:
-            joined = _shuffled_joins(rows, views, how, self.measures["n_bytes"], stored)
+            joined = self._shuffled_joins(rows, views, how, stored)
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
     def _renamed(self, names: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
@@ -74,32 +76,28 @@ class Lookup:
         table = self.table.toDF(*[names.get(name, name) for name in self.table.columns])
         return table, [names.get(key, key) for key in self.keys]
 
-
-def _shuffled_joins(
-    rows: DataFrame,
-    views: list[tuple[DataFrame, list[str]]],
-    how: str,
-    table_bytes: int,
-    stored: bool,
-) -> DataFrame:
-    spark = rows.sparkSession
-    key_bytes = F.sum(_row_bytes(rows.select(*views[0][1])))
-    if stored:
-        size = rows.agg(F.count("*").alias("n_rows"), key_bytes.alias("key_bytes")).first()
-    else:
-        rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
-    n_tasks = max(tasks_for(spark, size["n_rows"]), table_bytes // _HASHED_BYTES_PER_TASK)
-    joined = rows
-    for table, keys in views:
-        if (size["key_bytes"] or 0) <= BROADCAST_BYTES.of(spark):
-            table = table.join(F.broadcast(rows.select(*keys)), keys, "semi")
-        hot = _hot_keys(rows, keys) if size["n_rows"] > ROWS_PER_TASK.of(spark) else None
-        if hot is not None:
-            joined, table = _salt(joined, table, keys, hot)
-            keys = [*keys, "_salt"]
-        hashed = table.repartition(n_tasks, *keys).hint("shuffle_hash")
-        joined = joined.repartition(n_tasks, *keys).join(hashed, keys, how).drop("_salt")
-    return joined
+    def _shuffled_joins(
+        self, rows: DataFrame, views: list[tuple[DataFrame, list[str]]], how: str, stored: bool
+    ) -> DataFrame:
+        spark = rows.sparkSession
+        key_bytes = F.sum(_row_bytes(rows.select(*views[0][1])))
+        if stored:
+            size = rows.agg(F.count("*").alias("n_rows"), key_bytes.alias("key_bytes")).first()
+        else:
+            rows, size = stage_measured(rows, n_rows=F.count("*"), key_bytes=key_bytes)
+        n_tasks = tasks_for(spark, size["n_rows"])
+        n_tasks = max(n_tasks, self.measures["n_bytes"] // _HASHED_BYTES_PER_TASK)
+        joined = rows
+        for table, keys in views:
+            if (size["key_bytes"] or 0) <= self._limit:
+                table = table.join(F.broadcast(rows.select(*keys)), keys, "semi")
+            hot = _hot_keys(rows, keys) if size["n_rows"] > ROWS_PER_TASK.of(spark) else None
+            if hot is not None:
+                joined, table = _salt(joined, table, keys, hot)
+                keys = [*keys, "_salt"]
+            hashed = table.repartition(n_tasks, *keys).hint("shuffle_hash")
+            joined = joined.repartition(n_tasks, *keys).join(hashed, keys, how).drop("_salt")
+        return joined
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> Lookup | None:
