@@ -12,7 +12,7 @@ from kithlink.operators.attributes import mean_known_year, merge_node_rows, name
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import ATTRIBUTES, NODE, PAIR
-from kithlink.staging import stage
+from kithlink.staging import stage, stage_measured
 
 
 class Graph(NamedTuple):
@@ -97,7 +97,8 @@ def graph_nodes(pairs: DataFrame, attribute_rows: DataFrame) -> DataFrame:
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
     """Add each node's ``position`` among the ids of its network."""
-    return rank_within(nodes, ["network"], ["node_id"], "position", start=0)
+    nodes, size = stage_measured(nodes, n_rows=F.count("*"))
+    return rank_within(nodes, ["network"], ["node_id"], "position", 0, at_most=size["n_rows"])
 
 
 def numbered_graph(edges: DataFrame, attribute_rows: DataFrame) -> Graph:

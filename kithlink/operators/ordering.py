@@ -20,9 +20,20 @@ Order = Sequence[Column | str]
 
 
 def rank_within(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 1
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    start: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from ``start``. Rows that differ must differ in ``order``."""
+    """Number each group's rows from ``start``. Rows that differ must differ in ``order``.
+
+    If the groups are known to have ``at_most`` a task's worth of rows, a plain window does it.
+    """
+    if at_most is not None and at_most <= ROWS_PER_TASK.of(rows.sparkSession):
+        place = F.row_number().over(Window.partitionBy(*group or [F.lit(0)]).orderBy(*order))
+        return rows.withColumn(name, place.cast("bigint") + (start - 1))
     keys = [*group, *order]
     ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     places = {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

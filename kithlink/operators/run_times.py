@@ -167,19 +167,16 @@ def time_density(log: DataFrame, points: int = 200) -> DataFrame:
 
 def distribution_chart(histogram: DataFrame, density: DataFrame) -> DataFrame:
     """The bars of :func:`time_histogram`, and the curves of :func:`time_density` on their scale."""
-    scales = Lookup(
-        histogram.groupBy("variant").agg(
-            F.sum("n_runs").alias("n"),
-            ((F.max("bin_high") - F.min("bin_low")) / F.count("*")).alias("bin_width"),
-        ),
-        ["variant"],
+    scales = histogram.groupBy("variant").agg(
+        F.sum("n_runs").alias("n"),
+        ((F.max("bin_high") - F.min("bin_low")) / F.count("*")).alias("bin_width"),
     )
-    bars = scales.attach(histogram).selectExpr(
+    bars = histogram.join(scales, "variant").selectExpr(
         "variant", "'bar'", "bin_no", "(bin_low + bin_high) / 2", "bin_width", "double(n_runs)"
     )
     height = F.expr("density * n * bin_width")
     visible = F.when(height >= _LEAST_HEIGHT, height).otherwise(0.0)
-    curves = scales.attach(density).select(
+    curves = density.join(scales, "variant").select(
         "variant", F.lit("curve"), "point_no", "x", "bin_width", visible
     )
     return bars.union(curves).toDF("variant", "layer", "point_no", "x", "bin_width", "height")

@@ -87,9 +87,15 @@ def read_lines(files: DataFrame, *keep: str) -> DataFrame:
 
 
 def write_lines(
-    lines: DataFrame, folder: str, file: Sequence[str], path: Column, order: Sequence[str], n: int
+    lines: DataFrame,
+    folder: str,
+    file: Sequence[str],
+    path: Column,
+    order: Sequence[str],
+    n: int,
+    text: Column | str = "line_text",
 ) -> None:
-    """Write about ``n`` rows of ``line_text`` as one sorted file per value of the ``file`` columns.
+    """Write the ``text`` of about ``n`` rows as one sorted file per value of the ``file`` columns.
 
     ``path`` is an expression over those columns, relative to ``folder``. Ranges of lines are sorted
     and written in parallel, whatever file they belong to. A file's task then only joins its bytes.
@@ -97,7 +103,7 @@ def write_lines(
     spark = lines.sparkSession
     n_tasks, folder = tasks_for(spark, n), Location(spark, folder).make_folder().qualified()
     ordered = lines.repartitionByRange(n_tasks, *file, *order).sortWithinPartitions(*file, *order)
-    ended = ordered.select(*file, F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+    ended = ordered.select(*file, F.concat(text, F.lit("\n")).cast("binary").alias("line"))
     piece = f"{lines.select(*file).schema.toDDL()}, range int, blob string, start long, stop long"
     with temporary(spark):
         scratch = Location(spark, scratch_path(spark)).qualified()

@@ -13,6 +13,7 @@ from kithlink.operators.graph import Graph, numbered_graph
 from kithlink.operators.pairs import pair_features
 from kithlink.operators.sampling import LINK_COLUMNS, Sampler, Sampling, sample_positive
 from kithlink.queries import datasets, datasets_sql
+from kithlink.queries.inputs_sql import DECODED_GRAPH, DESCRIBED_PAIRS
 from tests.support import arrow_rows, assert_rows, rows, run_sql
 
 TINY_NODES = [
@@ -131,5 +132,14 @@ def test_the_winners_do_not_depend_on_the_band(tight_spark):
 
 def test_the_largest_sample_tables_give_the_stated_training_sets(spark, data_root, output):
     data_dir = str(data_root / "sf0.1")
-    expected = run_sql(datasets_sql.LINK_DATASET, data_dir)
-    assert_rows(rows(datasets.link_dataset(spark, data_dir, output)), arrow_rows(expected))
+    found = datasets.link_dataset(spark, data_dir, output)
+    found.where("label").write.parquet(f"{output}/drawn")
+    # Which edges are drawn is open. They must be edges, and everything else follows from SQL.
+    expected = f"""WITH {DECODED_GRAPH}, pairs AS (
+        SELECT network, src, dst, label FROM ({datasets_sql.SAMPLE_NEGATIVE})
+        UNION SELECT e.network, src, dst, true FROM edges e JOIN '{output}/drawn/*.parquet' d
+            ON (e.network, src + 1, dst + 1) = (d.network, from_id, to_id)
+    ), {DESCRIBED_PAIRS} SELECT {", ".join(LINK_COLUMNS)} FROM features"""
+    assert_rows(rows(found), arrow_rows(run_sql(expected, data_dir)))
+    sizes = Counter(row[::12] for row in rows(found))
+    assert all(n == sizes[network, not label] for (network, label), n in sizes.items())
