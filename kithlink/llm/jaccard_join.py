@@ -28,6 +28,7 @@ BLOCK_BYTES = Limit("spark.kithlink.shingleBlockBytes", 8 << 20)
 TILE_SETS = Limit("spark.kithlink.tileSets", 1024)
 
 # Checks against central texts go on while each posting has more partners than this on average.
+# Every round that fails to halve the pairs multiplies that bar by it once more.
 _PARTNERS_WORTH_A_ROUND = 16
 
 
@@ -129,13 +130,15 @@ class _Join:
 
     def _groups(self) -> Lookup:
         """The ``group`` of each set: the same for all sets that links connect."""
-        groups, step, earlier_pairs = None, 0, float("inf")
+        groups, step, earlier_pairs, bar = None, 0, float("inf"), _PARTNERS_WORTH_A_ROUND
         postings = self._postings().withColumn("group", F.col("set_id"))
         while True:
             lists = self._lists(postings, step)
             n_pairs, n_postings = (lists.measures[name] or 0 for name in ("n_pairs", "n_postings"))
             hopeful = self._hopeful(postings, lists)
-            if n_pairs <= _PARTNERS_WORTH_A_ROUND * n_postings or n_pairs > earlier_pairs / 2:
+            if n_pairs > earlier_pairs / 2:
+                bar *= _PARTNERS_WORTH_A_ROUND
+            if n_pairs <= bar * n_postings:
                 return self._merged(groups, self._verified(self._meetings(hopeful)))
             groups = self._merged(groups, self._verified(self._spokes(hopeful)))
             postings = groups.attach(hopeful.select(*postings.columns).drop("group"))
@@ -154,11 +157,12 @@ class _Join:
         copies. Later ones are drawn by hash.
         """
         rank = F.xxhash64("set_id", F.lit(step)) if step else -F.col("commonness")
+        centre = ("set_id", "group", "size", "left")
         shares = postings.groupBy("token", "group").agg(
             F.count("*").alias("n"),
             F.min("size").alias("least_size"),
             F.min(rank).alias("rank"),
-            F.min_by("set_id", rank).alias("centre"),
+            *(F.min_by(name, rank).alias(f"centre_{name}") for name in centre),
         )
         lists = shares.groupBy("token").agg(
             F.sum("n").alias("n_all"),
@@ -166,8 +170,7 @@ class _Join:
             F.max_by("group", "n").alias("major"),
             F.min("least_size").alias("least_size"),
             F.min("rank").alias("centre_rank"),
-            F.min_by("centre", "rank").alias("centre"),
-            F.min_by("group", "rank").alias("centre_group"),
+            *(F.min_by(f"centre_{name}", "rank").alias(f"centre_{name}") for name in centre),
         )
         n_pairs = F.sum(F.col("n_minor").cast("double") * F.col("n_all"))
         return Lookup(
@@ -179,9 +182,11 @@ class _Join:
         return lists.attach(postings).where(F.col("left") >= self._overlap("size", "least_size"))
 
     def _spokes(self, hopeful: DataFrame) -> DataFrame:
-        """One candidate for each set: the best centre of another group among its tokens."""
-        outside = hopeful.where("group != centre_group").groupBy(F.col("set_id").alias("src"))
-        return outside.agg(F.min_by("centre", "centre_rank").alias("dst"))
+        """One candidate for each set: the best centre of another group that it could link with."""
+        enough_left = F.least("left", "centre_left") >= self._overlap("size", "centre_size")
+        viable = hopeful.where(enough_left & (F.col("group") != F.col("centre_group")))
+        best = F.min_by("centre_set_id", "centre_rank").alias("dst")
+        return viable.groupBy(F.col("set_id").alias("src")).agg(best)
 
     def _meetings(self, hopeful: DataFrame) -> DataFrame:
         """All candidates from different groups. A token's largest group is on one side only."""
