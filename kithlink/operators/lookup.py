@@ -129,7 +129,10 @@ def _salt(
         lanes = hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
         in_lanes = drawn.withColumn("_lane", F.pmod("_draw", F.lit(n_lanes)))
         marked = in_lanes.join(lanes, [*keys, "_lane"], "left")
-    dealt = marked.select(*rows.columns, F.pmod("_draw", salts).alias("_salt"))
+    # A null key matches nothing, so its rows may go anywhere.
+    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(has_null, F.col("_draw")).otherwise(F.pmod("_draw", salts))
+    dealt = marked.select(*rows.columns, salt.alias("_salt"))
     copied = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

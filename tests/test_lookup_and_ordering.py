@@ -49,9 +49,10 @@ def test_a_salted_lookup_equals_a_plain_join(wide_spark, how):
     assert rows(Lookup(table, ["k"]).attach(facts, how)) == rows(facts.join(table, "k", how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(wide_spark):
-    facts = wide_spark.range(4000).withColumn("k", F.lit(1).cast("bigint"))
-    joined = Lookup(wide_spark.range(9).toDF("k"), ["k"]).attach(facts)
+@pytest.mark.parametrize("key", [1, None])
+def test_a_salted_lookup_spreads_a_hot_key(wide_spark, key):
+    facts = wide_spark.range(4000).withColumn("k", F.lit(key).cast("bigint"))
+    joined = Lookup(wide_spark.range(9).toDF("k"), ["k"]).attach(facts, "left")
     loads = [n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 4000 and max(loads) < 1200
 
