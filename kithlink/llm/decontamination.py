@@ -1,8 +1,8 @@
 """Finds the passages of test sets in training text, and removes them. All of it runs in the JVM.
 
-The word windows of the benchmark are hashed into a table, which is broadcast if its measured size
-allows. Every window of a training text is hashed and looked up there, and a hit counts only after
-the words themselves have been compared.
+The hashes of the benchmark's word windows are broadcast, if their measured size allows. Every
+window of a training text is hashed and looked up among them, and a hit counts only after the words
+themselves have been compared. For that only the hits are shuffled, or nothing if the words fit too.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ class Benchmark:
             .withColumn("hash", F.xxhash64("window"))
         )
         self._windows = Lookup(windows, ["hash"], lengths=F.collect_set(F.size("window")))
+        self._hashes = self._windows
+        if not self._windows.is_small:
+            self._hashes = Lookup(self._windows.table.select("hash"), ["hash"])
         self._lengths = sorted(self._windows.measures["lengths"] or [window])
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -132,6 +135,8 @@ class Benchmark:
             .selectExpr("text_key", "start", "slice(words, start + 1, length) probe")
             .withColumn("hash", F.xxhash64("probe"))
         )
+        if self._hashes.is_small and not self._windows.is_small:
+            probes = self._hashes.attach(probes, "semi")
         return self._windows.attach(probes).where("probe = window")
 
     def _opening(self, words: Column, start: Column) -> Column:

@@ -3,6 +3,7 @@ import re
 import pytest
 
 from kithlink.llm.decontamination import Benchmark
+from kithlink.settings import BROADCAST_BYTES
 from tests.llm.corpus import CLASHING, DOCUMENTS, bag, edited, prose, with_clashing_columns
 
 ITEMS = [
@@ -47,9 +48,10 @@ def docs(spark):
     return with_clashing_columns(spark.createDataFrame(ROWS, DOCUMENTS))
 
 
-@pytest.mark.parametrize("session", ["spark", "tight_spark"])
-def test_hits_match_brute_force_whether_or_not_the_windows_are_broadcast(request, session):
-    session = request.getfixturevalue(session)
+@pytest.mark.parametrize("limit", [1 << 20, 1500, 0], ids=["words", "hashes", "nothing"])
+def test_hits_match_brute_force_whatever_can_be_broadcast(spark, limit):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, limit)
     benchmark = Benchmark(session.createDataFrame(ITEMS, "item_id long, text string"))
     found = benchmark.scan(with_clashing_columns(session.createDataFrame(ROWS, DOCUMENTS)))
     expected = ((doc_id, len(words_of(text)), *brute_force(text)) for doc_id, text in ROWS)
