@@ -4,8 +4,10 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kithlink.llm import exact_dedup
 from kithlink.llm.exact_dedup import Directory, Layout, TextIndex, drop_copies, find_copies
 from tests.llm.corpus import CLASHING, DOCUMENTS, bag, prose, with_clashing_columns
 
@@ -53,6 +55,17 @@ def test_a_later_batch_is_held_against_the_stored_index(spark, output):
     assert bag(found) == bag(row for row in brute_force(first + second) if row[0] in dict(second))
 
 
+def test_a_hot_text_leaves_a_task_once_however_often_its_table_fills_up():
+    n = 300
+    keys = np.where(np.arange(n) % 3, np.arange(n), 0)
+    contents = [b"%d" % key + bytes(400_000) for key in keys]
+    counts = dict.fromkeys(["n_chars", "keep_id", "group_size"], [1] * n)
+    entries = pa.record_batch({"key": keys, "content": contents, **counts})
+    batches = list(exact_dedup._combine([entries], Directory(np.zeros(1, np.int8))))
+    sizes = pa.Table.from_batches(batches)["group_size"].to_pylist()
+    assert len(batches) > 2 and sorted(sizes) == [1] * 200 + [100]
+
+
 def test_only_an_overfull_bucket_splits_and_the_directory_doubles_for_it():
     loads = np.array([1, 1, 1, 1, 2, 2, 5, 5], float)
     directory = Directory(np.zeros(1, np.int8)).split_to_fit(loads, capacity=5)

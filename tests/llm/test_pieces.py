@@ -94,3 +94,9 @@ def test_odd_ids_and_empty_tables(spark, model):
     decoded = spark.createDataFrame(rows, "ids array<int>").select(model.decode(F.col("ids")))
     assert [row[0] for row in decoded.collect()] == [None, "", None, None, "\ufffd\ufffd"]
     assert model.encode(spark.createDataFrame([], DOCUMENTS)).isEmpty()
+
+
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_characters(spark, model):
+    # The text is corrupted on purpose.
+    encoded = model.encode(spark.sql("select 1 as doc_id, string(x'61ff') as text"), k=1)
+    assert encoded.select(model.decode(F.col("ids"))).first()[0] == "a\ufffd"
