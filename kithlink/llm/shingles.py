@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kithlink.llm.batches import ngram_hashes, pack, sorted_distinct, unpack, word_hashes
@@ -79,26 +79,24 @@ def profile_texts(
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(n_cores, math.ceil(n_bytes / block_bytes))
-    n_tasks = max(n_cores, n_blocks // 4)
     keyed = texts.select(
         text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text")
     )
-    blocks = (
-        keyed.mapInArrow(_first_copies, keyed.schema)
-        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)))
-        .repartition(n_tasks, "block")
-        .groupBy("block")
-    )
+
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_blocks, number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)).cast("int")
+    dealt = keyed.mapInArrow(_first_copies, keyed.schema).withColumn("block", block)
+    blocks = one_task_each(dealt, "block")
     counts = blocks.applyInArrow(
         lambda block: _count(block, similarity, n_blocks),
-        "owner long, origin long, tokens binary, counts binary",
+        "owner int, origin int, tokens binary, counts binary",
     )
-    totals = (
-        counts.repartition(n_tasks, "owner")
-        .groupBy("owner")
-        .applyInArrow(lambda counted: _add_up(counted), "owner long, origin long, totals binary")
+    totals = one_task_each(counts, "owner").applyInArrow(
+        lambda counted: _add_up(counted), "owner int, origin int, totals binary"
     )
-    return blocks.cogroup(totals.repartition(n_tasks, "origin").groupBy("origin")).applyInArrow(
+    return blocks.cogroup(one_task_each(totals, "origin")).applyInArrow(
         lambda block, answers: _profiles(block, answers, similarity), _PROFILE
     )
 
@@ -131,8 +129,8 @@ def _count(block: pa.Table, similarity: Similarity, n_owners: int) -> pa.Table:
     bounds = np.append(starts, len(tokens))
     return pa.table(
         {
-            "owner": owners[starts],
-            "origin": np.full(len(starts), block["block"][0].as_py()),
+            "owner": owners[starts].astype(np.int32),
+            "origin": np.full(len(starts), block["block"][0].as_py(), np.int32),
             "tokens": pack(tokens.astype(np.uint32), bounds),
             "counts": pack(counts.astype(np.uint32), bounds),
         }
