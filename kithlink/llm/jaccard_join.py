@@ -12,6 +12,8 @@ remains is compared exhaustively, in tiles, so no link between components is los
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ TILE_SETS = Limit("spark.kithlink.tileSets", 1024)
 # Checks against central texts go on while each posting has more partners than this on average.
 # Every round that fails to halve the pairs multiplies that bar by it once more.
 _PARTNERS_WORTH_A_ROUND = 16
+# Tokens, prefixes, lists and groups are all in use at once, so they share the room for broadcasts.
+_lookup = partial(Lookup, share=1 / 4)
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,7 +67,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with temporary(docs.sparkSession) as outside:
         join = _Join(docs, similarity)
         names = join.rows_with_sets().where("set_id is not null").groupBy("set_id")
-        named = Lookup(names.agg(F.min("doc_id").alias("id")), ["set_id"])
+        named = _lookup(names.agg(F.min("doc_id").alias("id")), ["set_id"])
         pairs = named.attach_ends(join.links()).selectExpr(
             "if(src_id is null or src_id > dst_id, dst_id, src_id) doc_a",
             "if(src_id is null or src_id > dst_id, src_id, dst_id) doc_b",
@@ -101,12 +105,12 @@ class _Join:
         )
         prefix = F.expr("slice(tokens, 1, cast(reach + matches - 1 as int))").alias("prefix")
         prefixes = self.sets.select("set_id", "size", "n_tokens", "matches", prefix)
-        self._prefixes = Lookup(prefixes, ["set_id"])
-        self._tokens = Lookup(self.sets.select("set_id", "size", "tokens"), ["set_id"])
+        self._prefixes = _lookup(prefixes, ["set_id"])
+        self._tokens = _lookup(self.sets.select("set_id", "size", "tokens"), ["set_id"])
 
     def rows_with_sets(self) -> DataFrame:
         sizes = self.profiles.select("text_key", F.col("size").alias("n_shingles"), "set_id")
-        return Lookup(sizes, ["text_key"]).attach(self.rows, stored=True)
+        return _lookup(sizes, ["text_key"]).attach(self.rows, stored=True)
 
     def members(self) -> DataFrame:
         """Every row with its ``component_id``, and whether it is the one that is ``kept``."""
@@ -115,10 +119,14 @@ class _Join:
         rows = self._groups().attach(self.rows_with_sets(), "left")
         rows = stage(rows.withColumn("group", group))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_no")
-        heads = rows.where("group is not null").groupBy("group").agg(F.min(rank).alias("head"))
-        heads = heads.selectExpr("group", "head.doc_id head_id", "head.row_no head_row")
+        heads = (
+            rows.groupBy("group")
+            .agg(F.min(rank).alias("head"), F.count("group").alias("n_rows"))
+            .where("n_rows > 1")
+            .selectExpr("group", "head.doc_id head_id", "head.row_no head_row")
+        )
         return (
-            Lookup(heads, ["group"])
+            _lookup(heads, ["group"])
             .attach(rows, "left", stored=True)
             .withColumn("component_id", F.coalesce("head_id", "doc_id"))
             .withColumn("kept", F.expr("coalesce(row_no = head_row, true)"))
@@ -173,7 +181,7 @@ class _Join:
             *(F.min_by(f"centre_{name}", "rank").alias(f"centre_{name}") for name in centre),
         )
         n_pairs = F.sum(F.col("n_minor").cast("double") * F.col("n_all"))
-        return Lookup(
+        return _lookup(
             lists.where("n_minor > 0"), ["token"], n_pairs=n_pairs, n_postings=F.sum("n_all")
         )
 
@@ -240,7 +248,7 @@ class _Join:
         edges = links.selectExpr("0 network", "src", "dst")
         nodes = members.selectExpr("0 network", "set_id node_id", "group")
         merged = connected_groups(edges, nodes)
-        return Lookup(merged.selectExpr("node_id set_id", "group"), ["set_id"])
+        return _lookup(merged.selectExpr("node_id set_id", "group"), ["set_id"])
 
     def _overlap(self, size: str, other_size: str) -> Column:
         """The least number of shared tokens that links sets of two sizes."""
