@@ -2,13 +2,11 @@
 
 import datetime
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from kithlink.schema import INPUT_TABLES
-from kithlink.sources.tables import table_path
-
 
 def rows(frame):
     """A DataFrame's rows as tuples, in a canonical order."""
@@ -30,8 +28,8 @@ def arrow_rows(table):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
