@@ -97,7 +97,7 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 6) ->
                 report = repack(file["path"], f"{folder}/{file['name']}", level)
                 yield pa.RecordBatch.from_pylist([report], pa.schema(types))
 
-    spread = files.withColumn("name", name).repartition(max(files.count(), 1))
+    spread = files.withColumn("name", name).repartitionByRange(max(files.count(), 1), "path")
     return stage(spread.mapInArrow(repack_all, _REPORT))
 
 
