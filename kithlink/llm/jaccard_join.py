@@ -78,6 +78,35 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
             return stage(pairs)
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For every row: ``doc_id``, ``text_id`` and ``n_links``, the other rows that it links with.
+
+    ``text_id`` is the name of the row's text in :func:`similar_pairs`, and the cost is the same as
+    there. Exact copies, repeated rows among them, are counted without being paired up. Null, empty
+    and blank texts have no links.
+    """
+    with temporary(docs.sparkSession) as outside:
+        join = _Join(docs, similarity)
+        texts = stage(
+            join.rows_with_sets()
+            .groupBy("text_key", "set_id", "n_shingles")
+            .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_rows"))
+        )
+        copies = _lookup(texts.where("set_id is not null").select("set_id", "n_rows"), ["set_id"])
+        partners = (
+            copies.attach_ends(join.links())
+            .selectExpr("stack(2, src, dst_n_rows, dst, src_n_rows) as (set_id, n_rows)")
+            .groupBy("set_id")
+            .agg(F.sum("n_rows").alias("n_near"))
+        )
+        n_links = F.expr("if(n_shingles > 0, n_rows - 1, 0) + coalesce(n_near, 0)").alias("n_links")
+        counted = _lookup(partners, ["set_id"]).attach(texts, "left", stored=True)
+        by_text = _lookup(counted.select("text_key", "text_id", n_links), ["text_key"])
+        rows = by_text.attach(join.rows, stored=True)
+        with outside():
+            return stage(rows.select("doc_id", "text_id", "n_links"))
+
+
 class _Join:
     """The staged sets of a corpus. ``sets`` has those that could link, each with a ``set_id``."""
 
