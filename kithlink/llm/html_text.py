@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kithlink.llm.batches import text_function
+from kithlink.llm.html_styles import Styles
 from kithlink.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree, tags
 
 # What the default style sheet of browsers says of each element.
@@ -32,15 +33,15 @@ _COLUMN_GAP = 2
 # A longer cell runs over instead of widening its column, which bounds the padding of a table.
 _WIDEST_COLUMN = 80
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 def render_html(html: Column) -> Column:
     """A struct of the page's ``title`` (null if it has none) and its visible ``text``.
 
     Text is hidden by its element's kind, by ``hidden``, by a closed ``dialog`` or ``details``, and
-    by ``display`` and ``visibility``, whether inline or in a rule for one tag, class or id. Any
-    string is a page: broken markup is mended as browsers do, and null or empty HTML gives "".
+    by ``display`` and ``visibility``, whether inline or in a rule for its tag, classes and id. Any
+    string is a page: broken markup is mended as browsers do, and null or empty HTML gives "". Each
+    row is rendered alone and whole, so repeated rows stay repeated.
     """
     render = text_function(lambda: _render_all, "title string, text string")
     return render(F.coalesce(html, F.lit("")))
@@ -139,17 +140,7 @@ class _Cell(NamedTuple):
 
 class _Renderer:
     def __init__(self, sheets: list[str]):
-        """Keep the sheets' unconditional rules, by selector. Only plain ones are ever looked up."""
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in sheets:
-            parts = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
-            depth = 0
-            for selectors, brace, body in zip(parts[::2], parts[1::2], parts[2::2]):
-                if brace == "{" and not depth:
-                    declared = _DECLARATION.findall(body.lower())
-                    for selector in selectors.rpartition(";")[2].split(","):
-                        self._rules.setdefault(selector.strip(), {}).update(declared)
-                depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+        self._styles = Styles(sheets)
 
     def children(self, element: Element, flow: _Flow, context: _Context) -> None:
         folded = element.tag == "details" and "open" not in element.attributes
@@ -166,11 +157,7 @@ class _Renderer:
 
     def _enter(self, element: Element, context: _Context) -> tuple[_Context, int] | None:
         """The context inside an element and the margin around it, or None if it is not shown."""
-        tag, attributes, style = element.tag, element.attributes, {}
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-            style.update(self._rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
+        tag, attributes, style = element.tag, element.attributes, self._styles.of(element)
         closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         display = style.get("display", "none" if closed else "block" if tag in _LINES else "inline")
         if display == "none" or tag in _NEVER_SHOWN:

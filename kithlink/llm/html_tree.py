@@ -29,6 +29,8 @@ _SCOPES = CELLS | tags("applet button caption marquee object table template")
 _FOREIGN = tags("math svg")
 # Whatever stands in a head is hidden or starts the body, so these tags decide nothing.
 _IGNORED = tags("body col colgroup head html")
+# The media queries under which a style sheet holds on a screen of any size.
+_ANY_SCREEN = frozenset(["", "all", "screen", "only screen"])
 
 # For a start tag: the open elements that it ends, and those at which the search for them stops.
 _ITEM_BOUNDS = _SCOPES | BLOCKS - tags("address div p")
@@ -150,7 +152,8 @@ class Tree:
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "style":
-            if "print" not in self._open[-1].attributes.get("media", ""):
+            media = self._open[-1].attributes.get("media", "").lower().split(",")
+            if _ANY_SCREEN.intersection(map(str.strip, media)) and not self._find({"template"}):
                 self.sheets.append(text)
         elif tag == "title":
             if self.title is None and not self._find(_FOREIGN):

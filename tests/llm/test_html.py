@@ -37,6 +37,15 @@ HIDING = [
     "<style>.ad, #top {display:none} @media print {p {display:none}}</style>"
     "<i class='big ad'>x</i><i id=top>x</i><p aria-hidden=true>shown",
     "<svg><title>x</title><defs/></svg>shown<!-- never closed <p>x",
+    "<style>.on {display:block} .off {display:none}</style><p class='off on'>x<p class=on>shown",
+    "<style>.off {display:none !important} #a {display:block}</style>"
+    "<p id=a class=off style='display:block'>x<p class=off style='display:block!important'>shown",
+    "<style>.tab.open {display:block} .tab {display:none}</style>"
+    "<p class=tab>x<p class='open tab'>shown",
+    "<style>DIV.ad, p:hover, a p {display:none}</style><div class=ad>x</div><p class=ad>shown",
+    "<style media='screen, print'>i {display:none}</style>"
+    "<style media='(max-width: 9px)'>b {display:none}</style><i>x</i><b>shown",
+    "<template><style>p {display:none}</style></template><p>shown",
 ]
 TAGS = "a b br button caption dd div h1 li ol option p pre select table tbody td tr ul".split()
 FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
