@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from kithlink.functions.features import attribute_features
 from kithlink.operators.attributes import mean_year
+from kithlink.operators.bloom import possible_matches
 from kithlink.operators.graph import Graph, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import NODE, PAIR
+from kithlink.settings import ROWS_PER_TASK
+from kithlink.staging import stage_measured
 
 _FEATURE_INPUTS = ("student_fac", "gender", "major_index", "dorm", "year", "high_school")
 
@@ -52,16 +55,22 @@ def distinct_candidates(candidates: DataFrame, order: str) -> DataFrame:
     return candidates.groupBy(*PAIR).agg(F.min(order).alias(order), F.count("*").alias("n_draws"))
 
 
-def reject_edges(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+def reject_edges(candidates: DataFrame, edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """The candidates that no edge joins, in either direction.
 
-    Candidates are far fewer than edges. As an outer join, this lets adaptive execution hash them,
-    once it has measured them, and stream the edges past unsorted.
+    Candidates are far fewer than edges, so only the edges that may be among them are shuffled. That
+    takes a step of its own, which is saved if ``n_edges`` says that one task could take them all.
     """
-    keyed = candidates.selectExpr("*", "least(src, dst) as _low", "greatest(src, dst) as _high")
-    table = edges.selectExpr("network", "src as _low", "dst as _high", "true as _is_edge")
-    joined = keyed.join(table, ["network", "_low", "_high"], "left")
-    return joined.where("_is_edge is null").select(*candidates.columns)
+    key = ["network", "_low", "_high"]
+    keyed = candidates.selectExpr(
+        "*", "bigint(least(src, dst)) as _low", "bigint(greatest(src, dst)) as _high"
+    )
+    table = edges.selectExpr("network", "bigint(src) _low", "bigint(dst) _high", "true _is_edge")
+    if n_edges is None or n_edges > ROWS_PER_TASK.of(edges.sparkSession):
+        keyed, size = stage_measured(keyed, n_rows=F.count("*"))
+        table = possible_matches(table, keyed.select(key), size["n_rows"])
+    # As an outer join, this lets adaptive execution hash whichever side it measures to be smaller.
+    return keyed.join(table, key, "left").where("_is_edge is null").select(*candidates.columns)
 
 
 def true_non_edges(candidates: DataFrame, graph: Graph) -> DataFrame:

@@ -124,6 +124,7 @@ class Sampler:
         self.stats = _sampled_networks(
             network_stats(graph, sampling, sample_sizes),
             sampling,
+            n_edges=F.coalesce(F.sum("n_edges"), F.lit(0)),
             n_too_dense=F.count(too_dense),
             example=F.min(too_dense),
         )
@@ -168,7 +169,7 @@ class Sampler:
             ids = self.graph.nodes.select("network", F.col("position").alias(end), "node_id")
             draws = draws.join(ids, [end, "network"]).drop(end).withColumnRenamed("node_id", end)
         return (
-            reject_edges(draws, self.graph.edges)
+            reject_edges(draws, self.graph.edges, self.stats.measures["n_edges"])
             .groupBy(*PAIR, F.lit(False).alias("label"), "sample_size")
             .agg(F.min("draw").alias("ticket"), F.min("likely_rank").alias("likely_rank"))
         )
