@@ -215,9 +215,13 @@ def _file_records(file: dict, limit: int, with_data: bool) -> Iterator[tuple[dic
     yield {"kind": "verdict", "status": "ok", "n_nodes": n_nodes, "n_edges": n_edges}, 1
     if not with_data:
         return
-    cells = {"row_idx": matrix.rows, "col_idx": matrix.columns, "weight": matrix.values}
     for first in range(0, len(matrix.rows), _CHUNK_ROWS):
-        chunk = {name: values[first : first + _CHUNK_ROWS] for name, values in cells.items()}
+        cells = slice(first, first + _CHUNK_ROWS)
+        chunk = {
+            "row_idx": matrix.rows[cells].astype(np.int64),
+            "col_idx": matrix.columns[cells].astype(np.int64),
+            "weight": matrix.values[cells].astype(np.float64),
+        }
         yield {"kind": "cells", **chunk}, len(chunk["weight"])
     for first in range(0, n_nodes, _CHUNK_ROWS):
         end = min(first + _CHUNK_ROWS, n_nodes)

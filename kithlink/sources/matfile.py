@@ -44,14 +44,19 @@ class UnsoundFile(Exception):
 
 
 class SparseMatrix(NamedTuple):
+    """The arrays keep narrow types, and are views of the file's bytes where they can be."""
+
     shape: tuple[int, ...]
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def count_unordered_cells(self) -> int:
-        low, high = np.minimum(self.rows, self.columns), np.maximum(self.rows, self.columns)
-        return np.count_nonzero(np.diff(np.sort(low * self.shape[0] + high), prepend=-1))
+        pairs = np.minimum(self.rows, self.columns, dtype=np.int64)
+        pairs *= self.shape[0]
+        pairs += np.maximum(self.rows, self.columns)
+        pairs.sort()
+        return len(pairs) - np.count_nonzero(pairs[1:] == pairs[:-1])
 
 
 def decode_network(content: bytes | None, width: int) -> tuple[SparseMatrix, np.ndarray]:
@@ -127,9 +132,11 @@ def _numbers(element: tuple[int, memoryview]) -> np.ndarray:
 
 def _indexes(element: tuple[int, memoryview]) -> np.ndarray:
     numbers = _numbers(element)
-    if numbers.dtype.kind == "f" or (numbers.astype(np.int64) < 0).any():
+    if numbers.dtype.kind == "u":
+        numbers = numbers.astype(np.int64)
+    if numbers.dtype.kind == "f" or (numbers < 0).any():
         raise ValueError("sizes and indexes must be natural numbers")
-    return numbers.astype(np.int64)
+    return numbers
 
 
 def _dense(shape: tuple[int, ...], arrays: list) -> np.ndarray:
@@ -144,8 +151,8 @@ def _sparse(shape: tuple[int, ...], arrays: list) -> SparseMatrix:
     if len(starts) != n_columns + 1 or starts[0] != 0 or (np.diff(starts) < 0).any():
         raise ValueError("the column starts of a sparse matrix are inconsistent")
     # The arrays may have room for more cells than the matrix holds.
-    n_cells = starts[-1]
+    n_cells = int(starts[-1])
     if n_cells > min(len(rows), len(values)) or (rows[:n_cells] >= n_rows).any():
         raise ValueError("the cells of a sparse matrix do not fit it")
-    columns = np.repeat(np.arange(n_columns), np.diff(starts))
-    return SparseMatrix(shape, rows[:n_cells], columns, values[:n_cells].astype(np.float64))
+    columns = np.repeat(np.arange(n_columns, dtype=np.min_scalar_type(n_columns)), np.diff(starts))
+    return SparseMatrix(shape, rows[:n_cells], columns, values[:n_cells])

@@ -1,5 +1,7 @@
 """The MAT decoder. The damaged files are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -52,6 +54,19 @@ def test_a_file_spelled_out_by_hand():
     assert [part.tolist() for part in decoded[1:]] == [[1], [0], [1.0]]
 
 
+def test_decoding_and_counting_need_little_more_room_than_the_file_takes():
+    cells = {(row, column): 1.0 for row in range(400) for column in range(400)}
+    content = mat_file(sparse("A", (400, 400), cells), INFO)
+    tracemalloc.start()
+    try:
+        n_edges = decode_network(content, 7)[0].count_unordered_cells()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_edges == 400 * 401 // 2
+    assert peak < 1.5 * len(content)
+
+
 FAULTS = {
     "null": (None, "unreadable"),
     "empty": (b"", "unreadable"),
