@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from kithlink.llm.html_tree import Element
+from kithlink.llm.html_tree import Element, Sheet, Tree
 
 _DECLARATION = re.compile(
     r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-# A tag, a class or an id, and several of these that one element must have together.
-_NAME = re.compile(r"[.#]?[\w-]+")
-_COMPOUND = re.compile(r"[.#]?[\w-]+(?:[.#][\w-]+)*")
+# A selector's parts: what an element must have (a tag, class, id or attribute), and combinators.
+_PART = re.compile(
+    r"""([.#]?[\w-]+|\*|\[[\w-]+(?:=(?:[\w-]+|"[^"]*"|'[^']*'))?\])|(\s*[>+~]\s*|\s+)"""
+)
 _INLINE_RANK = (math.inf,)
 
+# Media queries are answered for a desktop screen of this width, with the usual size of an em.
+_SCREEN_PIXELS, _EM_PIXELS = 1280, 16
+_SCREEN_TYPES = frozenset(["", "all", "not print", "only all", "only screen", "screen"])
+_WIDTH = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]+(?:\.[0-9]+)?)(px|r?em)?\s*\)")
+
 
 class _Declaration(NamedTuple):
     """Of two for one property, the greater wins. ``rank`` is specificity, then source order."""
@@ -28,41 +35,118 @@ class _Declaration(NamedTuple):
     value: str
 
 
-class Styles:
-    """A page's unconditional rules whose selectors speak of one element, such as ``div.ad.wide``."""
+@dataclass(eq=False)
+class _Step:
+    """A selector up to some element, which has ``names`` and is related to an ``earlier`` one."""
 
-    def __init__(self, sheets: list[str]):
-        self._by_last_name: dict[str, dict[frozenset[str], dict]] = {}
-        for order, (selector, body) in enumerate(_rules(sheets)):
-            if not _COMPOUND.fullmatch(selector):
-                continue
-            names = [name if name[0] in ".#" else name.lower() for name in _NAME.findall(selector)]
-            rank = selector.count("#"), selector.count("."), len(names), order
-            rules = self._by_last_name.setdefault(names[-1], {})
-            rules.setdefault(frozenset(names), {}).update(_ranked(body, rank))
+    earlier: _Step | None
+    combinator: str
+    names: frozenset[str]
+    declared: dict[tuple[str, bool], _Declaration] = field(default_factory=dict)
+
+
+class Styles:
+    """A page's rules that select by tags, classes, ids and attributes, with any combinators.
+
+    They are matched in one pass down the tree, which remembers the steps that each element's
+    ancestors and elder siblings have reached, and so never backtracks.
+    """
+
+    def __init__(self, tree: Tree):
+        self._by_name: dict[str, dict[tuple, _Step]] = {}
+        self._reached: dict[Element, set[_Step]] = {}
+        for order, (selector, body) in enumerate(_rules(tree.sheets)):
+            step, compounds = None, _compounds(selector)
+            for combinator, names in compounds:
+                key = step, combinator, frozenset(names)
+                step = self._by_name.setdefault(names[-1], {}).setdefault(key, _Step(*key))
+            if step:
+                step.declared.update(_ranked(body, (*_specificity(compounds), order)))
+        if self._by_name:
+            self._match([tree.root], frozenset(), frozenset())
 
     def of(self, element: Element) -> dict[str, str]:
         """The values that the rules and the element's own ``style`` give it, by property."""
-        attributes = element.attributes
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        names = {element.tag, f"#{attributes.get('id', '')}", *classes}
-        found = list(_ranked(_parsed(attributes.get("style", "")), _INLINE_RANK).values())
-        for name in names & self._by_last_name.keys():
-            for needed, declared in self._by_last_name[name].items():
-                if needed <= names:
-                    found += declared.values()
+        found = list(_ranked(_parsed(element.attributes.get("style", "")), _INLINE_RANK).values())
+        for step in self._reached.get(element, ()):
+            found += step.declared.values()
         return {declaration.name: declaration.value for declaration in sorted(found)}
 
-
-def _rules(sheets: list[str]) -> Iterator[tuple[str, list]]:
-    """Each selector outside nested blocks, with those of its declarations that matter, if any."""
+    def _match(self, siblings: list, by_parent: Set[_Step], by_ancestors: Set[_Step]) -> None:
+        related = {"": {None}, " ": by_ancestors, ">": by_parent, "+": set(), "~": set()}
+        for element in (node for node in siblings if isinstance(node, Element)):
+            names = _names(element)
+            self._reached[element] = reached = {
+                step
+                for name in names & self._by_name.keys()
+                for step in self._by_name[name].values()
+                if step.earlier in related[step.combinator] and step.names <= names
+            }
+            self._match(element.children, reached, by_ancestors | reached)
+            related["+"] = reached
+            related["~"] |= reached
+
+
+def _names(element: Element) -> set[str]:
+    """Everything that the element has, spelt as :func:`_compounds` spells it."""
+    attributes = element.attributes
+    return {
+        "*",
+        element.tag,
+        f"#{attributes.get('id', '')}",
+        *(f".{name}" for name in attributes.get("class", "").split()),
+        *(f"[{name}]" for name in attributes),
+        *(f"[{name}={value}]" for name, value in attributes.items()),
+    }
+
+
+def _compounds(selector: str) -> list[tuple[str, list[str]]]:
+    """Each element's combinator and names, or nothing for a selector that is not understood."""
+    parts, compounds = _PART.findall(selector), [("", [])]
+    for name, combinator in parts:
+        if combinator:
+            compounds.append((combinator.strip() or " ", []))
+        elif name[0] == "[":
+            attribute, sign, value = name[1:-1].partition("=")
+            value = value.strip("\"'")
+            compounds[-1][1].append(f"[{attribute.lower()}{sign}{value}]")
+        else:
+            compounds[-1][1].append(name if name[0] in ".#" else name.lower())
+    is_whole = "".join(name + combinator for name, combinator in parts) == selector
+    return compounds if is_whole and all(names for _, names in compounds) else []
+
+
+def _specificity(compounds: list[tuple[str, list[str]]]) -> tuple[int, int, int]:
+    marks = [name[0] for _, names in compounds for name in names if name != "*"]
+    return marks.count("#"), marks.count(".") + marks.count("["), len(marks)
+
+
+def _rules(sheets: list[Sheet]) -> Iterator[tuple[str, list]]:
+    """Each selector that holds on the screen, with those of its declarations that matter, if any."""
     for sheet in sheets:
-        parts, depth = re.split(r"([{}])", _COMMENT.sub("", sheet)), 0
-        for selectors, brace, block in zip(parts[::2], parts[1::2], parts[2::2]):
-            if brace == "{" and not depth and (body := _parsed(block)):
-                for selector in selectors.rpartition(";")[2].split(","):
-                    yield selector.strip(), body
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+        parts, in_force = re.split(r"([{}])", _COMMENT.sub("", sheet.text)), [_suits(sheet.media)]
+        for before, brace, block in zip(parts[::2], parts[1::2], parts[2::2]):
+            if brace == "}":
+                del in_force[max(len(in_force) - 1, 1) :]
+                continue
+            heading = before.rpartition(";")[2].strip()
+            if in_force[-1] and (body := _parsed(block)):
+                yield from ((selector.strip(), body) for selector in heading.split(","))
+            is_media = heading[:6].lower() == "@media"
+            in_force.append(in_force[-1] and is_media and _suits(heading[6:]))
+
+
+def _suits(media: str) -> bool:
+    """Whether the screen meets every condition of one of the media queries in a list."""
+    queries = (re.split(r"\band\b", query) for query in media.lower().split(","))
+    return any(all(_holds(condition.strip()) for condition in query) for query in queries)
+
+
+def _holds(condition: str) -> bool:
+    if not (width := _WIDTH.fullmatch(condition)):
+        return condition in _SCREEN_TYPES
+    pixels = float(width[2]) * (1 if width[3] == "px" else _EM_PIXELS)
+    return pixels <= _SCREEN_PIXELS if width[1] == "min" else pixels >= _SCREEN_PIXELS
 
 
 def _parsed(block: str) -> list[tuple[str, str, str]]:

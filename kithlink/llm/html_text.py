@@ -39,7 +39,7 @@ def render_html(html: Column) -> Column:
     """A struct of the page's ``title`` (null if it has none) and its visible ``text``.
 
     Text is hidden by its element's kind, by ``hidden``, by a closed ``dialog`` or ``details``, and
-    by ``display`` and ``visibility``, whether inline or in a rule for its tag, classes and id. Any
+    by ``display`` and ``visibility``, whether inline or in the page's rules for a wide screen. Any
     string is a page: broken markup is mended as browsers do, and null or empty HTML gives "". Each
     row is rendered alone and whole, so repeated rows stay repeated.
     """
@@ -49,7 +49,7 @@ def render_html(html: Column) -> Column:
 
 def render_page(page: str) -> dict[str, str | None]:
     tree, flow = Tree(page), _Flow()
-    _Renderer(tree.sheets).children(tree.body, flow, _Context())
+    _Renderer(Styles(tree)).children(tree.body, flow, _Context())
     return {"title": tree.title, "text": "\n".join(flow.finish())}
 
 
@@ -139,8 +139,8 @@ class _Cell(NamedTuple):
 
 
 class _Renderer:
-    def __init__(self, sheets: list[str]):
-        self._styles = Styles(sheets)
+    def __init__(self, styles: Styles):
+        self._styles = styles
 
     def children(self, element: Element, flow: _Flow, context: _Context) -> None:
         folded = element.tag == "details" and "open" not in element.attributes

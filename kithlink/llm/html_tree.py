@@ -6,6 +6,7 @@ import html
 import re
 from collections.abc import Set
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 
 def tags(names: str) -> frozenset[str]:
@@ -27,10 +28,8 @@ _VOID = tags("area base br embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
 _SCOPES = CELLS | tags("applet button caption marquee object table template")
 _FOREIGN = tags("math svg")
-# Whatever stands in a head is hidden or starts the body, so these tags decide nothing.
+# Whatever stands in a head is hidden or starts the body, so these tags open and end nothing.
 _IGNORED = tags("body col colgroup head html")
-# The media queries under which a style sheet holds on a screen of any size.
-_ANY_SCREEN = frozenset(["", "all", "screen", "only screen"])
 
 # For a start tag: the open elements that it ends, and those at which the search for them stops.
 _ITEM_BOUNDS = _SCOPES | BLOCKS - tags("address div p")
@@ -61,19 +60,29 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    depth: int = 0
+
+
+class Sheet(NamedTuple):
+    media: str
+    text: str
 
 
 class Tree:
-    """A page's ``body``, its first ``title``, and the text of its style ``sheets``."""
+    """A page's ``root`` and the ``body`` in it, its first ``title``, and its style ``sheets``."""
 
     def __init__(self, page: str):
         self.body, self.title, self.sheets = Element("body"), None, []
-        self._open = [self.body]
+        self.root, self._open = Element("html", children=[self.body]), [self.body]
         page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         page, at = page.replace("\0", ""), 0
         while markup := _MARKUP.search(page, at):
             self._add_text(_unescape(page[at : markup.start()]))
             tag, at = (markup["tag"] or "").lower(), markup.end()
+            if tag in ("html", "body") and not markup["end"]:
+                frame = self.root if tag == "html" else self.body
+                for name, value in _attributes(markup["rest"]).items():
+                    frame.attributes.setdefault(name, value)
             if not tag or tag in _IGNORED:
                 continue
             if markup["end"]:
@@ -87,8 +96,7 @@ class Tree:
         self._add_text(_unescape(page[at:]))
 
     def _start(self, tag: str, rest: str) -> None:
-        written = reversed(_ATTRIBUTE.findall(rest))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in written})
+        element = Element(tag, _attributes(rest))
         if tag in _TABLE_PARTS:
             self._start_table_part(element)
             return
@@ -96,9 +104,11 @@ class Tree:
             self._close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        del self._open[_MAX_DEPTH:]
+        while self._open[-1].depth >= _MAX_DEPTH:
+            self._open.pop()
         if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
             self._close({"table"})
+        element.depth = self._open[-1].depth + 1
         self._attach(element)
         self._open.append(element)
         if tag in _VOID or rest.endswith("/") and self._find(_FOREIGN):
@@ -118,9 +128,11 @@ class Tree:
                 self._open_at(at, Element(tag))
         self._open_at(at + 1, element)
 
-    def _open_at(self, depth: int, element: Element) -> None:
-        self._open[depth - 1].children.append(element)
-        self._open[depth:] = [element]
+    def _open_at(self, at: int, element: Element) -> None:
+        parent = self._open[at - 1]
+        element.depth = parent.depth + 1
+        parent.children.append(element)
+        self._open[at:] = [element]
 
     def _end(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag == "table":
@@ -152,9 +164,8 @@ class Tree:
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "style":
-            media = self._open[-1].attributes.get("media", "").lower().split(",")
-            if _ANY_SCREEN.intersection(map(str.strip, media)) and not self._find({"template"}):
-                self.sheets.append(text)
+            if not self._find({"template"}):
+                self.sheets.append(Sheet(self._open[-1].attributes.get("media", ""), text))
         elif tag == "title":
             if self.title is None and not self._find(_FOREIGN):
                 self.title = " ".join(_unescape(text).split())
@@ -173,6 +184,11 @@ class Tree:
             self._open[-1].children.append(node)
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """What a start tag says after its name. Of a repeated attribute the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(rest))}
+
+
 def _unescape(text: str) -> str:
     """Resolve character references. Eight digits are enough to be beyond every character."""
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -46,10 +46,30 @@ HIDING = [
     "<style media='screen, print'>i {display:none}</style>"
     "<style media='(max-width: 9px)'>b {display:none}</style><i>x</i><b>shown",
     "<template><style>p {display:none}</style></template><p>shown",
+    "<style>.open .tab {display:block} .tab {display:none}</style>"
+    "<p class=tab>x<div class=open><b><p class=tab>shown</div><p class=tab>x",
+    "<style>div>i {display:none}</style><div><i>x</i><b><i>shown",
+    "<style>b + i {display:none}</style><b></b> <i>x</i><i>shown",
+    "<style>b ~ * {display:none}</style><i>shown</i><b></b><i>x</i><u>x</u>",
+    "<style>[data-OFF], i[role='a b'] {display:none}</style>"
+    "<b data-off>x</b><i role='a b'>x</i><i role=a>shown",
+    "<html class=js><style>.js body.home > i {display:none}</style><body class=home><i>x</i>shown",
+    "<style>b {display:none} @media screen and (min-width: 48em) {b {display:inline}"
+    " @media (max-width: 900px) {b {display:none}} i {display:none}}</style><i>x</i><b>shown",
+    "<style>> b, b >, b > > b, b::after, b:not(b), [a^=b] {display:none}</style><b a=b>shown",
 ]
 TAGS = "a b br button caption dd div h1 li ol option p pre select table tbody td tr ul".split()
 FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
-EXTREMES = ["<div>Z", "<table><td>Z", "<table>Z<p>", "<ul><li>Z", "<b><table>Z", "Z&#" + "9" * 5000]
+EXTREMES = [
+    "<div>Z",
+    "<table><td>Z",
+    "<table>Z<p>",
+    "<ul><li>Z",
+    "<b><table>Z",
+    "Z&#" + "9" * 5000,
+    "<b>" + "<i>" * 20 + "<div></b>Z",
+    "<style>p " + "div " * 30 + "{display:none}</style><div>Z",
+]
 
 
 @pytest.mark.parametrize("html", LAYOUTS)
