@@ -122,7 +122,7 @@ def _specificity(compounds: list[tuple[str, list[str]]]) -> tuple[int, int, int]
 
 
 def _rules(sheets: list[Sheet]) -> Iterator[tuple[str, list]]:
-    """Each selector that holds on the screen, with those of its declarations that matter, if any."""
+    """Each selector that holds on the screen, with its declarations that matter, if any."""
     for sheet in sheets:
         parts, in_force = re.split(r"([{}])", _COMMENT.sub("", sheet.text)), [_suits(sheet.media)]
         for before, brace, block in zip(parts[::2], parts[1::2], parts[2::2]):
