@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlink.algorithms.blocks import degree_totals, solve_blocks
 from kithlink.algorithms.components import name_groups, random_leaders
+from kithlink.algorithms.louvain import block_groups
 from kithlink.functions.hashing import uniform
 from kithlink.operators.adjacency import Adjacency, Send
 from kithlink.operators.graph import both_directions, edge_ends, low_and_high, without_loops
@@ -15,17 +19,23 @@ from kithlink.staging import iteration, stage, stage_all
 
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.8
+# A sweep inside a block needs no shuffle, so it pays from this share of the usual gain on.
+_BLOCK_GAIN_SHARE = 0.02
 
 
-def friend_communities(adjacency: Adjacency, min_gain: float = 0.005, seed: int = 21) -> DataFrame:
+def friend_communities(
+    adjacency: Adjacency, min_gain: float = 0.005, seed: int = 21, block_edges: int = 1_000_000
+) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
-    A network leaves either phase when a step raises its own modularity by ``min_gain`` at most, so
-    other networks never affect it. Groups grow only along edges, and none spans two components.
+    The first groups form inside blocks, of which a network has one for every ``block_edges`` edges.
+    Then nodes move, and groups merge, across the whole network. It leaves either phase when a step
+    raises its own modularity by ``min_gain`` at most, so other networks never affect it. Groups
+    grow only along edges, and none spans two components.
     """
-    volumes = adjacency.nodes.groupBy("network").agg(F.sum("degree").alias("total"))
-    totals = Lookup(volumes, ["network"])
-    members = Lookup(_settle_nodes(adjacency, totals, min_gain, seed), NODE)
+    totals = degree_totals(adjacency)
+    first = _first_groups(adjacency, totals, min_gain, seed, block_edges)
+    members = Lookup(_settle_nodes(first, adjacency, totals, min_gain, seed), NODE)
     grouped = _merge_groups(members, adjacency, totals, min_gain)
     everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
@@ -53,10 +63,21 @@ def modularity(adjacency: Adjacency, communities: DataFrame) -> DataFrame:
     )
 
 
-def _settle_nodes(adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int) -> DataFrame:
+def _first_groups(
+    adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int, block_edges: int
+) -> DataFrame:
+    """Each node's ``group`` in its block. One that stays alone there follows a random neighbour."""
+    louvain = partial(block_groups, min_gain=min_gain * _BLOCK_GAIN_SHARE, seed=seed)
+    grouped = solve_blocks(adjacency, totals, block_edges, louvain, "group")
+    led = grouped.join(random_leaders(adjacency.edges, seed), NODE)
+    return led.select(*NODE, F.coalesce("group", "leader").alias("group"))
+
+
+def _settle_nodes(
+    first: DataFrame, adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int
+) -> DataFrame:
     """Each node's ``group`` once its network's moves have stopped paying."""
-    seeded = random_leaders(adjacency.edges, seed).withColumnRenamed("leader", "group")
-    moving = adjacency.nodes.join(seeded, NODE).withColumn("earlier", F.lit(-1.0))
+    moving = adjacency.nodes.join(first, NODE).withColumn("earlier", F.lit(-1.0))
     total = F.sum("degree").cast("double")
     quality = (F.sum("inside") - F.sum("by_chance").cast("double") / total) / total
     is_open = (quality > F.max("earlier") + min_gain).alias("is_open")

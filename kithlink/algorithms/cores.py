@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlink.algorithms.blocks import Block, degree_totals, solve_blocks
 from kithlink.algorithms.components import connected_groups
 from kithlink.operators.adjacency import Adjacency, Send
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
+from kithlink.settings import ROWS_PER_TASK
 from kithlink.staging import iteration, stage, stage_measured, temporary
 
+# The task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ``support[i]`` counts the neighbours whose bound exceeds i. A mark adds n of them up to its level.
 _REMAINING_SUPPORT = """
     filter(
@@ -29,7 +39,8 @@ def core_numbers(adjacency: Adjacency, patience: int = 32) -> DataFrame:
     or more; the fixed point is the core number (Montresor et al. 2013, "Distributed k-Core
     Decomposition"). Nodes remember how many neighbours support each level, so only those whose
     bound fell send messages, and a network without any drops out. A fall travels one edge a step,
-    so every ``patience`` steps the chains along which it is bound to go on are lowered at once.
+    so the first bounds come from peeling each block of nodes, and every ``patience`` steps the
+    chains along which a fall is bound to go on are lowered at once.
     """
     bound = F.size("support").cast("bigint")
     is_news, result = bound != F.col("announced"), [*NODE, bound.alias("core_number")]
@@ -92,7 +103,9 @@ def _lower_bounds(state: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def _first_bounds(adjacency: Adjacency, send: Send) -> DataFrame:
-    """For each node, the largest k such that k of its neighbours have k neighbours."""
+    """For each node, the largest k such that k neighbours have k, unless peeling leaves less."""
+    block_edges = ROWS_PER_TASK.of(adjacency.spark)
+    peeled = solve_blocks(adjacency, degree_totals(adjacency), block_edges, _peel, "peeled")
     levels = send(adjacency.nodes.withColumn("level", F.col("degree"))).where("not is_own")
     at_least = F.sum("count").over(Window.partitionBy(*NODE).orderBy(F.desc("level")))
     return (
@@ -101,4 +114,23 @@ def _first_bounds(adjacency: Adjacency, send: Send) -> DataFrame:
         .withColumn("bound", F.least(at_least, F.col("level")))
         .groupBy(*NODE)
         .agg(F.sum("count").alias("degree"), F.max("bound").alias("bound"))
+        .join(peeled, NODE)
+        .select(*NODE, "degree", F.least("bound", "peeled").alias("bound"))
     )
+
+
+def _peel(block: Block) -> pa.Array:
+    """The core numbers that a block's nodes would have if no neighbour outside it ever gave way."""
+    starts = np.searchsorted(block.src, np.arange(len(block.ids) + 1))
+    left, level = block.degrees.copy(), 0
+    while (left > level).any():
+        level = left[left > level].min()
+        falling = np.flatnonzero(left == level)
+        while len(falling):
+            sizes = starts[falling + 1] - starts[falling]
+            arcs = np.repeat(starts[falling + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            friends = block.dst[arcs]
+            shaken, n_lost = np.unique(friends[left[friends] > level], return_counts=True)
+            left[shaken] = np.maximum(left[shaken] - n_lost, level)
+            falling = shaken[left[shaken] == level]
+    return pa.array(left)

@@ -1,0 +1,72 @@
+"""Groups the nodes of one block by the Louvain method (Blondel et al. 2008), inside a task."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from kithlink.algorithms.blocks import Block
+
+# The task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A sweep moves the nodes in this many random batches, so that neighbours seldom move at once.
+_TURNS = 16
+
+
+def block_groups(block: Block, min_gain: float, seed: int) -> pa.Array:
+    """The lowest id of each node's group, or null for a node that stays alone.
+
+    Gains are those in the modularity of the whole network.
+    """
+    rng, member_of = np.random.default_rng(seed % 2**64), np.arange(len(block.ids))
+    src, dst, weight, volume = block.src, block.dst, np.ones(len(block.src)), block.degrees
+    while True:
+        settled = _settle(src, dst, weight, volume, block.total, min_gain, rng)
+        names, groups = np.unique(settled, return_inverse=True)
+        if len(names) == len(volume):
+            break
+        member_of, volume = groups[member_of], np.bincount(groups, volume)
+        across = groups[src] != groups[dst]
+        src, dst, weight = _add_up(groups[src[across]], groups[dst[across]], weight[across])
+    _, lowest, sizes = np.unique(member_of, return_index=True, return_counts=True)
+    return pa.array(block.ids[lowest][member_of], mask=sizes[member_of] == 1)
+
+
+def _settle(
+    src: np.ndarray,
+    dst: np.ndarray,
+    weight: np.ndarray,
+    volume: np.ndarray,
+    total: int,
+    min_gain: float,
+    rng: np.random.Generator,
+) -> np.ndarray:
+    """Each node's group, after sweeps from groups of one until a sweep stops paying."""
+    groups, earlier = np.arange(len(volume)), -np.inf
+    # A loop without weight makes a node's own group one of its options.
+    src, dst = np.append(src, groups), np.append(dst, groups)
+    weight = np.append(weight, np.zeros(len(volume)))
+    while True:
+        shares = np.bincount(groups, volume) / total
+        quality = weight[groups[src] == groups[dst]].sum() / total - np.square(shares).sum()
+        if quality <= earlier + min_gain:
+            return groups
+        earlier, turns = quality, (rng.permutation(len(volume)) % _TURNS)[src]
+        for turn in range(min(_TURNS, len(volume))):
+            arcs = np.flatnonzero(turns == turn)
+            node, option, ties = _add_up(src[arcs], groups[dst[arcs]], weight[arcs])
+            stays = option == groups[node]
+            others = np.bincount(groups, volume)[option] - stays * volume[node]
+            order = np.lexsort((stays, ties - volume[node] * others / total, node))
+            best = order[np.flatnonzero(np.diff(node, append=-1))]
+            groups[node[best]] = option[best]
+
+
+def _add_up(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different pair, in order, with the sum of its weights."""
+    pairs, which = np.unique(src << 32 | dst, return_inverse=True)
+    return *np.divmod(pairs, 1 << 32), np.bincount(which, weight)
