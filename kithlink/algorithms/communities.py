@@ -19,24 +19,21 @@ from kithlink.staging import iteration, stage, stage_all
 
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.8
-# A sweep inside a block needs no shuffle, so it pays from this share of the usual gain on.
-_BLOCK_GAIN_SHARE = 0.02
 
 
 def friend_communities(
-    adjacency: Adjacency, min_gain: float = 0.005, seed: int = 21, block_edges: int = 1_000_000
+    adjacency: Adjacency, min_gain: float = 0.0001, seed: int = 21, block_edges: int = 1_000_000
 ) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
     The first groups form inside blocks, of which a network has one for every ``block_edges`` edges.
-    Then nodes move, and groups merge, across the whole network. It leaves either phase when a step
-    raises its own modularity by ``min_gain`` at most, so other networks never affect it. Groups
-    grow only along edges, and none spans two components.
+    Then nodes move, and groups merge, across the whole network and in turn. It leaves each phase,
+    in a block or across them, when a step raises its own modularity by ``min_gain`` at most, so
+    other networks never affect it. Groups grow only along edges, and none spans two components.
     """
     totals = degree_totals(adjacency)
     first = _first_groups(adjacency, totals, min_gain, seed, block_edges)
-    members = Lookup(_settle_nodes(first, adjacency, totals, min_gain, seed), NODE)
-    grouped = _merge_groups(members, adjacency, totals, min_gain)
+    grouped = _refine(first, adjacency, totals, min_gain, seed)
     everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
     return name_groups(placed, "community_id", "community_size")
@@ -67,12 +64,36 @@ def _first_groups(
     adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int, block_edges: int
 ) -> DataFrame:
     """Each node's ``group`` in its block. One that stays alone there follows a random neighbour."""
-    louvain = partial(block_groups, min_gain=min_gain * _BLOCK_GAIN_SHARE, seed=seed)
+    louvain = partial(block_groups, min_gain=min_gain, seed=seed)
     grouped = solve_blocks(adjacency, totals, block_edges, louvain, "group")
     led = grouped.join(random_leaders(adjacency.edges, seed), NODE)
     return led.select(*NODE, F.coalesce("group", "leader").alias("group"))
 
 
+def _refine(
+    grouped: DataFrame, adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int
+) -> DataFrame:
+    """Each node's final ``group``. Mergers open up new moves, so both repeat while that pays."""
+    earlier = totals.table.select("network", F.lit(-1.0).alias("earlier"))
+    with iteration(adjacency.spark) as loop:
+        for _ in loop:
+            members = Lookup(_settle_nodes(grouped, adjacency, totals, min_gain, seed), NODE)
+            merged = stage(_merge_groups(members, adjacency, totals, min_gain))
+            improved = (
+                modularity(adjacency, merged.withColumnRenamed("group", "community_id"))
+                .join(merged.where("is_merged").select("network").distinct(), "network")
+                .join(earlier, "network")
+                .where(F.col("modularity") > F.col("earlier") + min_gain)
+            )
+            paying = Lookup(improved.selectExpr("network", "modularity earlier"), ["network"])
+            grouped = merged.drop("is_merged")
+            if not paying.n_rows:
+                break
+            loop.set_aside(paying.attach(grouped, "anti", stored=True))
+            grouped, earlier = paying.attach(grouped, "semi", stored=True), paying.table
+        return loop.set_aside(grouped)
+
+
 def _settle_nodes(
     first: DataFrame, adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int
 ) -> DataFrame:
@@ -98,7 +119,7 @@ def _settle_nodes(
 def _merge_groups(
     members: Lookup, adjacency: Adjacency, totals: Lookup, min_gain: float
 ) -> DataFrame:
-    """Each node's ``group`` once its network's mergers have stopped paying."""
+    """Each node's ``group`` once its network's mergers have stopped paying, and ``is_merged``."""
     links = _contract(members.attach_ends(adjacency.edges).withColumn("weight", F.lit(1)))
     fates = members.table.selectExpr("network", "group as node_id", "group").distinct()
     renamed = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("src", "dst")}
@@ -117,7 +138,7 @@ def _merge_groups(
             links = _contract(merging.withColumns(renamed))
         fates = loop.set_aside(fates.toDF("network", "group", "merged"))
     merged = Lookup(fates, ["network", "group"]).attach(members.table, stored=True)
-    return merged.selectExpr(*NODE, "merged as `group`")
+    return merged.selectExpr(*NODE, "merged as `group`", "merged != `group` as is_merged")
 
 
 def _move_nodes(members: Lookup, totals: Lookup, send: Send, seed: int) -> DataFrame:
