@@ -7,18 +7,20 @@ by its estimated cost, and a pair is verified only if it has as many matches as
 
 A large group of near copies would make a square of candidates. To find components, its members are
 first checked against one central text, and sets that are already connected never meet again. What
-remains is compared exhaustively, in tiles, so no link between components is lost.
+remains is compared exhaustively, in tiles, so no link between components is lost. The links
+inside each component are then counted by :mod:`kithlink.llm.link_tiles`.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.algorithms.components import connected_groups
 from kithlink.llm.documents import apply_verdicts, row_key, text_key, texts_of
+from kithlink.llm.link_tiles import count_partners
 from kithlink.llm.shingles import Similarity, profile_texts
 from kithlink.operators.lookup import Lookup
 from kithlink.settings import Limit, full_width
@@ -36,18 +38,24 @@ _PARTNERS_WORTH_A_ROUND = 16
 _lookup = partial(Lookup, share=1 / 4)
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     The component is named by the smallest id that links lead to, the row's own included; a null id
     names it only if there is no other. Null, empty and blank texts have no shingles and link with
     nothing. Rows that share an id are still separate documents. Shingles are compared by their
-    64-bit hashes.
+    64-bit hashes. ``count_links`` adds the ``n_links`` of :func:`link_counts`.
     """
     with temporary(docs.sparkSession) as outside:
-        members = _Join(docs, similarity).members()
+        join = _Join(docs, similarity)
+        members, columns = join.members(), ["doc_id", "n_shingles", "component_id"]
+        if count_links:
+            members = join.counted_texts().attach(members, stored=True)
+            columns.append("n_links")
         with outside():
-            return stage(members.select("doc_id", "n_shingles", "component_id"))
+            return stage(members.select(*columns))
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -81,28 +89,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``text_id`` and ``n_links``, the other rows that it links with.
 
-    ``text_id`` is the name of the row's text in :func:`similar_pairs`, and the cost is the same as
-    there. Exact copies, repeated rows among them, are counted without being paired up. Null, empty
-    and blank texts have no links.
+    ``text_id`` is the name of the row's text in :func:`similar_pairs`. Exact copies, repeated rows
+    among them, are counted without being paired up. Null, empty and blank texts have no links.
     """
     with temporary(docs.sparkSession) as outside:
         join = _Join(docs, similarity)
-        texts = stage(
-            join.rows_with_sets()
-            .groupBy("text_key", "set_id", "n_shingles")
-            .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_rows"))
-        )
-        copies = _lookup(texts.where("set_id is not null").select("set_id", "n_rows"), ["set_id"])
-        partners = (
-            copies.attach_ends(join.links())
-            .selectExpr("stack(2, src, dst_n_rows, dst, src_n_rows) as (set_id, n_rows)")
-            .groupBy("set_id")
-            .agg(F.sum("n_rows").alias("n_near"))
-        )
-        n_links = F.expr("if(n_shingles > 0, n_rows - 1, 0) + coalesce(n_near, 0)").alias("n_links")
-        counted = _lookup(partners, ["set_id"]).attach(texts, "left", stored=True)
-        by_text = _lookup(counted.select("text_key", "text_id", n_links), ["text_key"])
-        rows = by_text.attach(join.rows, stored=True)
+        rows = join.counted_texts().attach(join.rows, stored=True)
         with outside():
             return stage(rows.select("doc_id", "text_id", "n_links"))
 
@@ -145,7 +137,7 @@ class _Join:
         """Every row with its ``component_id``, and whether it is the one that is ``kept``."""
         # A text that links with no other still links its own copies.
         group = F.expr("coalesce(binary(string(group)), if(n_shingles > 0, text_key, null))")
-        rows = self._groups().attach(self.rows_with_sets(), "left")
+        rows = self._groups.attach(self.rows_with_sets(), "left")
         rows = stage(rows.withColumn("group", group))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_no")
         heads = (
@@ -165,6 +157,22 @@ class _Join:
         postings = self._postings().withColumn("group", F.col("set_id"))
         return self._verified(self._meetings(self._hopeful(postings, self._lists(postings, 0))))
 
+    def counted_texts(self) -> Lookup:
+        """The ``text_id`` and the ``n_links`` of each text. No link leaves a component."""
+        texts = stage(
+            self.rows_with_sets()
+            .groupBy("text_key", "set_id", "n_shingles")
+            .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_rows"))
+        )
+        copies = texts.where("set_id is not null").select("set_id", "n_rows")
+        placed = _lookup(self._groups.attach(copies, stored=True), ["set_id"])
+        sets = placed.attach(self._tokens.table, stored=True)
+        partners = count_partners(sets, self.percent, TILE_SETS.of(self.spark))
+        n_links = F.expr("if(n_shingles > 0, n_rows - 1, 0) + coalesce(n_near, 0)").alias("n_links")
+        counted = _lookup(partners, ["set_id"]).attach(texts, "left", stored=True)
+        return _lookup(counted.select("text_key", "text_id", n_links), ["text_key"])
+
+    @cached_property
     def _groups(self) -> Lookup:
         """The ``group`` of each set: the same for all sets that links connect."""
         groups, step, earlier_pairs, bar = None, 0, float("inf"), _PARTNERS_WORTH_A_ROUND

@@ -63,8 +63,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component, where texts link if they share 90% of their 3-word shingles."""
-    return similar_groups(read_table(spark, data_dir, "documents"), Similarity(3, 90))
+    """Each document's component and number of links: texts that share 90% of 3-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_groups(docs, Similarity(3, 90), count_links=True)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

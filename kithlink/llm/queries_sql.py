@@ -66,8 +66,12 @@ with recursive texts as (
     select doc_id, doc_id as other from documents
     union
     select reached.doc_id, links.other from reached join links on reached.other = links.doc_id
+), counted as (
+    select doc_id, count(*) as n_links from links where doc_id != other group by doc_id
 )
-select doc_id, coalesce(any_value(n), 0) as n_shingles, min(other) as component_id
+select doc_id, coalesce(any_value(n), 0) as n_shingles, min(other) as component_id,
+    coalesce(any_value(n_links), 0) as n_links
 from reached left join (select distinct doc_id, n from sized) using (doc_id)
+    left join counted using (doc_id)
 group by doc_id
 """
