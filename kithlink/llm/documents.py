@@ -9,6 +9,8 @@ from kithlink.operators.lookup import Lookup
 
 # A model holds something for each label, so their number must be bounded.
 MAX_LABELS = 1000
+# Even a tiny sample is picked from about this many texts, so that chance does not leave it short.
+_LEAST_DRAWN = 200
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -81,15 +83,18 @@ def sample_by_label(examples: DataFrame, counts: dict, n_rows: int, n_bytes: int
     """For each label, at most ``n_rows`` different texts of at most ``n_bytes`` together.
 
     Texts are ranked by their hash, so the sample does not depend on the partitioning and a text
-    with many copies is in it once at most. Only about twice the sample is ever shuffled. Each row
-    has its ``rank`` within its label, from 1.
+    with many copies is in it once at most. Only about twice the sample is ever shuffled: a label
+    with more rows than that in ``counts`` is first thinned by its number of different texts, which
+    copies do not affect. Each row has its ``rank`` within its label, from 1.
     """
-    draw = F.xxhash64("text")
-    wanted = F.lit(False)
-    if counts:
-        rates = [F.lit(x) for label, n in counts.items() for x in (label, 2.0 * n_rows / n)]
-        wanted = draw / 2.0**64 + 0.5 <= F.create_map(*rates)[F.col("label")]
-    candidates = examples.where(wanted & (F.octet_length("text") <= n_bytes))
+    draw, n_drawn = F.xxhash64("text"), max(2 * n_rows, _LEAST_DRAWN)
+    candidates = examples.where(
+        F.col("label").isin(list(counts)) & (F.octet_length("text") <= n_bytes)
+    )
+    if max(counts.values(), default=0) > n_drawn:
+        n_texts = dict(candidates.groupBy("label").agg(F.approx_count_distinct(draw)).collect())
+        rates = [F.lit(x) for label in counts for x in (label, n_drawn / n_texts.get(label, 1))]
+        candidates = candidates.where(draw / 2.0**64 + 0.5 <= F.create_map(*rates)[F.col("label")])
     so_far = Window.partitionBy("label").orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     return (
         candidates.select("label", F.make_valid_utf8("text").alias("text"))

@@ -67,6 +67,20 @@ def test_a_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     assert [sum(row[0] == label for row in set(samples[0])) for label in (0, 1)] == [20, 5]
 
 
+def test_a_hot_group_of_copies_takes_no_text_from_a_rare_language(spark):
+    rows = [(prose(i, 8, lang), lang) for lang, n in (("en", 900), ("de", 300)) for i in range(n)]
+    docs = spark.createDataFrame(rows, LABELLED)
+    crowded = docs.union(spark.range(200_000).select(*map(F.lit, rows[-1])))
+
+    def sample(texts):
+        examples = texts.toDF("text", "label")
+        return sample_by_label(examples, label_counts(examples), 20, 5000)
+
+    assert bag(sample(crowded).groupBy("label").count()) == bag([("de", 20), ("en", 20)])
+    assert bag(sample(crowded)) == bag(sample(docs))
+    assert fit_languages(crowded, n_landmarks=8, rows_per_language=20).languages == ("de", "en")
+
+
 def test_repeated_labels_count_once_and_conflicting_ones_not_at_all(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "e")], DOCUMENTS)
     marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (3, None), (4, None), (None, 1)]
