@@ -50,9 +50,19 @@ def rank_within(
 
 
 def total_before(
-    rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    value: str,
+    name: str,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Add the sum of ``value`` over the rows that come earlier in the same group."""
+    """Add the sum of ``value`` over the rows that come earlier in the same group.
+
+    ``at_most`` bounds the groups' rows, as in :func:`rank_within`.
+    """
+    if at_most is not None and at_most <= ROWS_PER_TASK.of(rows.sparkSession):
+        return rows.withColumn(name, _sum_before(value, Window.partitionBy(*group).orderBy(*order)))
     pieces = stage(
         rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
     )
