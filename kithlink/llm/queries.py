@@ -19,17 +19,21 @@ from kithlink.llm.jaccard_join import similar_groups
 from kithlink.llm.language import fit_languages
 from kithlink.llm.pieces import PieceModel
 from kithlink.llm.quality import fit_quality
+from kithlink.llm.sharding import assign_shards, shard_of
 from kithlink.llm.shingles import Similarity
 from kithlink.llm.toxicity import fit_lexicon
 from kithlink.sources.tables import table_path
-from kithlink.staging import scratch_path, temporary
+from kithlink.staging import scratch_path, stage, temporary
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
+# What a stored document takes beside its text.
+RECORD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +122,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = fit_quality(labelled_texts(docs, labels, "quality")).score(F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, by its id alone, and its shard once one more is appended."""
+    text = F.coalesce("text", F.lit(""))
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + RECORD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return assign_shards(stage(records), n_shards).select(
+        *("row.*", F.lit("key").alias("law"), "shard", "slot"),
+        shard_of("row.doc_id", n_shards + 1).alias("grown_shard"),
+    )
