@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class UnreachableStorage(OSError):
+    """The session's settings do not lead to a path's storage, or do not let it in."""
+
+
+def storage_settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration that Spark's own readers use: the application's and the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself where Spark expects a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -20,14 +32,21 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The final slash keeps the root of a bucket from being taken for a relative path.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.uri}/" if uri else "")
+        with self._reaching():
+            self._fs = self._path.getFileSystem(storage_settings(spark))
+
+    @property
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        with self._reaching():
+            return self._fs.exists(self._path)
 
     def require(self, what: str) -> Location:
         if not self.exists():
@@ -38,6 +57,10 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def encoded(self) -> str:
+        """The same as a strict URI, with percent escapes."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
         return self
@@ -68,11 +91,14 @@ class Location:
         return self.read_bytes().decode()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -82,6 +108,15 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"Another writer has created {target.uri}")
 
+    @contextmanager
+    def _reaching(self) -> Iterator[None]:
+        try:
+            yield
+        except Py4JJavaError as failure:
+            reason = failure.java_exception.toString()
+            message = f"The session's storage settings do not reach {self.uri}: {reason}"
+            raise UnreachableStorage(message) from None
+
     def _matches(self, pattern: str) -> Sequence:
         glob = Location(self.spark, f"{escape_glob(self.uri)}/{pattern}")
         return self._fs.globStatus(glob._path) or []

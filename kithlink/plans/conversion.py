@@ -84,7 +84,7 @@ def convert_to_csv(files: DataFrame, output: str, limit: int | None = None) -> G
     """Write a node CSV and an edge CSV for each network that has edges, and list the others."""
     corpus, tables = _decode(files, limit), Output(files.sparkSession, output)
     graph = corpus.graph()
-    empty = Lookup(corpus.networks().where("n_edges = 0"), ["network"])
+    empty = Lookup(corpus.networks().where("n_cells = 0"), ["network"])
     with tables.replacing() as draft:
         draft.replace(UNSOUND_FILES, corpus.quarantine())
         draft.replace(EMPTY_GRAPHS, empty.table)
@@ -120,7 +120,8 @@ def export_graph_files(graph: Graph, output: str) -> DataFrame:
     tables = Output(edges.sparkSession, output)
     with tables.replacing() as draft:
         renumbered = Graph(graph.nodes, edges)
-        draft.save(GRAPH_FILES, partial(write_graph_files, renumbered, graph_size(graph)))
+        sizes = graph_size(graph).withColumnRenamed("n_edges", "n_cells")
+        draft.save(GRAPH_FILES, partial(write_graph_files, renumbered, sizes))
     return read_graph_lines(tables.spark, tables.path(GRAPH_FILES))
 
 

@@ -10,18 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.operators.ordering import rank_within
-from kithlink.operators.sampling import LINK_COLUMNS, Sampling
+from kithlink.operators.sampling import Sampling
 from kithlink.plans.conversion import UNSOUND_FILES
 from kithlink.plans.datasets import TOO_DENSE, sampler_of
-from kithlink.sources import graph_files
+from kithlink.sources import graph_files, training_sets
 from kithlink.sources.corpus import DecodedCorpus
-from kithlink.sources.graph_files import NET, NODELIST, GraphFiles, file_stem
+from kithlink.sources.graph_files import NET, NODELIST, GraphFiles
 from kithlink.sources.output import Output
-from kithlink.sources.run_logs import write_run_log
-from kithlink.sources.text_files import list_files, read_lines, write_lines
-from kithlink.staging import stage_measured
+from kithlink.sources.run_logs import LOG_FILE, write_log_file
 
-GRAPHS, TRAINING_SETS = "data", "output"
+GRAPHS = "data"
 
 
 def publish_network_folders(
@@ -37,8 +35,7 @@ def publish_network_folders(
     sizes and counts of what lies there.
     """
     tables = Output(files.sparkSession, root)
-    if existing := (tables.root / TRAINING_SETS).last_name("*"):
-        raise FileExistsError(f"A training set exists already: {root}/{TRAINING_SETS}/{existing}")
+    training_sets.require_none(tables)
     corpus = DecodedCorpus(files)
     with tables.replacing() as draft:
         draft.replace(UNSOUND_FILES, corpus.quarantine())
@@ -50,41 +47,22 @@ def publish_network_folders(
     sampler = sampler_of(GraphFiles(*graph_files.read_by_kind(written)), sampling)
     with tables.replacing() as draft:
         draft.replace(TOO_DENSE, sampler.too_dense())
-        draft.save(TRAINING_SETS, partial(_write_training_sets, sampler.link_dataset()))
+        draft.save(training_sets.FOLDER, partial(training_sets.write, sampler.link_dataset()))
     timed = corpus.networks().withColumn("time_ms", F.lit(round(1000.0 * (clock() - started), 3)))
-    write_run_log(rank_within(timed, [], ["network"], "idx", start=0), root)
-    return _describe(written, list_files(tables.spark, tables.path(TRAINING_SETS)))
-
-
-def _write_training_sets(links: DataFrame, folder: str) -> None:
-    order, columns = ["from_id", "to_id"], LINK_COLUMNS[1:]
-    lines = links.select("network", *order, F.concat_ws(",", *columns).alias("line_text"))
-    lines, size = stage_measured(lines, n=F.count("*"))
-    headers = lines.selectExpr("network", "null", "null", f"'{','.join(columns)}'").distinct()
-    path = F.concat(file_stem(F.col("network")), F.lit("/part-00000.csv"))
-    write_lines(lines.union(headers), folder, ["network"], path, order, size["n"])
+    with tables.replacing() as draft:
+        draft.save(LOG_FILE, partial(write_log_file, rank_within(timed, [], ["network"], "idx", 0)))
+    return _describe(written, tables)
 
 
-def _describe(graphs: DataFrame, training_sets: DataFrame) -> DataFrame:
+def _describe(graphs: DataFrame, tables: Output) -> DataFrame:
     def n_bytes(kind: str) -> Column:
         return F.max(F.when(F.col("file_kind") == kind, F.col("n_bytes"))).alias(f"{kind}_bytes")
 
-    def n_rows(label: str) -> Column:
-        return F.count_if(F.col("line_text").endswith(f",{label}")).alias(f"n_{label}")
-
     def path(kind: str) -> Column:
         return F.format_string(f"{GRAPHS}/%1$s/%1$s.{kind}", "stem").alias(f"{kind}_path")
 
-    parts = training_sets.withColumn("stem", F.regexp_extract("file_path", "([^/]+)/[^/]+$", 1))
-    counts = read_lines(parts, "stem").groupBy("stem").agg(n_rows("true"), n_rows("false"))
-    counts = counts.withColumn("links_path", F.concat(F.lit(f"{TRAINING_SETS}/"), "stem"))
-    return (
-        graphs.groupBy("network", file_stem(F.col("network")).alias("stem"))
-        .agg(n_bytes(NET), n_bytes(NODELIST))
-        .join(counts, "stem", "left")
-        .fillna(0, ["n_true", "n_false"])
-        .select(
-            *("network", path(NET), path(NODELIST), "links_path"),
-            *("net_bytes", "nodelist_bytes", "n_true", "n_false"),
-        )
+    sizes = graphs.groupBy("network").agg(n_bytes(NET), n_bytes(NODELIST))
+    return training_sets.with_counts(sizes, tables).select(
+        *("network", path(NET), path(NODELIST), "links_path"),
+        *("net_bytes", "nodelist_bytes", "n_true", "n_false"),
     )

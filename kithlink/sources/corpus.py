@@ -1,17 +1,16 @@
 """A corpus of MAT files, one per network: listing, checking and decoding it into tables.
 
 A corpus is a DataFrame of ``file_path`` and ``n_bytes``, with the ``content`` too if it is a packed
-table. Only network files are ever opened. Each is decoded by one task and leaves it in chunks, so
-later steps are split by rows.
+table. Only network files are ever opened. Each streams through one task, as its compression
+demands, range by range. It leaves that task in chunks, so later steps are split by rows.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,15 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kithlink.filesystem import Location, escape_glob
 from kithlink.functions.text import network_name
-from kithlink.operators.graph import Graph, matrix_to_edges
+from kithlink.operators.graph import Graph, low_and_high, matrix_to_edges
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import ATTRIBUTES, INPUT_TABLES, NODE
-from kithlink.settings import Limit
 from kithlink.sources import matfile
-from kithlink.sources.text_files import list_files
 from kithlink.staging import stage
-from kithlink.task_files import open_file
+from kithlink.storage.contents import read_ranges
+from kithlink.storage.listing import list_files
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(matfile)
@@ -39,28 +37,20 @@ NETWORK_SUFFIX = ".mat"
 SCHOOL_INDEX = "schools.mat"
 # How many networks a full corpus has.
 NETWORK_LIMIT = 100
-# One task holds a whole file, so a larger one is quarantined unread. The format allows 2 GiB for
-# each of its two variables.
-MAT_FILE_BYTES = Limit("spark.kithlink.matFileBytes", 4 << 30)
 
-_BYTES_PER_TASK = 32 << 20
-_CHUNK_ROWS = 16_384
+_CELL_FIELDS = {"row_idx": pa.int64(), "col_idx": pa.int64(), "weight": pa.float64()}
+_NODE_FIELDS = {"node_id": pa.int64(), **dict.fromkeys(ATTRIBUTES, pa.float64())}
+_VERDICT = ["status", "reason", *matfile.Summary._fields]
+# A record is a file's verdict, which belongs to no variable, or has fields of one chunk.
+_CHUNK = ["file_path", "variable", "chunk_no"]
 _RECORD = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("kind", pa.string()),
-        ("status", pa.string()),
-        ("reason", pa.string()),
-        ("n_nodes", pa.int64()),
-        ("n_edges", pa.int64()),
-        ("first_node", pa.int64()),
-        ("last_node", pa.int64()),
-        *[(name, pa.list_(pa.float64())) for name in ATTRIBUTES],
-        ("row_idx", pa.list_(pa.int64())),
-        ("col_idx", pa.list_(pa.int64())),
-        ("weight", pa.list_(pa.float64())),
-    ]
+    {
+        **dict.fromkeys(["file_path", "status", "reason"], pa.string()),
+        **dict.fromkeys(["variable", "chunk_no", *matfile.Summary._fields], pa.int64()),
+        **{name: pa.list_(kind) for name, kind in (_CELL_FIELDS | _NODE_FIELDS).items()},
+    }
 )
+_VALUES_PER_BATCH = 1 << 18
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -103,22 +93,30 @@ def limit_networks(files: DataFrame, limit: int) -> DataFrame:
 
 def validate_mat_files(files: DataFrame) -> DataFrame:
     """Every object's ``status`` and ``reason``, and the size of each sound file's graph."""
-    verdicts = _mark_superseded(stage(_decode(files, with_data=False)))
     skipped = files.where(~is_network_file()).select("file_path", F.lit("skipped").alias("status"))
-    return verdicts.unionByName(skipped, allowMissingColumns=True)
+    return DecodedCorpus(files).verdicts().unionByName(skipped, allowMissingColumns=True)
 
 
 class DecodedCorpus:
     """The tables of a corpus, decoded once. Of a network's sound files the greatest path counts."""
 
     def __init__(self, files: DataFrame):
-        self._records = stage(_decode(files, with_data=True))
+        self._records = stage(_decode(files))
         self._files = Lookup(_mark_superseded(self._records), ["file_path"])
 
     def networks(self) -> DataFrame:
-        """Each network's ``file_path``, ``n_nodes`` and ``n_edges``."""
+        """Each network's ``file_path``, ``n_nodes`` and the ``n_cells`` that its matrix stores."""
         current = self._files.table.where("status = 'ok'")
-        return current.select("network", "file_path", "n_nodes", "n_edges")
+        return current.select("network", "file_path", "n_nodes", "n_cells")
+
+    def verdicts(self) -> DataFrame:
+        """Every network file's ``status`` and ``reason``, or its ``n_nodes`` and ``n_edges``."""
+        ends = self._cells("reason is null").withColumns(low_and_high("row_idx", "col_idx"))
+        counts = ends.select("file_path", "src", "dst").distinct().groupBy("file_path").count()
+        return self._files.table.join(counts, "file_path", "left").selectExpr(
+            *("file_path", "network", "status", "reason", "n_nodes"),
+            "if(reason is null, coalesce(count, 0), null) as n_edges",
+        )
 
     def quarantine(self) -> DataFrame:
         """The unsound files, with their ``status`` and ``reason``."""
@@ -127,38 +125,39 @@ class DecodedCorpus:
 
     def entries(self) -> DataFrame:
         """The stored cells of the adjacency matrices, as they are."""
-        cells = F.inline(F.arrays_zip("row_idx", "col_idx", "weight"))
-        return self._chunks("cells").select("network", cells)
+        return self._cells("status = 'ok'").select("network", *_CELL_FIELDS)
 
     def attribute_rows(self) -> DataFrame:
         """The nodes that have a row in their file's attribute matrix."""
-        return self._nodes_up_to(F.col("first_node") + F.size(ATTRIBUTES[0]) - 1)
+        return _with_integers(self._nodes().where(F.col(ATTRIBUTES[0]).isNotNull()))
 
     def graph(self) -> Graph:
         """The numbered graph: a node per matrix row, with null attributes if it has none."""
-        nodes = self._nodes_up_to(F.col("last_node")).withColumn("position", F.col("node_id"))
+        nodes = _with_integers(self._nodes()).withColumn("position", F.col("node_id"))
         return Graph(nodes, matrix_to_edges(self.entries()))
 
-    def _chunks(self, kind: str) -> DataFrame:
-        chunks = self._records.where(F.col("kind") == kind)
-        chunks = chunks.drop("status", "reason", "n_nodes", "n_edges")
-        return self._files.attach(chunks).where("status = 'ok'")
-
-    def _nodes_up_to(self, last: Column) -> DataFrame:
-        ids = F.sequence("first_node", last).alias("node_id")
-        return (
-            self._chunks("nodes")
-            .where(last >= F.col("first_node"))
-            .select("network", F.inline(F.arrays_zip(ids, *ATTRIBUTES)))
-            .select(*NODE, *[F.col(name).try_cast("int").alias(name) for name in ATTRIBUTES])
-        )
+    def _cells(self, of_files: str) -> DataFrame:
+        chosen = f"{of_files} and variable = cell_variable"
+        return self._rows(_CELL_FIELDS, "col_idx", chosen).where("col_idx is not null")
+
+    def _nodes(self) -> DataFrame:
+        return self._rows(_NODE_FIELDS, "node_id", "status = 'ok' and variable = node_variable")
+
+    def _rows(self, fields: Iterable[str], required: str, chosen: str) -> DataFrame:
+        """The chosen chunks' fields side by side, with nulls where one is shorter than another."""
+        arrays = [F.coalesce(name, F.array()).alias(name) for name in fields]
+        chunks = self._records.where(F.col(required).isNotNull()).select(*_CHUNK, *arrays)
+        rows = F.inline(F.arrays_zip(*fields))
+        return self._files.attach(chunks).where(chosen).select("file_path", "network", rows)
+
+
+def _with_integers(nodes: DataFrame) -> DataFrame:
+    return nodes.select(*NODE, *[F.col(name).try_cast("int").alias(name) for name in ATTRIBUTES])
 
 
 def _mark_superseded(records: DataFrame) -> DataFrame:
     network = network_name("file_path").alias("network")
-    verdicts = records.where("kind = 'verdict'").select(
-        "file_path", network, "status", "reason", "n_nodes", "n_edges"
-    )
+    verdicts = records.where("variable is null").select("file_path", network, *_VERDICT)
     newest = (
         verdicts.where("status = 'ok'")
         .groupBy("network")
@@ -170,60 +169,45 @@ def _mark_superseded(records: DataFrame) -> DataFrame:
     return verdicts.join(newest, "file_path", "left").withColumn("status", status).drop("is_newest")
 
 
-def _decode(files: DataFrame, with_data: bool) -> DataFrame:
-    spark, limit = files.sparkSession, MAT_FILE_BYTES.of(files.sparkSession)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_values = [], 0
-        for batch in batches:
-            for i, path in enumerate(batch["file_path"].to_pylist()):
-                (file,) = batch[i : i + 1].to_pylist()
-                for record, size in _file_records(file, limit, with_data):
-                    pending.append({"file_path": path, **record})
-                    n_values += size
-                    if n_values >= 16 * _CHUNK_ROWS:
-                        yield pa.RecordBatch.from_pylist(pending, _RECORD)
-                        pending, n_values = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _RECORD)
-
+def _decode(files: DataFrame) -> DataFrame:
+    """A record per verdict and chunk. Joining a chunk's fields also spreads out a large file."""
     files = files.where(is_network_file())
     if "content" in files.columns:
-        files = files.select("file_path", "content")
+        ranges = files.selectExpr("file_path", "0L as start", "coalesce(content, X'') as content")
     else:
-        n_tasks = math.ceil((files.agg(F.sum("n_bytes")).first()[0] or 0) / _BYTES_PER_TASK)
-        files = files.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
-    return files.mapInArrow(decode_batches, from_arrow_schema(_RECORD))
+        ranges = read_ranges(files)
+    fields = [F.first(name, True).alias(name) for name in _RECORD.names if name not in _CHUNK]
+    records = ranges.mapInArrow(_decode_ranges, from_arrow_schema(_RECORD))
+    return records.repartition(*_CHUNK).groupBy(*_CHUNK).agg(*fields)
 
 
-def _content(file: dict, limit: int) -> bytes | None:
-    if file.get("n_bytes", len(file.get("content") or b"")) > limit:
-        raise matfile.UnsoundFile("unreadable", f"larger than {limit} bytes")
-    if "content" in file:
-        return file["content"]
-    with open_file(file["file_path"]) as stream:
-        return stream.read()
-
-
-def _file_records(file: dict, limit: int, with_data: bool) -> Iterator[tuple[dict, int]]:
-    """A file's verdict and then its chunks of cells and of nodes, each with its number of rows."""
+def _decode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered_ranges() -> Iterator[tuple[int, str, pa.Buffer]]:
+        file_no = 0
+        for batch in batches:
+            for path, start, content in zip(*batch.columns):
+                file_no += start.as_py() == 0
+                yield file_no, path.as_py(), content.as_buffer()
+
+    pending, n_values = [], 0
+    for (_, path), ranges in groupby(numbered_ranges(), lambda found: found[:2]):
+        for record, size in _file_records(content for _, _, content in ranges):
+            pending.append({"file_path": path, **record})
+            n_values += size
+            if n_values >= _VALUES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pending, _RECORD)
+                pending, n_values = [], 0
+    yield pa.RecordBatch.from_pylist(pending, _RECORD)
+
+
+def _file_records(blocks: Iterable[bytes]) -> Iterator[tuple[dict, int]]:
+    """A file's chunks and then its verdict, each with its number of values."""
     try:
-        matrix, attributes = matfile.decode_network(_content(file, limit), len(ATTRIBUTES))
+        for part in matfile.decode_network(blocks, ATTRIBUTES):
+            if isinstance(part, matfile.Summary):
+                yield {"status": "ok", **part._asdict()}, 1
+            else:
+                key = {"variable": part.variable, "chunk_no": part.number}
+                yield {**key, part.field: part.values}, len(part.values)
     except matfile.UnsoundFile as fault:
-        yield {"kind": "verdict", "status": fault.status, "reason": str(fault)}, 1
-        return
-    n_nodes, n_edges = matrix.shape[0], matrix.count_unordered_cells()
-    yield {"kind": "verdict", "status": "ok", "n_nodes": n_nodes, "n_edges": n_edges}, 1
-    if not with_data:
-        return
-    for first in range(0, len(matrix.rows), _CHUNK_ROWS):
-        cells = slice(first, first + _CHUNK_ROWS)
-        chunk = {
-            "row_idx": matrix.rows[cells].astype(np.int64),
-            "col_idx": matrix.columns[cells].astype(np.int64),
-            "weight": matrix.values[cells].astype(np.float64),
-        }
-        yield {"kind": "cells", **chunk}, len(chunk["weight"])
-    for first in range(0, n_nodes, _CHUNK_ROWS):
-        end = min(first + _CHUNK_ROWS, n_nodes)
-        chunk = dict(zip(ATTRIBUTES, attributes[first:end].T.astype(np.float64, order="C")))
-        yield {"kind": "nodes", "first_node": first, "last_node": end - 1, **chunk}, end - first
+        yield {"status": fault.status, "reason": str(fault)}, 1

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +33,9 @@ _OPTIONS = {
     },
 }
 
+# Each task puts its own files in place. By default the driver would, one folder after another.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,7 +70,7 @@ class Table:
         rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(is_long))
         renamed = rows.withColumn(owner, self._folder_value()) if size["n_long"] else rows
         files = self._deal_into_files(renamed, size["n_rows"])
-        files.write.options(**options).partitionBy(owner).save(folder, self.format)
+        files.write.options(**options, **_TASKS_COMMIT).partitionBy(owner).save(folder, self.format)
         if size["n_long"]:
             names = rows.where(is_long).select(F.col(owner).alias("_name")).distinct()
             names.write.parquet(f"{folder}/{LONG_NAMES}")
@@ -81,11 +83,16 @@ class Table:
             rows = names.attach(rows, "left").withColumn(owner, F.coalesce("_name", owner))
         return rows.select(*self.columns)
 
-    def folders_of(self, owners: DataFrame) -> list[str]:
-        """The sub-folders that hold the rows of some values of ``folder_per``."""
-        names = (row[0] for row in owners.select(self._folder_value()).distinct().collect())
-        escaped = (re.sub(_ESCAPED, lambda c: f"%{ord(c[0]):02X}", name) for name in names)
-        return [f"{self.folder_per}={name or NO_NAME}" for name in escaped]
+    def folders_of(self, owners: DataFrame) -> DataFrame:
+        """The sub-folder, as ``part``, that holds the rows of each given value of ``folder_per``."""
+
+        def escaped(letter: Column) -> Column:
+            code = F.format_string("%%%02X", F.ascii(letter))
+            return F.when(letter.rlike(_ESCAPED), code).otherwise(letter)
+
+        name = F.array_join(F.transform(F.split(self._folder_value(), ""), escaped), "")
+        value = F.coalesce(F.nullif(name, F.lit("")), F.lit(NO_NAME))
+        return owners.select(F.concat(F.lit(f"{self.folder_per}="), value).alias("part")).distinct()
 
     def scan(
         self, spark: SparkSession, base: str, folders: Sequence[str], schema: str

@@ -1,18 +1,24 @@
-"""Decodes one network's MATLAB Level 5 file. This runs inside Spark tasks.
+"""Decodes one network's MATLAB Level 5 file as a stream. This runs inside Spark tasks.
 
 Only what a network file needs is read: the sparse matrix ``A`` and the dense matrix ``local_info``
-of a little-endian file, plain or compressed.
+of a little-endian file, plain or compressed. The format stores all row numbers of a matrix, then all
+columns, then all values. They are passed on in that order, in numbered chunks for Spark to bring
+together, so that memory does not grow with the file.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+CHUNK_ROWS = 16_384
+_BLOCK_BYTES = 1 << 16
+
 # Sizes, data types and array classes of the MAT-file format.
 _HEADER_BYTES = 128
 _HEADER_END = b"\x00\x01IM"
@@ -32,7 +38,9 @@ _NUMBER_TYPES = {
 _SPARSE_CLASS = 5
 _NUMERIC_CLASSES = range(6, 16)
 _COMPLEX_FLAG = 0x0800
-_MAX_VARIABLE_BYTES = 2**31 + 8
+# The flags, the shape and the name of a variable are all far shorter than this.
+_MAX_HEAD_BYTES = 1 << 16
+_ADJACENCY, _ATTRIBUTES = b"A", b"local_info"
 
 
 class UnsoundFile(Exception):
@@ -43,116 +51,254 @@ class UnsoundFile(Exception):
         self.status = status
 
 
-class SparseMatrix(NamedTuple):
-    """The arrays keep narrow types, and are views of the file's bytes where they can be."""
+class Chunk(NamedTuple):
+    """The values of one field from row ``number * CHUNK_ROWS`` on, in a file's nth ``variable``."""
 
-    shape: tuple[int, ...]
-    rows: np.ndarray
-    columns: np.ndarray
+    variable: int
+    number: int
+    field: str
     values: np.ndarray
 
-    def count_unordered_cells(self) -> int:
-        pairs = np.minimum(self.rows, self.columns, dtype=np.int64)
-        pairs *= self.shape[0]
-        pairs += np.maximum(self.rows, self.columns)
-        pairs.sort()
-        return len(pairs) - np.count_nonzero(pairs[1:] == pairs[:-1])
 
+class Summary(NamedTuple):
+    """A sound file's size, and the numbers of the two variables that count."""
+
+    n_nodes: int
+    n_cells: int
+    cell_variable: int
+    node_variable: int
+
+
+def decode_network(blocks: Iterable[bytes], fields: Sequence[str]) -> Iterator[Chunk | Summary]:
+    """The chunks in a file's consecutive blocks of bytes, and at the very end its summary.
 
-def decode_network(content: bytes | None, width: int) -> tuple[SparseMatrix, np.ndarray]:
-    """A file's adjacency matrix and its attribute matrix of ``width`` columns."""
-    data = memoryview(content or b"").cast("B")
-    if data[_HEADER_BYTES - len(_HEADER_END) : _HEADER_BYTES] != _HEADER_END:
-        raise UnsoundFile("unreadable", "no little-endian Level 5 header" if data else "no content")
+    The adjacency matrix has the fields ``row_idx``, ``col_idx`` and ``weight``, the first of which
+    may run on beyond its cells. The attribute matrix has the given ``fields``, and ``node_id`` for
+    every node. :class:`UnsoundFile` may be raised at any point, and then no chunk counts.
+    """
+    data, found = _Stream(blocks), {}
+    header = b"".join(data.up_to(_HEADER_BYTES))
+    if header[_HEADER_BYTES - len(_HEADER_END) :] != _HEADER_END:
+        reason = "no little-endian Level 5 header" if header else "no content"
+        raise UnsoundFile("unreadable", reason)
     try:
-        variables = dict(_variables(data[_HEADER_BYTES:]))
+        for number, matrix in enumerate(_matrices(data)):
+            if variable := (yield from _variable(number, matrix, fields)):
+                found[variable.name] = variable
     except (ValueError, struct.error, zlib.error) as damage:
         raise UnsoundFile("unreadable", f"cut or damaged: {damage}") from damage
 
-    adjacency, attributes = variables.get(b"A"), variables.get(b"local_info")
-    if not isinstance(adjacency, SparseMatrix):
+    adjacency, attributes = found.get(_ADJACENCY), found.get(_ATTRIBUTES)
+    if not adjacency or adjacency.n_cells is None:
         raise UnsoundFile("missing_variable", "no sparse matrix A")
-    if not isinstance(attributes, np.ndarray):
+    if not attributes or attributes.n_cells is not None:
         raise UnsoundFile("missing_variable", "no dense numeric matrix local_info")
     n_nodes = adjacency.shape[0]
     if adjacency.shape != (n_nodes, n_nodes):
         raise UnsoundFile("bad_shape", f"A has shape {adjacency.shape}")
-    if attributes.shape[1:] != (width,) or len(attributes) > n_nodes:
+    if attributes.shape[1:] != (len(fields),) or attributes.shape[0] > n_nodes:
         reason = f"local_info has shape {attributes.shape} for {n_nodes} nodes"
         raise UnsoundFile("bad_shape", reason)
-    return adjacency, attributes
+    for number, ids in enumerate(_counting(0, n_nodes)):
+        yield Chunk(attributes.number, number, "node_id", ids)
+    yield Summary(n_nodes, adjacency.n_cells, adjacency.number, attributes.number)
+
+
+class _Stream:
+    """Bytes that arrive in blocks of any size, to be taken in other amounts."""
+
+    def __init__(self, blocks: Iterable[bytes]):
+        self._blocks, self._ahead = filter(len, blocks), memoryview(b"")
+
+    def has_more(self) -> bool:
+        self._ahead = self._ahead or memoryview(next(self._blocks, b""))
+        return bool(self._ahead)
+
+    def up_to(self, n_bytes: float) -> Iterator[memoryview]:
+        while n_bytes and self.has_more():
+            block = self._ahead[: min(n_bytes, _BLOCK_BYTES)]
+            self._ahead, n_bytes = self._ahead[len(block) :], n_bytes - len(block)
+            yield block
+
+    def exactly(self, n_bytes: int) -> Iterator[memoryview]:
+        for block in self.up_to(n_bytes):
+            n_bytes -= len(block)
+            yield block
+        if n_bytes:
+            raise ValueError("an element runs past the end of its data")
+
+    def read(self, n_bytes: int) -> bytes:
+        return b"".join(self.exactly(n_bytes))
+
+    def skip(self, n_bytes: float = math.inf) -> None:
+        for _ in self.up_to(n_bytes):
+            pass
+
+
+class _Element(NamedTuple):
+    kind: int
+    size: int
+    payload: _Stream
+
+    def count(self) -> int:
+        if self.kind not in _NUMBER_TYPES or self.size % self._type().itemsize:
+            raise ValueError(f"an element of type {self.kind} stands in place of numbers")
+        return self.size // self._type().itemsize
+
+    def numbers(self, count: int) -> Iterator[np.ndarray]:
+        """The next ``count`` numbers, in chunks."""
+        for first in range(0, count, CHUNK_ROWS):
+            n_bytes = min(CHUNK_ROWS, count - first) * self._type().itemsize
+            yield np.frombuffer(self.payload.read(n_bytes), self._type())
 
+    def indexes(self) -> Iterator[np.ndarray]:
+        for chunk in self.numbers(self.count()):
+            if chunk.dtype.kind == "f" or ((wide := chunk.astype(np.int64)) < 0).any():
+                raise ValueError("sizes and indexes must be natural numbers")
+            yield wide
 
-def _elements(data: memoryview) -> Iterator[tuple[int, memoryview]]:
-    """The type and payload of each data element in turn."""
-    at = 0
-    while at < len(data):
-        kind, size = struct.unpack_from("<II", data, at)
+    def _type(self) -> np.dtype:
+        return np.dtype(_NUMBER_TYPES[self.kind])
+
+
+class _Variable(NamedTuple):
+    """A real, numeric variable. A dense one has no ``n_cells``."""
+
+    number: int
+    name: bytes
+    shape: tuple[int, ...]
+    n_cells: int | None
+
+
+def _elements(data: _Stream) -> Iterator[_Element]:
+    """Each data element in turn. What the caller leaves unread of one is passed over."""
+    while data.has_more():
+        tag = data.read(8)
+        kind, size = struct.unpack("<II", tag)
         if kind >> 16:
             # The small form packs type, size and up to four bytes of data into eight bytes.
-            kind, size, start, end = kind & 0xFFFF, kind >> 16, at + 4, at + 8
-        else:
-            start = at + 8
-            end = start + size + (0 if kind == _COMPRESSED else -size % 8)
-        if start + size > min(end, len(data)):
-            raise ValueError("an element runs past the end of its data")
-        yield kind, data[start : start + size]
-        at = end
-
-
-def _variables(data: memoryview) -> Iterator[tuple[bytes, SparseMatrix | np.ndarray]]:
-    """The name and value of each real sparse or numeric variable."""
-    for kind, payload in _elements(data):
-        if kind == _COMPRESSED:
-            inflater = zlib.decompressobj()
-            inflated = inflater.decompress(payload, _MAX_VARIABLE_BYTES)
-            if not inflater.eof:
-                raise ValueError("a compressed variable does not end")
-            ((kind, payload),) = _elements(memoryview(inflated))
-        if kind != _MATRIX:
-            raise ValueError(f"an element of type {kind} stands in place of a variable")
-        if not payload:
+            yield _Element(kind & 0xFFFF, kind >> 16, _Stream([_Stream([tag[4:]]).read(kind >> 16)]))
             continue
-        (_, flag_bytes), *parts = _elements(payload)
-        (flags,) = struct.unpack_from("<I", flag_bytes)
-        array_class = flags & 0xFF
-        if array_class in (_SPARSE_CLASS, *_NUMERIC_CLASSES) and not flags & _COMPLEX_FLAG:
-            dimensions, (_, name), *arrays = parts
-            shape = tuple(_indexes(dimensions).tolist())
-            build = _sparse if array_class == _SPARSE_CLASS else _dense
-            yield bytes(name), build(shape, arrays)
+        payload = _Stream(data.exactly(size))
+        yield _Element(kind, size, payload)
+        payload.skip()
+        data.skip(0 if kind == _COMPRESSED else -size % 8)
+
+
+def _matrices(data: _Stream) -> Iterator[_Stream]:
+    """The content of each variable that is not empty, inflated as it is read."""
+    for stored in _elements(data):
+        is_packed = stored.kind == _COMPRESSED
+        inner = _elements(_Stream(_inflated(stored.payload))) if is_packed else iter([stored])
+        element = _next(inner)
+        if element.kind != _MATRIX:
+            raise ValueError(f"an element of type {element.kind} stands in place of a variable")
+        if element.size:
+            yield element.payload
+        _end(inner)
 
 
-def _numbers(element: tuple[int, memoryview]) -> np.ndarray:
-    kind, payload = element
-    if kind not in _NUMBER_TYPES:
-        raise ValueError(f"an element of type {kind} stands in place of numbers")
-    return np.frombuffer(payload, _NUMBER_TYPES[kind])
+def _inflated(packed: _Stream) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for block in packed.up_to(math.inf):
+        while block and not inflater.eof:
+            yield inflater.decompress(block, _BLOCK_BYTES)
+            block = inflater.unconsumed_tail
+    yield inflater.flush()
+    if not inflater.eof:
+        raise ValueError("a compressed variable does not end")
 
 
-def _indexes(element: tuple[int, memoryview]) -> np.ndarray:
-    numbers = _numbers(element)
-    if numbers.dtype.kind == "u":
-        numbers = numbers.astype(np.int64)
-    if numbers.dtype.kind == "f" or (numbers < 0).any():
-        raise ValueError("sizes and indexes must be natural numbers")
-    return numbers
+def _next(parts: Iterator[_Element], most_bytes: float = math.inf) -> _Element:
+    part = next(parts, None)
+    if part is None or part.size > most_bytes:
+        raise ValueError("a variable lacks one of its parts")
+    return part
 
 
-def _dense(shape: tuple[int, ...], arrays: list) -> np.ndarray:
-    (values,) = arrays
-    return _numbers(values).reshape(shape, order="F")
+def _end(parts: Iterator[_Element]) -> None:
+    if next(parts, None):
+        raise ValueError("a variable has too many parts")
 
 
-def _sparse(shape: tuple[int, ...], arrays: list) -> SparseMatrix:
+def _variable(
+    number: int, matrix: _Stream, fields: Sequence[str]
+) -> Generator[Chunk, None, _Variable | None]:
+    """Check a variable if it is real and numeric, and give its chunks if a network needs them."""
+    parts, n_cells = _elements(matrix), None
+    (flags,) = struct.unpack("<I", _next(parts, _MAX_HEAD_BYTES).payload.read(4))
+    if flags & 0xFF not in (_SPARSE_CLASS, *_NUMERIC_CLASSES) or flags & _COMPLEX_FLAG:
+        for _ in parts:
+            pass
+        return None
+    shape = tuple(int(n) for chunk in _next(parts, _MAX_HEAD_BYTES).indexes() for n in chunk)
+    name = b"".join(_next(parts, _MAX_HEAD_BYTES).payload.up_to(math.inf))
+    if flags & 0xFF == _SPARSE_CLASS:
+        n_cells = 0
+        for field, chunks in _sparse_fields(shape, parts):
+            for chunk_no, values in enumerate(chunks):
+                n_cells += len(values) if field == "col_idx" else 0
+                if name == _ADJACENCY:
+                    yield Chunk(number, chunk_no, field, values)
+    else:
+        stored = _next(parts)
+        if stored.count() != math.prod(shape):
+            raise ValueError("the values of a dense matrix do not fit it")
+        for field in fields if (name, shape[1:]) == (_ATTRIBUTES, (len(fields),)) else ():
+            for chunk_no, values in enumerate(stored.numbers(shape[0])):
+                yield Chunk(number, chunk_no, field, values.astype(np.float64))
+    _end(parts)
+    return _Variable(number, name, shape, n_cells) if name in (_ADJACENCY, _ATTRIBUTES) else None
+
+
+def _sparse_fields(
+    shape: tuple[int, ...], parts: Iterator[_Element]
+) -> Iterator[tuple[str, Iterator[np.ndarray]]]:
+    """The three fields with their chunks, each of which must be used up before the next."""
     n_rows, n_columns = shape
-    row_part, start_part, value_part = arrays
-    rows, starts, values = _indexes(row_part), _indexes(start_part), _numbers(value_part)
-    if len(starts) != n_columns + 1 or starts[0] != 0 or (np.diff(starts) < 0).any():
-        raise ValueError("the column starts of a sparse matrix are inconsistent")
-    # The arrays may have room for more cells than the matrix holds.
-    n_cells = int(starts[-1])
-    if n_cells > min(len(rows), len(values)) or (rows[:n_cells] >= n_rows).any():
-        raise ValueError("the cells of a sparse matrix do not fit it")
-    columns = np.repeat(np.arange(n_columns, dtype=np.min_scalar_type(n_columns)), np.diff(starts))
-    return SparseMatrix(shape, rows[:n_cells], columns, values[:n_cells])
+    stored_rows = _next(parts)
+    # The arrays may have room for more cells than the matrix holds, with anything in it.
+    n_fitting, n_cells = stored_rows.count(), 0
+
+    def rows() -> Iterator[np.ndarray]:
+        nonlocal n_fitting
+        for chunk_no, chunk in enumerate(stored_rows.indexes()):
+            if chunk.max() >= n_rows:
+                n_fitting = min(n_fitting, chunk_no * CHUNK_ROWS + np.argmax(chunk >= n_rows))
+            yield chunk
+
+    def columns(stored: _Element) -> Iterator[np.ndarray]:
+        nonlocal n_cells
+        if stored.count() != n_columns + 1:
+            raise ValueError("a sparse matrix has the wrong number of column starts")
+        for chunk_no, starts in enumerate(stored.indexes()):
+            if (np.diff(starts, prepend=n_cells) < 0).any() or (chunk_no == 0 and starts[0]):
+                raise ValueError("the column starts of a sparse matrix are inconsistent")
+            if starts[-1] > n_fitting:
+                raise ValueError("the cells of a sparse matrix do not fit it")
+            for cells in _counting(n_cells, starts[-1]):
+                yield chunk_no * CHUNK_ROWS + np.searchsorted(starts, cells, "right") - 1
+            n_cells = int(starts[-1])
+
+    yield "row_idx", rows()
+    yield "col_idx", _in_full_chunks(columns(_next(parts)))
+    weights = _next(parts)
+    if weights.count() < n_cells:
+        raise ValueError("a sparse matrix has fewer values than cells")
+    yield "weight", (chunk.astype(np.float64) for chunk in weights.numbers(n_cells))
+
+
+def _counting(start: int, stop: int) -> Iterator[np.ndarray]:
+    firsts = range(start, stop, CHUNK_ROWS)
+    return (np.arange(first, min(first + CHUNK_ROWS, stop)) for first in firsts)
+
+
+def _in_full_chunks(short_chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting = np.empty(0, np.int64)
+    for chunk in short_chunks:
+        waiting = np.concatenate([waiting, chunk])
+        if len(waiting) >= CHUNK_ROWS:
+            yield waiting[:CHUNK_ROWS]
+            waiting = waiting[CHUNK_ROWS:]
+    if len(waiting):
+        yield waiting

@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithlink.background import in_background, results
 from kithlink.filesystem import Location, ScratchFolder
 from kithlink.sources.folders import LONG_NAMES, Table, empty_frame
+from kithlink.staging import temporary
+from kithlink.storage.moves import Manifest, move_tree
 
 
 class Output:
@@ -55,20 +58,26 @@ class Output:
             draft.folder.remove()
 
     def _publish(self, draft: Draft) -> None:
-        moves = []
-        for name, list_parts in draft.names.items():
-            is_whole = not (list_parts and self.has(name))
-            parts = [name] if is_whole else [f"{name}/{part}" for part in list_parts()]
-            moves += [(part, name in self._own) for part in parts]
-            if is_whole:
-                self._own.add(name)
-        for part, is_own in reversed(moves):
-            if (old := self.root / part).exists():
-                aside = draft.folder if is_own else self.root
-                old.move_to(aside / f"_replaced/{draft.folder.id}/{part}")
-        for part, _ in moves:
-            if (new := draft.folder / part).exists():
-                new.move_to(self.root / part)
+        """Clear all places, last written first, and then fill them in the order of writing."""
+        new, old = draft.folder, self.root
+        with temporary(self.spark):
+            manifests = {
+                name: Manifest(parts)
+                for name, parts in draft.names.items()
+                if parts is not None and self.has(name)
+            }
+            for name in reversed(draft.names):
+                aside = (new if name in self._own else old) / f"_replaced/{new.id}/{name}"
+                if name in manifests:
+                    manifests[name].set_aside(old / name, aside, new, F.col("part") != LONG_NAMES)
+                elif self.has(name):
+                    move_tree(old / name, aside, aside / "_emptied")
+            for name in draft.names:
+                if name in manifests:
+                    manifests[name].move(new / name, old / name)
+                elif (new / name).exists():
+                    move_tree(new / name, old / name, new / f"_emptied/{name}")
+                    self._own.add(name)
 
 
 class Draft:
@@ -76,7 +85,7 @@ class Draft:
 
     def __init__(self, folder: ScratchFolder):
         self.folder = folder
-        self.names: dict[str, Callable[[], list[str]] | None] = {}
+        self.names: dict[str, DataFrame | None] = {}
         self._writes: list[Future] = []
 
     def replace(self, table: Table, rows: DataFrame, partition: str | None = None) -> None:
@@ -85,19 +94,22 @@ class Draft:
         self.save(name, partial(table.write, rows))
 
     def replace_folders(self, table: Table, rows: DataFrame, owners: DataFrame) -> None:
-        """Write the folders of some networks, the ``owners``. One without rows loses its folder."""
-
-        def parts() -> list[str]:
-            long_names = (self.folder / table.name / LONG_NAMES).names("part-*")
-            return [*(f"{LONG_NAMES}/{file}" for file in long_names), *table.folders_of(owners)]
+        """Write the folders of some networks, the ``owners``. One without rows loses its folder.
 
+        Executors swap the folders, from a staged manifest, and leave those of other networks alone.
+        """
         self.replace(table, rows)
-        self.names[table.name] = parts
+        long_names = rows.sparkSession.range(1).select(F.lit(LONG_NAMES))
+        self.names[table.name] = table.folders_of(owners).union(long_names)
+
+    def claim(self, name: str) -> str:
+        """The path at which the caller is to create the new content of a name."""
+        self.names[name] = None
+        return f"{self.folder.uri}/{name}"
 
     def save(self, name: str, write: Callable[[str], None]) -> None:
         """Have ``write`` create a path, with a model or files of any kind."""
-        self.names[name] = None
-        self._writes.append(in_background(partial(write, f"{self.folder.uri}/{name}")))
+        self._writes.append(in_background(partial(write, self.claim(name))))
 
     def save_text(self, name: str, text: str) -> None:
         self.save(name, lambda path: Location(self.folder.spark, path).publish_text(text))

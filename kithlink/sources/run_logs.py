@@ -11,8 +11,9 @@ from kithlink.filesystem import Location, escape_glob
 from kithlink.functions.text import DECIMAL, NUMBER, file_name, without_carriage_return
 from kithlink.schema import INPUT_TABLES
 from kithlink.sources.folders import NO_NAME
-from kithlink.sources.text_files import list_files, read_lines, write_lines
 from kithlink.staging import stage_measured
+from kithlink.storage.contents import read_lines, write_lines
+from kithlink.storage.listing import list_files
 
 LOG_FILE = "results.csv"
 # The variant of the job whose runs a log of each name records.
@@ -105,6 +106,11 @@ def write_run_log(log: DataFrame, folder: str) -> None:
     write_lines(lines.union(headers), folder, ["path"], F.col("path"), ["idx"], size["n"])
 
 
+def write_log_file(log: DataFrame, path: str) -> None:
+    """Like :func:`write_run_log`, given the path of the one file rather than its folder."""
+    write_run_log(log.select("idx", "network", "time_ms"), path.removesuffix(LOG_FILE))
+
+
 def write_log_parts(log: DataFrame, folder: str) -> None:
     """Write a log as a folder of CSV parts, in the order of the index."""
     ordered = log.orderBy("idx").select("idx", "network", "time_ms")

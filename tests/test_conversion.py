@@ -131,7 +131,7 @@ def test_csv_tables_leave_out_and_report_empty_graphs(spark, folder, output):
 def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, tmp_path):
     sound = network_file(2, {(0, 1): 1.0}, ATTRIBUTES)
     contents = {"A1.mat": sound, "_B2.mat": sound, "_x/.mat": sound, "Empty.mat": b""}
-    contents |= {"Huge.mat": sound + bytes(2000), "archive.zip": b""}
+    contents |= {"Padded.mat": sound + bytes(2000), "archive.zip": b""}
     for path, content in contents.items():
         (tmp_path / "drop [1]" / path).parent.mkdir(exist_ok=True)
         (tmp_path / "drop [1]" / path).write_bytes(content)
@@ -140,7 +140,8 @@ def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, t
     packed = [(f"drop [1]/{path}", START, content) for path, content in contents.items()]
     write_table(tmp_path / "packed.parquet", "mat_files", packed)
     session = spark.newSession()
-    session.conf.set(corpus.MAT_FILE_BYTES.key, 2000)
+    session.conf.set(settings.RANGE_BYTES.key, 50)
+    padding = "cut or damaged: an element of type 0 stands in place of a variable"
     for source in ("drop [1]", "packed.parquet"):
         verdicts = corpus.validate_mat_files(corpus.read_corpus(session, str(tmp_path / source)))
         assert by_path(verdicts.select("file_path", "network", "status", "reason")) == {
@@ -148,7 +149,7 @@ def test_a_folder_and_its_packed_table_give_every_file_the_same_verdict(spark, t
             "_B2.mat": ("_B2", "ok", None),
             "_x/.mat": ("", "ok", None),
             "Empty.mat": ("Empty", "unreadable", "no content"),
-            "Huge.mat": ("Huge", "unreadable", "larger than 2000 bytes"),
+            "Padded.mat": ("Padded", "unreadable", padding),
             "archive.zip": (None, "skipped", None),
         }
 

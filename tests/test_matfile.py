@@ -1,13 +1,15 @@
 """The MAT decoder. The damaged files are made up for these tests."""
 
 import tracemalloc
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithlink.sources.matfile import UnsoundFile, decode_network
+from kithlink.schema import ATTRIBUTES
+from kithlink.sources.matfile import CHUNK_ROWS, Chunk, UnsoundFile, decode_network
 from tests.mat_builder import HEADER, compressed, dense, mat_file, numbers, sparse, variable
 
 CELLS = {(2, 0): 0.5, (0, 2): 2.0, (1, 1): 0.0}
@@ -16,9 +18,27 @@ MATRIX, INFO = sparse("A", (3, 3), CELLS), dense("local_info", ROWS)
 NOTE = variable("note", "char", (1, 2), numbers([104, 105], "uint16"))
 
 
+def in_blocks(content, size):
+    return (content[start : start + size] for start in range(0, len(content), size))
+
+
+def decoded(content, block_size=1 << 20):
+    """A file's cells and attribute rows, put together from its chunks."""
+    *chunks, summary = decode_network(in_blocks(content, block_size), ATTRIBUTES)
+    fields = defaultdict(list)
+    for chunk in chunks:
+        if chunk.variable in (summary.cell_variable, summary.node_variable):
+            assert len(fields[chunk.field]) == chunk.number * CHUNK_ROWS
+            fields[chunk.field] += chunk.values.tolist()
+    assert fields["node_id"] == list(range(summary.n_nodes))
+    assert len(fields["col_idx"]) == len(fields["weight"]) == summary.n_cells
+    cells = dict(zip(zip(fields["row_idx"], fields["col_idx"]), fields["weight"]))
+    return cells, [list(row) for row in zip(*(fields[name] for name in ATTRIBUTES))]
+
+
 def status(content):
     try:
-        decode_network(content, 7)
+        decoded(content or b"")
     except UnsoundFile as fault:
         return fault.status
     return "ok"
@@ -35,9 +55,8 @@ def status(content):
     ids=["plain", "compressed", "narrow storage", "integers"],
 )
 def test_order_compression_and_storage_type_do_not_matter(variables):
-    matrix, attributes = decode_network(mat_file(*variables), 7)
-    assert dict(zip(zip(matrix.rows, matrix.columns), matrix.values)) == CELLS
-    assert np.array_equal(attributes, ROWS)
+    for block_size in (1, 7, 1000):
+        assert decoded(mat_file(*variables), block_size) == (CELLS, ROWS)
 
 
 def test_a_file_spelled_out_by_hand():
@@ -50,21 +69,41 @@ def test_a_file_spelled_out_by_hand():
         "05000000 0c000000 00000000 01000000 01000000 00000000"
         "09000000 08000000 000000000000f03f"
     )
-    decoded, _ = decode_network(HEADER + matrix + INFO, 7)
-    assert [part.tolist() for part in decoded[1:]] == [[1], [0], [1.0]]
+    assert decoded(HEADER + matrix + INFO)[0] == {(1, 0): 1.0}
+
+
+def test_the_last_variable_of_a_name_counts_and_spare_room_holds_no_cells():
+    rows, starts = numbers([1, 99], "int32"), numbers([0, 0, 1, 1], "int32")
+    roomy = variable("A", "sparse", (3, 3), rows, starts, numbers([4.0, 5.0], "float64"))
+    assert decoded(mat_file(MATRIX, INFO, roomy)) == ({(1, 1): 4.0}, ROWS)
+
+
+def test_chunks_line_up_across_long_empty_and_crowded_columns():
+    n, dice = 3 * CHUNK_ROWS, np.random.default_rng(1)
+    cells = {(row, 5): 1.0 for row in range(0, n, 2)}
+    cells |= {(a, b): float(a) for a, b in dice.integers(n // 2, n, (30_000, 2)).tolist()}
+    rows = dice.integers(0, 9, (CHUNK_ROWS + 3, 7)).tolist()
+    content = mat_file(compressed(sparse("A", (n, n), cells)), compressed(dense("local_info", rows)))
+    assert decoded(content, block_size=4099) == (cells, rows)
 
 
-def test_decoding_and_counting_need_little_more_room_than_the_file_takes():
-    cells = {(row, column): 1.0 for row in range(400) for column in range(400)}
-    content = mat_file(sparse("A", (400, 400), cells), INFO)
+def test_a_compressed_file_is_decoded_in_far_less_memory_than_its_inflated_size():
+    n = 3000
+    rows, starts = np.tile(np.arange(n), n), np.arange(n + 1) * n
+    parts = numbers(rows, "int32"), numbers(starts, "int32"), numbers(np.ones(n * n), "float64")
+    inflated = variable("A", "sparse", (n, n), *parts)
+    blocks, totals = in_blocks(mat_file(compressed(inflated), INFO), 1 << 16), defaultdict(float)
     tracemalloc.start()
     try:
-        n_edges = decode_network(content, 7)[0].count_unordered_cells()
+        for part in decode_network(blocks, ATTRIBUTES):
+            if isinstance(part, Chunk):
+                totals[part.field] += part.values.sum()
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert n_edges == 400 * 401 // 2
-    assert peak < 1.5 * len(content)
+    assert totals["row_idx"] == totals["col_idx"] == rows.sum()
+    assert totals["weight"] == part.n_cells == n * n
+    assert peak < len(inflated) / 20
 
 
 FAULTS = {
