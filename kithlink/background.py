@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, wait
 from typing import Any
 
@@ -29,6 +30,27 @@ def together(*actions: Callable[[], Any]) -> list:
     return results([in_background(action) for action in actions])
 
 
+def side_by_side(action: Callable[[Any], Any], items: Sequence, at_once: int) -> list:
+    """The results of an action on all items, in no order. After a failure no more are started."""
+    if at_once < 1:
+        raise ValueError(f"At least one action must run at a time, not {at_once}")
+    waiting, done = deque(items), []
+
+    def work() -> None:
+        try:
+            while True:
+                try:
+                    item = waiting.popleft()
+                except IndexError:
+                    return
+                done.append(action(item))
+        finally:
+            waiting.clear()
+
+    together(*[work] * at_once)
+    return done
+
+
 def results(outcomes: list[Future]) -> list:
     """The results of started actions. A failure is raised once none of them is running."""
     wait(outcomes)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from kithlink.filesystem import Location
 from kithlink.operators.sampling import Sampling
-from kithlink.plans import conversion, datasets, publishing, reports
+from kithlink.plans import benchmarks, buckets, conversion, datasets, publishing, reports
 from kithlink.queries import datasets as dataset_queries
 from kithlink.queries import files, graphs, models, run_times, topology, updates
 from kithlink.session import build_session
@@ -52,11 +52,8 @@ def build_dataset(spark: SparkSession, options: Namespace) -> None:
 
 def build_datasets(spark: SparkSession, options: Namespace) -> None:
     """Build the training sets of all networks from their Pajek files and nodelists."""
-    source = Output(spark, options.source)
-    is_converted = source.has(conversion.GRAPH_FILES) and source.has(conversion.UNSOUND_FILES.name)
-    folder = source.path(conversion.GRAPH_FILES) if is_converted else options.source
     datasets.build_datasets(
-        *read_by_kind(list_graph_files(spark, folder)),
+        *read_by_kind(list_graph_files(spark, _graph_folder(spark, options.source))),
         options.output,
         _sampling(options),
         options.networks,
@@ -65,6 +62,17 @@ def build_datasets(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def benchmark(spark: SparkSession, options: Namespace) -> None:
+    """Build each network's training set on its own, and report the time that it took."""
+    folder = _graph_folder(spark, options.source)
+    benchmarks.benchmark_folder(spark, folder, options.output, _sampling(options), options.at_once)
+
+
+def process_bucket(spark: SparkSession, options: Namespace) -> None:
+    """Go from a bucket of MAT objects to one of CSV graph tables and training sets."""
+    buckets.process_bucket_corpus(spark, options.source, options.output, _sampling(options))
+
+
 def mat_to_datasets(spark: SparkSession, options: Namespace) -> None:
     """Go from a corpus of MAT files through stored graphs to training sets."""
     corpus = read_corpus(spark, options.corpus)
@@ -94,6 +102,12 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _graph_folder(spark: SparkSession, path: str) -> str:
+    source = Output(spark, path)
+    is_converted = source.has(conversion.GRAPH_FILES) and source.has(conversion.UNSOUND_FILES.name)
+    return source.path(conversion.GRAPH_FILES) if is_converted else path
+
+
 def _sampling(options: Namespace) -> Sampling:
     return Sampling(options.fraction, options.seed, options.unordered, options.strict)
 
@@ -134,6 +148,10 @@ def _parser() -> ArgumentParser:
     added.add_argument("--resume", action="store_true", help="keep the finished networks")
     added.add_argument("--lines-per-wave", type=int, help="the most work that a stop can lose")
 
+    added = command(benchmark, sampling, source=source, output="gets the sets, log and report")
+    added.add_argument("--at-once", type=int, default=4, help="networks that share the cluster")
+
+    command(process_bucket, sampling, source="the objects' URI", output="gets data/ and output/")
     command(mat_to_datasets, sampling, corpus=corpus, output="its graphs there are reused")
     command(publish, sampling, corpus=corpus, output="gets data/, output/ and results.csv")
 

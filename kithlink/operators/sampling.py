@@ -124,6 +124,7 @@ class Sampler:
         self.stats = _sampled_networks(
             network_stats(graph, sampling, sample_sizes),
             sampling,
+            n_nodes=F.coalesce(F.sum("n_nodes"), F.lit(0)),
             n_edges=F.coalesce(F.sum("n_edges"), F.lit(0)),
             n_too_dense=F.count(too_dense),
             example=F.min(too_dense),

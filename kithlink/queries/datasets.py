@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlink.operators import pairs, sampling
 from kithlink.operators.sampling import LINK_COLUMNS, Sampler, Sampling
-from kithlink.plans import datasets, publishing
+from kithlink.plans import benchmarks, datasets, publishing
 from kithlink.queries.inputs import Inputs
 from kithlink.staging import output_folder, stage
 
@@ -99,6 +99,14 @@ def build_datasets(
     return datasets.build_datasets(*lines, output, how, None, resume, lines_per_wave)
 
 
+def benchmark_network_builds(
+    spark: SparkSession, data_dir: str, output: str | None = None, how: Sampling = Sampling()
+) -> DataFrame:
+    """Build each network's training set on its own, and log and report the time that it took."""
+    output = output_folder(spark, "benchmark_network_builds", output)
+    return benchmarks.benchmark_lines(*Inputs(spark, data_dir).graph_lines(), output, how, at_once=8)
+
+
 def mat_to_link_datasets(
     spark: SparkSession, data_dir: str, output: str | None = None, how: Sampling = Sampling()
 ) -> DataFrame:
