@@ -1,39 +1,70 @@
-"""Communities of high modularity: nodes move to better ones, then whole communities merge."""
+"""Communities of high modularity, by the Louvain method (Blondel et al. 2008) in joins and groupings.
+
+Nodes move to the neighbouring group that gains most. Then each group is contracted to one node and
+these move in the same way, and so on in turns. Every sweep covers all edges of the open networks, so
+a network's size decides nothing but the number of tasks.
+
+All nodes move at once here, which by itself mixes up the first groups. So those are formed along
+close friendships, weighted by their shared friends, and nobody joins a group lighter than themselves.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlink.algorithms.blocks import degree_totals, solve_blocks
-from kithlink.algorithms.components import name_groups, random_leaders
-from kithlink.algorithms.louvain import block_groups
+from kithlink.algorithms.components import name_groups
+from kithlink.background import together
 from kithlink.functions.hashing import uniform
-from kithlink.operators.adjacency import Adjacency, Send
+from kithlink.functions.numbers import n_pairs
+from kithlink.operators.adjacency import Adjacency
+from kithlink.operators.attributes import attribute_partition
 from kithlink.operators.graph import both_directions, edge_ends, low_and_high, without_loops
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
-from kithlink.staging import iteration, stage, stage_all
+from kithlink.staging import iteration, stage
 
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.8
-
-
-def friend_communities(
-    adjacency: Adjacency, min_gain: float = 0.0001, seed: int = 21, block_edges: int = 1_000_000
-) -> DataFrame:
+# What each shared friend adds to an edge's weight of 1, while the first groups form.
+_CLOSENESS = 4
+# Sweeps end when they offer only this share of what the first did, which is where more stop paying:
+# while the first groups form, while groups merge, and while nodes move between merged groups.
+_FORMING, _MERGING, _REFINING = 0.1, 0.03, 0.3
+# Each further sweep or turn must offer this much more to be made, so that every network finishes.
+_IMPATIENCE = 1.15
+# Gains are added up as whole multiples of this, so that the order of adding cannot matter.
+_GAIN_UNIT = 1e-15
+
+
+def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int = 21) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
-    The first groups form inside blocks, of which a network has one for every ``block_edges`` edges.
-    Then nodes move, and groups merge, across the whole network and in turn. It leaves each phase,
-    in a block or across them, when a step raises its own modularity by ``min_gain`` at most, so
-    other networks never affect it. Groups grow only along edges, and none spans two components.
+    A network is finished when merging its groups would raise its modularity by about ``min_gain`` at
+    most, so other networks never affect it. Groups grow only along edges, and none spans two
+    components.
     """
-    totals = degree_totals(adjacency)
-    first = _first_groups(adjacency, totals, min_gain, seed, block_edges)
-    grouped = _refine(first, adjacency, totals, min_gain, seed)
+    edges, weight = adjacency.edges, 1 + _CLOSENESS * F.col("n_shared")
+    with iteration(adjacency.spark) as loop:
+        close = adjacency.count_shared(edges).select(*PAIR, weight.alias("weight"))
+        grouped = _settle(close, None, _FORMING, min_gain, f"{seed}")
+        for turn in loop:
+            members = Lookup(grouped.select(*NODE, "group"), NODE)
+            merged = _settle(_contract(edges, members), None, _MERGING, min_gain, f"{seed} {turn}")
+            fates = Lookup(merged.selectExpr("network", "node_id part", "group"), ["network", "part"])
+            parts = members.table.withColumnRenamed("group", "part")
+            grouped = fates.attach(parts, stored=True).select(*NODE, "group")
+            paying = merged.where(F.col("first_offered") > min_gain * _IMPATIENCE ** (turn - 1))
+            paying = Lookup(paying.select("network").distinct(), ["network"])
+            if not paying.n_rows:
+                break
+            loop.set_aside(paying.attach(grouped, "anti"))
+            edges = paying.attach(adjacency.edges, "semi", stored=True)
+            links = edges.withColumn("weight", F.lit(1))
+            grouped = _settle(links, grouped, _REFINING, min_gain, f"{seed} {-turn}")
+        grouped = loop.set_aside(grouped)
     everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
     return name_groups(placed, "community_id", "community_size")
@@ -60,130 +91,122 @@ def modularity(adjacency: Adjacency, communities: DataFrame) -> DataFrame:
     )
 
 
-def _first_groups(
-    adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int, block_edges: int
-) -> DataFrame:
-    """Each node's ``group`` in its block. One that stays alone there follows a random neighbour."""
-    louvain = partial(block_groups, min_gain=min_gain, seed=seed)
-    grouped = solve_blocks(adjacency, totals, block_edges, louvain, "group")
-    led = grouped.join(random_leaders(adjacency.edges, seed), NODE)
-    return led.select(*NODE, F.coalesce("group", "leader").alias("group"))
-
+def attribute_match(communities: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How well each attribute's values agree with each network's communities.
 
-def _refine(
-    grouped: DataFrame, adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int
-) -> DataFrame:
-    """Each node's final ``group``. Mergers open up new moves, so both repeat while that pays."""
-    earlier = totals.table.select("network", F.lit(-1.0).alias("earlier"))
-    with iteration(adjacency.spark) as loop:
-        for _ in loop:
-            members = Lookup(_settle_nodes(grouped, adjacency, totals, min_gain, seed), NODE)
-            merged = stage(_merge_groups(members, adjacency, totals, min_gain))
-            improved = (
-                modularity(adjacency, merged.withColumnRenamed("group", "community_id"))
-                .join(merged.where("is_merged").select("network").distinct(), "network")
-                .join(earlier, "network")
-                .where(F.col("modularity") > F.col("earlier") + min_gain)
-            )
-            paying = Lookup(improved.selectExpr("network", "modularity earlier"), ["network"])
-            grouped = merged.drop("is_merged")
-            if not paying.n_rows:
-                break
-            loop.set_aside(paying.attach(grouped, "anti", stored=True))
-            grouped, earlier = paying.attach(grouped, "semi", stored=True), paying.table
-        return loop.set_aside(grouped)
+    Of the ``n_pairs`` of nodes whose value is known, ``same_value`` share that, ``same_community``
+    their community, and ``same_both`` both. The pairs are counted from the sizes of these classes,
+    never listed. ``adjusted_rand`` is 1 for equal partitions and near 0 for unrelated ones (Hubert
+    and Arabie 1985), and null if both put all nodes together, or both put all apart.
+    """
+    key = ["network", "attribute"]
+    known = attribute_partition(nodes).where("attr_value != 0").join(communities, NODE)
+    cells = stage(known.groupBy(*key, "attr_value", "community_id").count())
+    classes = {
+        "n_pairs": [],
+        "same_value": ["attr_value"],
+        "same_community": ["community_id"],
+        "same_both": ["attr_value", "community_id"],
+    }
+
+    def pairs_sharing(name: str) -> Column:
+        is_kind = [F.col(c).isNotNull() == (c in classes[name]) for c in classes["same_both"]]
+        return F.sum(F.when(is_kind[0] & is_kind[1], n_pairs(F.col("size")))).alias(name)
+
+    sets = [[*key, *shared] for shared in classes.values()]
+    sizes = cells.groupingSets(sets, *sets[-1]).agg(F.sum("count").alias("size"))
+    counts = sizes.groupBy(*key).agg(*map(pairs_sharing, classes)).where("n_pairs > 0")
+    # In this form no term of the denominator is negative, so it is 0 only if it is exactly that.
+    n, value, community, both = map(F.col, classes)
+    agreeing = both.cast("double") * (n - value - community + both)
+    differing = (value - both).cast("double") * (community - both)
+    spread = value.cast("double") * (n - community) + community.cast("double") * (n - value)
+    return counts.withColumn("adjusted_rand", F.try_divide(2 * (agreeing - differing), spread))
+
+
+def _contract(edges: DataFrame, members: Lookup) -> DataFrame:
+    """The graph of groups: their ids as ends, and the edges between or inside them as weight."""
+    between = members.attach_ends(edges).withColumns(low_and_high("src_group", "dst_group"))
+    return between.groupBy(*PAIR).agg(F.count("*").alias("weight"))
 
 
-def _settle_nodes(
-    first: DataFrame, adjacency: Adjacency, totals: Lookup, min_gain: float, seed: int
+def _settle(
+    links: DataFrame, start: DataFrame | None, fading: float, min_gain: float, seed: str
 ) -> DataFrame:
-    """Each node's ``group`` once its network's moves have stopped paying."""
-    moving = adjacency.nodes.join(first, NODE).withColumn("earlier", F.lit(-1.0))
-    total = F.sum("degree").cast("double")
-    quality = (F.sum("inside") - F.sum("by_chance").cast("double") / total) / total
-    is_open = (quality > F.max("earlier") + min_gain).alias("is_open")
-    with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
+    """Each node's ``group`` in a weighted graph, after sweeps from ``start`` or from groups of one.
+
+    ``first_offered`` is the gain in modularity that the first sweep offered the node's network.
+    """
+    with iteration(links.sparkSession) as loop:
+        nodes, arcs = _weighted(stage(links))
+        start = nodes.selectExpr("*", "node_id `group`") if start is None else nodes.join(start, NODE)
+        members = Lookup(start, NODE)
+        volumes, networks = _volumes(members), None
         for sweep in loop:
-            moved = stage(_move_nodes(Lookup(moving, NODE), totals, send, seed + sweep))
-            progress = moved.groupBy("network").agg(quality.alias("quality"), is_open)
-            networks = Lookup(progress, ["network"], n_open=F.count_if("is_open"))
-            moved = networks.attach(moved, stored=True)
+            open_arcs = networks.attach(arcs, stored=True).where("is_open") if networks else arcs
+            moved = _move(open_arcs, members, volumes, F.lit(f"{seed} {sweep}"))
+            if networks and networks.measures["n_open"] < networks.n_rows:
+                finished = networks.attach(members.table, stored=True).where("not is_open")
+                moved = moved.union(finished.selectExpr(*NODE, "degree", "group", "0 as offer"))
+            members = Lookup(moved, NODE)
+            judge = partial(_judge, members, networks, fading, min_gain, sweep)
+            volumes, networks = together(partial(_volumes, members), judge)
             if not networks.measures["n_open"]:
                 break
-            if networks.measures["n_open"] < networks.n_rows:
-                loop.set_aside(moved.where("not is_open").select(*NODE, "group"))
-            moving = moved.where("is_open").selectExpr(*NODE, "degree", "group", "quality earlier")
-        return loop.set_aside(moved.select(*NODE, "group"))
+        settled = loop.set_aside(networks.attach(members.table, stored=True))
+    return settled.select(*NODE, "group", "first_offered")
 
 
-def _merge_groups(
-    members: Lookup, adjacency: Adjacency, totals: Lookup, min_gain: float
-) -> DataFrame:
-    """Each node's ``group`` once its network's mergers have stopped paying, and ``is_merged``."""
-    links = _contract(members.attach_ends(adjacency.edges).withColumn("weight", F.lit(1)))
-    fates = members.table.selectExpr("network", "group as node_id", "group").distinct()
-    renamed = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("src", "dst")}
-    with iteration(adjacency.spark) as loop:
-        for _ in loop:
-            links, fates = stage_all(links, fates)
-            mergers = Lookup(_best_mergers(links, totals), NODE)
-            joined = mergers.attach(fates, "left", {"node_id": "group", "group": "merged"})
-            fates = joined.select(*NODE, F.coalesce("merged", "group").alias("group"))
-            gains = mergers.table.groupBy("network").agg(F.round(F.sum("gain"), 3).alias("gain"))
-            paying = totals.attach(gains).where(2 * F.col("gain") > min_gain * F.col("total"))
-            paying = Lookup(paying, ["network"])
-            if not paying.n_rows:
-                break
-            merging = mergers.attach_ends(paying.attach(links, "semi", stored=True), "left")
-            links = _contract(merging.withColumns(renamed))
-        fates = loop.set_aside(fates.toDF("network", "group", "merged"))
-    merged = Lookup(fates, ["network", "group"]).attach(members.table, stored=True)
-    return merged.selectExpr(*NODE, "merged as `group`", "merged != `group` as is_merged")
+def _weighted(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their weighted ``degree``, and the arcs with that and the network's ``total``.
 
+    Every node has a loop without weight, which makes its own group one of its options.
+    """
+    nodes = stage(edge_ends(links, "weight").groupBy(*NODE).agg(F.sum("weight").alias("degree")))
+    totals = Lookup(nodes.groupBy("network").agg(F.sum("degree").alias("total")), ["network"])
+    loops = nodes.selectExpr(*NODE, "node_id as neighbor", "0 as weight")
+    arcs = both_directions(without_loops(links), "weight").union(loops)
+    # In this order a task holds all arcs of most of its nodes, and adds them up before a shuffle.
+    ordered = arcs.repartitionByRange(*NODE, "neighbor")
+    return nodes, stage(Lookup(totals.attach(nodes, stored=True), NODE).attach(ordered))
 
-def _move_nodes(members: Lookup, totals: Lookup, send: Send, seed: int) -> DataFrame:
-    """Let most nodes pick, of their own and their friends' groups, the one that gains most.
 
-    ``inside`` and ``by_chance`` are each node's exact terms of the modularity before the move.
-    """
+def _volumes(members: Lookup) -> Lookup:
     group = ["network", "group"]
-    volumes = members.table.groupBy(*group).agg(F.sum("degree").alias("volume"))
-    heard = send(members.table.drop("earlier"))
-    ties = heard.groupBy(*NODE, "group").agg(F.expr("count_if(not is_own) as ties"))
-    options = Lookup(totals.attach(volumes), group).attach(ties)
-    options = members.attach(options, rename={"group": "current"})
-    stays = F.col("group") == F.col("current")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / F.col("total"))
+    return Lookup(members.table.groupBy(*group).agg(F.sum("degree").alias("volume")), group)
+
+
+def _move(arcs: DataFrame, members: Lookup, volumes: Lookup, seed: Column) -> DataFrame:
+    """Let most nodes join their best group. ``offer`` is what that would gain if nobody else moved."""
+    heard = members.attach(arcs, rename={"node_id": "neighbor", "degree": "other_degree"})
+    ties = heard.groupBy(*NODE, "degree", "total", "group").agg(
+        F.expr("sum(weight) as ties"), F.expr("bool_or(node_id = neighbor) as stays")
+    )
+    options = volumes.attach(ties).where(
+        "stays or volume > degree or volume = degree and `group` > node_id"
+    )
+    gain = F.expr("(ties - degree * ((volume - if(stays, degree, 0)) / total)) / total * 2")
+    best = F.max(F.struct("gain", "stays", F.xxhash64(seed, "group"), "group"))["group"]
+    chosen = F.when(uniform(seed, *NODE) < _MOVING_SHARE, best)
     return (
-        options.where(stays | (uniform(seed, *NODE) < _MOVING_SHARE))
-        .groupBy(*NODE, "degree", "earlier")
+        options.withColumn("gain", gain)
+        .groupBy(*NODE, "degree")
         .agg(
-            F.max(F.struct(gain, "group"))["group"].alias("group"),
-            F.max(F.when(stays, F.col("ties"))).alias("inside"),
-            F.max(F.when(stays, F.expr("cast(degree as decimal(18)) * volume"))).alias("by_chance"),
+            chosen.otherwise(F.expr("max(if(stays, `group`, null))")).alias("group"),
+            F.expr(f"bigint((max(gain) - max(if(stays, gain, null))) / {_GAIN_UNIT}) as offer"),
         )
     )
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """The graph of groups: their ids as ends, and the edges between or inside them as weight."""
-    merged = links.withColumns(low_and_high("src_group", "dst_group"))
-    return merged.groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
-
-
-def _best_mergers(links: DataFrame, totals: Lookup) -> DataFrame:
-    """Groups that are each other's best partner. ``gain`` is their edges beyond chance."""
-    volumes = edge_ends(links, "weight").groupBy(*NODE).agg(F.sum("weight").alias("volume"))
-    sized = Lookup(totals.attach(volumes), NODE).attach_ends(without_loops(links))
-    gain = F.expr("weight - src_volume * (dst_volume / src_total)")
-    # Both ends break a tie alike, so the best pair of a network always chooses each other.
-    merit = F.struct("gain", F.expr("xxhash64(node_id ^ neighbor)"), "neighbor")
-    choices = (
-        both_directions(sized.withColumn("gain", gain).where("gain > 0"), "gain")
-        .groupBy(*NODE)
-        .agg(F.max(merit).alias("top"))
-        .withColumns(low_and_high("node_id", "top.neighbor"))
-    )
-    mutual = choices.groupBy(*PAIR).agg(F.max("top.gain").alias("gain"), F.count("*").alias("n"))
-    return mutual.where("n = 2").selectExpr("network", "dst as node_id", "src as `group`", "gain")
+def _judge(
+    members: Lookup, networks: Lookup | None, fading: float, min_gain: float, sweep: int
+) -> Lookup:
+    """For each network: whether it ``is_open`` for another sweep, and what it was ``first_offered``."""
+    offers = members.table.groupBy("network").agg((F.sum("offer") * _GAIN_UNIT).alias("offered"))
+    if networks:
+        offers = offers.join(networks.table, "network")
+    else:
+        offers = offers.withColumn("first_offered", F.col("offered"))
+    bar = F.greatest(F.lit(min_gain), fading * F.col("first_offered")) * _IMPATIENCE ** (sweep - 1)
+    judged = offers.select("network", "first_offered", (F.col("offered") > bar).alias("is_open"))
+    return Lookup(judged, ["network"], n_open=F.count_if("is_open"))
