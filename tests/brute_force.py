@@ -3,6 +3,7 @@
 Each function in ``EXPECTED`` is named after its query. Nothing here uses the library or its SQL.
 """
 
+import hashlib
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -379,3 +380,56 @@ def point_in_time_features():
             s, d = (friends_in(edges, network, end) for end in (a, b))
             sizes = len(s - {b}), len(d - {a}), *overlap(s - {b}, d - {a})[:2]
             yield change_id, network, b in s, *sizes
+
+
+@expected
+def adjacency_lists():
+    for network, people in NETWORKS.items():
+        for node, others in people.items():
+            listed = sorted(others | ({node} if (network, node, node) in EDGES_AND_LOOPS else set()))
+            yield network, node, listed, len(listed)
+
+
+@expected
+def impute_year():
+    for network, people in NETWORKS.items():
+        for node in people:
+            year = value(network, node, "year")
+            yield network, node, float(year or mean_year(network)), year == 0
+
+
+@expected
+def distinct_candidates():
+    for pair, ids in grouped((row[1:4], row[0]) for row in TABLES["candidate_pairs"]):
+        yield *pair, min(ids), len(ids)
+
+
+@expected
+def draw_candidates():
+    for network, n_edges in Counter(edge[0] for edge in EDGES_AND_LOOPS).items():
+        for draw in range(n_edges // 100):
+            keys = (f"21:{end}:{network}:{draw}".encode() for end in "xy")
+            x, y = (int(hashlib.md5(key).hexdigest()[:15], 16) for key in keys)
+            positions = list(range(len(NETWORKS[network])))
+            src = positions.pop(x % len(positions))
+            yield network, draw, src, positions[y % len(positions)]
+
+
+@expected
+def union_run_logs():
+    # The good lines that two of the log files hold, as read by eye.
+    listed = [(0, 'Low, "Old" Town', 12.5), (1, " padded ", -3.0), (2, None, 1000.0)]
+    listed += [(3, "x", None), (4, "x", None), (5, None, None), (6, None, 7.0)]
+    return [(*run, "spark") for run in listed] * 2 + TABLES["run_log"]
+
+
+@expected
+def write_run_log():
+    done = []
+    for (run_id, network, variant), events in grouped((e[:3], e) for e in TABLES["run_events"]):
+        start, finish = ([e[4] for e in events if e[3] == phase] for phase in ("start", "finish"))
+        if start and finish and min(start) <= max(finish):
+            time_ms = (max(finish) - min(start)) / timedelta(milliseconds=1)
+            done.append((variant, (max(finish), run_id, network, time_ms)))
+    for variant, runs in grouped(done):
+        yield from ((variant, idx, *run[2:]) for idx, run in enumerate(sorted(runs)))

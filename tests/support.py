@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import datetime
+import math
 from collections import defaultdict
 from pathlib import Path
 
@@ -67,7 +68,8 @@ def auc(scored):
 def _ordered(tuples):
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
+        floats = [value for value in row if isinstance(value, float)]
+        return exact, [(1, 0) if math.isnan(value) else (0, value) for value in floats]
 
     return sorted(map(tuple, tuples), key=key)
 
