@@ -9,7 +9,10 @@ from kithlink.algorithms import pagerank as walks
 from kithlink.operators import evaluation, neighborhoods, suggestions
 from kithlink.operators.graph import without_loops
 from kithlink.operators.pairs import pair_features
+from kithlink.operators.sampling import Sampling
+from kithlink.plans import models
 from kithlink.queries.inputs import Inputs
+from kithlink.staging import output_folder
 
 _SINGLE_SCORES = (
     "is_dorm",
@@ -52,6 +55,14 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_auc(pair_features(scored, data.described_nodes()), _SINGLE_SCORES)
 
 
+def recover_hidden_links(
+    spark: SparkSession, data_dir: str, output: str | None = None, how: Sampling = Sampling()
+) -> DataFrame:
+    """Hide a share of the friendships, and rank each against all non-edges by three scores."""
+    data, output = Inputs(spark, data_dir), output_folder(spark, "recover_hidden_links", output)
+    return models.recover_hidden_links(data.edges(), data.table("attribute_rows"), output, how)
+
+
 def node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each person's triangles and the share of their friends who know each other."""
     return neighborhoods.node_clustering(Inputs(spark, data_dir).adjacency_of_everyone())
@@ -115,6 +126,12 @@ def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.modularity(adjacency, communities.friend_communities(adjacency))
 
 
+def community_attribute_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which attributes organise each network, by how well they agree with its communities."""
+    nodes = Inputs(spark, data_dir).described_nodes()
+    return communities.attribute_match(friend_communities(spark, data_dir), nodes)
+
+
 def propagate_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate unknown years from friends, and friends of friends."""
     return years.propagate_year(Inputs(spark, data_dir).staged_graph())
