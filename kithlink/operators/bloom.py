@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlink.settings import BROADCAST_BYTES
 
 # What a word of 64 bits and its number take in a broadcast.
 _WORD_BYTES = 24
+# A filter this small is no burden under any limit.
+_FEWEST_WORDS = 8
 # With the first number of keys in a word, 1% of the other rows pass; with the second, half do.
 _ROOMY_LOAD, _HIGHEST_LOAD = 4, 32
 
@@ -22,8 +24,7 @@ def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame
     they are too many for such a filter to pay, all rows are returned. The columns must have the same
     types on both sides.
     """
-    most_words = BROADCAST_BYTES.of(rows.sparkSession) // _WORD_BYTES
-    n_words = min(n_keys // _ROOMY_LOAD + 1, most_words)
+    n_words = min(n_keys // _ROOMY_LOAD + 1, _most_words(rows.sparkSession))
     if n_keys >= _HIGHEST_LOAD * n_words:
         return rows
     word, bits = _place(keys.columns, n_words)
@@ -32,6 +33,15 @@ def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame
     return rows.join(F.broadcast(words), all_set, "semi")
 
 
+def roomy_capacity(spark: SparkSession) -> int:
+    """The most keys for which :func:`possible_matches` passes only 1% of the other rows."""
+    return _ROOMY_LOAD * _most_words(spark)
+
+
+def _most_words(spark: SparkSession) -> int:
+    return max(BROADCAST_BYTES.of(spark) // _WORD_BYTES, _FEWEST_WORDS)
+
+
 def _place(columns: Sequence[str], n_words: int) -> tuple[Column, Column]:
     """The number of a key's word, and its three bits in that word."""
     hashed, one = F.xxhash64(*columns), F.lit(1).cast("long")
