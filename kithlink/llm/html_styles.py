@@ -11,7 +11,8 @@ from typing import NamedTuple
 from kithlink.llm.html_tree import Element, Sheet, Tree
 
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
+    r"(?:^|;)\s*(display|list-style|visibility|white-space)(?:(?<=style)-type)?"
+    r"\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 # A selector's parts: what an element must have (a tag, class, id or attribute), and combinators.
@@ -62,17 +63,23 @@ class Styles:
                 step = self._by_name.setdefault(names[-1], {}).setdefault(key, _Step(*key))
             if step:
                 step.declared.update(_ranked(body, (*_specificity(compounds), order)))
-        if self._by_name:
-            self._match([tree.root], frozenset(), frozenset())
+        waiting = [([tree.root], frozenset(), frozenset())] if self._by_name else []
+        while waiting:
+            waiting += self._match(*waiting.pop())
 
     def of(self, element: Element) -> dict[str, str]:
         """The values that the rules and the element's own ``style`` give it, by property."""
+        if "style" not in element.attributes and not self._reached.get(element):
+            return {}
         found = list(_ranked(_parsed(element.attributes.get("style", "")), _INLINE_RANK).values())
         for step in self._reached.get(element, ()):
             found += step.declared.values()
         return {declaration.name: declaration.value for declaration in sorted(found)}
 
-    def _match(self, siblings: list, by_parent: Set[_Step], by_ancestors: Set[_Step]) -> None:
+    def _match(
+        self, siblings: list, by_parent: Set[_Step], by_ancestors: Set[_Step]
+    ) -> Iterator[tuple[list, Set[_Step], Set[_Step]]]:
+        """Match some siblings, and give the arguments with which to match their children."""
         related = {"": {None}, " ": by_ancestors, ">": by_parent, "+": set(), "~": set()}
         for element in (node for node in siblings if isinstance(node, Element)):
             names = _names(element)
@@ -82,7 +89,8 @@ class Styles:
                 for step in self._by_name[name].values()
                 if step.earlier in related[step.combinator] and step.names <= names
             }
-            self._match(element.children, reached, by_ancestors | reached)
+            above = by_ancestors if reached <= by_ancestors else by_ancestors | reached
+            yield element.children, reached, above
             related["+"] = reached
             related["~"] |= reached
 

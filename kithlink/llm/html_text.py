@@ -7,8 +7,9 @@ apart by a blank line, list items carry indented markers, and the cells of a tab
 from __future__ import annotations
 
 import re
-import unicodedata
-from itertools import zip_longest
+from collections.abc import Generator, Iterator, Set
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,111 +17,95 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kithlink.llm.batches import text_function
+from kithlink.llm.html_layout import Cell, Flow, Layout
 from kithlink.llm.html_styles import Styles
-from kithlink.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree, tags
+from kithlink.llm.html_tree import BLOCKS, HEADINGS, LISTS, Element, Tree, tags
 
 # What the default style sheet of browsers says of each element.
 _NEVER_SHOWN = tags(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
     "template title video"
 )
-_LINES = BLOCKS | tags("caption legend optgroup option textarea")
+_DISPLAYS = {
+    **dict.fromkeys(BLOCKS | tags("legend optgroup option textarea"), "block"),
+    "li": "list-item",
+    "caption": "table-caption",
+    "thead": "table-header-group",
+    "tbody": "table-row-group",
+    "tfoot": "table-footer-group",
+    "tr": "table-row",
+    "td": "table-cell",
+    "th": "table-cell",
+}
 _PARAGRAPHS = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTED = tags("blockquote dd")
+# The parts of a table in the order of showing, and all displays that lie inside a table.
+_SECTIONS = ["table-caption", "table-header-group", "table-row-group", "table-footer-group"]
+_IN_TABLE = frozenset([*_SECTIONS, "table-row", "table-cell"])
+# The list style that each value of the attribute ``type`` stands for.
+_LIST_TYPES = {"a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+# The digits of Roman numerals for the ones, written with one, five and ten.
+_ROMAN_DIGITS = ["", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"]
+# The kinds of input that show no text, and the captions that buttons have by default.
+_MUTE_INPUTS = tags("checkbox color file hidden radio range")
+_CAPTIONS = {"submit": "Submit", "reset": "Reset"}
 
-_COLUMN_GAP = 2
-# A longer cell runs over instead of widening its column, which bounds the padding of a table.
-_WIDEST_COLUMN = 80
-_BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+# Even a short page may have this many blanks for its layout.
+_LEAST_ROOM = 1 << 18
 
+# Rendering an element. It yields the rendering of each child, which is run before it goes on.
+_Steps = Generator["_Steps", None, None]
 
-def render_html(html: Column) -> Column:
+
+def render_html(html: Column, wrap_width: int = 80, blanks_per_character: int = 8) -> Column:
     """A struct of the page's ``title`` (null if it has none) and its visible ``text``.
 
     Text is hidden by its element's kind, by ``hidden``, by a closed ``dialog`` or ``details``, and
-    by ``display`` and ``visibility``, whether inline or in the page's rules for a wide screen. Any
-    string is a page: broken markup is mended as browsers do, and null or empty HTML gives "". Each
-    row is rendered alone and whole, so repeated rows stay repeated.
+    by ``display`` and ``visibility``, whether inline or in the page's rules for a wide screen, and at
+    any depth. Any string is a page: broken markup is mended as browsers do, and null or empty HTML
+    gives "". Each row is rendered alone and whole, so repeated rows stay repeated, and an empty table
+    stays empty.
+
+    Prose in a table wraps inside its column at ``wrap_width``. Indentation and padding could grow with
+    the square of a page, so together they may add ``blanks_per_character`` times its length, plus
+    262,144. A table or item that needs more than is left is written without them. No text is lost.
     """
-    render = text_function(lambda: _render_all, "title string, text string")
-    return render(F.coalesce(html, F.lit("")))
-
-
-def render_page(page: str) -> dict[str, str | None]:
-    tree, flow = Tree(page), _Flow()
-    _Renderer(Styles(tree)).children(tree.body, flow, _Context())
-    return {"title": tree.title, "text": "\n".join(flow.finish())}
-
-
-def _render_all(pages: list[str]) -> pa.Array:
-    return pa.array(map(render_page, pages), pa.struct({"title": pa.string(), "text": pa.string()}))
-
-
-class _Flow:
-    """Lines in the making. Adjacent margins collapse to the larger, and vanish at both ends."""
-
-    def __init__(self):
-        self._lines: list[str] = []
-        self._line: list[str] = []
-        self._margin = 0
-
-    def margin(self, size: int) -> None:
-        """Start the next text on a new line (1), or after a blank one (2)."""
-        self._margin = max(self._margin, size)
 
-    def words(self, text: str) -> None:
-        text = _BLANKS.sub(" ", text)
-        if self._margin or not self._line or self._line[-1].endswith(" "):
-            text = text.lstrip(" ")
-        self._write(text)
+    def render_all(pages: list[str]) -> pa.Array:
+        render = partial(render_page, wrap_width=wrap_width, blanks_per_character=blanks_per_character)
+        return pa.array(map(render, pages), pa.struct({"title": pa.string(), "text": pa.string()}))
 
-    def verbatim(self, text: str) -> None:
-        first, *others = text.split("\n")
-        self._write(first)
-        for line in others:
-            self.line_break()
-            self._write(line)
+    return text_function(lambda: render_all, "title string, text string")(F.coalesce(html, F.lit("")))
 
-    def line_break(self) -> None:
-        self._settle()
-        self._end_line()
 
-    def finish(self) -> list[str]:
-        self._end_line()
-        text = "\n".join(self._lines).strip("\n")
-        return text.split("\n") if text else []
-
-    def _write(self, text: str) -> None:
-        if text:
-            self._settle()
-            self._line.append(text)
-
-    def _settle(self) -> None:
-        if self._margin and self._line:
-            self._end_line()
-        if self._margin == 2 and self._lines and self._lines[-1]:
-            self._lines.append("")
-        self._margin = 0
-
-    def _end_line(self) -> None:
-        line = "".join(self._line).replace("\N{NO-BREAK SPACE}", " ").replace("\N{SOFT HYPHEN}", "")
-        self._lines.append(line.rstrip(" "))
-        self._line = []
+def render_page(
+    page: str, wrap_width: int = 80, blanks_per_character: int = 8
+) -> dict[str, str | None]:
+    tree, flow = Tree(page), Flow()
+    layout = Layout(_LEAST_ROOM + blanks_per_character * len(page), wrap_width)
+    window = _Box(Element("", children=[tree.root]), "block", _Context())
+    running = [_Renderer(Styles(tree), layout).content(window, flow)]
+    while running:
+        if inner := next(running[-1], None):
+            running.append(inner)
+        else:
+            running.pop()
+    return {"title": tree.title, "text": "\n".join(flow.finish().lines())}
 
 
-class _Markers:
-    """The bullets or numbers of one list."""
+class _Counter:
+    """The numbers of one list's items."""
 
     def __init__(self, element: Element):
         backwards = "reversed" in element.attributes
         n_items = sum(getattr(child, "tag", None) == "li" for child in element.children)
-        self._numbered, self._step = element.tag == "ol", -1 if backwards else 1
+        self._step = -1 if backwards else 1
         self._number = _integer(element, "start", n_items if backwards else 1) - self._step
 
-    def next(self, item: Element) -> str:
+    def next(self, item: Element) -> int:
         self._number = _integer(item, "value", self._number + self._step)
-        return f"{self._number}. " if self._numbered else "- "
+        return self._number
 
 
 class _Context(NamedTuple):
@@ -128,38 +113,59 @@ class _Context(NamedTuple):
 
     visible: bool = True
     preformatted: bool = False
-    markers: _Markers | None = None
+    counter: _Counter | None = None
+    list_style: str = "disc"
 
 
-class _Cell(NamedTuple):
-    start: int
-    stop: int
-    lines: list[str]
-    to_right: bool
+class _Box(NamedTuple):
+    """A shown element and the context in it. One that a table implies has only ``wrapped`` boxes."""
 
+    element: Element
+    display: str
+    context: _Context
+    wrapped: list[_Box | str] | None = None
 
-class _Renderer:
-    def __init__(self, styles: Styles):
-        self._styles = styles
 
-    def children(self, element: Element, flow: _Flow, context: _Context) -> None:
-        folded = element.tag == "details" and "open" not in element.attributes
-        for position, child in enumerate(element.children):
-            if folded and getattr(child, "tag", None) != "summary":
+class _Renderer:
+    def __init__(self, styles: Styles, layout: Layout):
+        self._styles, self._layout = styles, layout
+
+    def content(self, box: _Box, flow: Flow) -> _Steps:
+        """Render what is in a box. Adjacent parts of a table form one, whatever they stand in."""
+        table: list[_Box] = []
+        for child in self._children(box):
+            is_text = isinstance(child, str)
+            if not is_text and child.display in _IN_TABLE:
+                table.append(child)
                 continue
-            if not isinstance(child, str):
-                self._element(child, flow, context)
-            elif context.visible and context.preformatted:
-                opening = position == 0 and element.tag in _PREFORMATTED
-                flow.verbatim(child.removeprefix("\n") if opening else child)
-            elif context.visible:
-                flow.words(child)
-
-    def _enter(self, element: Element, context: _Context) -> tuple[_Context, int] | None:
-        """The context inside an element and the margin around it, or None if it is not shown."""
+            if table and is_text and child.isspace():
+                continue
+            if table:
+                yield self._table(table, box.context, flow)
+                table = []
+            if not is_text:
+                yield self._element(child, flow, is_nested=box.context.counter is not None)
+            elif box.context.visible:
+                (flow.verbatim if box.context.preformatted else flow.words)(child)
+        if table:
+            yield self._table(table, box.context, flow)
+
+    def _children(self, box: _Box) -> list[_Box | str]:
+        if box.wrapped is not None:
+            return box.wrapped
+        tag, children = box.element.tag, box.element.children
+        if tag == "details" and "open" not in box.element.attributes:
+            children = [child for child in children if getattr(child, "tag", None) == "summary"]
+        elif tag in _PREFORMATTED and children and isinstance(children[0], str):
+            children = [children[0].removeprefix("\n"), *children[1:]]
+        shown = (c if isinstance(c, str) else self._enter(c, box.context) for c in children)
+        return [child for child in shown if child]
+
+    def _enter(self, element: Element, context: _Context) -> _Box | None:
+        """An element's box, or None if it is not shown."""
         tag, attributes, style = element.tag, element.attributes, self._styles.of(element)
         closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        display = style.get("display", "none" if closed else "block" if tag in _LINES else "inline")
+        display = style.get("display", "none" if closed else _DISPLAYS.get(tag, "inline"))
         if display == "none" or tag in _NEVER_SHOWN:
             return None
         if style.get("visibility") in ("visible", "hidden", "collapse"):
@@ -167,104 +173,103 @@ class _Renderer:
         if tag in _PREFORMATTED or "white-space" in style:
             keeps_blanks = style.get("white-space", "pre").startswith("pre")
             context = context._replace(preformatted=keeps_blanks)
-        if display.startswith(("inline", "contents")):
-            return context, 0
-        nested_list = tag in LISTS and context.markers
-        return context, 2 if tag in _PARAGRAPHS and not nested_list else 1
-
-    def _element(self, element: Element, flow: _Flow, outer: _Context) -> None:
-        if not (entered := self._enter(element, outer)):
-            return
-        (context, margin), tag = entered, element.tag
+        if tag in LISTS:
+            usual = "decimal" if tag == "ol" else "disc"
+            context = context._replace(counter=_Counter(element), list_style=usual)
+        by_type = _LIST_TYPES.get(attributes.get("type")) if tag in ("ol", "li") else None
+        if list_style := style.get("list-style", by_type):
+            context = context._replace(list_style=list_style)
+        return _Box(element, display, context)
+
+    def _element(self, box: _Box, flow: Flow, is_nested: bool) -> _Steps:
+        tag, context, margin = box.element.tag, box.context, 0
+        if not box.display.startswith(("inline", "contents")):
+            margin = 2 if tag in _PARAGRAPHS and not (tag in LISTS and is_nested) else 1
         flow.margin(margin)
         if tag == "br":
             flow.line_break()
-        elif tag == "table":
-            self._table(element, flow, context)
-        elif tag in LISTS:
-            self.children(element, flow, context._replace(markers=_Markers(element)))
-        elif margin and (tag == "li" or tag in _INDENTED):
-            marker = "  " if tag in _INDENTED else "- "
-            if tag == "li" and context.markers:
-                marker = context.markers.next(element)
-            if lines := self._lines(element, context):
-                flow.verbatim(marker + f"\n{' ' * len(marker)}".join(lines))
+        elif tag == "input":
+            if context.visible and (text := _input_text(box.element.attributes)):
+                flow.words(f" {text} ")
+        elif box.display == "list-item" or margin and tag in _INDENTED:
+            marker, inner = "  ", Flow()
+            if box.display == "list-item":
+                number = context.counter.next(box.element) if context.counter else 1
+                marker = _marker(context.list_style, number)
+            yield self.content(box, inner)
+            flow.block(self._layout.indented(marker, inner.finish()))
         else:
-            self.children(element, flow, context)
+            yield self.content(box, flow)
         flow.margin(margin)
 
-    def _lines(self, element: Element, context: _Context) -> list[str]:
-        flow = _Flow()
-        self.children(element, flow, context)
-        return flow.finish()
-
-    def _shown(self, parent: Element, context: _Context) -> list[tuple[Element, _Context]]:
-        entered = ((child, self._enter(child, context)) for child in parent.children)
-        return [(child, inside[0]) for child, inside in entered if inside]
-
-    def _table(self, table: Element, flow: _Flow, context: _Context) -> None:
-        order = ["caption", "thead", "tbody", "tfoot"]
-        rows: list[list[_Cell]] = []
-        parts = sorted(self._shown(table, context), key=lambda shown: order.index(shown[0].tag))
-        for part, inside in parts:
-            if part.tag in ROW_GROUPS:
-                rows += self._rows(part, inside)
+    def _table(self, parts: list[_Box], context: _Context, flow: Flow) -> _Steps:
+        sections = _as_parts(parts, set(_SECTIONS), "table-row-group", context)
+        rows: list[list[Cell]] = []
+        flow.margin(1)
+        for section in sorted(sections, key=lambda section: _SECTIONS.index(section.display)):
+            if section.display == "table-caption":
+                yield self._element(section, flow, is_nested=False)
             else:
-                self._element(part, flow, context)
-        flow.verbatim("\n".join(_aligned(rows)))
+                yield self._rows(section, rows)
+        flow.block(self._layout.grid(rows))
 
-    def _rows(self, group: Element, context: _Context) -> list[list[_Cell]]:
+    def _rows(self, group: _Box, rows: list[list[Cell]]) -> _Steps:
         """Give each cell its columns, skipping those that a cell from a row above still spans."""
-        rows, taken_until = [], {}
-        for row_no, (row, in_row) in enumerate(self._shown(group, context)):
+        spans: dict[int, tuple[int, int]] = {}
+        shown = list(self._parts(group, "table-row"))
+        for row_no, row in enumerate(shown):
             cells, start = [], 0
-            for cell, in_cell in self._shown(row, in_row):
-                while taken_until.get(start, 0) > row_no:
-                    start += 1
-                stop = start + min(max(_integer(cell, "colspan", 1), 1), 1000)
-                if (height := _integer(cell, "rowspan", 1) or len(group.children)) > 1:
-                    taken_until.update(dict.fromkeys(range(start, stop), row_no + height))
-                to_right = cell.attributes.get("align", "").lower() == "right"
-                cells.append(_Cell(start, stop, self._lines(cell, in_cell), to_right))
+            for cell in self._parts(row, "table-cell"):
+                while start in spans and spans[start][1] > row_no and self._layout.take(1):
+                    start = spans[start][0]
+                stop = start + min(max(_integer(cell.element, "colspan", 1), 1), 1000)
+                if (height := _integer(cell.element, "rowspan", 1) or len(shown)) > 1:
+                    spans[start] = stop, row_no + height
+                inner, to_right = Flow(), cell.element.attributes.get("align", "").lower() == "right"
+                yield self.content(cell, inner)
+                cells.append(Cell(start, stop, inner.finish(), to_right))
                 start = stop
             rows.append(cells)
-        return rows
-
-
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    """The rows as lines, in which each column starts at one position."""
-    ending: dict[int, list[_Cell]] = {}
-    for cell in (cell for row in rows for cell in row):
-        ending.setdefault(cell.start, [])
-        ending.setdefault(cell.stop, []).append(cell)
-    positions, position = {}, 0
-    for column in sorted(ending):
-        for cell in (cell for cell in ending[column] if cell.lines):
-            width = min(max(map(_width, cell.lines)), _WIDEST_COLUMN)
-            position = max(position, positions[cell.start] + width + _COLUMN_GAP)
-        positions[column] = position
-
-    lines = []
-    for row in rows:
-        for texts in zip_longest(*(cell.lines for cell in row), fillvalue=""):
-            parts, used = [], 0
-            for cell, text in ((cell, text) for cell, text in zip(row, texts) if text):
-                at = positions[cell.start]
-                if cell.to_right:
-                    at = max(at, positions[cell.stop] - _COLUMN_GAP - _width(text))
-                padding = max(at - used, _COLUMN_GAP if used else 0)
-                parts.append(" " * padding + text)
-                used += padding + _width(text)
-            lines.append("".join(parts))
-    return lines
-
-
-def _width(text: str) -> int:
-    """The columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    spacing = (c for c in text if not unicodedata.combining(c))
-    return sum(2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in spacing)
+
+    def _parts(self, box: _Box, display: str) -> Iterator[_Box]:
+        return _as_parts(self._children(box), {display}, display, box.context)
+
+
+def _as_parts(
+    children: list[_Box | str], fitting: Set[str], implied: str, context: _Context
+) -> Iterator[_Box]:
+    """The children that have a fitting display, with each run of others wrapped in an implied box."""
+    for fits, run in groupby(children, lambda child: getattr(child, "display", None) in fitting):
+        run = list(run)
+        if fits:
+            yield from run
+        elif not all(isinstance(child, str) and child.isspace() for child in run):
+            yield _Box(Element(""), implied, context, run)
+
+
+def _marker(list_style: str, number: int) -> str:
+    case, _, numerals = list_style.partition("-")
+    if case not in ("decimal", "lower", "upper"):
+        return "" if list_style == "none" else "- "
+    text = str(number)
+    if numerals in ("alpha", "latin") and number > 0:
+        text = ""
+        while number:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif numerals == "roman" and 0 < number < 4000:
+        places = zip(f"{number:04}", ("m??", "cdm", "xlc", "ivx"))
+        text = "".join(_ROMAN_DIGITS[int(d)].translate(str.maketrans("ivx", s)) for d, s in places)
+    return f"{text.upper() if case == 'upper' else text}. "
+
+
+def _input_text(attributes: dict[str, str]) -> str:
+    """The caption of a button, or what a field holds, or else its placeholder."""
+    kind, value = attributes.get("type", "").lower(), attributes.get("value", "")
+    if kind in _MUTE_INPUTS:
+        return ""
+    shown = {"image": attributes.get("alt", ""), "password": "\N{BULLET}" * len(value)}
+    return shown.get(kind, value) or _CAPTIONS.get(kind) or attributes.get("placeholder", "")
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Set
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -42,8 +43,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["rp", "rt"], (tags("rp rt"), tags("ruby"))),
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPES | BLOCKS)),
 }
-# As in browsers, elements beyond some depth become siblings. No text is lost by that.
-_MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -60,7 +59,6 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
-    depth: int = 0
 
 
 class Sheet(NamedTuple):
@@ -68,12 +66,69 @@ class Sheet(NamedTuple):
     text: str
 
 
+class _OpenElements:
+    """The stack of open elements, indexed by tag so that no search takes longer on a deep page."""
+
+    _ENDED = Element("")
+
+    def __init__(self, body: Element):
+        self.top, self._stack = body, [body]
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._inline_places: list[int] = []
+
+    def at(self, place: int) -> Element:
+        return self._stack[place] if place < len(self._stack) else self._ENDED
+
+    def push(self, element: Element) -> None:
+        self._places[element.tag].append(len(self._stack))
+        if element.tag not in BLOCKS:
+            self._inline_places.append(len(self._stack))
+        self._stack.append(element)
+        self.top = element
+
+    def find(self, wanted: Set[str], bounds: Set[str] = frozenset()) -> int:
+        """The place of the innermost wanted element, or 0 if there is none within the bounds."""
+        place = self._innermost(wanted)
+        is_hidden = 0 < place < len(self._stack) - 1 and self._innermost(bounds) > place
+        return 0 if is_hidden else place
+
+    def close(self, wanted: Set[str], bounds: Set[str] = frozenset()) -> bool:
+        if place := self.find(wanted, bounds):
+            self.close_from(place)
+        return bool(place)
+
+    def close_from(self, place: int) -> None:
+        stack, inline = self._stack, self._inline_places
+        while len(stack) > place or stack[-1] is self._ENDED:
+            if tag := stack.pop().tag:
+                self._places[tag].pop()
+        while inline and inline[-1] >= place:
+            inline.pop()
+        self.top = stack[-1]
+
+    def close_inline_from(self, place: int) -> None:
+        """The end of an inline element leaves the blocks open that were started inside it."""
+        while self._inline_places and self._inline_places[-1] >= place:
+            ended = self._inline_places.pop()
+            self._places[self._stack[ended].tag].pop()
+            self._stack[ended] = self._ENDED
+        self.close_from(len(self._stack))
+
+    def _innermost(self, among: Set[str]) -> int:
+        innermost = 0
+        for places in map(self._places.get, among):
+            if places and places[-1] > innermost:
+                innermost = places[-1]
+        return innermost
+
+
 class Tree:
     """A page's ``root`` and the ``body`` in it, its first ``title``, and its style ``sheets``."""
 
     def __init__(self, page: str):
         self.body, self.title, self.sheets = Element("body"), None, []
-        self.root, self._open = Element("html", children=[self.body]), [self.body]
+        self.root, self._open = Element("html", children=[self.body]), _OpenElements(self.body)
+        self._siblings_of_table: dict[Element, list[Element | str]] = {}
         page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         page, at = page.replace("\0", ""), 0
         while markup := _MARKUP.search(page, at):
@@ -89,7 +144,7 @@ class Tree:
                 self._end(tag)
                 continue
             self._start(tag, markup["rest"])
-            if tag in _RAW_TEXT and self._open[-1].tag == tag:
+            if tag in _RAW_TEXT and self._open.top.tag == tag:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(page, at)
                 self._add_raw_text(tag, page[at : end.start()])
                 at = end.start()
@@ -101,22 +156,20 @@ class Tree:
             self._start_table_part(element)
             return
         if tag in BLOCKS:
-            self._close({"p"}, _SCOPES)
+            self._open.close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag])
-        while self._open[-1].depth >= _MAX_DEPTH:
-            self._open.pop()
-        if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
-            self._close({"table"})
-        element.depth = self._open[-1].depth + 1
+            self._open.close(*_IMPLIED_ENDS[tag])
+        if tag == "table" and self._open.top.tag in _TABLE_FRAME:
+            self._open.close({"table"})
         self._attach(element)
-        self._open.append(element)
-        if tag in _VOID or rest.endswith("/") and self._find(_FOREIGN):
-            self._open.pop()
+        if tag == "table":
+            self._siblings_of_table[element] = self._open.top.children
+        if not (tag in _VOID or rest.endswith("/") and self._open.find(_FOREIGN)):
+            self._open.push(element)
 
     def _start_table_part(self, element: Element) -> None:
         """End the open parts that cannot hold this one, and open those that it needs around it."""
-        at = self._find({"table"}, {"template"})
+        at = self._open.find({"table"}, {"template"})
         if not at:
             self._add_text(" ")
             return
@@ -124,64 +177,49 @@ class Tree:
         for tag in around.get(element.tag, []):
             at += 1
             fitting = ROW_GROUPS if tag == "tbody" else {tag}
-            if at == len(self._open) or self._open[at].tag not in fitting:
+            if self._open.at(at).tag not in fitting:
                 self._open_at(at, Element(tag))
         self._open_at(at + 1, element)
 
     def _open_at(self, at: int, element: Element) -> None:
-        parent = self._open[at - 1]
-        element.depth = parent.depth + 1
-        parent.children.append(element)
-        self._open[at:] = [element]
+        self._open.at(at - 1).children.append(element)
+        self._open.close_from(at)
+        self._open.push(element)
 
     def _end(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag == "table":
-            self._close({tag}, {"table", "template"})
+            self._open.close({tag}, {"table", "template"})
         elif tag == "template":
-            self._close({tag})
+            self._open.close({tag})
         elif tag == "br":
             self._attach(Element("br"))
         elif tag in BLOCKS or tag in _SCOPES:
-            if not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES) and tag == "p":
+            was_open = self._open.close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES)
+            if tag == "p" and not was_open:
                 self._attach(Element("p"))
-        elif at := self._find({tag}, _SCOPES):
-            # The end of an inline element leaves the blocks open that were started inside it.
-            self._open[at:] = [element for element in self._open[at:] if element.tag in BLOCKS]
-
-    def _find(self, wanted: Set[str], bounds: Set[str] = frozenset()) -> int:
-        """The depth of the innermost open element that is wanted, or 0."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in wanted:
-                return depth
-            if self._open[depth].tag in bounds:
-                break
-        return 0
-
-    def _close(self, wanted: Set[str], bounds: Set[str] = frozenset()) -> bool:
-        if depth := self._find(wanted, bounds):
-            del self._open[depth:]
-        return bool(depth)
+        elif at := self._open.find({tag}, _SCOPES):
+            self._open.close_inline_from(at)
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "style":
-            if not self._find({"template"}):
-                self.sheets.append(Sheet(self._open[-1].attributes.get("media", ""), text))
+            if not self._open.find({"template"}):
+                self.sheets.append(Sheet(self._open.top.attributes.get("media", ""), text))
         elif tag == "title":
-            if self.title is None and not self._find(_FOREIGN):
+            if self.title is None and not self._open.find(_FOREIGN):
                 self.title = " ".join(_unescape(text).split())
         else:
             self._add_text(_unescape(text) if tag == "textarea" else text)
 
     def _add_text(self, text: str) -> None:
-        if text and not (text.isspace() and self._open[-1].tag in _TABLE_FRAME):
+        if text and not (text.isspace() and self._open.top.tag in _TABLE_FRAME):
             self._attach(text)
 
     def _attach(self, node: Element | str) -> None:
         """What stands in a table but in no cell is shown before the table."""
-        if self._open[-1].tag in _TABLE_FRAME:
-            self._open[self._find({"table"}) - 1].children.insert(-1, node)
+        if self._open.top.tag in _TABLE_FRAME:
+            self._siblings_of_table[self._open.at(self._open.find({"table"}))].insert(-1, node)
         else:
-            self._open[-1].children.append(node)
+            self._open.top.children.append(node)
 
 
 def _attributes(rest: str) -> dict[str, str]:

@@ -26,11 +26,21 @@ LAYOUTS = {
     "<table>stray<tfoot><td>end<tbody><td>a<table><td>b<td>c</table></table>": (
         "stray\n\na\n\nb  c\nend"
     ),
+    "<ol type=a start=26><li>x<li>y<li type=I value=1994>z</ol>": "z. x\naa. y\nMCMXCIV. z",
+    "<style>ul {list-style: none} ol {list-style-type: lower-roman}</style><ul><li>x<ol><li>y": (
+        "x\ni. y"
+    ),
+    "a<input value=b><input placeholder=c><input type=submit><input type=hidden value=x>"
+    "<input type=password value=xx><input type=checkbox value=x>d": "a b c Submit •• d",
+    "<style>p {display:table-row} i {display:table-cell}</style>"
+    "x<p><i>long</i> <i>b</i></p> <p>c<i>d</i></p>y": "x\nlong  b\nc     d\ny",
+    "<div style='display:table-cell'>a</div><div style='display:table-cell'>b</div>": "a  b",
 }
 HIDING = [
     "<head><title>x</title><meta x><script>if (a < b) '</p>x'</script></head>shown",
     "<!DOCTYPE html><!-- <p>x --><?x?><template><p>x</template><noscript>x</noscript>shown",
     "<p hidden>x<p>shown",
+    "<body style='visibility:hidden'>x<p style='visibility:visible'>shown",
     "<ul><li style='color: red; DISPLAY : none'>x</ul>shown",
     "<div style='visibility:hidden'>x <i style='visibility:visible'>shown</i></div>",
     "<details><summary>shown</summary>x<p>x</details><dialog>x</dialog>",
@@ -66,6 +76,9 @@ EXTREMES = [
     "<table>Z<p>",
     "<ul><li>Z",
     "<b><table>Z",
+    "<table><td>Z<td>",
+    "<ol><li><table><td>Z",
+    "<b><b><div></b>Z",
     "Z&#" + "9" * 5000,
     "<b>" + "<i>" * 20 + "<div></b>Z",
     "<style>p " + "div " * 30 + "{display:none}</style><div>Z",
@@ -90,7 +103,65 @@ def test_no_tag_soup_loses_or_doubles_visible_text(parts):
 
 @pytest.mark.parametrize("unit", EXTREMES, ids=lambda unit: unit[:12])
 def test_extreme_pages_keep_their_text(unit):
-    assert render_page(unit * 1000)["text"].count("Z") == 1000
+    page = unit * 3000
+    text = render_page(page)["text"]
+    assert text.count("Z") == 3000 and len(text) < 10 * len(page) + 2**18
+
+
+@pytest.mark.parametrize("frame", ["<body hidden>", "<html hidden>", "<style>body{display:none}</style>"])
+def test_a_hidden_body_shows_nothing(frame):
+    assert render_page(f"{frame}<p>x")["text"] == ""
+
+
+@pytest.mark.parametrize("opening", ["<font>", "<div>"])
+def test_depth_changes_neither_visibility_nor_layout(opening):
+    page = "<style>.x i {display:none}</style><p class=x><b><i>x</i></b><p hidden><b>x</b></p>"
+    page += "<ol><li>a<li>b</ol><table><td>long<td>c<tr><td>d<td>e"
+    assert render_page(opening * 10_000 + page)["text"] == "1. a\n2. b\n\nlong  c\nd     e"
+
+
+@pytest.mark.parametrize("cell, column", [("word " * 100, 81), ("w" * 500, 502)])
+def test_columns_stay_aligned_beside_long_cells(cell, column):
+    lines = render_page(f"<table><td>{cell}<td>X<tr><td>a<td>X")["text"].split("\n")
+    assert [line.index("X") for line in lines if "X" in line] == [column, column]
+    assert "".join(lines).count("w") == cell.count("w")
+
+
+def test_a_table_that_padding_would_multiply_keeps_its_rows_and_spares_the_next():
+    wide = "<table><tr>" + "<td>" + "w" * 20_000 + "<td>b" + "<tr><td>a<td>b" * 20_000 + "</table>"
+    lines = render_page(wide + "<table><td>long<td>c<tr><td>d<td>e")["text"].split("\n")
+    assert lines[1:] == ["a  b"] * 20_000 + ["", "long  c", "d     e"]
+
+
+def shown_plainly(node):
+    """A generated tree's HTML, and its lines by the simplest rules."""
+    if isinstance(node, str):
+        return f"<div>{node}</div>", [node]
+    kind, children = node
+    if kind == "table":
+        html = "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in children)
+        widths = [max(len(row[i]) for row in children) for i in range(2)]
+        lines = [f"{a:{widths[0]}}  {b:{widths[1]}}  {c}" for a, b, c in children]
+        return f"<table>{html}</table>", lines
+    parts = list(map(shown_plainly, children))
+    html = "".join(f"<li>{inner}</li>" if kind in ("ol", "ul") else inner for inner, _ in parts)
+    lines = []
+    for number, (_, inner) in enumerate(parts, 1):
+        marker = {"ol": f"{number}. ", "ul": "- ", "blockquote": "  "}.get(kind, "")
+        lines += [(" " * len(marker) if i else marker) + line for i, line in enumerate(inner)]
+    return f"<{kind}>{html}</{kind.split()[0]}>", [] if "hidden" in kind else lines
+
+
+WORDS = st.text("abc", min_size=1, max_size=6)
+TABLES = st.tuples(st.just("table"), st.lists(st.tuples(WORDS, WORDS, WORDS), min_size=1))
+KINDS = st.sampled_from(["div", "div hidden", "ol", "ul", "blockquote"])
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.recursive(WORDS | TABLES, lambda inner: st.tuples(KINDS, st.lists(inner)), max_leaves=12))
+def test_generated_trees_are_rendered_as_by_a_simple_renderer(tree):
+    html, lines = shown_plainly(tree)
+    assert [line for line in render_page(html)["text"].split("\n") if line] == lines
 
 
 def test_columns_of_pages_are_rendered_row_by_row(spark):
