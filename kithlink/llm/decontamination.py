@@ -1,19 +1,26 @@
 """Finds the passages of test sets in training text, and removes them. All of it runs in the JVM.
 
-The hashes of the benchmark's word windows are broadcast, if their measured size allows. Every
-window of a training text is hashed and looked up among them, and a hit counts only after the words
-themselves have been compared. For that only the hits are shuffled, or nothing if the words fit too.
+The hashes of the benchmark's word windows are broadcast. Every window of a training text is hashed
+and looked up among them, and a hit counts only after the words themselves have been compared. For
+that only the hits are shuffled, or nothing if the words fit the broadcast too.
+
+Hashes that outgrow a broadcast are packed into a Bloom filter, whose false hits are about 1% of the
+windows. Those that outgrow even that are cut into shards, and the texts are scanned once for each.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.llm.documents import boxed, text_key, texts_of
+from kithlink.operators.bloom import possible_matches, roomy_capacity
 from kithlink.operators.lookup import Lookup
+from kithlink.staging import stage
 
 # Everything in ASCII but digits and letters separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -29,7 +36,8 @@ class Benchmark:
 
     A window is ``window`` consecutive words of an item, or all of them if it has fewer. A to Z
     count as a to z. An item without words has no window, and a repeated item counts once. An item
-    without an id still marks words, but is not listed or counted.
+    without an id still marks words, but is not listed or counted. Without items nothing is hit, and
+    an empty table of documents gives an empty result.
     """
 
     def __init__(self, items: DataFrame, window: int = 10):
@@ -135,9 +143,21 @@ class Benchmark:
             .selectExpr("text_key", "start", "slice(words, start + 1, length) probe")
             .withColumn("hash", F.xxhash64("probe"))
         )
-        if self._hashes.is_small and not self._windows.is_small:
-            probes = self._hashes.attach(probes, "semi")
-        return self._windows.attach(probes).where("probe = window")
+        if self._windows.is_small:
+            return self._windows.attach(probes).where("probe = window")
+        return self._windows.attach(self._hash_hits(probes), stored=True).where("probe = window")
+
+    def _hash_hits(self, probes: DataFrame) -> DataFrame:
+        """The probes that may be windows, staged. One broadcast is in use at a time."""
+        if self._hashes.is_small:
+            return stage(self._hashes.attach(probes, "semi"))
+        n_shards = math.ceil(self._hashes.n_rows / roomy_capacity(probes.sparkSession))
+        hits, n_keys = [], self._hashes.n_rows // n_shards
+        for shard in range(n_shards):
+            in_shard = F.pmod("hash", F.lit(n_shards)) == shard
+            hashes = self._hashes.table.where(in_shard)
+            hits.append(stage(possible_matches(probes.where(in_shard), hashes, n_keys)))
+        return reduce(DataFrame.union, hits)
 
     def _opening(self, words: Column, start: Column) -> Column:
         first = [F.get(words, start + i) for i in range(min(_OPENING_WORDS, self._lengths[0]))]

@@ -48,7 +48,7 @@ def docs(spark):
     return with_clashing_columns(spark.createDataFrame(ROWS, DOCUMENTS))
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 1500, 0], ids=["words", "hashes", "nothing"])
+@pytest.mark.parametrize("limit", [1 << 20, 1500, 0], ids=["words", "hashes", "filter shards"])
 def test_hits_match_brute_force_whatever_can_be_broadcast(spark, limit):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, limit)
@@ -58,6 +58,25 @@ def test_hits_match_brute_force_whatever_can_be_broadcast(spark, limit):
     assert bag(found.drop("spans")) == bag((i, n, len(hit), items) for i, n, hit, items in expected)
 
 
+def test_a_benchmark_of_three_million_windows_lets_few_clean_positions_through(spark, monkeypatch):
+    def texts(first, last):
+        words = "transform(sequence(1, 109), i -> hex(pmod(xxhash64(id, i), 4096)))"
+        return spark.range(first, last, 1, 8).selectExpr("id", f"array_join({words}, ' ')")
+
+    large, n_staged = Benchmark(texts(0, 30_000).toDF("item_id", "text")), []
+    hash_hits = large._hash_hits
+
+    def counted(probes):
+        hits = hash_hits(probes)
+        n_staged.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(large, "_hash_hits", counted)
+    found = large.scan(texts(29_999, 33_000).toDF("doc_id", "text")).where("n_hit > 0")
+    assert bag(found.select("doc_id", "n_hit")) == [(29_999, 109)]
+    assert n_staged[0] < 0.02 * 3000 * 100
+
+
 def test_documents_with_a_hit_go(benchmark, docs):
     expected = [(*row, *["extra"] * len(CLASHING)) for row in ROWS if not brute_force(row[1])[0]]
     assert bag(benchmark.drop_documents(docs)) == bag(expected)
