@@ -16,6 +16,9 @@ from kithlink.llm.batches import mix, pack
 _SPACE_MARK = "▁"
 # The node that follows the last piece of every chunk.
 _END = -1
+# Chunks are worked on side by side, a byte or a piece at a time. A long one, such as a rule of
+# dashes, is therefore weighed in stretches of this many bytes, and walked alone after so many pieces.
+_STRETCH_BYTES, _SHARED_STEPS = 1024, 256
 
 
 class Vocabulary:
@@ -118,6 +121,7 @@ class Lattice:
         offsets = np.frombuffer(offsets, np.int32, len(chunks.dictionary) + 1).astype(np.intp)
         self.chunk_starts, self.chunk_nodes = cuts[:-1], offsets.take(chunks.indices.to_numpy())
         bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+        self._chunk_ends = offsets[1:]
         self._match(vocabulary, np.frombuffer(spelling or b"", np.uint8, offsets[-1]), bytes_left)
         self._weigh(vocabulary.log_weights.take(self.piece), bytes_left)
 
@@ -152,12 +156,12 @@ class Lattice:
         """Sum over all continuations, from the ends of the chunks backwards."""
         log_rest = np.zeros(len(bytes_left) + 1)
         self.log_p, self.ceiling = np.empty(len(log_weights)), np.empty(len(log_weights))
-        narrow = bytes_left.astype(np.min_scalar_type(bytes_left.max(initial=0)))
-        level_ends = np.cumsum(np.bincount(bytes_left))[1:-1]
+        self._bridge_stretches(log_weights, bytes_left, log_rest)
+        narrow = ((bytes_left - 1) % _STRETCH_BYTES).astype(np.uint16)
+        level_ends = np.cumsum(np.bincount(narrow))[:-1]
         for nodes in np.split(np.argsort(narrow, kind="stable"), level_ends):
-            degree = self.degree.take(nodes)
+            degree, edges = self._edges_of(nodes)
             starts = np.cumsum(degree) - degree
-            edges = np.repeat(self.first.take(nodes) - starts, degree) + np.arange(degree.sum())
             through = log_weights.take(edges) + log_rest.take(self.target.take(edges))
             top = np.maximum.reduceat(through, starts)
             shares = np.exp(through - np.repeat(top, degree))
@@ -175,6 +179,42 @@ class Lattice:
             going = np.flatnonzero(edges < last)
             edges, last, so_far = edges.take(going) + 1, last.take(going), so_far.take(going)
 
+    def _bridge_stretches(
+        self, log_weights: np.ndarray, bytes_left: np.ndarray, log_rest: np.ndarray
+    ) -> None:
+        """Fill in ``log_rest`` for the nodes that an edge from an earlier stretch can reach.
+
+        The sums at a stretch's first nodes are linear in those at the next stretch's first nodes.
+        These maps are worked out for all stretches at once, and then applied from the end backwards.
+        """
+        firsts = np.flatnonzero((bytes_left[:-1] > 1) & (bytes_left[1:] % _STRETCH_BYTES == 0)) + 1
+        if not len(firsts):
+            return
+        width, stretches = int(self.length.max()), np.arange(len(firsts))
+        # Row i of a map is that of the nearest node whose offset is i modulo the width.
+        maps, log_scales = np.tile(np.eye(width), (len(firsts), 1, 1)), np.zeros((len(firsts), width))
+        for offset in reversed(range(_STRETCH_BYTES)):
+            degree, edges = self._edges_of(firsts + offset)
+            cells = np.repeat(stretches, degree), (offset - _STRETCH_BYTES + self.length[edges]) % width
+            through = np.full((len(firsts), width), -np.inf)
+            through[cells] = log_weights[edges] + log_scales[cells]
+            top, own = through.max(axis=1, keepdims=True), (offset - _STRETCH_BYTES) % width
+            sums = (np.exp(through - top)[:, None] @ maps)[:, 0]
+            total = sums.sum(axis=1, keepdims=True)
+            maps[:, own], log_scales[:, own] = sums / total, (top + np.log(total))[:, 0]
+        rows = (np.arange(width) - _STRETCH_BYTES) % width
+        for first, linear, log_scale in zip(firsts[::-1], maps[::-1, rows], log_scales[::-1, rows]):
+            is_last = bytes_left[first] == _STRETCH_BYTES
+            beyond = np.zeros(width) if is_last else log_rest[first + _STRETCH_BYTES :][:width]
+            sums = linear @ np.exp(beyond - beyond.max())
+            log_rest[first : first + width] = np.log(sums) + log_scale + beyond.max()
+
+    def _edges_of(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes' numbers of edges, and all those edges in turn."""
+        degree = self.degree.take(nodes)
+        starts = np.cumsum(degree) - degree
+        return degree, np.repeat(self.first.take(nodes) - starts, degree) + np.arange(degree.sum())
+
     def sample(self, seeds: np.ndarray, k: int) -> list[list[Segmentation]]:
         """For each text, the ``k`` segmentations with the highest perturbed log-probabilities.
 
@@ -199,20 +239,40 @@ class Lattice:
         nodes, positions = self.chunk_nodes, self.chunk_starts
         origins = np.repeat(seeds - self.bounds[:-1].astype(np.uint64), n_chunks)
         state = mix(origins + positions.astype(np.uint64))
-        while len(nodes):
-            draws = state.view(np.int64) * 2.0**-64 + 0.5
-            edges = self.first.take(nodes)
-            passing = np.flatnonzero(draws >= self.ceiling.take(edges))
-            while len(passing):
-                edges[passing] = further = edges.take(passing) + 1
-                passing = passing[draws.take(passing) >= self.ceiling.take(further)]
-            taken[positions] = edges
+        for _ in range(_SHARED_STEPS):
+            taken[positions] = edges = self._draw_edges(nodes, state)
             nodes = self.target.take(edges)
             going = np.flatnonzero(nodes != _END)
             positions = positions.take(going) + self.length.take(edges.take(going))
             nodes, state = nodes.take(going), mix(state.take(going))
+            if not len(nodes):
+                break
+        for walker in zip(nodes, positions, state):
+            self._finish_chunk(taken, *walker)
         return taken
 
+    def _draw_edges(self, nodes: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """An edge of each node, chosen with its probability by 64 random bits."""
+        draws, edges = state.view(np.int64) * 2.0**-64 + 0.5, self.first.take(nodes)
+        passing = np.flatnonzero(draws >= self.ceiling.take(edges))
+        while len(passing):
+            edges[passing] = further = edges.take(passing) + 1
+            passing = passing[draws.take(passing) >= self.ceiling.take(further)]
+        return edges
+
+    def _finish_chunk(self, path: np.ndarray, node: int, position: int, state: np.uint64) -> None:
+        """Draw a path's way from a node to its chunk's end: an edge for every byte, then a walk."""
+        n_bytes = self._chunk_ends[self._chunk_ends.searchsorted(node, "right")] - node
+        offsets = np.arange(n_bytes)
+        edges = self._draw_edges(node + offsets, mix(state + offsets.astype(np.uint64)))
+        lengths, visited, at = self.length.take(edges).tolist(), [], 0
+        while at < len(lengths):
+            visited.append(at)
+            at += lengths[at]
+        rest = path[position : position + n_bytes]
+        rest[:] = -1
+        rest[visited] = edges.take(visited)
+
     def _search(self, descents: list[np.ndarray], rng: np.random.Generator) -> list[Segmentation]:
         agenda, found = [_Branch(-rng.gumbel())], []
         for path in descents:
@@ -253,13 +313,12 @@ class Lattice:
         path[:position] = branch.path[:position]
         edge, *rest = self._ranked_edges(node, branch.banned, rng)
         outcome = (*branch.banned, edge), np.logaddexp.reduce(self.log_p.take(rest))
-        while True:
-            path[position : position + self.length[edge]] = -1
-            path[position] = edge
-            position, node = position + self.length[edge], self.target[edge]
-            if node == _END:
-                return outcome
-            edge = self._ranked_edges(node, (), rng)[0]
+        path[position : position + self.length[edge]] = -1
+        path[position] = edge
+        if self.target[edge] != _END:
+            state = np.uint64(rng.bit_generator.random_raw())
+            self._finish_chunk(path, self.target[edge], position + self.length[edge], state)
+        return outcome
 
     def _ranked_edges(self, node: int, banned: tuple, rng: np.random.Generator) -> list[int]:
         edges = range(self.first[node], self.first[node] + self.degree[node])

@@ -40,6 +40,8 @@ class PieceModel:
     def load(cls, spark: SparkSession, path: str | None = None) -> PieceModel:
         """Read a model from any path; by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
         if path is None:
+            if "TOKENIZER_DIR" not in os.environ:
+                raise ValueError(f"Give a model's path, or set TOKENIZER_DIR for {DEFAULT_MODEL}")
             return cls(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
         return cls(Location(spark, path).require("tokenizer model").read_bytes())
 
@@ -52,7 +54,7 @@ class PieceModel:
 
         The draws depend only on ``seed``, ``doc_id`` and the text, so retried tasks agree and
         repeated rows get the same segmentations. A null id is a key like any other. A null or
-        empty text has one segmentation, without pieces.
+        empty text has one segmentation, without pieces, and an empty table has none.
         """
         if k < 1:
             raise ValueError("k must be at least 1")

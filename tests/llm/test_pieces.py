@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kithlink.llm import lattice as lattices
 from kithlink.llm.batches import mix
 from kithlink.llm.lattice import Lattice, Vocabulary
 from kithlink.llm.pieces import PieceModel
@@ -74,6 +75,30 @@ def test_every_sample_is_distinct_and_decodes_to_its_text(vocabulary, texts):
         assert {vocabulary.processor.decode(s.ids.tolist()) for s in drawn} == {text}
 
 
+def test_weighing_long_runs_in_stretches_changes_no_probability(vocabulary, monkeypatch):
+    runs = ["a" * 2047, "-" * 700, prose(3, 900).replace(" ", ""), "short words", "я" * 300]
+    texts = [vocabulary.normalise(text) for text in runs]
+    probabilities = []
+    for stretch in (64, 1024, 60_000):
+        monkeypatch.setattr(lattices, "_STRETCH_BYTES", stretch)
+        probabilities.append(Lattice(vocabulary, texts).log_p)
+    assert np.allclose(probabilities[:2], probabilities[2], rtol=0, atol=1e-8)
+
+
+def test_a_long_run_needs_no_step_per_byte(vocabulary, monkeypatch):
+    n_steps, edges_of = Counter(), Lattice._edges_of
+    monkeypatch.setattr(Lattice, "_edges_of", lambda *a: n_steps.update("n") or edges_of(*a))
+    (drawn,) = sample(vocabulary, ["a" * 1_000_000], 2)
+    assert {vocabulary.decode(s.ids) for s in drawn} == {"a" * 1_000_000}
+    assert len({s.ids.tobytes() for s in drawn}) == 2 and n_steps["n"] <= 2048
+
+
+def test_a_missing_model_folder_is_named_in_the_error(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        PieceModel.load(None)
+
+
 def test_rows_are_encoded_by_their_key_wherever_they_lie(spark, model):
     text = prose(1, 50, "de")
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, "a" * 3000)]
