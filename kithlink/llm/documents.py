@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlink.operators.lookup import Lookup
 
-# A model holds something for each label, so their number must be bounded.
-MAX_LABELS = 1000
+log = logging.getLogger(__name__)
+
 # Even a tiny sample is picked from about this many texts, so that chance does not leave it short.
 _LEAST_DRAWN = 200
 
@@ -70,13 +72,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
     return Lookup(agreed, ["doc_id"]).attach(texts_of(docs), stored=True).select("text", "label")
 
 
-def label_counts(examples: DataFrame) -> dict:
-    """The number of rows of each non-null ``label``, in the labels' order."""
+def label_counts(examples: DataFrame, max_labels: int = 2) -> dict:
+    """The number of rows of each non-null ``label``, in the labels' order.
+
+    Beyond the ``max_labels`` commonest, with ties in that order, labels are left out with a warning.
+    """
     counted = examples.where("label is not null").groupBy("label").count()
-    counts = dict(counted.orderBy("label").limit(MAX_LABELS + 1).collect())
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"A model can learn at most {MAX_LABELS} labels")
-    return counts
+    commonest = counted.orderBy(F.desc("count"), "label").limit(max_labels + 1).collect()
+    if len(commonest) > max_labels:
+        message = "Only the %d commonest labels are learned; the next is %r with %d rows"
+        log.warning(message, max_labels, *commonest[-1])
+    return dict(sorted(commonest[:max_labels]))
 
 
 def sample_by_label(examples: DataFrame, counts: dict, n_rows: int, n_bytes: int) -> DataFrame:

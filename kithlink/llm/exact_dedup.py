@@ -135,7 +135,8 @@ def find_copies(
 
     Texts are equal if their normalised bytes are; null is the empty text. Of equal texts the row
     with the most code points stays, then that with the smallest id, where null comes last. Every
-    row counts in its group, and of rows that tie in all this exactly one is ``kept``.
+    row counts in its group, and of rows that tie in all this exactly one is ``kept``. An empty
+    table gives an empty one.
 
     The index stays in ``folder``, which must be new, if one is given. It also takes in the texts of
     ``seen``, an earlier index with the same normaliser and key length, whose rows compete and count

@@ -105,15 +105,18 @@ def fit_languages(
     n_landmarks: int = 256,
     ridge: float = 0.01,
     spectrum: Spectrum = Spectrum(),
+    max_languages: int = 200,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
     The model is fitted on a sample, bounded for each language by ``rows_per_language`` different
     texts and by ``bytes_per_language``. The languages share ``n_landmarks`` equally, and each gets
-    four at least.
+    four at least. So the model grows with the languages, and learns only the ``max_languages``
+    commonest, alphabetically on ties. Rows of rarer ones, which a warning reports, teach nothing
+    but are still predicted. An empty table gives a model without languages.
     """
     examples = docs.select("text", F.col("lang").alias("label"))
-    counts = label_counts(examples)
+    counts = label_counts(examples, max_languages)
     sample = sample_by_label(examples, counts, rows_per_language, bytes_per_language)
     with temporary(docs.sparkSession):
         sample = stage(sample.where(F.col("text").rlike(r"\p{L}")))
@@ -141,7 +144,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all columns, that are clearly in one of ``languages`` (default: any learned).
 
-    Null texts and texts without a letter go. Repeated rows are judged one by one.
+    Null texts and texts without a letter go. Repeated rows are judged one by one, and an empty
+    table gives an empty one.
     """
     wanted = list(model.languages if languages is None else languages)
     judged = boxed(docs, found=model.predict(F.col("text")))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
+_MOST_PASSES = 100
+
 
 class Evidence(NamedTuple):
     """A feature: the examples that have it, its values there, and its weight without any data."""
@@ -32,7 +37,7 @@ def fit_log_odds(
     importance = (shares * len(labels) / np.bincount(labels))[labels]
     columns = [Evidence(np.arange(len(labels)), np.ones(len(labels))), *features]
     weights, log_odds = np.zeros(len(columns)), np.zeros(len(labels))
-    for _ in range(100):
+    for _ in range(_MOST_PASSES):
         before = weights.copy()
         for j, (rows, values, prior) in enumerate(columns):
             p, weighted = sigmoid(log_odds[rows]), importance[rows] * values
@@ -43,4 +48,6 @@ def fit_log_odds(
             log_odds[rows] += step * values
         if np.abs(weights - before).max() < 0.01:
             break
+    else:
+        log.warning("The log-odds have not converged after %d passes", _MOST_PASSES)
     return float(weights[0]), weights[1:]

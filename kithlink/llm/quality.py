@@ -7,6 +7,7 @@ with hinge loss is fitted to those vectors by dual coordinate descent (Hsieh et
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,9 +21,12 @@ from kithlink.llm.batches import ngram_hashes, runs, sorted_distinct, text_funct
 from kithlink.llm.documents import label_counts, sample_by_label
 from kithlink.llm.logistic import Evidence, fit_log_odds, sigmoid
 
+log = logging.getLogger(__name__)
+
 _BITS = 20
 _N_FEATURES = 1 << _BITS
 _N_FOLDS = 3
+_MOST_PASSES = 200
 # Words, runs of punctuation and line ends. Case is kept, since shouting is a sign of poor text.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+|\n")
 
@@ -46,7 +50,8 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that the whole text is good. Null and blank texts get 0.
 
-        Each row is scored alone, so ties and repeated rows need no rule.
+        Each row is scored alone, so ties and repeated rows need no rule, and an empty table stays
+        empty.
         """
         return text_function(lambda: self._scores, "double")(text)
 
@@ -150,7 +155,7 @@ def _fit_hinge(examples: list[_Example], cost: float) -> tuple[np.ndarray, float
     weights, bias, alphas = np.zeros(_N_FEATURES, np.float32), 0.0, [0.0] * len(examples)
     rng, everyone = np.random.default_rng(0), list(range(len(examples)))
     active = everyone
-    for _ in range(200):
+    for _ in range(_MOST_PASSES):
         worst, undecided = 0.0, []
         for i in rng.permutation(np.array(active, int)).tolist():
             features, values, sign = examples[i]
@@ -168,4 +173,6 @@ def _fit_hinge(examples: list[_Example], cost: float) -> tuple[np.ndarray, float
         if worst < 0.02 and len(active) == len(everyone):
             break
         active = everyone if worst < 0.02 else undecided
+    else:
+        log.warning("The support vectors have not converged after %d passes", _MOST_PASSES)
     return weights, bias

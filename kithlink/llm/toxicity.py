@@ -37,7 +37,7 @@ class Lexicon:
         """A struct of the whole text's ``score`` from 0 to 1, and the sorted ``terms`` found in it.
 
         Null and empty texts get the score of a text without matches. Each row is scored alone, so
-        ties and repeated rows need no rule.
+        ties and repeated rows need no rule, and an empty table stays empty.
         """
         return text_function(self._scorer, "score double, terms array<string>")(text)
 
@@ -91,6 +91,7 @@ def fit_lexicon(
     ``bytes_per_label``, and gains the ``max_terms`` words and stems that mark label 1 most surely.
     Learned terms are spelt in folded form. Without texts of both labels the starter is returned.
     """
+    examples = examples.where("label in (0, 1)")
     spark, population = examples.sparkSession, label_counts(examples)
     sample = (
         sample_by_label(examples, population, rows_per_label, bytes_per_label)

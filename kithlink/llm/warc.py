@@ -54,7 +54,7 @@ def write_pages(
     ``min_revisit_bytes``, that with the largest id is a response, and the others are revisits that
     refer to it. A null id is the smallest, and rows that tie for the largest are all responses.
     Repeated rows give identical records. Control characters and blanks in a URL become ``%20``, and
-    a missing URL is ``about:blank``. The folder must be new.
+    a missing URL is ``about:blank``. An empty table gives no record. The folder must be new.
     """
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace(F.nullif(F.col("url"), F.lit("")), r"[\x00-\x20\x7F]", "%20")

@@ -44,6 +44,34 @@ def test_the_kernel_counts_shared_ngrams_of_every_length():
     assert spectrum.times([a], other)[0, 0] == pytest.approx(expected)
 
 
+def test_predictions_equal_a_dense_solve_of_the_ridge_regression(spark, model):
+    def kernel(left, right):
+        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in right] for a in left])
+
+    def as_sets(presence):
+        return [set(np.flatnonzero(row)) for row in presence]
+
+    texts, labels = zip(*TRAINING)
+    unseen = [f"{prose(i, 3, 'de')} {prose(i, i % 7, 'en')}" for i in range(100, 120)]
+    landmarks = as_sets(np.unpackbits(model.landmarks, axis=1))
+    known, asked = (kernel(as_sets(Spectrum().presence(t)), landmarks) for t in (texts, unseen))
+    targets = np.array(labels)[:, None] == np.array(model.languages)
+    weights = np.linalg.solve(known.T @ known + 0.01 * kernel(landmarks, landmarks), known.T @ targets)
+    odds = np.exp(10 * asked @ weights)
+    found = spark.createDataFrame(zip(unseen), "text string").select(model.predict(F.col("text")))
+    languages, scores = zip(*(row[0] for row in found.collect()))
+    assert list(languages) == [model.languages[best] for best in odds.argmax(axis=1)]
+    assert scores == pytest.approx(odds.max(axis=1) / odds.sum(axis=1), abs=1e-3)
+
+
+def test_of_a_thousand_and_one_labels_the_commonest_are_learned(spark, caplog):
+    dirty = [(prose(i, 9), f"typo {i:03}") for i in range(998)]
+    found = fit_languages(spark.createDataFrame(TRAINING + dirty, LABELLED))
+    assert found.languages == ("de", "en", "ru", *(f"typo {i:03}" for i in range(197)))
+    assert "200 commonest labels" in caplog.text
+    assert spark.range(1).select(found.predict(F.lit(prose(-1, 30, "de")))).first()[0].lang == "de"
+
+
 def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
     english = [(5, prose(5, 30))] * 2
     docs = with_clashing_columns(spark.createDataFrame(ODD_ROWS + english, DOCUMENTS))

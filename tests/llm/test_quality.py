@@ -31,6 +31,22 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert [int(score >= 0.7) for score in scores(spark, model, texts)] == list(labels)
 
 
+def test_scores_follow_the_margins_of_a_plain_dense_model(spark, model):
+    """Indicator matrices, smoothed log-count ratios, and gradient descent on the hinge loss."""
+    texts, labels = zip(*map(example, [*range(240), *range(1000, 1100)]))
+    features, labels = list(map(quality.ngram_features, texts)), np.array(labels[:240])
+    vocabulary = np.unique(np.concatenate(features[:240]))
+    present = np.array([np.isin(vocabulary, some) for some in features], np.float32)
+    bad, good = (present[:240][labels == label].sum(axis=0) + 1 for label in (0, 1))
+    scaled = present * np.log(good / good.sum() / (bad / bad.sum()))
+    points = np.c_[scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(len(texts))]
+    signed, weights = points[:240] * (2 * labels[:, None] - 1), np.zeros(points.shape[1])
+    for step in range(1, 1000):
+        weights -= (weights - (signed @ weights < 1) @ signed) / step
+    found, margins = np.array(scores(spark, model, texts[240:])), points[240:] @ weights
+    assert np.array_equal(found >= 0.5, margins >= 0) and np.corrcoef(found, margins)[0, 1] > 0.95
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     good = example(1003)[0]
     found = scores(spark, model, [None, "", " \n", good, good, prose(0, 200_000)])

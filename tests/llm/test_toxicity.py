@@ -1,6 +1,12 @@
 """All insults here, and the disguised spellings, are made up for the tests."""
 
+import math
+from collections import Counter
+from fnmatch import fnmatch
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kithlink.llm.lexicon import Matcher
@@ -34,6 +40,21 @@ def test_matching(text, terms):
     assert matched(text) == terms
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from("idiot idiots proof trash can shut up ass class loser".split())))
+def test_the_automaton_equals_trying_every_term_at_every_word(words):
+    def places(phrase):
+        spans = (range(i, i + len(phrase.split())) for i in range(len(words) - phrase.count(" ")))
+        return [set(span) for span in spans if fnmatch(" ".join(words[i] for i in span), phrase)]
+
+    exceptions = ["trash can", "idiot proof", "up loser"]
+    excused = [span for phrase in exceptions for span in places(phrase)]
+    found = ((number, span) for number, term in enumerate(TERMS) for span in places(term))
+    counts = Counter(number for number, span in found if not any(span <= e for e in excused))
+    expected = {number: n / math.sqrt(1 + len(words) / 100) for number, n in counts.items()}
+    assert Matcher(TERMS, exceptions).densities(", ".join(words)) == expected
+
+
 def test_a_match_weighs_less_in_a_longer_text():
     matcher = Matcher(TERMS, [])
     short, long = (matcher.densities(f"loser {'word ' * n}")[1] for n in (299, 1499))
