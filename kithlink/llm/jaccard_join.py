@@ -46,7 +46,8 @@ def similar_groups(
     The component is named by the smallest id that links lead to, the row's own included; a null id
     names it only if there is no other. Null, empty and blank texts have no shingles and link with
     nothing. Rows that share an id are still separate documents. Shingles are compared by their
-    64-bit hashes. ``count_links`` adds the ``n_links`` of :func:`link_counts`.
+    64-bit hashes. ``count_links`` adds the ``n_links`` of :func:`link_counts`. An empty table gives
+    an empty one.
     """
     with temporary(docs.sparkSession) as outside:
         join = _Join(docs, similarity)

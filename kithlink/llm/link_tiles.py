@@ -1,60 +1,124 @@
 """Counts the links within groups of similar sets exactly, without a row for any pair.
 
-A group is dealt by hash into parts, and every two parts meet once, as a tile. There a matrix
-product gives all overlaps. The arithmetic grows with the square of a group's size, but it is spread
-over tasks of bounded size, and only one count for each set leaves a tile.
+A set is described by its *changes*: the tokens that it has gained or lost against its group's centre,
+which has those that most of its sets have. Two sets differ in their changes less twice those that
+they share, so they link if
+
+    excess + other excess <= 2 * (100 + percent) * shared changes,
+
+where a set's *excess* is (100 + percent) * changes - (100 - percent) * size. Pairs for which the left
+side is not positive link whatever they share, and are counted by running totals over the excess.
+
+The others must share a change, and one among the first of each. Sets with the same size and
+sharable changes form a class, and a group's classes are dealt into parts. A class visits only the
+parts that have one of its first changes, and there a matrix product gives the overlaps. So near
+copies and chains cost work in proportion to their number. Only many different classes that share
+changes and lie at the threshold cost the square of theirs, in tasks of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.operators.lookup import Lookup
+from kithlink.operators.ordering import total_before
 from kithlink.settings import full_width
+from kithlink.staging import stage, stage_measured
 
 # A part of long texts has fewer of them, so that it holds about this many tokens at most.
 _PART_TOKENS = 500_000
 # The matrix of sets and tokens is filled and multiplied in slices of this many cells.
 _SLICE_CELLS = 4 << 20
+_COUNTS = "class_id long, n long"
+# Several lookups are in use at once, so they share the room for broadcasts.
+_lookup = partial(Lookup, share=1 / 4)
 
 
 def count_partners(sets: DataFrame, percent: int, side: int) -> DataFrame:
     """Each ``set_id`` with ``n_near``: the ``n_rows`` of its ``group``'s sets that it links with.
 
-    A set has its ``size`` and those of its ``tokens`` that others may share. Parts have about
-    ``side`` sets. A set that is alone in its group is left out.
+    A set has its ``size`` and those of its ``tokens`` that others may share, rarest first. Parts
+    have about ``side`` classes. A set that is alone in its group is left out.
     """
-    needed = F.greatest(F.count("*") / side, F.sum(F.size("tokens")) / _PART_TOKENS)
-    groups = sets.groupBy("group").agg(F.count("*").alias("n"), F.ceil(needed).alias("needed"))
-    parts = groups.where("n > 1").selectExpr("group", "least(n, needed) n_parts")
-    width, tile = full_width(sets.sparkSession), ["group", "low", "high"]
+    members = stage(_with_changes(sets, percent))
+    described = members.groupBy("group", "class_id", "excess", "changes", "size")
+    classes, size = stage_measured(described.agg(F.sum("n_rows").alias("weight")), n=F.count("*"))
+    tile = ["group", "low", "high"]
+    visits = _visits(classes, percent, side).repartition(full_width(sets.sparkSession), *tile)
+    tiled = visits.groupBy(*tile).applyInArrow(lambda met: _count(met, percent), _COUNTS)
+    # The sets of one class share all of their changes but the tokens that are theirs alone.
+    links_own = F.col("excess") <= (100 + percent) * F.size("changes").cast("long")
+    own = classes.where(links_own & (F.col("excess") > 0)).select("class_id", "weight")
+    counts = tiled.union(own).union(_sure_partners(classes, size["n"]))
+    totals = _lookup(counts.groupBy("class_id").agg(F.sum("n").alias("n")), ["class_id"])
+    n_near = F.col("n") - F.when(links_own, F.col("n_rows")).otherwise(0)
+    return totals.attach(members, stored=True).select("set_id", n_near.alias("n_near"))
+
+
+def _with_changes(sets: DataFrame, percent: int) -> DataFrame:
+    """Gained tokens come before lost ones, which is one order for the whole group."""
+    sizes = _lookup(sets.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), ["group"])
+    grouped = sizes.attach(sets, stored=True)
+    held = grouped.select("group", "n", F.explode("tokens").alias("token"))
+    usual = held.groupBy("group", "n", "token").count().where("2 * count > n").groupBy("group")
+    centres = _lookup(usual.agg(F.sort_array(F.collect_list("token")).alias("centre")), ["group"])
+    changes = F.concat(F.array_except("tokens", "centre"), F.array_except("centre", "tokens"))
+    n_changes = F.col("size") - F.size("tokens") + F.size("changes")
     return (
-        Lookup(parts, ["group"], share=1 / 4)
-        .attach(sets, stored=True)
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("n_parts")))
-        .withColumn("other", F.expr("explode(sequence(0, n_parts - 1))"))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select(*tile, "part", "set_id", "size", "tokens", "n_rows")
-        .repartition(width, *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda met: _count(met, percent), "set_id long, n_near long")
-        .groupBy("set_id")
-        .agg(F.sum("n_near").alias("n_near"))
+        centres.attach(grouped, "left", stored=True)
+        .withColumn("centre", F.coalesce("centre", F.array()))
+        .withColumn("changes", changes)
+        .withColumn("excess", (100 + percent) * n_changes - (100 - percent) * F.col("size"))
+        .withColumn("class_id", F.xxhash64("group", "excess", "changes", "size"))
+        .select("set_id", "n_rows", "group", "class_id", "excess", "changes", "size")
+    )
+
+
+def _sure_partners(classes: DataFrame, n_classes: int) -> DataFrame:
+    """For each class, the weight of its group's classes whose excess is at most minus its own."""
+    key = ["group", "excess"]
+    levels = classes.groupBy(*key).agg(F.sum("weight").alias("weight"))
+    marks = levels.selectExpr(*key, "stack(2, excess, false, weight, -excess, true, 0L) (at, asks, w)")
+    summed = total_before(marks, ["group"], ["at", "asks"], "w", "n", at_most=2 * n_classes)
+    answers = _lookup(summed.where("asks").select(*key, "n"), key)
+    return answers.attach(classes, stored=True).select("class_id", "n")
+
+
+def _visits(classes: DataFrame, percent: int, side: int) -> DataFrame:
+    """Each class in the tile of its own ``part`` and of each part in which it may have a partner."""
+    needed = F.greatest(F.count("*") / side, F.sum(F.size("changes")) / _PART_TOKENS)
+    groups = _lookup(classes.groupBy("group").agg(F.ceil(needed).alias("n_parts")), ["group"])
+    dealt = groups.attach(classes, stored=True).withColumn("part", F.pmod("class_id", "n_parts"))
+    # A partner differs in this many tokens at most, so it has one of the first changes plus one.
+    firsts = f"slice(changes, 1, int(least(size * {100 - percent} div {percent} + 1, size(changes))))"
+    postings = dealt.selectExpr("group", "class_id", "part", "excess", f"explode({firsts}) as token")
+    hosts = postings.groupBy("group", "token", "part").agg(F.max("excess").alias("most"))
+    listed = F.collect_list(F.expr("struct(part as other, most)")).alias("hosts")
+    lists = _lookup(hosts.groupBy("group", "token").agg(listed), ["group", "token"])
+    invited = lists.attach(postings).selectExpr("class_id", "excess", "inline(hosts)")
+    others = invited.where("excess + most > 0").groupBy("class_id").agg(F.collect_set("other").alias("to"))
+    visits = _lookup(others, ["class_id"]).attach(dealt).withColumn("other", F.explode("to"))
+    return visits.selectExpr(
+        *("group", "least(part, other) as low", "greatest(part, other) as high"),
+        *("part", "class_id", "excess", "changes", "weight"),
     )
 
 
 def _count(tile: pa.Table, percent: int) -> pa.Table:
-    part, size, n_rows = (tile[name].to_numpy() for name in ("part", "size", "n_rows"))
+    """For each class, the weight of the tile's other classes that link only by shared changes."""
+    part, excess, weight = (tile[name].to_numpy() for name in ("part", "excess", "weight"))
     a, b = (np.flatnonzero(part == tile[end][0].as_py()) for end in ("low", "high"))
-    shared = _overlaps(tile["tokens"].combine_chunks(), a, b)
-    linked = (shared * (100 + percent) >= (size[a, None] + size[b]) * percent) & (a[:, None] != b)
+    shared, together = _overlaps(tile["changes"].combine_chunks(), a, b), excess[a, None] + excess[b]
+    linked = (together > 0) & (together <= 2 * (100 + percent) * shared) & (a[:, None] != b)
     n_near = np.zeros(len(part), np.int64)
     # Where a part meets itself, both sides get the same counts.
-    n_near[a], n_near[b] = linked @ n_rows[b], n_rows[a] @ linked
-    return pa.table({"set_id": tile["set_id"], "n_near": n_near})
+    n_near[a], n_near[b] = linked @ weight[b], weight[a] @ linked
+    return pa.table({"class_id": tile["class_id"], "n": n_near})
 
 
 def _overlaps(sets: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

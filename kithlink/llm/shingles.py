@@ -3,13 +3,18 @@
 Texts are dealt into blocks. Each block counts its own shingles and sends them, packed, to the
 tasks that own ranges of shingle hashes. These add up the counts and answer with the totals. So a
 shingle costs a few shuffled bytes, and even the commonest reaches its owner once per block.
+
+No task sends to more than ``shingleFanOut`` others. Where there are more owners, the counts reach
+them through relays, which merge what they get and split it further, and pass the answers back.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 
 from kithlink.llm.batches import ngram_hashes, pack, sorted_distinct, unpack, word_hashes
 from kithlink.llm.documents import text_key
+from kithlink.settings import Limit
+
+FAN_OUT = Limit("spark.kithlink.shingleFanOut", 1024)
 
 _PROFILE = "text_key binary, size long, tokens array<long>, matches int, commonness double"
 _PROFILE_TYPES = {
@@ -27,6 +35,10 @@ _PROFILE_TYPES = {
     "matches": pa.int32(),
     "commonness": pa.float64(),
 }
+_COUNTS = "owner int, origin int, tokens binary, counts binary"
+_TOTALS = "owner int, origin int, totals binary"
+# Counts only order the tokens, so beyond this they need not be exact.
+_MOST_COUNTED = 2**32 - 1
 # A task forgets which texts it has sent on once it remembers this many.
 _REMEMBERED_TEXTS = 500_000
 
@@ -89,13 +101,18 @@ def profile_texts(
     block = F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)).cast("int")
     dealt = keyed.mapInArrow(_first_copies, keyed.schema).withColumn("block", block)
     blocks = one_task_each(dealt, "block")
-    counts = blocks.applyInArrow(
-        lambda block: _count(block, similarity, n_blocks),
-        "owner int, origin int, tokens binary, counts binary",
-    )
-    totals = one_task_each(counts, "owner").applyInArrow(
-        lambda counted: _add_up(counted), "owner int, origin int, totals binary"
-    )
+    hops = _Hop.route(n_blocks, max(FAN_OUT.of(texts.sparkSession), 2))
+    counts = blocks.applyInArrow(lambda block: _count(block, similarity, hops[0]), _COUNTS)
+
+    def answered(counts: DataFrame, further: list[_Hop]) -> DataFrame:
+        received = one_task_each(counts, "owner")
+        if not further:
+            return received.applyInArrow(lambda counted: _add_up(counted), _TOTALS)
+        relayed = received.applyInArrow(lambda counted: _relay(counted, further[0]), _COUNTS)
+        answers = one_task_each(answered(relayed, further[1:]), "origin")
+        return received.cogroup(answers).applyInArrow(lambda a, b: _pass_back(a, b), _TOTALS)
+
+    totals = answered(counts, hops[1:])
     return blocks.cogroup(one_task_each(totals, "origin")).applyInArrow(
         lambda block, answers: _profiles(block, answers, similarity), _PROFILE
     )
@@ -117,24 +134,58 @@ def _sets(block: pa.Table, similarity: Similarity) -> dict[bytes, np.ndarray]:
     return {key: similarity.shingles(block["text"][i].as_py()) for key, i in rows.items()}
 
 
-def _count(block: pa.Table, similarity: Similarity, n_owners: int) -> pa.Table:
-    """A token's high half picks its owner, which is sent the low half.
+class _Hop(NamedTuple):
+    """A step towards the owners of tokens, after which a task is in charge of ``span`` of them."""
 
-    The few tokens that agree in both are counted together. That only makes them seem commoner.
-    """
+    n_owners: int
+    span: int
+
+    @classmethod
+    def route(cls, n_blocks: int, fan_out: int) -> list[_Hop]:
+        n_hops = next(n for n in itertools.count(1) if fan_out**n >= n_blocks)
+        fan = next(n for n in itertools.count(1) if n**n_hops >= n_blocks)
+        return [cls(fan**n_hops, fan**n_left) for n_left in reversed(range(n_hops))]
+
+    def split(self, tokens: np.ndarray, counts: np.ndarray, origin: int) -> pa.Table:
+        """Address sorted tokens. Their high half picks the owner, which is sent only the low half.
+
+        The few tokens that agree in both are counted together. That only makes them seem commoner.
+        """
+        owners = ((tokens >> np.uint64(32)).astype(np.int64) * self.n_owners) >> 32
+        owners += origin % self.span - owners % self.span
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        bounds = np.append(starts, len(tokens))
+        return pa.table(
+            {
+                "owner": owners[starts].astype(np.int32),
+                "origin": np.full(len(starts), origin, np.int32),
+                "tokens": pack(tokens if self.span > 1 else tokens.astype(np.uint32), bounds),
+                "counts": pack(np.minimum(counts, _MOST_COUNTED).astype(np.uint32), bounds),
+            }
+        )
+
+
+def _count(block: pa.Table, similarity: Similarity, hop: _Hop) -> pa.Table:
     occurrences = np.concatenate(list(_sets(block, similarity).values()))
-    tokens, counts = np.unique(occurrences, return_counts=True)
-    owners = ((tokens >> np.uint64(32)).astype(np.int64) * n_owners) >> 32
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    bounds = np.append(starts, len(tokens))
-    return pa.table(
-        {
-            "owner": owners[starts].astype(np.int32),
-            "origin": np.full(len(starts), block["block"][0].as_py(), np.int32),
-            "tokens": pack(tokens.astype(np.uint32), bounds),
-            "counts": pack(counts.astype(np.uint32), bounds),
-        }
-    )
+    return hop.split(*np.unique(occurrences, return_counts=True), block["block"][0].as_py())
+
+
+def _relay(counted: pa.Table, hop: _Hop) -> pa.Table:
+    tokens, which = np.unique(unpack(counted["tokens"], np.uint64)[0], return_inverse=True)
+    sums = np.bincount(which, unpack(counted["counts"], np.uint32)[0])
+    return hop.split(tokens, sums, counted["owner"][0].as_py())
+
+
+def _pass_back(counted: pa.Table, answers: pa.Table) -> pa.Table:
+    tokens, bounds = unpack(counted["tokens"], np.uint64)
+    totals = _totals_of(tokens, answers)
+    return counted.select(["owner", "origin"]).append_column("totals", pack(totals, bounds))
+
+
+def _totals_of(tokens: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The total of each token that a task has asked about, repeats included."""
+    which = np.unique(tokens, return_inverse=True)[1]
+    return unpack(answers.sort_by("owner")["totals"], np.float32)[0][which]
 
 
 def _add_up(counted: pa.Table) -> pa.Table:
@@ -146,8 +197,7 @@ def _add_up(counted: pa.Table) -> pa.Table:
 
 def _profiles(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
     sets = _sets(block, similarity)
-    which = np.unique(np.concatenate(list(sets.values())), return_inverse=True)[1]
-    totals = unpack(answers.sort_by("owner")["totals"], np.float32)[0][which]
+    totals = _totals_of(np.concatenate(list(sets.values())), answers)
     ends = np.cumsum([len(tokens) for tokens in sets.values()])
     rows = []
     for (key, tokens), frequencies in zip(sets.items(), np.split(totals, ends[:-1])):
