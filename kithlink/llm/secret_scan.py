@@ -6,6 +6,7 @@ built-in expressions only.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ _CANDIDATE = f"(?<![{_KEY}.])(?=\\S{{6}})(?:%s)" % "|".join(
     [
         # A quoted value after = or :.
         r"""(?<=["'])(?<=[=:] {0,3}.)[^\s"']{6,}+(?=["'])""",
+        # The password between a user and a host.
+        r"(?<=\w:)[^\s@/:]{6,}+(?=@\w)",
         # A bare value after = or :.
         f"(?<=[=:] ?)(?!/)[{_KEY}.!#$%^*]{{7,}}[{_KEY}!#$%^*]={{0,2}}",
         # A long token with a digit or a capital after its first character.
@@ -33,6 +36,8 @@ _CANDIDATE = f"(?<![{_KEY}.])(?=\\S{{6}})(?:%s)" % "|".join(
     ]
 )
 _CONTEXT_CHARS = 60
+# A model rates this many words of paths and names, of those that enough findings have.
+_RATED_WORDS, _LEAST_FINDINGS = 500, 20
 
 # Words that name a credential, words that name something harmless, and words of placeholders.
 _SECRET_WORDS = "api_?key|auth|bearer|credential|key|pass|private|pwd|secret|token"
@@ -56,7 +61,7 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
 
     ``start`` counts code points from 0. ``before`` and ``after`` hold some text beside the value.
     Null and empty texts have no candidates, a null path is the empty one, and a repeated row has
-    its candidates again.
+    its candidates again. An empty table has none.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -87,10 +92,15 @@ def common_words(docs: DataFrame, n_words: int = 2000) -> list[str]:
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Each of ``trees`` is a SQL expression of the features, and votes 1 for a secret."""
+    """Each of ``trees`` is a SQL expression of the features, and votes 1 for a secret.
+
+    ``word_rates`` says, for common words of the paths and names that it was trained on, how far the
+    share of secrets among their findings lay above the usual one.
+    """
 
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
+    word_rates: tuple[tuple[str, float], ...] = ()
 
     def scan(self, docs: DataFrame, path: Column | None = None) -> DataFrame:
         """The :func:`find_candidates` of whole texts, each with its ``score`` and ``is_secret``."""
@@ -98,7 +108,8 @@ class SecretForest:
 
     def judge(self, findings: DataFrame) -> DataFrame:
         """Set each finding's ``score``, its share of votes, and ``is_secret``, true for a tie."""
-        described = _once(findings.select(F.struct("*").alias("row"), *_features(self.dictionary)))
+        features = _features(self.dictionary, self.word_rates)
+        described = _once(findings.select(F.struct("*").alias("row"), *features))
         score = F.expr(" + ".join(self.trees)) / len(self.trees)
         row = F.col("row").withField("score", F.col("share"))
         row = row.withField("is_secret", F.col("share") >= 0.5)
@@ -112,12 +123,13 @@ def fit_forest(
     n_trees: int = 21,
     max_depth: int = 8,
     seed: int = 0,
+    bytes_per_label: int = 32 << 20,
 ) -> SecretForest:
     """Learn from findings (``path``, ``before``, ``value``, ``after``) with a 0/1 ``label``.
 
-    The forest is fitted on at most ``rows_per_label`` different findings of each label, and 32 MB
-    of them. ``dictionary`` adds to the placeholder words. Without both labels nothing can be ruled
-    out, and every candidate is a secret.
+    The forest is fitted on at most ``rows_per_label`` different findings of each label, and on
+    ``bytes_per_label`` of them. ``dictionary`` adds to the placeholder words. Without both labels
+    nothing can be ruled out, and every candidate is a secret.
     """
     words = tuple(sorted({*PLACEHOLDER_WORDS, *filter(str.isalpha, map(str.lower, dictionary))}))
     examples = findings.where("value is not null and label in (0, 1)").select(
@@ -126,28 +138,58 @@ def fit_forest(
     counts = label_counts(examples)
     if len(counts) < 2:
         return SecretForest(("1",), words)
-    sample = sample_by_label(examples, counts, rows_per_label, 32 << 20)
+    sample = sample_by_label(examples, counts, rows_per_label, bytes_per_label)
     sample = sample.select("label", "rank", F.inline(F.array(F.from_json("text", FINDING))))
-    features = _features(words)
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    forest = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=seed
+    )
     with temporary(findings.sparkSession):
-        described = stage(sample.select("label", "rank", *features))
+        sample = stage(sample)
+        rates = _word_rates(sample)
+        described = stage(sample.select("label", "rank", *_features(words, rates)))
         names = described.columns[2:]
         # The bootstrap draws follow the order of the rows, which is fixed here.
         ordered = described.repartition(4, "rank").sortWithinPartitions("rank", "label")
         vector = array_to_vector(F.array(names)).alias("features")
         model = forest.fit(ordered.select("label", vector))
     outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
-    return SecretForest(tuple(_tree_sql(outline, names) for outline in outlines), words)
+    return SecretForest(tuple(_tree_sql(outline, names) for outline in outlines), words, rates)
+
+
+def _name() -> Column:
+    """What stands just before a value, in small letters."""
+    return F.regexp_extract(F.lower(F.coalesce("before", F.lit(""))), r"([\w.-]+)\W*$", 1)
 
 
-def _features(dictionary: Sequence[str]) -> list[Column]:
+def _tagged_words(kind: str) -> Column:
+    """The different words of a finding's path or name, each behind that ``kind`` and a colon."""
+    text = _name() if kind == "name" else F.lower(F.coalesce("path", F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit("[a-z]{2,}"), 0))
+    return F.transform(words, lambda word: F.concat(F.lit(f"{kind}:"), word))
+
+
+def _word_rates(sample: DataFrame) -> tuple[tuple[str, float], ...]:
+    usual = sample.agg(F.avg("label")).first()[0]
+    words = F.explode(F.concat(_tagged_words("path"), _tagged_words("name"))).alias("word")
+    figures = F.round(F.avg("label") - usual, 3).alias("rate"), F.count("*").alias("n")
+    seen = sample.select("label", words).groupBy("word").agg(*figures)
+    common = seen.where(F.col("n") >= _LEAST_FINDINGS).orderBy(F.desc("n"), "word")
+    return tuple(row[:2] for row in common.limit(_RATED_WORDS).collect())
+
+
+def _features(dictionary: Sequence[str], word_rates: Sequence[tuple[str, float]]) -> list[Column]:
     value, path, before, after = (
         F.coalesce(name, F.lit("")) for name in ("value", "path", "before", "after")
     )
     length = F.greatest(F.length(value), F.lit(1))
     neighbours = F.lower(F.concat_ws(" ", before, after))
-    name = F.concat(F.lit(" "), F.regexp_extract(F.lower(before), r"([\w.-]+)\W*$", 1))
+    name = F.concat(F.lit(" "), _name())
+    rates = F.from_json(F.lit(json.dumps(dict(word_rates))), "map<string, double>")
+
+    def most_telling(kind: str) -> Column:
+        found = F.transform(_tagged_words(kind), lambda word: F.try_element_at(rates, word))
+        low, high = F.array_min(found), F.array_max(found)
+        return F.coalesce(F.when(-low > high, low).otherwise(high), F.lit(0))
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -170,7 +212,10 @@ def _features(dictionary: Sequence[str]) -> list[Column]:
         "example_path": F.lower(path).rlike(_EXAMPLE_PATHS),
         "config_path": F.lower(path).rlike(_CONFIG_PATHS),
         "lock_path": F.lower(path).rlike(_LOCK_PATHS),
+        "path_rate": most_telling("path"),
+        "name_rate": most_telling("name"),
         "assigned": before.rlike(r"""[=:] *["']?$"""),
+        "in_address": before.rlike(r"://[^\s/]*:$") & after.startswith("@"),
         "secret_name": name.rlike(_SECRET_WORDS),
         "harmless_name": name.rlike(_HARMLESS_WORDS),
         "secret_nearby": neighbours.rlike(_SECRET_WORDS),

@@ -5,8 +5,11 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from kithlink.llm import secret_scan
 from kithlink.llm.secret_scan import FINDING, common_words, find_candidates, fit_forest
 from tests.llm.corpus import DOCUMENTS, bag, prose, with_clashing_columns
 
@@ -31,8 +34,30 @@ def findings(spark, numbers):
 
 
 @pytest.fixture(scope="module")
-def forest(spark):
-    return fit_forest(findings(spark, range(700)), WORDS, n_trees=15)
+def fitted(spark):
+    """The forest as SQL, and the model that it was written from."""
+    fit, models = RandomForestClassifier.fit, []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "fit", lambda *a: models.append(fit(*a)) or models[0])
+        return fit_forest(findings(spark, range(700)), WORDS, n_trees=15), models[0]
+
+
+@pytest.fixture(scope="module")
+def forest(fitted):
+    return fitted[0]
+
+
+def test_the_sql_trees_vote_as_the_fitted_ones(spark, fitted):
+    (forest, model), unseen = fitted, findings(spark, range(2000, 2042)).coalesce(1)
+    features = unseen.select(secret_scan._features(forest.dictionary, forest.word_rates)).collect()
+    trees = model.trees
+    votes = [sum(tree.predict(Vectors.dense(row)) for tree in trees) / 15 for row in features]
+    assert [row.score for row in forest.judge(unseen).collect()] == pytest.approx(votes)
+
+
+def test_the_password_in_an_address_is_a_candidate(spark):
+    docs = spark.createDataFrame([(1, "see postgres://admin:a~b(c)@host:5432/db")], DOCUMENTS)
+    assert [row.value for row in find_candidates(docs).collect()] == ["a~b(c)"]
 
 
 def test_held_out_false_positives_go_and_secrets_stay(spark, forest):
