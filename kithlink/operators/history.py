@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from kithlink.functions.numbers import share
 from kithlink.operators.changes import DECISION, change_problem, valid_changes
 from kithlink.operators.graph import both_directions, edge_ends, without_loops
-from kithlink.operators.lookup import Lookup
+from kithlink.operators.lookup import Lookup, attach_lists
 from kithlink.operators.ordering import rank_within, total_before
 from kithlink.schema import NODE, PAIR
+from kithlink.settings import HUB_DEGREE
 from kithlink.staging import stage
 
 
@@ -89,7 +90,10 @@ def _ties_before(adds: DataFrame, spells: DataFrame) -> DataFrame:
         "if(src_count <= dst_count, dst, src) as other",
     )
     holds = "(valid_from < changed_at) is not false and (valid_to >= changed_at) is not false"
-    friends = oriented.join(spells, NODE).where(holds).drop("valid_from", "valid_to")
+    items = spells.select(*NODE, F.struct("neighbor", "valid_from", "valid_to").alias("item"))
+    listed = attach_lists(oriented, items, NODE, HUB_DEGREE.of(adds.sparkSession))
+    friends = listed.select(*oriented.columns, F.inline("items"))
+    friends = friends.where(holds).drop("valid_from", "valid_to")
     others = spells.withColumnRenamed("node_id", "other").withColumn("is_known", F.lit(True))
     return (
         friends.join(others, ["network", "other", "neighbor"], "left")

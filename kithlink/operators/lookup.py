@@ -100,6 +100,18 @@ class Lookup:
         return joined
 
 
+def attach_lists(rows: DataFrame, items: DataFrame, key: list[str], size: int) -> DataFrame:
+    """A many-to-many join that stays balanced if a key is hot on either side, or on both.
+
+    Each row is repeated for every list, ``items``, of about ``size`` of its key's ``item`` values.
+    """
+    counts = Lookup(items.groupBy(*key).agg(F.ceil(F.count("*") / size).alias("n_pages")), key)
+    page = F.pmod(F.xxhash64("item"), "n_pages").alias("page")
+    pages = counts.attach(items).groupBy(*key, page).agg(F.collect_list("item").alias("items"))
+    asking = counts.attach(rows).withColumn("page", F.expr("explode(sequence(0, n_pages - 1))"))
+    return Lookup(pages, [*key, "page"]).attach(asking)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> Lookup | None:
     """The keys that need more than one task, if any, with their number of ``_salts``.
 

@@ -11,7 +11,7 @@ from kithlink.functions.hashing import uniform
 from kithlink.functions.numbers import n_pairs, share
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.graph import edge_ends, low_and_high, without_loops
-from kithlink.operators.lookup import Lookup
+from kithlink.operators.lookup import Lookup, attach_lists
 from kithlink.operators.ordering import rank_within
 from kithlink.schema import NODE, PAIR
 from kithlink.staging import stage
@@ -251,9 +251,15 @@ def _meet_in_the_middle(pairs: DataFrame, adjacency: Adjacency) -> DataFrame:
         "if(src_degree <= dst_degree, dst, src) as other",
     )
     opposite = frontiers.withColumnRenamed("node_id", "other")
-    met = ends.join(frontiers, NODE).join(opposite, opposite.columns, "semi").select(*PAIR)
+
+    def each_of(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+        items = table.withColumnRenamed(name, "item")
+        listed = attach_lists(rows, items, NODE, adjacency.hub_degree)
+        return listed.select(*rows.columns, F.explode("items").alias(name))
+
+    met = each_of(ends, frontiers, "middle").join(opposite, opposite.columns, "semi").select(*PAIR)
     if adjacency.has_hubs:
-        steps = edge_ends(pairs, "src", "dst").join(arcs.where(is_hub), NODE)
+        steps = each_of(edge_ends(pairs, "src", "dst"), arcs.where(is_hub), "neighbor")
         steps = steps.selectExpr(*PAIR, "neighbor", "if(node_id = src, dst, src)")
         met = met.union(_continued(steps.toDF(*_ORIGIN, "src", "dst"), adjacency, 3))
     return met.distinct()
