@@ -75,7 +75,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
 def label_counts(examples: DataFrame, max_labels: int = 2) -> dict:
     """The number of rows of each non-null ``label``, in the labels' order.
 
-    Beyond the ``max_labels`` commonest, with ties in that order, labels are left out with a warning.
+    Beyond the ``max_labels`` commonest, with ties in that order, labels are left out with a
+    warning.
     """
     counted = examples.where("label is not null").groupBy("label").count()
     commonest = counted.orderBy(F.desc("count"), "label").limit(max_labels + 1).collect()

@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 _COLUMN_GAP = 2
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+_AT_BLANKS_ONLY = {"break_long_words": False, "break_on_hyphens": False, "expand_tabs": False}
 # Laying out this many characters of text counts as much as adding one blank.
 _CHARACTERS_PER_BLANK = 16
 
 
 class Block(NamedTuple):
-    """Finished lines, of ``size`` characters with their ends. Inner blocks stay nested, uncopied."""
+    """Finished lines, of ``size`` characters with their ends. Inner blocks are not copied."""
 
     parts: list[str | Block]
     size: int
@@ -142,7 +143,7 @@ class Layout:
         return Block.of([part for row in rows for part in _unpadded(row)])
 
     def _cell_lines(self, cell: Cell, last_column: int) -> list[str]:
-        """Prose is wrapped if a column follows. Words, and lines with gaps of their own, stay whole."""
+        """Prose is wrapped if a column follows. Words and lines with gaps stay whole."""
         lines = []
         for line in cell.content.lines():
             text = line.lstrip(" ")
@@ -150,8 +151,7 @@ class Layout:
                 lines.append(line)
             else:
                 indent = line[: len(line) - len(text)]
-                options = {"break_long_words": False, "break_on_hyphens": False, "expand_tabs": False}
-                first, *others = textwrap.wrap(text, self._wrap_width, **options) or [""]
+                first, *others = textwrap.wrap(text, self._wrap_width, **_AT_BLANKS_ONLY) or [""]
                 lines += [indent + first, *others]
         return lines
 

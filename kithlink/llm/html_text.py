@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Generator, Iterator, Set
-from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -62,21 +61,23 @@ def render_html(html: Column, wrap_width: int = 80, blanks_per_character: int =
     """A struct of the page's ``title`` (null if it has none) and its visible ``text``.
 
     Text is hidden by its element's kind, by ``hidden``, by a closed ``dialog`` or ``details``, and
-    by ``display`` and ``visibility``, whether inline or in the page's rules for a wide screen, and at
-    any depth. Any string is a page: broken markup is mended as browsers do, and null or empty HTML
-    gives "". Each row is rendered alone and whole, so repeated rows stay repeated, and an empty table
-    stays empty.
-
-    Prose in a table wraps inside its column at ``wrap_width``. Indentation and padding could grow with
-    the square of a page, so together they may add ``blanks_per_character`` times its length, plus
-    262,144. A table or item that needs more than is left is written without them. No text is lost.
+    by ``display`` and ``visibility``, whether inline or in the page's rules for a wide screen, and
+    at any depth. Any string is a page: broken markup is mended as browsers do, and null or empty
+    HTML gives "". Each row is rendered alone and whole, so repeated rows stay repeated, and an
+    empty table stays empty.
+
+    Prose in a table wraps inside its column at ``wrap_width``. Indentation and padding could grow
+    with the square of a page, so together they may add ``blanks_per_character`` times its length,
+    plus 262,144. A table or item that needs more than is left is written without them. No text is
+    lost.
     """
 
     def render_all(pages: list[str]) -> pa.Array:
-        render = partial(render_page, wrap_width=wrap_width, blanks_per_character=blanks_per_character)
-        return pa.array(map(render, pages), pa.struct({"title": pa.string(), "text": pa.string()}))
+        rendered = (render_page(page, wrap_width, blanks_per_character) for page in pages)
+        return pa.array(rendered, pa.struct({"title": pa.string(), "text": pa.string()}))
 
-    return text_function(lambda: render_all, "title string, text string")(F.coalesce(html, F.lit("")))
+    render = text_function(lambda: render_all, "title string, text string")
+    return render(F.coalesce(html, F.lit("")))
 
 
 def render_page(
@@ -118,7 +119,7 @@ class _Context(NamedTuple):
 
 
 class _Box(NamedTuple):
-    """A shown element and the context in it. One that a table implies has only ``wrapped`` boxes."""
+    """A shown element and the context in it. An implied box has only ``wrapped`` ones."""
 
     element: Element
     display: str
@@ -225,7 +226,8 @@ class _Renderer:
                 stop = start + min(max(_integer(cell.element, "colspan", 1), 1), 1000)
                 if (height := _integer(cell.element, "rowspan", 1) or len(shown)) > 1:
                     spans[start] = stop, row_no + height
-                inner, to_right = Flow(), cell.element.attributes.get("align", "").lower() == "right"
+                to_right = cell.element.attributes.get("align", "").lower() == "right"
+                inner = Flow()
                 yield self.content(cell, inner)
                 cells.append(Cell(start, stop, inner.finish(), to_right))
                 start = stop
@@ -238,7 +240,7 @@ class _Renderer:
 def _as_parts(
     children: list[_Box | str], fitting: Set[str], implied: str, context: _Context
 ) -> Iterator[_Box]:
-    """The children that have a fitting display, with each run of others wrapped in an implied box."""
+    """The children that have a fitting display, with each run of others in an implied box."""
     for fits, run in groupby(children, lambda child: getattr(child, "display", None) in fitting):
         run = list(run)
         if fits:

@@ -17,7 +17,7 @@ _SPACE_MARK = "▁"
 # The node that follows the last piece of every chunk.
 _END = -1
 # Chunks are worked on side by side, a byte or a piece at a time. A long one, such as a rule of
-# dashes, is therefore weighed in stretches of this many bytes, and walked alone after so many pieces.
+# dashes, is weighed in stretches of this many bytes, and walked alone after so many pieces.
 _STRETCH_BYTES, _SHARED_STEPS = 1024, 256
 
 
@@ -185,20 +185,23 @@ class Lattice:
         """Fill in ``log_rest`` for the nodes that an edge from an earlier stretch can reach.
 
         The sums at a stretch's first nodes are linear in those at the next stretch's first nodes.
-        These maps are worked out for all stretches at once, and then applied from the end backwards.
+        These maps are worked out for all stretches at once, and then applied from the end
+        backwards.
         """
         firsts = np.flatnonzero((bytes_left[:-1] > 1) & (bytes_left[1:] % _STRETCH_BYTES == 0)) + 1
         if not len(firsts):
             return
         width, stretches = int(self.length.max()), np.arange(len(firsts))
         # Row i of a map is that of the nearest node whose offset is i modulo the width.
-        maps, log_scales = np.tile(np.eye(width), (len(firsts), 1, 1)), np.zeros((len(firsts), width))
+        maps = np.tile(np.eye(width), (len(firsts), 1, 1))
+        log_scales = np.zeros((len(firsts), width))
         for offset in reversed(range(_STRETCH_BYTES)):
             degree, edges = self._edges_of(firsts + offset)
-            cells = np.repeat(stretches, degree), (offset - _STRETCH_BYTES + self.length[edges]) % width
+            own = (offset - _STRETCH_BYTES) % width
+            cells = np.repeat(stretches, degree), (own + self.length[edges]) % width
             through = np.full((len(firsts), width), -np.inf)
             through[cells] = log_weights[edges] + log_scales[cells]
-            top, own = through.max(axis=1, keepdims=True), (offset - _STRETCH_BYTES) % width
+            top = through.max(axis=1, keepdims=True)
             sums = (np.exp(through - top)[:, None] @ maps)[:, 0]
             total = sums.sum(axis=1, keepdims=True)
             maps[:, own], log_scales[:, own] = sums / total, (top + np.log(total))[:, 0]

@@ -1,13 +1,14 @@
 """Counts the links within groups of similar sets exactly, without a row for any pair.
 
-A set is described by its *changes*: the tokens that it has gained or lost against its group's centre,
-which has those that most of its sets have. Two sets differ in their changes less twice those that
-they share, so they link if
+A set is described by its *changes*: the tokens that it has gained or lost against its group's
+centre, which has those that most of its sets have. Two sets differ in their changes less twice
+those that they share, so they link if
 
     excess + other excess <= 2 * (100 + percent) * shared changes,
 
-where a set's *excess* is (100 + percent) * changes - (100 - percent) * size. Pairs for which the left
-side is not positive link whatever they share, and are counted by running totals over the excess.
+where a set's *excess* is (100 + percent) * changes - (100 - percent) * size. Pairs for which the
+left side is not positive link whatever they share, and are counted by running totals over the
+excess.
 
 The others must share a change, and one among the first of each. Sets with the same size and
 sharable changes form a class, and a group's classes are dealt into parts. A class visits only the
@@ -83,25 +84,30 @@ def _sure_partners(classes: DataFrame, n_classes: int) -> DataFrame:
     """For each class, the weight of its group's classes whose excess is at most minus its own."""
     key = ["group", "excess"]
     levels = classes.groupBy(*key).agg(F.sum("weight").alias("weight"))
-    marks = levels.selectExpr(*key, "stack(2, excess, false, weight, -excess, true, 0L) (at, asks, w)")
+    marks = levels.selectExpr(
+        *key, "stack(2, excess, false, weight, -excess, true, 0L) (at, asks, w)"
+    )
     summed = total_before(marks, ["group"], ["at", "asks"], "w", "n", at_most=2 * n_classes)
     answers = _lookup(summed.where("asks").select(*key, "n"), key)
     return answers.attach(classes, stored=True).select("class_id", "n")
 
 
 def _visits(classes: DataFrame, percent: int, side: int) -> DataFrame:
-    """Each class in the tile of its own ``part`` and of each part in which it may have a partner."""
+    """Each class in the tiles where its ``part`` meets one in which it may have a partner."""
     needed = F.greatest(F.count("*") / side, F.sum(F.size("changes")) / _PART_TOKENS)
     groups = _lookup(classes.groupBy("group").agg(F.ceil(needed).alias("n_parts")), ["group"])
     dealt = groups.attach(classes, stored=True).withColumn("part", F.pmod("class_id", "n_parts"))
     # A partner differs in this many tokens at most, so it has one of the first changes plus one.
-    firsts = f"slice(changes, 1, int(least(size * {100 - percent} div {percent} + 1, size(changes))))"
-    postings = dealt.selectExpr("group", "class_id", "part", "excess", f"explode({firsts}) as token")
+    n_first = f"int(least(size * {100 - percent} div {percent} + 1, size(changes)))"
+    postings = dealt.selectExpr(
+        "group", "class_id", "part", "excess", f"explode(slice(changes, 1, {n_first})) as token"
+    )
     hosts = postings.groupBy("group", "token", "part").agg(F.max("excess").alias("most"))
     listed = F.collect_list(F.expr("struct(part as other, most)")).alias("hosts")
     lists = _lookup(hosts.groupBy("group", "token").agg(listed), ["group", "token"])
     invited = lists.attach(postings).selectExpr("class_id", "excess", "inline(hosts)")
-    others = invited.where("excess + most > 0").groupBy("class_id").agg(F.collect_set("other").alias("to"))
+    undecided = invited.where("excess + most > 0")
+    others = undecided.groupBy("class_id").agg(F.collect_set("other").alias("to"))
     visits = _lookup(others, ["class_id"]).attach(dealt).withColumn("other", F.explode("to"))
     return visits.selectExpr(
         *("group", "least(part, other) as low", "greatest(part, other) as high"),
@@ -113,7 +119,8 @@ def _count(tile: pa.Table, percent: int) -> pa.Table:
     """For each class, the weight of the tile's other classes that link only by shared changes."""
     part, excess, weight = (tile[name].to_numpy() for name in ("part", "excess", "weight"))
     a, b = (np.flatnonzero(part == tile[end][0].as_py()) for end in ("low", "high"))
-    shared, together = _overlaps(tile["changes"].combine_chunks(), a, b), excess[a, None] + excess[b]
+    shared = _overlaps(tile["changes"].combine_chunks(), a, b)
+    together = excess[a, None] + excess[b]
     linked = (together > 0) & (together <= 2 * (100 + percent) * shared) & (a[:, None] != b)
     n_near = np.zeros(len(part), np.int64)
     # Where a part meets itself, both sides get the same counts.

@@ -1,12 +1,13 @@
 """The trie of the conversations' openings: which are shared, and what sharing them saves.
 
-Turns become ids in positional columns, and one ROLLUP over those columns groups every prefix at once,
-with ``grouping_id`` telling its depth. A long conversation goes on in further rows, each a block of
-the same columns that is keyed by the node at which the block before it ended.
+Turns become ids in positional columns, and one ROLLUP over those columns groups every prefix at
+once, with ``grouping_id`` telling its depth. A long conversation goes on in further rows, each a
+block of the same columns that is keyed by the node at which the block before it ended.
 
 A turn's id is 92 bits of a hash of its depth and content, and a node's key is the sum of the ids on
 its path. So the key of every block is a running total, known before any grouping, and all blocks go
-through the same ROLLUP however deep the trie is. Texts are hashed where they lie and never shuffled.
+through the same ROLLUP however deep the trie is. Texts are hashed where they lie and never
+shuffled.
 """
 
 from __future__ import annotations
@@ -32,11 +33,12 @@ _KEY = "decimal(38, 0)"
 class PrefixTrie:
     """A node for each different sequence of first turns, under a textless root at depth 0.
 
-    ``turns`` has an integer ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
-    Turns are ordered by ``turn``, null first, and ties by their content's hash. Repeated rows are
-    repeated turns. A null role or text is empty, and texts of any length are compared whole. Rows
-    with a null ``conv_id`` belong to no conversation. ``members`` may list further values of
-    ``conv_id``, which have no turns and end at the root. With no conversation there is no node.
+    ``turns`` has an integer ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
+    ignored. Turns are ordered by ``turn``, null first, and ties by their content's hash. Repeated
+    rows are repeated turns. A null role or text is empty, and texts of any length are compared
+    whole. Rows with a null ``conv_id`` belong to no conversation. ``members`` may list further
+    values of ``conv_id``, which have no turns and end at the root. With no conversation there is no
+    node.
 
     ``width`` is the number of columns in a block, and affects the cost only.
     """
@@ -64,15 +66,16 @@ class PrefixTrie:
     def nodes(self) -> DataFrame:
         """One row per ``node``, which its smallest member ``conv_id`` and its ``depth`` also name.
 
-        ``parent_conv_id`` is the parent's smallest member, and null for the root. ``n_convs`` counts
-        the conversations that start with the node, and ``n_children`` its children. Of its subtree,
-        itself included, ``n_leaves`` counts the childless nodes, and ``saved_tokens`` the code
-        points that are spared if each node's last text is kept once rather than once per member.
-        ``content`` stands for that last turn in :meth:`texts`.
+        ``parent_conv_id`` is the parent's smallest member, and null for the root. ``n_convs``
+        counts the conversations that start with the node, and ``n_children`` its children. Of its
+        subtree, itself included, ``n_leaves`` counts the childless nodes, and ``saved_tokens`` the
+        code points that are spared if each node's last text is kept once rather than once per
+        member. ``content`` stands for that last turn in :meth:`texts`.
         """
         own = stage(self._own_figures())
         shared = Lookup(self._subtree_figures(own), ["node"])
-        parents = Lookup(own.where("n_convs > 1").selectExpr("node parent", "conv_id up"), ["parent"])
+        forks = own.where("n_convs > 1").selectExpr("node as parent", "conv_id as up")
+        parents = Lookup(forks, ["parent"])
         joined = parents.attach(shared.attach(own, "left", stored=True), "left")
         # Below a node with one member there is only a chain, in which nothing is shared.
         return joined.selectExpr(
@@ -92,7 +95,7 @@ class PrefixTrie:
         return self._turns.select("content", "role", "text").dropDuplicates(["content"])
 
     def _in_blocks(self, digests: DataFrame) -> DataFrame:
-        """A row per conversation and block: its turn ids, and the ``entry`` node that they follow."""
+        """A row per conversation and block: its turn ids, and the ``entry`` node before them."""
         order = ["turn", "content", "repeat"]
         placed = rank_within(digests, ["conv_id"], order, "depth", at_most=self._deepest)
         roots = self._lengths.table.selectExpr("conv_id", "0L depth", "X'' content", "0L n_chars")
@@ -168,8 +171,8 @@ class PrefixTrie:
 def with_end_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
     """Add ``ends_sha256``, of the ids that end at each node: ascending, decimal and comma-joined.
 
-    A list that outgrows a block is sorted and spelled out in parallel. Its blocks then stream through
-    the hash, which cannot be split, without ever being held together.
+    A list that outgrows a block is sorted and spelled out in parallel. Its blocks then stream
+    through the hash, which cannot be split, without ever being held together.
     """
     size = BLOCK_ROWS.of(ends.sparkSession)
     counts = ends.groupBy("node").count()
@@ -180,7 +183,8 @@ def with_end_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
     if long_lists.n_rows:
         many = long_lists.attach(ends, "semi", stored=True)
         placed = rank_within(many, ["node"], ["conv_id"], "place", start=0)
-        blocks = placed.groupBy("node", F.expr(f"place div {size} as block")).agg(listed.alias("ids"))
+        block = F.expr(f"place div {size} as block")
+        blocks = placed.groupBy("node", block).agg(listed.alias("ids"))
         in_order = blocks.repartition("node").sortWithinPartitions("node", "block")
         digests = digests.union(in_order.mapInArrow(_hash_blocks, digests.schema))
     joined = nodes.join(digests, "node", "left").select(*nodes.columns, "ends_sha256")

@@ -1,7 +1,8 @@
 """Shards by jump consistent hashing (Lamping and Veach 2014), in SQL expressions alone.
 
 A row's shard follows from its key and the number of shards, so there is no table to keep or to
-broadcast. Going from n shards to m moves the share (m - n) / m of the keys, and only into new shards.
+broadcast. Going from n shards to m moves the share (m - n) / m of the keys, and only into new
+shards.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def jump_hash(key: Column, n_shards: int) -> Column:
 
 
 def shard_of(key: Column | str, n_shards: int) -> Column:
-    """The shard of a key of any type. It is hashed as text, so 7 and "7" agree; null is a key too."""
+    """The shard of a key of any type, or of null. It is hashed as text, so 7 and "7" agree."""
     return jump_hash(_key_hash(key), n_shards)
 
 
@@ -51,9 +52,9 @@ def assign_shards(docs: DataFrame, n_shards: int, key: Column | str = "doc_id")
     """Every row as the struct ``row``, with its ``shard`` and its ``slot`` there, gapless from 0.
 
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow the
-    keys' hashes, which shuffles a shard repeatably, and then the hashes of whole rows. Repeated rows
-    get consecutive slots. No shard and no key is numbered by a single task. Null, empty and long
-    texts are carried as they are, and an empty table gives an empty one.
+    keys' hashes, which shuffles a shard repeatably, and then the hashes of whole rows. Repeated
+    rows get consecutive slots. No shard and no key is numbered by a single task. Null, empty and
+    long texts are carried as they are, and an empty table gives an empty one.
     """
     placed = boxed(
         docs,

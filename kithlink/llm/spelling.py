@@ -2,8 +2,8 @@
 
 Near words are found by asymmetric signatures (Qin et al. 2011, "Efficient Exact Edit Similarity
 Query Processing with the Asymmetric Signature Scheme"). Of two words, the one that is not longer
-gives two disjoint chunks of q letters, and the other gives its positional q-grams. One edit leaves a
-chunk whole and shifts it by one place at most, so the two meet in a join, and are then verified.
+gives two disjoint chunks of q letters, and the other gives its positional q-grams. One edit leaves
+a chunk whole and shifts it by one place at most, so the two meet in a join, and are then verified.
 
 q is half the word. Even so, thousands of words may share a chunk. Such a bucket is not paired up:
 what is left of its words without the chunk is still one edit apart, so it is chunked in its turn.
@@ -58,9 +58,9 @@ def count_words(occurrences: DataFrame, min_length: int = 6, min_count: int = 5)
 def near_pairs(vocabulary: DataFrame, checks_per_row: int = 16) -> DataFrame:
     """All pairs one inserted, deleted or replaced code point apart, once each.
 
-    ``vocabulary`` has distinct values of ``word``, and ``n``. The result has those of the shorter or
-    else the lesser word, and ``other`` and ``other_n``. A bucket is verified once that takes at most
-    ``checks_per_row`` comparisons for each of its signatures, which affects the cost only.
+    ``vocabulary`` has distinct values of ``word``, and ``n``. The result has those of the shorter
+    or else the lesser word, and ``other`` and ``other_n``. A bucket is verified once that takes at
+    most ``checks_per_row`` comparisons for each of its signatures, which affects the cost only.
     """
     signatures, settled = _chunked(_unchunked(vocabulary)), []
     while True:

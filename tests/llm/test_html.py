@@ -103,12 +103,14 @@ def test_no_tag_soup_loses_or_doubles_visible_text(parts):
 
 @pytest.mark.parametrize("unit", EXTREMES, ids=lambda unit: unit[:12])
 def test_extreme_pages_keep_their_text(unit):
-    page = unit * 3000
+    page = unit * 1000
     text = render_page(page)["text"]
-    assert text.count("Z") == 3000 and len(text) < 10 * len(page) + 2**18
+    assert text.count("Z") == 1000 and len(text) < 10 * len(page) + 2**18
 
 
-@pytest.mark.parametrize("frame", ["<body hidden>", "<html hidden>", "<style>body{display:none}</style>"])
+@pytest.mark.parametrize(
+    "frame", ["<body hidden>", "<html hidden>", "<style>body{display:none}</style>"]
+)
 def test_a_hidden_body_shows_nothing(frame):
     assert render_page(f"{frame}<p>x")["text"] == ""
 

@@ -56,7 +56,9 @@ def test_predictions_equal_a_dense_solve_of_the_ridge_regression(spark, model):
     landmarks = as_sets(np.unpackbits(model.landmarks, axis=1))
     known, asked = (kernel(as_sets(Spectrum().presence(t)), landmarks) for t in (texts, unseen))
     targets = np.array(labels)[:, None] == np.array(model.languages)
-    weights = np.linalg.solve(known.T @ known + 0.01 * kernel(landmarks, landmarks), known.T @ targets)
+    weights = np.linalg.solve(
+        known.T @ known + 0.01 * kernel(landmarks, landmarks), known.T @ targets
+    )
     odds = np.exp(10 * asked @ weights)
     found = spark.createDataFrame(zip(unseen), "text string").select(model.predict(F.col("text")))
     languages, scores = zip(*(row[0] for row in found.collect()))

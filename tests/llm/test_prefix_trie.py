@@ -44,7 +44,9 @@ def frame(session, conversations):
 
 def test_a_small_trie_computed_by_hand(spark):
     hello, yes, no = ("user", "héllo"), ("assistant", "yes"), ("assistant", "no")
-    trie = PrefixTrie(frame(spark, {9: [hello, yes], 10: [hello, yes], 11: [hello, no], 8: [hello]}))
+    trie = PrefixTrie(
+        frame(spark, {9: [hello, yes], 10: [hello, yes], 11: [hello, no], 8: [hello]})
+    )
     nodes = trie.nodes().join(trie.texts(), "content", "left").drop("node", "content")
     assert bag(nodes) == bag(
         [
@@ -62,7 +64,9 @@ def test_nodes_equal_brute_force_with_deep_and_hot_conversations(request, sessio
     ids = iter(dice.sample(range(-5000, 5000), 1000))
     conversations = {next(ids): dice.choices(turns, k=dice.randint(1, 10)) for _ in range(300)}
     long = dice.choices(turns, k=350)
-    conversations |= {next(ids): long[:n] + turns[: n % 3] for n in (7, 8, 9, 15, 16, 200, 350, 350)}
+    conversations |= {
+        next(ids): long[:n] + turns[: n % 3] for n in (7, 8, 9, 15, 16, 200, 350, 350)
+    }
     conversations |= {next(ids): turns[:2] for _ in range(400)}
     trie = PrefixTrie(frame(request.getfixturevalue(session), conversations), width=width)
     assert described(trie) == brute_force(conversations)
@@ -85,4 +89,6 @@ def test_nulls_repeats_long_texts_and_conversations_without_turns(spark):
 
 def test_tied_turns_are_ordered_alike_in_every_conversation(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 7, "user", "b"), (2, 7, "user", "a")]
-    assert PrefixTrie(spark.createDataFrame(rows, TURNS)).ends().select("node").distinct().count() == 1
+    assert PrefixTrie(
+        spark.createDataFrame(rows, TURNS)
+    ).ends().select("node").distinct().count() == 1

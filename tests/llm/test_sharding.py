@@ -55,7 +55,9 @@ def test_odd_rows_all_get_a_slot_whatever_the_partitioning(spark, tight_spark):
     results = []
     for session, n_partitions in ((spark, 1), (tight_spark, 7)):
         docs = with_clashing_columns(session.createDataFrame(rows, DOCUMENTS))
-        docs = docs.selectExpr("*", "'mine' as shard", "map(1, 2) as slot").repartition(n_partitions)
+        docs = docs.selectExpr(
+            "*", "'mine' as shard", "map(1, 2) as slot"
+        ).repartition(n_partitions)
         placed = assign_shards(docs, 5).collect()
         assert bag(found.row[:2] for found in placed) == bag(rows)
         assert all(found.shard == shard(found.row.doc_id, 5) for found in placed)
