@@ -1,11 +1,12 @@
-"""Communities of high modularity, by the Louvain method (Blondel et al. 2008) in joins and groupings.
+"""Communities of high modularity: the Louvain method (Blondel et al. 2008) as Spark joins.
 
 Nodes move to the neighbouring group that gains most. Then each group is contracted to one node and
-these move in the same way, and so on in turns. Every sweep covers all edges of the open networks, so
-a network's size decides nothing but the number of tasks.
+these move in the same way, and so on in turns. Every sweep covers all edges of the open networks,
+so a network's size decides nothing but the number of tasks.
 
 All nodes move at once here, which by itself mixes up the first groups. So those are formed along
-close friendships, weighted by their shared friends, and nobody joins a group lighter than themselves.
+close friendships, weighted by their shared friends, and nobody joins a group lighter than
+themselves.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ _GAIN_UNIT = 1e-15
 def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int = 21) -> DataFrame:
     """Each node's community, named by its lowest id, and the community's size.
 
-    A network is finished when merging its groups would raise its modularity by about ``min_gain`` at
-    most, so other networks never affect it. Groups grow only along edges, and none spans two
+    A network is finished when merging its groups would raise its modularity by about ``min_gain``
+    at most, so other networks never affect it. Groups grow only along edges, and none spans two
     components.
     """
     edges, weight = adjacency.edges, 1 + _CLOSENESS * F.col("n_shared")
@@ -53,9 +54,9 @@ def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int
         for turn in loop:
             members = Lookup(grouped.select(*NODE, "group"), NODE)
             merged = _settle(_contract(edges, members), None, _MERGING, min_gain, f"{seed} {turn}")
-            fates = Lookup(merged.selectExpr("network", "node_id part", "group"), ["network", "part"])
+            fates = Lookup(merged.select(*NODE, "group"), NODE)
             parts = members.table.withColumnRenamed("group", "part")
-            grouped = fates.attach(parts, stored=True).select(*NODE, "group")
+            grouped = fates.attach(parts, rename={"node_id": "part"}, stored=True).drop("part")
             paying = merged.where(F.col("first_offered") > min_gain * _IMPATIENCE ** (turn - 1))
             paying = Lookup(paying.select("network").distinct(), ["network"])
             if not paying.n_rows:
@@ -139,8 +140,8 @@ def _settle(
     """
     with iteration(links.sparkSession) as loop:
         nodes, arcs = _weighted(stage(links))
-        start = nodes.selectExpr("*", "node_id `group`") if start is None else nodes.join(start, NODE)
-        members = Lookup(start, NODE)
+        alone = nodes.withColumn("group", F.col("node_id"))
+        members = Lookup(alone if start is None else nodes.join(start, NODE), NODE)
         volumes, networks = _volumes(members), None
         for sweep in loop:
             open_arcs = networks.attach(arcs, stored=True).where("is_open") if networks else arcs
@@ -177,7 +178,7 @@ def _volumes(members: Lookup) -> Lookup:
 
 
 def _move(arcs: DataFrame, members: Lookup, volumes: Lookup, seed: Column) -> DataFrame:
-    """Let most nodes join their best group. ``offer`` is what that would gain if nobody else moved."""
+    """Let most nodes join their best group. ``offer`` is the gain if nobody else moved."""
     heard = members.attach(arcs, rename={"node_id": "neighbor", "degree": "other_degree"})
     ties = heard.groupBy(*NODE, "degree", "total", "group").agg(
         F.expr("sum(weight) as ties"), F.expr("bool_or(node_id = neighbor) as stays")
@@ -201,7 +202,7 @@ def _move(arcs: DataFrame, members: Lookup, volumes: Lookup, seed: Column) -> Da
 def _judge(
     members: Lookup, networks: Lookup | None, fading: float, min_gain: float, sweep: int
 ) -> Lookup:
-    """For each network: whether it ``is_open`` for another sweep, and what it was ``first_offered``."""
+    """Whether each network ``is_open`` for another sweep, and what it was ``first_offered``."""
     offers = members.table.groupBy("network").agg((F.sum("offer") * _GAIN_UNIT).alias("offered"))
     if networks:
         offers = offers.join(networks.table, "network")

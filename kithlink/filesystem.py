@@ -17,7 +17,7 @@ class UnreachableStorage(OSError):
 
 
 def storage_settings(spark: SparkSession) -> JavaObject:
-    """The Hadoop configuration that Spark's own readers use: the application's and the session's."""
+    """The Hadoop configuration of Spark's own readers: the application's and the session's."""
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 

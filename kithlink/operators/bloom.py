@@ -21,8 +21,8 @@ def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame
     """All rows that equal one of the ``n_keys`` keys in the keys' columns, and a few others.
 
     The keys set bits in a blocked Bloom filter, which never outgrows the limit for a broadcast. If
-    they are too many for such a filter to pay, all rows are returned. The columns must have the same
-    types on both sides.
+    they are too many for such a filter to pay, all rows are returned. The columns must have the
+    same types on both sides.
     """
     n_words = min(n_keys // _ROOMY_LOAD + 1, _most_words(rows.sparkSession))
     if n_keys >= _HIGHEST_LOAD * n_words:

@@ -28,13 +28,13 @@ NETWORKS = Table("networks", "network string, source_key string")
 def process_bucket_corpus(
     spark: SparkSession, source: str, target: str, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """Write ``data/<name>_nodes`` and ``_edges`` under ``target``, and from these ``output/<name>``.
+    """Write ``data/<name>_nodes`` and ``_edges`` under ``target``, and then ``output/<name>``.
 
-    Both URIs may have any scheme that the session's Hadoop settings resolve, and every listing, read
-    and write uses those settings. A missing source, unreachable storage or an existing training set
-    is an error before any work starts. Unsound files go to the table ``quarantine``, and graphs
-    without edges to ``empty_graphs``. Returns each converted network's keys, with the numbers of
-    rows that the storage holds under them.
+    Both URIs may have any scheme that the session's Hadoop settings resolve, and every listing,
+    read and write uses those settings. A missing source, unreachable storage or an existing
+    training set is an error before any work starts. Unsound files go to the table ``quarantine``,
+    and graphs without edges to ``empty_graphs``. Returns each converted network's keys, with the
+    numbers of rows that the storage holds under them.
     """
     corpus, tables = Location(spark, source).require("corpus"), Output(spark, target)
     training_sets.require_none(tables)

@@ -104,7 +104,9 @@ def benchmark_network_builds(
 ) -> DataFrame:
     """Build each network's training set on its own, and log and report the time that it took."""
     output = output_folder(spark, "benchmark_network_builds", output)
-    return benchmarks.benchmark_lines(*Inputs(spark, data_dir).graph_lines(), output, how, at_once=8)
+    return benchmarks.benchmark_lines(
+        *Inputs(spark, data_dir).graph_lines(), output, how, at_once=8
+    )
 
 
 def mat_to_link_datasets(

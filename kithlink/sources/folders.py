@@ -84,7 +84,7 @@ class Table:
         return rows.select(*self.columns)
 
     def folders_of(self, owners: DataFrame) -> DataFrame:
-        """The sub-folder, as ``part``, that holds the rows of each given value of ``folder_per``."""
+        """The sub-folder, as ``part``, with the rows of each given value of ``folder_per``."""
 
         def escaped(letter: Column) -> Column:
             code = F.format_string("%%%02X", F.ascii(letter))

@@ -46,7 +46,7 @@ def write_graph_objects(graph: Graph, networks: DataFrame, folder: str) -> None:
 
 
 def read_graph_objects(networks: DataFrame, folder: str) -> Graph:
-    """The staged graph that a folder holds for the listed networks. A malformed line is an error."""
+    """The staged graph that a folder holds for the listed networks. A bad line is an error."""
     files = list_files(networks.sparkSession, folder).withColumn("name", file_name("file_path"))
 
     def read(table: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Decodes one network's MATLAB Level 5 file as a stream. This runs inside Spark tasks.
 
 Only what a network file needs is read: the sparse matrix ``A`` and the dense matrix ``local_info``
-of a little-endian file, plain or compressed. The format stores all row numbers of a matrix, then all
-columns, then all values. They are passed on in that order, in numbered chunks for Spark to bring
-together, so that memory does not grow with the file.
+of a little-endian file, plain or compressed. The format stores all row numbers of a matrix, then
+all columns, then all values. They are passed on in that order, in numbered chunks for Spark to
+bring together, so that memory does not grow with the file.
 """
 
 from __future__ import annotations
@@ -177,7 +177,10 @@ def _elements(data: _Stream) -> Iterator[_Element]:
         kind, size = struct.unpack("<II", tag)
         if kind >> 16:
             # The small form packs type, size and up to four bytes of data into eight bytes.
-            yield _Element(kind & 0xFFFF, kind >> 16, _Stream([_Stream([tag[4:]]).read(kind >> 16)]))
+            kind, size = kind & 0xFFFF, kind >> 16
+            if size > 4:
+                raise ValueError("an element runs past the end of its data")
+            yield _Element(kind, size, _Stream([tag[4 : 4 + size]]))
             continue
         payload = _Stream(data.exactly(size))
         yield _Element(kind, size, payload)

@@ -49,7 +49,7 @@ def folder_entries(folders: DataFrame) -> DataFrame:
 
 
 def written_pieces(contents: DataFrame, folder: str) -> DataFrame:
-    """Write each task's runs of (``file``, bytes) rows as new pieces in a folder, and list these."""
+    """Write each task's runs of (``file``, bytes) rows as pieces in a folder, and list these."""
     spark, schema = contents.sparkSession, "file string, piece string, n_bytes long"
     write = _instance(spark, "WritePieces").into(folder)
     return DataFrame(contents._jdf.mapPartitions(write, _encoder(spark, schema)), spark)

@@ -1,7 +1,7 @@
 """Moves many files or folders at once, each by a task.
 
-A manifest is a staged table whose column ``part`` holds paths relative to a folder. The driver never
-sees its rows, and makes the same few calls however many there are.
+A manifest is a staged table whose column ``part`` holds paths relative to a folder. The driver
+never sees its rows, and makes the same few calls however many there are.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class Manifest:
             permit.remove()
 
     def move(self, source: Location, target: Location) -> None:
-        """Move those parts that ``source`` has. A folder that ``target`` has too is merged into it."""
+        """Move those parts that ``source`` has. A folder that ``target`` has too is merged."""
         call_for_each(self._parts, "Move", _below(source), _below(target))
 
 

@@ -386,7 +386,9 @@ def point_in_time_features():
 def adjacency_lists():
     for network, people in NETWORKS.items():
         for node, others in people.items():
-            listed = sorted(others | ({node} if (network, node, node) in EDGES_AND_LOOPS else set()))
+            listed = sorted(
+                others | ({node} if (network, node, node) in EDGES_AND_LOOPS else set())
+            )
             yield network, node, listed, len(listed)
 
 

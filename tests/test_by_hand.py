@@ -69,7 +69,9 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def results(pool, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("tiny"), TABLES)
-    return {name: pool.submit(lambda q: rows(q(spark, data_dir)), QUERIES[name]) for name in EXPECTED}
+    return {
+        name: pool.submit(lambda q: rows(q(spark, data_dir)), QUERIES[name]) for name in EXPECTED
+    }
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -83,7 +83,9 @@ def test_chunks_line_up_across_long_empty_and_crowded_columns():
     cells = {(row, 5): 1.0 for row in range(0, n, 2)}
     cells |= {(a, b): float(a) for a, b in dice.integers(n // 2, n, (30_000, 2)).tolist()}
     rows = dice.integers(0, 9, (CHUNK_ROWS + 3, 7)).tolist()
-    content = mat_file(compressed(sparse("A", (n, n), cells)), compressed(dense("local_info", rows)))
+    content = mat_file(
+        compressed(sparse("A", (n, n), cells)), compressed(dense("local_info", rows))
+    )
     assert decoded(content, block_size=4099) == (cells, rows)
 
 

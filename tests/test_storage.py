@@ -74,7 +74,9 @@ def test_a_filter_on_lines_keeps_the_other_files_closed(spark, tmp_path):
 @pytest.mark.parametrize("can_concat", [True, False])
 def test_pieces_are_concatenated_where_that_exists_and_else_copied(spark, tmp_path, can_concat):
     vault = Vault(spark, tmp_path, concat=can_concat, **{settings.ROWS_PER_TASK.key: 300})
-    lines = vault.session.range(2000).selectExpr("if(id = 7, '_é,', 'large') name", "id", "'n' || id t")
+    lines = vault.session.range(2000).selectExpr(
+        "if(id = 7, '_é,', 'large') name", "id", "'n' || id t"
+    )
     write_lines(lines, vault.uri, ["name"], F.expr("'deep/' || name"), ["id"], 2000, "t")
     large = "".join(f"n{i}\n" for i in range(2000) if i != 7).encode()
     assert vault.contents() == {"deep/_é,": b"n7\n", "deep/large": large}
