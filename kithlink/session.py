@@ -20,6 +20,16 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# For jobs over a few thousand rows, which take less time to run than to compile and re-plan.
+SMALL_JOBS = {
+    **TUNING,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 _AT_START = {
     **TUNING,
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +53,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def copy_of(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with all settings of another, and some more that do not affect that one."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in those of the settings that the session leaves unset, for the length of the block.
