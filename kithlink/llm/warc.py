@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from kithlink.filesystem import Location, escape_glob
 from kithlink.llm.documents import text_key
+from kithlink.llm.task_files import open_file, reachable
 from kithlink.llm.warc_files import INDEX_SUFFIX, INDEXED_FIELDS, read_member, repack
 from kithlink.operators.lookup import Lookup
 from kithlink.settings import full_width
 from kithlink.staging import stage
-from kithlink.task_files import open_file
 
 _INDEX = "archive string, offset long, length long" + "".join(
     f", {column} string" for column in INDEXED_FIELDS
@@ -83,7 +83,8 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 6) ->
     a damaged one keeps the records before the damage. Returns ``source``, ``archive``,
     ``n_records`` and ``error`` for each file. As usual in Spark, hidden files are no input.
     """
-    folder = Location(spark, target).make_folder().qualified()
+    reachable(Location(spark, source))
+    folder = reachable(Location(spark, target).make_folder())
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
     files = spark.read.load(escape_glob(source), "binaryFile", **options).select("path")
     stem = F.regexp_extract("path", r"/[_.]*([^/.]{0,200})[^/]*$", 1)
@@ -109,7 +110,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The header ``fields`` and ``payload`` of each entry. Filter the index to read only some."""
-    folder = Location(index.sparkSession, folder).qualified()
+    folder = reachable(Location(index.sparkSession, folder))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.schema({"fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary()})

@@ -11,7 +11,7 @@ from typing import BinaryIO
 
 from pyarrow import NativeFile
 
-from kithlink.task_files import open_file, published
+from kithlink.llm.task_files import open_file, published
 
 INDEX_SUFFIX = ".idx"
 # The header fields that the index repeats, by their column names.

@@ -78,7 +78,7 @@ def test_documents_with_nulls_repeats_ties_and_very_long_words(spark):
             ("coloür", None, "coloür", 2, 1, None),
             ("colous", None, "colous", 20, 3, None),
             ("colouz", None, "colouz", 20, 2, None),
-            *((word, None, word, 2, 1, None) for word in ("Éclair", "éclair", long, long[:-1] + "x")),
+            *((w, None, w, 2, 1, None) for w in ("Éclair", "éclair", long, long[:-1] + "x")),
         ]
     )
     assert spelling.spelling_variants(docs.limit(0)).isEmpty()

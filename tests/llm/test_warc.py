@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from kithlink.filesystem import UnreachableStorage
 from kithlink.llm import warc
 from tests.llm.corpus import bag, prose, with_clashing_columns
+from tests.vault import Vault
 
 PAGES = "page_id long, url string, html string"
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
@@ -71,3 +73,12 @@ def test_each_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
         assert b"".join(members) == packed and bool(file.error) == damaged
     chosen = warc.read_records(warc.read_index(spark, target).where("url = 'urn: 2'"), target)
     assert [row.payload for row in chosen.collect()] == [b"last", b"last"]
+
+
+def test_storage_that_only_the_session_can_reach_is_refused_before_any_work(
+    spark, tmp_path, output
+):
+    vault = Vault(spark, tmp_path)
+    with pytest.raises(UnreachableStorage, match="PyArrow cannot open vault://"):
+        warc.normalise(vault.session, vault.uri, output)
+    assert not Path(output).exists()
