@@ -8,19 +8,19 @@ application, which leaves nothing to build or to install.
 from __future__ import annotations
 
 import functools
-import io
 import threading
+import uuid
 import zipfile
 from importlib import resources
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlink.filesystem import ScratchFolder, storage_settings
+from kithlink.filesystem import storage_settings
 from kithlink.settings import Limit
-from kithlink.staging import shared_folder
 
 # A call to remote storage takes tens of milliseconds, so a task makes about this many.
 CALLS_PER_TASK = Limit("spark.kithlink.fileCallsPerTask", 1000)
@@ -69,14 +69,13 @@ def ship_java(spark: SparkSession, source: str) -> JavaObject:
         if source not in loaders:
             compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
             compiler.cook(source)
-            archive = io.BytesIO()
-            with zipfile.ZipFile(archive, "w") as classes:
+            # Spark serves the file to every executor, later ones too, and removes it at the end.
+            jar = Path(SparkFiles.getRootDirectory(), "compiled", f"{uuid.uuid4().hex}.jar")
+            jar.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(jar, "x") as classes:
                 for name, code in compiler.getBytecodes().items():
                     classes.writestr(f"{name.replace('.', '/')}.class", code)
-            folder = ScratchFolder(spark, shared_folder(spark))
-            jar = folder / f"kithlink-{folder.id}.jar"
-            jar.publish_bytes(archive.getvalue())
-            spark._jsc.addJar(jar.encoded())
+            spark._jsc.addJar(jar.as_uri())
             loaders[source] = compiler.getClassLoader()
         return loaders[source]
 

@@ -80,7 +80,8 @@ def write_files(
     ``path`` is an expression over the ``file`` columns, which are texts, and is relative to
     ``folder``. Ranges of rows are sorted and written in parallel as pieces, whatever file they
     belong to. A file of one piece is then only renamed. Several pieces are concatenated by the file
-    system if it can, and else copied in small blocks. No file has its name before it is complete.
+    system if it can, and else copied in small blocks. No file has its name before it is complete,
+    and a name that is taken is an error.
     """
     spark, keys = rows.sparkSession, [*file, *order]
     ordered = rows.repartitionByRange(tasks_for(spark, n), *keys).sortWithinPartitions(*keys)

@@ -95,6 +95,14 @@ def test_joining_pieces_can_be_taken_up_at_any_point(spark, tmp_path, left_by_a_
     assert vault.contents() == {"file": b"ab"}
 
 
+def test_a_file_of_an_earlier_run_is_neither_replaced_nor_taken_for_the_new_one(spark, tmp_path):
+    vault = Vault(spark, tmp_path)
+    vault.put({"p/1": b"new", "file": b"old"})
+    with pytest.raises(Exception, match="Another writer"):
+        call_once(vault, "JoinPieces", f"{vault.uri}/file", f"{vault.uri}/p", "1", 3)
+    assert vault.contents()["file"] == b"old"
+
+
 def test_the_drivers_calls_do_not_grow_with_the_swapped_networks(spark, tmp_path):
     n_driver_calls = []
     for n_networks in (3, 60):
