@@ -316,11 +316,14 @@ class Lattice:
         path[:position] = branch.path[:position]
         edge, *rest = self._ranked_edges(node, branch.banned, rng)
         outcome = (*branch.banned, edge), np.logaddexp.reduce(self.log_p.take(rest))
-        path[position : position + self.length[edge]] = -1
-        path[position] = edge
-        if self.target[edge] != _END:
-            state = np.uint64(rng.bit_generator.random_raw())
-            self._finish_chunk(path, self.target[edge], position + self.length[edge], state)
+        for _ in range(_SHARED_STEPS):
+            path[position : position + self.length[edge]] = -1
+            path[position] = edge
+            position, node = position + self.length[edge], self.target[edge]
+            if node == _END:
+                return outcome
+            edge = self._ranked_edges(node, (), rng)[0]
+        self._finish_chunk(path, node, position, np.uint64(rng.bit_generator.random_raw()))
         return outcome
 
     def _ranked_edges(self, node: int, banned: tuple, rng: np.random.Generator) -> list[int]:
