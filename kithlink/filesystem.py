@@ -57,6 +57,10 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def supports(self, capability: str) -> bool:
+        """Whether the storage has one of Hadoop's ``fs.capability.*`` at this path."""
+        return self._fs.hasPathCapability(self._path, f"fs.capability.{capability}")
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
         return self

@@ -55,10 +55,11 @@ def written_pieces(contents: DataFrame, folder: str) -> DataFrame:
     return DataFrame(contents._jdf.mapPartitions(write, _encoder(spark, schema)), spark)
 
 
-def dealt_out(rows: DataFrame, n_rows: int) -> DataFrame:
+def dealt_out(rows: DataFrame, n_rows: int, per_task: int | None = None) -> DataFrame:
     """Spread rows that stand for a call each. By their bytes alone they would all share a task."""
     spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // CALLS_PER_TASK.of(spark))
+    per_task = per_task or CALLS_PER_TASK.of(spark)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // per_task)
     return rows.repartition(min(n_tasks, n_rows)) if n_rows > 1 else rows
 
 

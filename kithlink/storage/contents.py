@@ -12,6 +12,7 @@ from kithlink.filesystem import Location, ScratchFolder
 from kithlink.settings import RANGE_BYTES, tasks_for
 from kithlink.staging import stage, stage_measured, temporary
 from kithlink.storage.calls import call, call_for_each, dealt_out, written_pieces
+from kithlink.storage.uploads import needs_upload, upload_files
 
 _RANGES_PER_TASK = 16
 
@@ -80,8 +81,8 @@ def write_files(
     ``path`` is an expression over the ``file`` columns, which are texts, and is relative to
     ``folder``. Ranges of rows are sorted and written in parallel as pieces, whatever file they
     belong to. A file of one piece is then only renamed. Several pieces are concatenated by the file
-    system if it can, and else copied in small blocks. No file has its name before it is complete,
-    and a name that is taken is an error.
+    system if it can, or uploaded in parts by many tasks, and only else copied in small blocks. No
+    file has its name before it is complete, and a name that is taken is an error.
     """
     spark, keys = rows.sparkSession, [*file, *order]
     ordered = rows.repartitionByRange(tasks_for(spark, n), *keys).sortWithinPartitions(*keys)
@@ -92,22 +93,33 @@ def write_files(
     scratch = ScratchFolder(spark, folder)
     try:
         with temporary(spark):
-            pieces = written_pieces(contents, scratch.qualified())
-            files, seen = stage_measured(_by_file(pieces), n_files=F.count("*"))
-            arguments = target, F.lit(scratch.qualified()), "pieces", "n_bytes"
-            files = dealt_out(files, seen["n_files"]).withColumns(named)
-            call_for_each(files, "JoinPieces", *arguments)
+            files = _by_file(written_pieces(contents, scratch.qualified())).withColumns(named)
+            _join(files.select(target.alias("target"), "pieces", "sizes", "n_bytes"), scratch)
     finally:
         scratch.remove()
 
 
+def _join(files: DataFrame, scratch: Location) -> None:
+    """Make each ``target`` from its pieces, in the cheapest way that the storage offers."""
+    in_parts = needs_upload(scratch)
+    files, n = stage_measured(files, uploaded=F.count_if(in_parts), joined=F.count_if(~in_parts))
+    if n["uploaded"]:
+        upload_files(files.where(in_parts), n["uploaded"], scratch)
+    arguments = "target", F.lit(scratch.qualified()), "pieces", "n_bytes"
+    call_for_each(dealt_out(files.where(~in_parts), n["joined"]), "JoinPieces", *arguments)
+
+
 def _by_file(pieces: DataFrame) -> DataFrame:
-    """Each file's size and ordered ``pieces``, of which it has one per task at most."""
-    in_order = F.sort_array(F.collect_list(F.struct("range", "piece")))["piece"]
+    """Each file's size, and its ordered ``pieces`` with their ``sizes``: one per task at most."""
+    in_order = F.sort_array(F.collect_list(F.struct("range", "piece", "n_bytes")))
     return (
         pieces.withColumn("range", F.spark_partition_id())
         .groupBy("file")
-        .agg(F.array_join(in_order, ",").alias("pieces"), F.sum("n_bytes").alias("n_bytes"))
+        .agg(
+            F.array_join(in_order["piece"], ",").alias("pieces"),
+            in_order["n_bytes"].alias("sizes"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
     )
 
 
