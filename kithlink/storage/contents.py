@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithlink.filesystem import Location, ScratchFolder
+from kithlink.operators.ordering import total_before
 from kithlink.settings import RANGE_BYTES, tasks_for
 from kithlink.staging import stage, stage_measured, temporary
-from kithlink.storage.calls import call, call_for_each, dealt_out, written_pieces
+from kithlink.storage.calls import CALLS_PER_TASK, call, call_for_each, dealt_out, written_pieces
 from kithlink.storage.uploads import needs_upload, upload_files
 
 _RANGES_PER_TASK = 16
@@ -24,10 +25,28 @@ def read_ranges(files: DataFrame) -> DataFrame:
     suits formats that must be read from the start. An empty file has one empty range.
     """
     spark = files.sparkSession
-    size, total = RANGE_BYTES.of(spark), files.agg(F.sum("n_bytes")).first()[0]
+    size = RANGE_BYTES.of(spark)
     length = F.least(F.col("n_bytes") - F.col("start"), F.lit(size))
     content = call(spark, "ReadBytes", "binary", "file_path", "start", length).alias("content")
-    return _ranges(_spread(files, total), size).select("file_path", "start", content)
+    return _ranges(dealt_by_size(files), size).select("file_path", "start", content)
+
+
+def dealt_by_size(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of whole files, in tasks that have about the same work.
+
+    A file above a task's share has a task to itself, and the largest come first so that they do not
+    start last. No other task gets twice its share. Opening a file counts as work too.
+    """
+    spark = files.sparkSession
+    opening = math.ceil(_task_bytes(spark) / CALLS_PER_TASK.of(spark))
+    costed = files.select("file_path", "n_bytes", (F.col("n_bytes") + opening).alias("cost"))
+    n_files, total = costed.agg(F.count("*"), F.sum("cost")).first()
+    if not n_files:
+        return costed.drop("cost")
+    n_tasks = _tasks_to_read(spark, total)
+    queued = total_before(costed, [], [F.desc("cost"), "file_path"], "cost", "before", n_files)
+    task = F.expr(f"int(before div {math.ceil(total / n_tasks)})")
+    return queued.repartitionById(n_tasks, task).select("file_path", "n_bytes")
 
 
 def read_lines(files: DataFrame, *keep: str) -> DataFrame:
@@ -129,6 +148,12 @@ def _ranges(files: DataFrame, size: int) -> DataFrame:
 
 
 def _spread(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    spark = rows.sparkSession
-    n_tasks = math.ceil((n_bytes or 0) / RANGE_BYTES.of(spark) / _RANGES_PER_TASK)
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(_tasks_to_read(rows.sparkSession, n_bytes or 0))
+
+
+def _tasks_to_read(spark: SparkSession, n_bytes: int) -> int:
+    return max(math.ceil(n_bytes / _task_bytes(spark)), spark.sparkContext.defaultParallelism)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return RANGE_BYTES.of(spark) * _RANGES_PER_TASK

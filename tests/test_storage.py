@@ -8,7 +8,7 @@ from kithlink.filesystem import Location, UnreachableStorage
 from kithlink.sources.folders import Table
 from kithlink.sources.output import Output
 from kithlink.storage.calls import call_for_each
-from kithlink.storage.contents import read_lines, read_ranges, write_lines
+from kithlink.storage.contents import dealt_by_size, read_lines, read_ranges, write_lines
 from kithlink.storage.listing import list_files, path_below
 from kithlink.storage.moves import COPYING_SCHEMES
 from tests.support import rows
@@ -63,6 +63,32 @@ def test_ranges_and_lines_do_not_depend_on_where_a_file_is_cut(spark, tmp_path,
     assert {path.rpartition("/")[2]: data for path, data in joined.items()} == vault.contents()
 
 
+def sizes_by_task(session, sizes):
+    listed = [(str(i), size) for i, size in enumerate(sizes)]
+    dealt = dealt_by_size(session.createDataFrame(listed, "file_path string, n_bytes long"))
+    tasks = {}
+    for task, size in rows(dealt.select(F.spark_partition_id(), "n_bytes")):
+        tasks.setdefault(task, []).append(size)
+    return [tasks[task] for task in sorted(tasks)]
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 1_000_000])
+def test_huge_files_are_read_first_and_alone_and_the_others_in_even_shares(spark, rows_per_task):
+    session = spark.newSession()
+    session.conf.set(settings.ROWS_PER_TASK.key, rows_per_task)
+    sizes = [i % 7 << 20 for i in range(300)] + [200 << 20, 900 << 20, 200 << 20]
+    tasks = sizes_by_task(session, sizes)
+    assert tasks[:3] == [[900 << 20], [200 << 20], [200 << 20]]
+    # The first and the last of the other tasks get only what is left of a share.
+    assert max(map(sum, tasks[3:])) < 71 << 20 and min(map(sum, tasks[4:-1])) > 50 << 20
+    assert sorted(size for task in tasks for size in task) == sorted(sizes)
+
+
+def test_many_empty_files_are_shared_out_too(spark):
+    assert sizes_by_task(spark, []) == []
+    assert max(map(len, sizes_by_task(spark, [0] * 5500))) <= 1000
+
+
 def test_a_filter_on_lines_keeps_the_other_files_closed(spark, tmp_path):
     vault = Vault(spark, tmp_path)
     vault.put({"a": b"1\n", "b": b"2\n"})
