@@ -4,17 +4,17 @@ Turns become ids in positional columns, and one ROLLUP over those columns groups
 once, with ``grouping_id`` telling its depth. A long conversation goes on in further rows, each a
 block of the same columns that is keyed by the node at which the block before it ended.
 
-A turn's id is 92 bits of a hash of its depth and content, and a node's key is the sum of the ids on
+A turn's id is a hash of its content. A node's key is a sum with 92 bits of a hash for each block on
 its path. So the key of every block is a running total, known before any grouping, and all blocks go
 through the same ROLLUP however deep the trie is. Texts are hashed where they lie and never
-shuffled.
+shuffled. Every aggregate is a whole number, which lets Spark group by hashing rather than sorting.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -48,6 +48,7 @@ class PrefixTrie:
             raise ValueError(f"A block must have 1 to 32 columns, not {width}")
         self._width = width
         self._columns = [f"turn_{i}" for i in range(width)]
+        self._ids = [F.col(name) for name in self._columns]
         self._turns = _with_content(turns)
         digests = stage(
             self._turns.selectExpr(
@@ -87,80 +88,86 @@ class PrefixTrie:
 
     def ends(self) -> DataFrame:
         """Each ``conv_id`` with the ``node`` at which it ends. Equal conversations share that."""
-        last = self._blocks.where(F.col("n_turns") < F.col("first_depth") + self._width)
-        return last.select("conv_id", self._node().alias("node"))
+        last = self._blocks.where(F.col("n_turns") <= F.col("n_before") + self._width)
+        return last.select("conv_id", (F.col("entry") + _step(self._ids)).alias("node"))
 
     def texts(self) -> DataFrame:
         """The ``role`` and ``text`` of each ``content`` but the root's."""
         return self._turns.select("content", "role", "text").dropDuplicates(["content"])
 
     def _in_blocks(self, digests: DataFrame) -> DataFrame:
-        """A row per conversation and block: its turn ids, and the ``entry`` node before them."""
+        """A row per conversation and block: its turn ids, and the ``entry`` node before them.
+
+        A conversation without turns has one empty block.
+        """
         order = ["turn", "content", "repeat"]
-        placed = rank_within(digests, ["conv_id"], order, "depth", at_most=self._deepest)
-        roots = self._lengths.table.selectExpr("conv_id", "0L depth", "X'' content", "0L n_chars")
-        placed = placed.select(*roots.columns).union(roots).withColumn("id", _turn_id())
-        column = F.col("depth") % self._width
-
-        def by_column(value: str) -> list[Column]:
-            return [F.max(F.when(column == i, F.col(value))) for i in range(self._width)]
-
-        blocks = placed.groupBy("conv_id", (F.col("depth") - column).alias("first_depth")).agg(
-            *map(Column.alias, by_column("id"), self._columns),
-            F.array(*by_column("content")).alias("contents"),
-            F.array(*by_column("n_chars")).alias("n_chars"),
-            F.sum("id").alias("step"),
+        placed = rank_within(digests, ["conv_id"], order, "place", 0, self._deepest)
+        n_before = F.expr(f"place - place % {self._width} as n_before")
+        turns = F.sort_array(F.collect_list(F.struct("place", "content", "n_chars")))
+        filled = placed.groupBy("conv_id", n_before).agg(turns.alias("turns"))
+        ids = [F.get("turns", i)["content"] for i in range(self._width)]
+        blocks = filled.select(
+            *("conv_id", "n_before", "turns.n_chars", _step(ids).alias("step")),
+            *map(Column.alias, ids, self._columns),
         )
-        keyed = total_before(blocks, ["conv_id"], ["first_depth"], "step", "entry", self._deepest)
-        return self._lengths.attach(keyed.drop("step"))
+        keyed = total_before(blocks, ["conv_id"], ["n_before"], "step", "entry", self._deepest)
+        empty = self._lengths.table.where("n_turns = 0").selectExpr("*", "0 n_before", "0 entry")
+        return self._lengths.attach(keyed.drop("step")).unionByName(empty, allowMissingColumns=True)
 
-    def _node(self) -> Column:
-        return sum((F.coalesce(name, F.lit(0)) for name in self._columns), F.col("entry"))
-
-    def _last_column(self) -> Column:
-        """The number of the last turn column that a row of the ROLLUP is grouped by."""
-        return self._width - 1 - F.bit_count(F.grouping_id())
+    def _n_grouped(self) -> Column:
+        """How many turn columns a row of the ROLLUP is grouped by."""
+        return self._width - F.bit_count(F.grouping_id())
 
     def _rolled_up(self, blocks: DataFrame, *figures: Column) -> DataFrame:
-        """Aggregates over the members of every ``node``."""
-        last_id = F.get(F.array(*self._columns), self._last_column()).alias("last_id")
-        prefixes = blocks.rollup("entry", *self._columns).agg(last_id, *figures)
-        found = prefixes.where("last_id is not null").withColumn("node", self._node())
-        return found.drop("entry", *self._columns)
+        """Aggregates over the members of every ``node``, with its ``depth`` and ``content``."""
+        # An entry alone is the root, or else a node that the block before it has given already.
+        root = F.when(F.col("entry") == 0, F.lit(b""))
+        prefixes = blocks.rollup("entry", *self._columns).agg(
+            F.get(F.array(root, *self._columns), self._n_grouped()).alias("content"),
+            F.max("n_before").alias("n_before"),
+            (F.max("n_before") + self._n_grouped()).alias("depth"),
+            *figures,
+        )
+        found = prefixes.where("content is not null")
+        return found.withColumn("node", F.col("entry") + _step(self._ids))
 
     def _own_figures(self) -> DataFrame:
-        depth = F.max("first_depth") + self._last_column()
         nodes = self._rolled_up(
             self._blocks,
             F.min("conv_id").alias("conv_id"),
-            depth.alias("depth"),
             F.count("*").alias("n_convs"),
-            (F.max("n_turns") == depth).alias("is_leaf"),
-            F.max(F.get("contents", self._last_column())).alias("content"),
-            (F.max(F.get("n_chars", self._last_column())) * (F.count("*") - 1)).alias("saved"),
+            F.max("n_turns").alias("longest"),
+            F.max(F.get("n_chars", self._n_grouped() - 1)).alias("n_chars"),
+        )
+        but_last = [F.when(later.isNotNull(), turn) for turn, later in pairwise(self._ids)]
+        return nodes.withColumn("parent", F.col("entry") + _step(but_last)).selectExpr(
+            *("node", "parent", "conv_id", "depth", "n_convs", "longest = depth as is_leaf"),
+            *("content", "coalesce(n_chars, 0) * (n_convs - 1) as saved"),
         )
-        return nodes.withColumn("parent", F.col("node") - F.col("last_id")).drop("last_id")
 
     def _subtree_figures(self, own: DataFrame) -> DataFrame:
         """The sums over the subtrees of the nodes with several members, by a second ROLLUP.
 
         Every node is credited to its smallest member, whose nodes form a branch from some depth to
         its end. A subtree is its members' branches, less the part of one that lies above its top.
+        The turns that a conversation has to itself are blanked first, so they are never shuffled.
         """
         branches = own.groupBy("conv_id").agg(
             F.min("depth").alias("branch_depth"),
             F.sum("saved").alias("branch_saved"),
             F.bool_or("is_leaf").alias("has_leaf"),
+            F.count_if(F.col("n_convs") == 1).alias("n_alone"),
         )
         blocks = Lookup(branches, ["conv_id"]).attach(self._blocks, "left", stored=True)
-        below = F.col("first_depth") + self._last_column() + 1
+        n_shared = F.expr("n_turns - coalesce(n_alone, 0) - n_before")
+        blanked = {name: F.when(n_shared > i, F.col(name)) for i, name in enumerate(self._columns)}
+        below = F.col("n_before") + self._n_grouped() + 1
         totals = self._rolled_up(
-            blocks,
-            F.count("*").alias("n_members"),
+            blocks.where(n_shared >= 0).withColumns(blanked),
             F.count_if(below.between(F.col("branch_depth"), F.col("n_turns"))).alias("n_children"),
             F.count_if("has_leaf").alias("n_leaves"),
             F.sum("branch_saved").alias("all_saved"),
-        ).where("n_members > 1")
+        )
         shared = own.where("n_convs > 1").select("node", "conv_id", "depth", "saved")
         above = total_before(shared, ["conv_id"], ["depth"], "saved", "above", self._deepest)
         return totals.join(above, "node").selectExpr(
@@ -211,8 +218,13 @@ def _with_content(turns: DataFrame) -> DataFrame:
     return filled.withColumn("content", text_key(spelled))
 
 
-def _turn_id() -> Column:
-    """A number of up to 28 digits, so that ten billion of them can be added up."""
-    digest = F.md5(F.concat("content", F.col("depth").cast("string").cast("binary")))
-    high, low = (F.conv(F.substring(digest, *part), 16, 10) for part in ((1, 15), (16, 8)))
-    return (high.cast("decimal(19, 0)") * (1 << 32) + low.cast("long")).cast(_KEY)
+def _step(ids: list[Column]) -> Column:
+    """What the first turn ids of a block, up to a null, add to its key: 0 if there are none.
+
+    It has up to 28 digits, so that a billion of them can be added up.
+    """
+    if not ids:
+        return F.lit(0)
+    high, low = (F.xxhash64(F.lit(seed), "n_before", *ids) for seed in (0, 1))
+    hashed = high.cast("decimal(19, 0)") * (1 << 28) + F.shiftrightunsigned(low, 36)
+    return F.when(ids[0].isNotNull(), hashed).otherwise(0).cast(_KEY)

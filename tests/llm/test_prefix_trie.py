@@ -87,6 +87,12 @@ def test_nulls_repeats_long_texts_and_conversations_without_turns(spark):
     assert described(PrefixTrie(turns.limit(0))) == []
 
 
+@pytest.mark.parametrize("spellings", [["abcd"], ["abcd", "cdab", "abab", "ab", "abcdab", "ba"]])
+def test_a_lone_conversation_and_equal_blocks_in_other_places(spark, spellings):
+    conversations = {i: [("user", text) for text in word] for i, word in enumerate(spellings)}
+    assert described(PrefixTrie(frame(spark, conversations), width=2)) == brute_force(conversations)
+
+
 def test_tied_turns_are_ordered_alike_in_every_conversation(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 7, "user", "b"), (2, 7, "user", "a")]
     assert PrefixTrie(
