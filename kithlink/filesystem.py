@@ -80,6 +80,13 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def any_name(self) -> str | None:
+        """One entry of this folder, if it exists and has any, from the first page of a listing."""
+        if not self.exists():
+            return None
+        entries = self._fs.listStatusIterator(self._path)
+        return entries.next().getPath().getName() if entries.hasNext() else None
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from kithlink.filesystem import Location, escape_glob
 from kithlink.operators.lookup import Lookup
 from kithlink.settings import ROWS_PER_TASK, tasks_for
-from kithlink.staging import stage_measured
+from kithlink.staging import TASKS_COMMIT, stage_measured
 
 # Lists the names that are too long for a folder, which is named by their SHA-256 instead.
 LONG_NAMES = "_long_names"
@@ -33,9 +33,6 @@ _OPTIONS = {
     },
 }
 
-# Each task puts its own files in place. By default the driver would, one folder after another.
-_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -70,7 +67,7 @@ class Table:
         rows, size = stage_measured(rows, n_rows=F.count("*"), n_long=F.count_if(is_long))
         renamed = rows.withColumn(owner, self._folder_value()) if size["n_long"] else rows
         files = self._deal_into_files(renamed, size["n_rows"])
-        files.write.options(**options, **_TASKS_COMMIT).partitionBy(owner).save(folder, self.format)
+        files.write.options(**options, **TASKS_COMMIT).partitionBy(owner).save(folder, self.format)
         if size["n_long"]:
             names = rows.where(is_long).select(F.col(owner).alias("_name")).distinct()
             names.write.parquet(f"{folder}/{LONG_NAMES}")

@@ -24,6 +24,9 @@ from kithlink.session import TUNING, defaults
 
 log = logging.getLogger(__name__)
 
+# Each task puts its own files in place. By default the driver would, one after another.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _temporary_folder: ContextVar[ScratchFolder | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -60,7 +63,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     with defaults(spark, TUNING):
-        rows.write.parquet(path)
+        rows.write.options(**TASKS_COMMIT).parquet(path)
     return (reader or spark).read.schema(rows.schema).parquet(escape_glob(path))
 
 
@@ -109,7 +112,7 @@ class Iteration:
 
     def set_aside(self, rows: DataFrame) -> DataFrame:
         """Add finished rows to the one table that outlives the iteration, and return that table."""
-        rows.write.mode("append").parquet(self._results)
+        rows.write.options(**TASKS_COMMIT).parquet(self._results, "append")
         return self._spark.read.schema(rows.schema).parquet(escape_glob(self._results))
 
 

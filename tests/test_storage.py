@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from kithlink import settings
 from kithlink.filesystem import Location, UnreachableStorage
+from kithlink.sources import training_sets
 from kithlink.sources.folders import Table
 from kithlink.sources.output import Output
+from kithlink.staging import stage
 from kithlink.storage.calls import call_for_each
 from kithlink.storage.contents import dealt_by_size, read_lines, read_ranges, write_lines
 from kithlink.storage.listing import list_files, path_below
@@ -110,6 +112,36 @@ def test_pieces_are_concatenated_where_that_exists_and_else_copied(spark, tmp_pa
     assert (calls.count("concat"), calls.count("open")) == ((1, 0) if can_concat else (0, 7))
 
 
+def test_a_large_training_set_is_written_as_bounded_parts_in_order(spark, tmp_path):
+    vault = Vault(spark, tmp_path, **{settings.ROWS_PER_TASK.key: 100})
+    features = [f"0 as {name}" for name in training_sets.COLUMNS[2:-1]]
+    links = vault.session.range(1150).selectExpr(
+        "if(id < 1050, 'a', 'b') network", "id % 1050 from_id", "7 to_id", *features, "id < 9 label"
+    )
+    tables = Output(vault.session, vault.uri)
+    training_sets.require_none(tables)
+    training_sets.write(links.repartition(3), tables.path(training_sets.FOLDER))
+
+    expected, header = {}, ",".join(training_sets.COLUMNS)
+    for name, n in (("a", 1050), ("b", 100)):
+        lines = [f"{i},7,{'0,' * 9}{str(name == 'a' and i < 9).lower()}" for i in range(n)]
+        for part, first in enumerate(range(0, n, 100)):
+            text = "\n".join([header, *lines[first : first + 100], ""])
+            expected[f"output/{name}/part-{part:05}.csv"] = text.encode()
+    assert vault.contents() == expected
+    counts = training_sets.with_counts(links.select("network").distinct(), tables)
+    assert rows(counts.select("network", "n_true", "n_false")) == [("a", 9, 1041), ("b", 0, 100)]
+    with pytest.raises(FileExistsError, match="output/[ab]"):
+        training_sets.require_none(tables)
+
+
+def test_only_a_folder_with_an_entry_has_any_name(spark, tmp_path):
+    folder = Location(spark, str(tmp_path / "a [b]*"))
+    assert folder.any_name() is None and folder.make_folder().any_name() is None
+    (folder / "_hidden").publish_text("")
+    assert folder.any_name() == "_hidden"
+
+
 @pytest.mark.parametrize(
     "left_by_a_lost_task",
     [{"p/1": b"a", "p/2": b"b", "p/1.whole": b""}, {"p/1.whole": b"ab"}, {"file": b"ab"}],
@@ -144,6 +176,15 @@ def test_the_drivers_calls_do_not_grow_with_the_swapped_networks(spark, tmp_path
     assert n_driver_calls[0] == n_driver_calls[1]
 
 
+def test_tasks_put_the_files_of_a_staged_table_in_place(spark, tmp_path):
+    vault = Vault(spark, tmp_path, **{"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    vault.session.conf.set("spark.checkpoint.dir", vault.uri)
+    staged = stage(vault.session.range(40, numPartitions=20))
+    movers = [caller for caller, call, _ in vault.take_calls() if call == "rename"]
+    assert len(set(movers)) == 20 and "driver" not in movers
+    assert sorted(row.id for row in staged.collect()) == list(range(40))
+
+
 def test_on_an_object_store_tasks_move_the_files_of_whole_tables_too(spark, tmp_path):
     vault = Vault(spark, tmp_path, **{COPYING_SCHEMES: "vault"})
     for value in (1, 2):
