@@ -118,14 +118,16 @@ def spelling_variants(
 def _unchunked(vocabulary: DataFrame) -> DataFrame:
     """Each word in its three parts: giving chunks, or grams with an ``excess`` of 0 or 1 letters.
 
-    ``size`` is the length of the ``rest`` on the chunk side of the ``bucket``.
+    ``size`` is the length of the ``rest`` on the chunk side of the ``bucket``, and ``n_before``
+    counts the word's letters before its rest.
     """
     parts = F.expr(
         "inline(array(struct(true, 0), struct(false, 0), struct(false, 1))) as (is_chunk, excess)"
     )
     words = vocabulary.select("word", "n").repartition(full_width(vocabulary.sparkSession), "word")
     sized = words.select("*", parts).withColumn("size", F.length("word") - F.col("excess"))
-    return sized.where("size >= 0").selectExpr("*", "word as rest", "xxhash64(size) as bucket")
+    whole = "word as rest", "0 as n_before", "xxhash64(size) as bucket"
+    return sized.where("size >= 0").selectExpr("*", *whole)
 
 
 def _chunked(signatures: DataFrame) -> DataFrame:
@@ -148,6 +150,7 @@ def _chunked(signatures: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.explode(starts)).select(
         *("word", "n", "is_chunk", "excess"),
         (F.col("size") - q).alias("size"),
+        (F.col("n_before") + (1 - chunk_no) * q).alias("n_before"),
         F.overlay("rest", F.lit(""), first_letter, q).alias("rest"),
         F.xxhash64("bucket", chunk_no, F.substring("rest", first_letter, q)).alias("bucket"),
     )
@@ -169,17 +172,21 @@ def _crowded_buckets(signatures: DataFrame, checks_per_row: int) -> DataFrame:
 def _verified(signatures: DataFrame) -> DataFrame:
     """The pairs that share a bucket and are one edit apart.
 
-    Words are compared whole, except for very long ones, where that takes quadratic time. Their
-    rests are compared instead, and the bucket's hash vouches for the letters around these.
+    Their rests must be that, and the letters around the rests must be the same. So nothing depends
+    on the buckets' hashes being different, and no edit distance is taken of a very long text.
     """
-    chunks = signatures.where("is_chunk").select("bucket", "word", "n", "rest")
+
+    def around(word: str, rest: str) -> Column:
+        return F.overlay(word, F.lit(""), F.col("n_before") + 1, F.length(rest))
+
+    key = ["bucket", "n_before", "size"]
+    chunks = signatures.where("is_chunk").select(*key, "word", "n", "rest")
     grams = signatures.where("not is_chunk").selectExpr(
-        "bucket", "excess", "word as other", "n as other_n", "rest as other_rest"
-    )
-    is_near = (F.levenshtein("rest", "other_rest", 1) == 1) & (
-        (F.length("word") > _REST_LETTERS) | (F.levenshtein("word", "other", 1) == 1)
+        *key, "excess", "word as other", "n as other_n", "rest as other_rest"
     )
-    candidates = grams.join(chunks.hint("merge"), "bucket").where("excess = 1 or word < other")
+    agree_around = around("word", "rest") == around("other", "other_rest")
+    is_near = (F.levenshtein("rest", "other_rest", 1) == 1) & agree_around
+    candidates = grams.join(chunks.hint("merge"), key).where("excess = 1 or word < other")
     return candidates.where(is_near).select("word", "n", "other", "other_n").distinct()
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from kithlink.llm import spelling
+from kithlink.staging import stage
 from tests.llm.corpus import DOCUMENTS, bag, with_clashing_columns
 
 VOCABULARY = "word string, n long"
@@ -60,6 +61,16 @@ def test_a_chunk_that_all_words_share_is_not_paired_up(spark, monkeypatch):
     assert n_candidates[0] < len(words) ** 2 / 50
 
 
+def test_colliding_buckets_make_no_false_pair_of_short_or_long_words(spark):
+    words = ["".join(letters) for n in range(5) for letters in itertools.product("ab", repeat=n)]
+    words += [opening * 150 + "z" * 149 + end for opening in "xy" for end in ("a", "b", "ab")]
+    vocabulary = spark.createDataFrame([(word, 1) for word in words], VOCABULARY)
+    signatures = stage(spelling._chunked(spelling._unchunked(vocabulary)))
+    pairs = spelling._verified(signatures.withColumn("bucket", signatures.bucket % 1))
+    in_order = itertools.combinations(sorted(words, key=lambda word: (len(word), word)), 2)
+    assert bag(pairs.select("word", "other")) == bag(pair for pair in in_order if is_near(*pair))
+
+
 def test_forms_are_followed_to_the_end_of_a_long_chain(spark):
     counts = {"x" * (6 + i): 5**i for i in range(20)}
     found = spelling.group_variants(spark.createDataFrame(counts.items(), VOCABULARY))
