@@ -21,26 +21,13 @@ from kithlink.sources.output import Output
 _MULTIPLIER = 2862933555777941757
 _MOST_SHARDS = 2**31 - 1
 _STEPS_PER_LOOP = 8
+# Readers skip whole pages of ``next_shard``, which by default would span 20,000 documents.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 def jump_hash(key: Column, n_shards: int) -> Column:
     """The shard, from 0, that the published algorithm gives to a 64-bit key. Null counts as 0."""
-    if not 1 <= n_shards <= _MOST_SHARDS:
-        raise ValueError(f"There must be 1 to {_MOST_SHARDS} shards, not {n_shards}")
-
-    def state(random: Column, shard: Column) -> Column:
-        return F.struct(_next_random(random).alias("random"), shard.cast("int").alias("shard"))
-
-    def target(at: Column) -> Column:
-        return (at["shard"] + 1) * (float(1 << 31) / (F.shiftrightunsigned(at["random"], 33) + 1))
-
-    landed = _repeat_while(
-        state(F.coalesce(key.cast("long"), F.lit(0)), F.lit(0)),
-        lambda at: target(at) < n_shards,
-        lambda at: state(at["random"], target(at)),
-        most_steps=n_shards - 1,
-    )
-    return landed["shard"]
+    return _last_jump(key, n_shards)["shard"]
 
 
 def shard_of(key: Column | str, n_shards: int) -> Column:
@@ -79,8 +66,12 @@ class ShardFolder:
     """Shards as Parquet files, to which more shards can be appended without rewriting any.
 
     The shards that were added to reach a number n lie in ``of=<n>/shard=<i>``. A row that moves is
-    copied to its new shard, and readers of the old one pass over it, since its key now points
-    elsewhere. So the folder can still be read with each number of shards that it ever had.
+    copied to its new shard, and readers of the old one pass over it. So the folder can still be
+    read with each number of shards that it ever had.
+
+    Each row is stored with the ``next_shard`` to which its key will jump, and files are sorted by
+    that. Parquet's page statistics then let growth read little more than the rows that move, and
+    let readers skip those that have left, without hashing a key.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str = "doc_id"):
@@ -94,22 +85,28 @@ class ShardFolder:
         """Deal all rows into a folder that has no shards yet."""
         if self.sizes():
             raise FileExistsError(f"There are shards already in {self._root.uri}")
-        self._add(boxed(docs, shard=shard_of(self._key, n_shards)), n_shards)
+        self._add(docs, n_shards)
 
     def grow(self, n_shards: int) -> None:
         """Append shards until there are ``n_shards``. Only the rows that move are shuffled."""
+        self._add(self.leaving(n_shards), n_shards)
+
+    def leaving(self, n_shards: int) -> DataFrame:
+        """The rows that would move if the folder grew to ``n_shards``."""
         n_old = self._size(None)
         if n_shards <= n_old:
             raise ValueError(f"There are {n_old} shards already")
-        self._add(moved_rows(self.read(), n_old, n_shards, self._key), n_shards)
+        return self._rows(F.col("next_shard").between(n_old, n_shards - 1))
 
     def read(self, shard: int | None = None, n_shards: int | None = None) -> DataFrame:
         """The rows of one shard or of all, as they lie now or lay when there were ``n_shards``."""
         n_shards = self._size(n_shards)
-        rows = self._root.spark.read.parquet(escape_glob(self._root.uri))
-        chosen = F.col("shard") < n_shards if shard is None else F.col("shard") == shard
-        belongs = F.col("shard") == shard_of(F.col("row")[self._key], n_shards)
-        return rows.where(chosen & belongs).select("row.*")
+        chosen = F.lit(True) if shard is None else F.col("shard") == shard
+        return self._rows(chosen & (F.col("shard") < n_shards) & (F.col("next_shard") >= n_shards))
+
+    def _rows(self, condition: Column) -> DataFrame:
+        stored = self._root.spark.read.parquet(escape_glob(self._root.uri))
+        return stored.where(condition).select("row.*")
 
     def _size(self, wanted: int | None) -> int:
         sizes = [size for size in self.sizes() if wanted in (None, size)]
@@ -117,13 +114,17 @@ class ShardFolder:
             raise FileNotFoundError(f"{self._root.uri} never had {wanted or 'any'} shards")
         return sizes[-1]
 
-    def _add(self, placed: DataFrame, n_shards: int) -> None:
+    def _add(self, docs: DataFrame, n_shards: int) -> None:
+        next_shard = _target(F.col("at")).cast("long").alias("next_shard")
+        landed = boxed(docs, at=_last_jump(_key_hash(self._key), n_shards))
+        placed = landed.select("row", "at.shard", next_shard)
+
         def write(path: str) -> None:
             # Adaptive execution splits a large shard among several tasks.
-            dealt = placed.select("row", "shard").hint("rebalance", "shard")
-            dealt.write.partitionBy("shard").parquet(path)
+            dealt = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "next_shard")
+            dealt.write.options(**_SHORT_PAGES).partitionBy("shard").parquet(path)
             # A file without rows keeps the schema, even if no shard got any.
-            placed.select("row").limit(0).write.parquet(f"{path}/shard={n_shards - 1}", "append")
+            placed.drop("shard").limit(0).write.parquet(f"{path}/shard={n_shards - 1}", "append")
 
         with Output(self._root.spark, self._root.uri).replacing() as draft:
             draft.save(f"of={n_shards}", write)
@@ -133,6 +134,27 @@ def _key_hash(key: Column | str) -> Column:
     return F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string"))
 
 
+def _last_jump(key: Column, n_shards: int) -> Column:
+    """The ``shard`` in which a 64-bit key lands, and the ``random`` number for its next jump."""
+    if not 1 <= n_shards <= _MOST_SHARDS:
+        raise ValueError(f"There must be 1 to {_MOST_SHARDS} shards, not {n_shards}")
+
+    def state(random: Column, shard: Column) -> Column:
+        return F.struct(_next_random(random).alias("random"), shard.cast("int").alias("shard"))
+
+    return _repeat_while(
+        state(F.coalesce(key.cast("long"), F.lit(0)), F.lit(0)),
+        lambda at: _target(at) < n_shards,
+        lambda at: state(at["random"], _target(at)),
+        most_steps=n_shards - 1,
+    )
+
+
+def _target(at: Column) -> Column:
+    """Where the next jump leads, before rounding down."""
+    return (at["shard"] + 1) * (float(1 << 31) / (F.shiftrightunsigned(at["random"], 33) + 1))
+
+
 def _next_random(value: Column) -> Column:
     """``value * _MULTIPLIER + 1`` modulo 2^64, in digits of 22 bits since SQL forbids overflow."""
     mask, shifts = (1 << 22) - 1, (0, 22, 44)

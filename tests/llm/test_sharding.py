@@ -55,10 +55,8 @@ def test_odd_rows_all_get_a_slot_whatever_the_partitioning(spark, tight_spark):
     results = []
     for session, n_partitions in ((spark, 1), (tight_spark, 7)):
         docs = with_clashing_columns(session.createDataFrame(rows, DOCUMENTS))
-        docs = docs.selectExpr(
-            "*", "'mine' as shard", "map(1, 2) as slot"
-        ).repartition(n_partitions)
-        placed = assign_shards(docs, 5).collect()
+        docs = docs.selectExpr("*", "'mine' as shard", "map(1, 2) as slot")
+        placed = assign_shards(docs.repartition(n_partitions), 5).collect()
         assert bag(found.row[:2] for found in placed) == bag(rows)
         assert all(found.shard == shard(found.row.doc_id, 5) for found in placed)
         assert {found.row.shard for found in placed} == {"mine"}
@@ -84,7 +82,7 @@ def test_a_folder_grows_without_rewriting_a_file(spark, output):
     assert shards.sizes() == [3, 4, 6] and bag(shards.read()) == bag(rows)
     assert all(path.read_bytes() == content for path, content in written.items())
     assert spark.read.parquet(f"{output}/of=6").count() == sum(shard(i, 6) > 3 for i, _ in rows)
-    for number, size in ((1, 3), (1, 6), (3, 4), (3, 6), (5, 6)):
+    for number, size in ((1, 3), (1, 6), (3, 4), (3, 6), (5, 6), (5, 4)):
         assert bag(shards.read(number, size)) == bag(r for r in rows if shard(r[0], size) == number)
     with pytest.raises(FileExistsError):
         shards.write(spark.createDataFrame(rows, DOCUMENTS), 3)
@@ -92,6 +90,16 @@ def test_a_folder_grows_without_rewriting_a_file(spark, output):
         shards.grow(5)
 
 
+def test_growth_reads_little_more_than_the_rows_that_move(spark, output):
+    shards, n_rows = ShardFolder(spark, output), 40_000
+    shards.write(spark.range(n_rows).selectExpr("id doc_id", "repeat(md5(string(id)), 64) text"), 4)
+    leaving = shards.leaving(5)
+    found = leaving.toArrow()["doc_id"].to_pylist()
+    assert sorted(found) == [i for i in range(n_rows) if shard(i, 5) == 4]
+    scan = leaving._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(found) <= scan.metrics().apply("numOutputRows").value() < 0.3 * n_rows
+
+
 def test_an_empty_folder_keeps_its_columns(spark, output):
     shards = ShardFolder(spark, output)
     shards.write(with_clashing_columns(spark.createDataFrame([], DOCUMENTS)), 3)
