@@ -11,10 +11,11 @@ left side is not positive link whatever they share, and are counted by running t
 excess.
 
 The others must share a change, and one among the first of each. Sets with the same size and
-sharable changes form a class, and a group's classes are dealt into parts. A class visits only the
-parts that have one of its first changes, and there a matrix product gives the overlaps. So near
-copies and chains cost work in proportion to their number. Only many different classes that share
-changes and lie at the threshold cost the square of theirs, in tasks of bounded size.
+sharable changes form a class. A group's classes are sorted by their first changes and cut into
+parts, which keeps similar ones together. A class visits only the parts that have one of its first
+changes, and there a matrix product gives the overlaps. So near copies and chains cost work in
+proportion to their number. Only many different classes that share changes and lie at the threshold
+cost the square of theirs, in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -92,11 +93,18 @@ def _sure_partners(classes: DataFrame, n_classes: int) -> DataFrame:
     return answers.attach(classes, stored=True).select("class_id", "n")
 
 
+def _in_parts(classes: DataFrame, side: int) -> DataFrame:
+    """Each class with its ``part``: one of its group's runs of about ``side`` classes at most."""
+    room = F.greatest(F.size("changes"), F.lit(max(_PART_TOKENS // side, 1))).alias("room")
+    keys = classes.select("group", F.slice("changes", 1, 2).alias("opening"), "class_id", room)
+    queued = total_before(keys, ["group"], ["opening", "class_id"], "room", "before")
+    parts = queued.selectExpr("class_id", f"before div {_PART_TOKENS} as part")
+    return _lookup(parts, ["class_id"]).attach(classes, stored=True)
+
+
 def _visits(classes: DataFrame, percent: int, side: int) -> DataFrame:
     """Each class in the tiles where its ``part`` meets one in which it may have a partner."""
-    needed = F.greatest(F.count("*") / side, F.sum(F.size("changes")) / _PART_TOKENS)
-    groups = _lookup(classes.groupBy("group").agg(F.ceil(needed).alias("n_parts")), ["group"])
-    dealt = groups.attach(classes, stored=True).withColumn("part", F.pmod("class_id", "n_parts"))
+    dealt = _in_parts(classes, side)
     # A partner differs in this many tokens at most, so it has one of the first changes plus one.
     n_first = f"int(least(size * {100 - percent} div {percent} + 1, size(changes)))"
     postings = dealt.selectExpr(
