@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,8 +17,11 @@ _SPACE_MARK = "▁"
 # The node that follows the last piece of every chunk.
 _END = -1
 # Chunks are worked on side by side, a byte or a piece at a time. A long one, such as a rule of
-# dashes, is weighed in stretches of this many bytes, and walked alone after so many pieces.
-_STRETCH_BYTES, _SHARED_STEPS = 1024, 256
+# dashes, is weighed in stretches of this many bytes, and walked alone after so many pieces. Every
+# pattern of up to eight bytes fits a stretch evenly, so the stretches of a run are all alike.
+_STRETCH_BYTES, _SHARED_STEPS = 840, 256
+# The edges of this many nodes fit the processor's cache.
+_BLOCK_NODES = 8192
 
 
 class Vocabulary:
@@ -122,8 +125,9 @@ class Lattice:
         self.chunk_starts, self.chunk_nodes = cuts[:-1], offsets.take(chunks.indices.to_numpy())
         bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
         self._chunk_ends = offsets[1:]
-        self._match(vocabulary, np.frombuffer(spelling or b"", np.uint8, offsets[-1]), bytes_left)
-        self._weigh(vocabulary.log_weights.take(self.piece), bytes_left)
+        self._spelling = np.frombuffer(spelling or b"", np.uint8, offsets[-1])
+        self._match(vocabulary, self._spelling, bytes_left)
+        self._weigh(vocabulary.log_weights, bytes_left)
 
     def _match(self, vocabulary: Vocabulary, data: np.ndarray, bytes_left: np.ndarray) -> None:
         """Walk the trie from all nodes at once. A node's edges are consecutive, longest first."""
@@ -155,27 +159,37 @@ class Lattice:
     def _weigh(self, log_weights: np.ndarray, bytes_left: np.ndarray) -> None:
         """Sum over all continuations, from the ends of the chunks backwards."""
         log_rest = np.zeros(len(bytes_left) + 1)
-        self.log_p, self.ceiling = np.empty(len(log_weights)), np.empty(len(log_weights))
+        self.log_p, self.log_others, self.ceiling = np.empty((3, len(self.piece)))
         self._bridge_stretches(log_weights, bytes_left, log_rest)
         narrow = ((bytes_left - 1) % _STRETCH_BYTES).astype(np.uint16)
         level_ends = np.cumsum(np.bincount(narrow))[:-1]
         for nodes in np.split(np.argsort(narrow, kind="stable"), level_ends):
             degree, edges = self._edges_of(nodes)
             starts = np.cumsum(degree) - degree
-            through = log_weights.take(edges) + log_rest.take(self.target.take(edges))
+            through = log_weights.take(self.piece.take(edges))
+            through += log_rest.take(self.target.take(edges))
             top = np.maximum.reduceat(through, starts)
             shares = np.exp(through - np.repeat(top, degree))
             log_rest[nodes] = total = top + np.log(np.add.reduceat(shares, starts))
             self.log_p[edges] = through - np.repeat(total, degree)
+        for first in range(0, len(bytes_left), _BLOCK_NODES):
+            self._accumulate(slice(first, first + _BLOCK_NODES))
 
-        p = np.exp(self.log_p)
+    def _accumulate(self, nodes: slice) -> None:
+        """Give some nodes' edges the log-probability of their siblings, and their ``ceiling``.
+
+        A uniform draw picks the first edge of a node whose ceiling is above it.
+        """
+        start = self.first[nodes.start]
+        edges = self.first[nodes] - start
+        last = edges + self.degree[nodes] - 1
+        own = slice(start, start + last[-1] + 1)
+        p, ceiling, so_far = np.exp(self.log_p[own]), self.ceiling[own], 0.0
         with np.errstate(divide="ignore"):
-            self.log_others = np.log1p(-np.minimum(p, 1.0))
-        # A uniform draw picks the first edge of a node whose ceiling is above it.
-        edges, last, so_far = self.first, self.first + self.degree - 1, 0.0
+            self.log_others[own] = np.log1p(-np.minimum(p, 1.0))
         while len(edges):
             so_far = so_far + p.take(edges)
-            self.ceiling[edges] = np.where(edges < last, so_far, np.inf)
+            ceiling[edges] = np.where(edges < last, so_far, np.inf)
             going = np.flatnonzero(edges < last)
             edges, last, so_far = edges.take(going) + 1, last.take(going), so_far.take(going)
 
@@ -185,13 +199,30 @@ class Lattice:
         """Fill in ``log_rest`` for the nodes that an edge from an earlier stretch can reach.
 
         The sums at a stretch's first nodes are linear in those at the next stretch's first nodes.
-        These maps are worked out for all stretches at once, and then applied from the end
+        These maps are worked out once for each different stretch, and then applied from the end
         backwards.
         """
         firsts = np.flatnonzero((bytes_left[:-1] > 1) & (bytes_left[1:] % _STRETCH_BYTES == 0)) + 1
         if not len(firsts):
             return
-        width, stretches = int(self.length.max()), np.arange(len(firsts))
+        width = int(self.length.max())
+        # A stretch's edges follow from its own bytes and those that they can reach beyond it.
+        ends = firsts + np.minimum(bytes_left.take(firsts), _STRETCH_BYTES + width)
+        spelt = [self._spelling[first:end].tobytes() for first, end in zip(firsts, ends)]
+        examples = dict(zip(spelt, firsts))
+        maps = dict(zip(examples, self._stretch_maps(list(examples.values()), log_weights, width)))
+        for first, spelling in zip(firsts[::-1], spelt[::-1]):
+            linear, log_scale = maps[spelling]
+            is_last = bytes_left[first] == _STRETCH_BYTES
+            beyond = np.zeros(width) if is_last else log_rest[first + _STRETCH_BYTES :][:width]
+            sums = linear @ np.exp(beyond - beyond.max())
+            log_rest[first : first + width] = np.log(sums) + log_scale + beyond.max()
+
+    def _stretch_maps(
+        self, starts: Sequence[int], log_weights: np.ndarray, width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the stretch at each node, a matrix whose rows sum to 1, and the rows' log-scales."""
+        firsts, stretches = np.array(starts), np.arange(len(starts))
         # Row i of a map is that of the nearest node whose offset is i modulo the width.
         maps = np.tile(np.eye(width), (len(firsts), 1, 1))
         log_scales = np.zeros((len(firsts), width))
@@ -200,17 +231,13 @@ class Lattice:
             own = (offset - _STRETCH_BYTES) % width
             cells = np.repeat(stretches, degree), (own + self.length[edges]) % width
             through = np.full((len(firsts), width), -np.inf)
-            through[cells] = log_weights[edges] + log_scales[cells]
+            through[cells] = log_weights[self.piece[edges]] + log_scales[cells]
             top = through.max(axis=1, keepdims=True)
             sums = (np.exp(through - top)[:, None] @ maps)[:, 0]
             total = sums.sum(axis=1, keepdims=True)
             maps[:, own], log_scales[:, own] = sums / total, (top + np.log(total))[:, 0]
         rows = (np.arange(width) - _STRETCH_BYTES) % width
-        for first, linear, log_scale in zip(firsts[::-1], maps[::-1, rows], log_scales[::-1, rows]):
-            is_last = bytes_left[first] == _STRETCH_BYTES
-            beyond = np.zeros(width) if is_last else log_rest[first + _STRETCH_BYTES :][:width]
-            sums = linear @ np.exp(beyond - beyond.max())
-            log_rest[first : first + width] = np.log(sums) + log_scale + beyond.max()
+        return zip(maps[:, rows], log_scales[:, rows])
 
     def _edges_of(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nodes' numbers of edges, and all those edges in turn."""

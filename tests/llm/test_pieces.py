@@ -77,12 +77,14 @@ def test_every_sample_is_distinct_and_decodes_to_its_text(vocabulary, texts):
 
 def test_weighing_long_runs_in_stretches_changes_no_probability(vocabulary, monkeypatch):
     runs = ["a" * 2047, "-" * 700, prose(3, 900).replace(" ", ""), "short words", "я" * 300]
+    # These have equal stretches that are followed by different bytes.
+    runs += ["-" * 2600 + tail.ljust(840, "-") for tail in ("", "+", "-->")] + ["-=+" * 1500]
     texts = [vocabulary.normalise(text) for text in runs]
     probabilities = []
-    for stretch in (64, 1024, 60_000):
+    for stretch in (64, 840, 1024, 60_000):
         monkeypatch.setattr(lattices, "_STRETCH_BYTES", stretch)
         probabilities.append(Lattice(vocabulary, texts).log_p)
-    assert np.allclose(probabilities[:2], probabilities[2], rtol=0, atol=1e-8)
+    assert np.allclose(probabilities[:-1], probabilities[-1], rtol=0, atol=1e-8)
 
 
 def test_a_long_run_needs_no_step_per_byte(vocabulary, monkeypatch):
@@ -93,6 +95,18 @@ def test_a_long_run_needs_no_step_per_byte(vocabulary, monkeypatch):
     assert len({s.ids.tobytes() for s in drawn}) == 2 and n_steps["n"] <= 2048
 
 
+def test_the_stretches_of_a_run_share_their_maps(vocabulary, monkeypatch):
+    n_mapped, stretch_maps = [], Lattice._stretch_maps
+
+    def counting(lattice, starts, *arguments):
+        n_mapped.append(len(starts))
+        return stretch_maps(lattice, starts, *arguments)
+
+    monkeypatch.setattr(Lattice, "_stretch_maps", counting)
+    Lattice(vocabulary, [b"-" * 100_000])
+    assert n_mapped == [2]
+
+
 def test_a_missing_model_folder_is_named_in_the_error(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):

@@ -95,6 +95,5 @@ def test_a_lone_conversation_and_equal_blocks_in_other_places(spark, spellings):
 
 def test_tied_turns_are_ordered_alike_in_every_conversation(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 7, "user", "b"), (2, 7, "user", "a")]
-    assert PrefixTrie(
-        spark.createDataFrame(rows, TURNS)
-    ).ends().select("node").distinct().count() == 1
+    ends = PrefixTrie(spark.createDataFrame(rows, TURNS)).ends()
+    assert ends.select("node").distinct().count() == 1
