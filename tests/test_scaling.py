@@ -1,10 +1,14 @@
 """What the graph jobs shuffle stays in proportion to the graph. All networks here are made up."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from kithlink.learning import embeddings
 from kithlink.learning.inverted_file import Index
+from kithlink.operators import pair_census
 from kithlink.operators.adjacency import Adjacency
 from kithlink.schema import EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
@@ -74,3 +78,22 @@ def test_a_vector_travels_once_per_shard_not_per_list(session, shuffled, rows_pe
     found = embeddings.indexed_strangers(embedded, adjacency, index=Index(list_size=8, probing=9))
     assert_rows(rows(found), expected)
     assert max(moved) <= n_copies * len(people)
+
+
+def test_pairs_with_shared_friends_are_tallied_before_any_shuffle(session, shuffled):
+    adjacency, people, counts = adjacency_of(session, RING), people_of(RING), Counter()
+    moved = shuffled("src")
+    for row in pair_census.pair_census(adjacency).collect():
+        counts[row.n_shared] += row.n_pairs
+    assert counts == Counter(len(a & b) for a, b in combinations(people.values(), 2))
+    assert sum(moved) == 0
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 100])
+def test_no_pair_carries_a_list_through_a_shuffle(session, shuffled, rows_per_task):
+    session.conf.set(ROWS_PER_TASK.key, rows_per_task)
+    people, moved, known = people_of(RING), shuffled("src_neighbors"), RING + [("n", 9, 4)] * 2
+    pairs = session.createDataFrame(known + [("n", 1, None), ("n", -5, 1), (None, 1, 2)], EDGES)
+    expected = [(n, a, b, len(people[a] & people[b]), b in people[a]) for n, a, b in known]
+    assert_rows(rows(adjacency_of(session, RING).count_shared(pairs)), expected)
+    assert sum(moved) == 0
