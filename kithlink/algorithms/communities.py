@@ -2,7 +2,8 @@
 
 Nodes move to the neighbouring group that gains most. Then each group is contracted to one node and
 these move in the same way, and so on in turns. Every sweep covers all edges of the open networks,
-so a network's size decides nothing but the number of tasks.
+so a network's size decides nothing but the number of tasks. Where one task is enough, the sweeps
+follow each other there, without shuffles between them.
 
 All nodes move at once here, which by itself mixes up the first groups. So those are formed along
 close friendships, weighted by their shared friends, and nobody joins a group lighter than
@@ -11,11 +12,18 @@ themselves.
 
 from __future__ import annotations
 
+import sys
 from functools import partial
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithlink.algorithms.block_louvain import Links, sweeps
+from kithlink.algorithms.blocks import Block, by_size
 from kithlink.algorithms.components import name_groups
 from kithlink.background import together
 from kithlink.functions.hashing import uniform
@@ -23,10 +31,14 @@ from kithlink.functions.numbers import n_pairs
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.attributes import attribute_partition
 from kithlink.operators.graph import both_directions, edge_ends, low_and_high, without_loops
+from kithlink.operators.list_arrays import Lists
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
 from kithlink.staging import iteration, stage
 
+# The task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.8
 # What each shared friend adds to an edge's weight of 1, while the first groups form.
@@ -47,6 +59,40 @@ def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int
     at most, so other networks never affect it. Groups grow only along edges, and none spans two
     components.
     """
+    grouped = by_size(
+        adjacency,
+        partial(_group_in_block, min_gain=min_gain, seed=seed),
+        partial(_group_by_joins, min_gain=min_gain, seed=seed),
+        "node_id long, group long",
+    )
+    everyone = adjacency.everyone.join(grouped, NODE, "left")
+    placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
+    return name_groups(placed, "community_id", "community_size")
+
+
+def _group_in_block(network: str, block: Block, min_gain: float, seed: int) -> pa.Table:
+    def settle(links: Links, start: np.ndarray | None, fading: float, seed: str) -> tuple:
+        start, offers = np.arange(len(links.ids)) if start is None else start, []
+        for groups, gains in sweeps(links, start, network, seed, _MOVING_SHARE):
+            offers.append((gains / _GAIN_UNIT).astype(np.int64).sum() * _GAIN_UNIT)
+            if offers[-1] <= max(min_gain, fading * offers[0]) * _IMPATIENCE ** (len(offers) - 1):
+                return groups, offers[0]
+
+    src, dst = (end[block.src < block.dst] for end in (block.src, block.dst))
+    lists = Lists(pa.array(block.ids), block.src, block.dst)
+    n_shared = np.concatenate([counts for counts, _ in lists.shared(src, dst)])
+    edges = Links(block.ids, src, dst, np.ones_like(src))
+    groups, _ = settle(edges._replace(weights=1 + _CLOSENESS * n_shared), None, _FORMING, f"{seed}")
+    for turn in count(1):
+        contracted, names, parts = edges.contract(groups)
+        merged, first_offered = settle(contracted, None, _MERGING, f"{seed} {turn}")
+        groups = names[merged[parts]]
+        if first_offered <= min_gain * _IMPATIENCE ** (turn - 1):
+            return pa.table({"node_id": block.ids, "group": block.ids[groups]})
+        groups, _ = settle(edges, groups, _REFINING, f"{seed} {-turn}")
+
+
+def _group_by_joins(adjacency: Adjacency, min_gain: float, seed: int) -> DataFrame:
     edges, weight = adjacency.edges, 1 + _CLOSENESS * F.col("n_shared")
     with iteration(adjacency.spark) as loop:
         close = adjacency.count_shared(edges).select(*PAIR, weight.alias("weight"))
@@ -65,10 +111,7 @@ def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int
             edges = paying.attach(adjacency.edges, "semi", stored=True)
             links = edges.withColumn("weight", F.lit(1))
             grouped = _settle(links, grouped, _REFINING, min_gain, f"{seed} {-turn}")
-        grouped = loop.set_aside(grouped)
-    everyone = adjacency.everyone.join(grouped, NODE, "left")
-    placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
-    return name_groups(placed, "community_id", "community_size")
+        return loop.set_aside(grouped)
 
 
 def modularity(adjacency: Adjacency, communities: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kithlink.algorithms import communities
+from kithlink.functions import hashing
 from kithlink.learning import embeddings
 from kithlink.learning.inverted_file import Index
 from kithlink.operators import pair_census
 from kithlink.operators.adjacency import Adjacency
-from kithlink.schema import EDGES
+from kithlink.schema import ATTRIBUTES, EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
 from tests.support import assert_rows, neighbor_sets, rows
 
@@ -97,3 +100,25 @@ def test_no_pair_carries_a_list_through_a_shuffle(session, shuffled, rows_per_ta
     expected = [(n, a, b, len(people[a] & people[b]), b in people[a]) for n, a, b in known]
     assert_rows(rows(adjacency_of(session, RING).count_shared(pairs)), expected)
     assert sum(moved) == 0
+
+
+def two_cliques():
+    return [("n", a, b) for a, b in combinations(range(10), 2) if a // 5 == b // 5 or b == a + 1]
+
+
+def test_matching_small_communities_with_attributes_shuffles_no_sweep(session, shuffled):
+    moved = shuffled("neighbor")
+    found = communities.friend_communities(adjacency_of(session, two_cliques()))
+    values = (f"int(id div 5 + 1) as {name}" for name in ATTRIBUTES)
+    nodes = session.range(10).selectExpr("'n' as network", "id as node_id", *values)
+    assert {row.adjusted_rand for row in communities.attribute_match(found, nodes).collect()} == {1}
+    assert sum(moved) == 0
+
+
+def test_hashes_of_arrays_equal_those_of_columns(spark):
+    ids = np.array([-(2**63), -7, 0, 1, 2**63 - 1])
+    frame = spark.createDataFrame([(n, "Sør" * 20) for n in ids.tolist()], "id long, name string")
+    columns = "id", F.xxhash64(F.lit("21"), "name", "id"), hashing.uniform("21", "name", "id")
+    hashes = hashing.hash_ids(ids, hashing.hash_texts("21", "Sør" * 20))
+    expected = zip(ids.tolist(), hashes.tolist(), hashing.uniform_of(hashes).tolist())
+    assert sorted(rows(frame.select(*columns))) == list(expected)
