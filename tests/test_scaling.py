@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from kithlink.learning import embeddings
 from kithlink.learning.inverted_file import Index
 from kithlink.operators import pair_census
 from kithlink.operators.adjacency import Adjacency
+from kithlink.operators.sampling import Sampling
+from kithlink.plans import benchmarks
 from kithlink.schema import ATTRIBUTES, EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
 from tests.support import assert_rows, neighbor_sets, rows
@@ -122,3 +125,27 @@ def test_hashes_of_arrays_equal_those_of_columns(spark):
     hashes = hashing.hash_ids(ids, hashing.hash_texts("21", "Sør" * 20))
     expected = zip(ids.tolist(), hashes.tolist(), hashing.uniform_of(hashes).tolist())
     assert sorted(rows(frame.select(*columns))) == list(expected)
+
+
+def test_a_small_network_is_built_in_two_jobs_with_the_usual_rows(spark, tmp_path):
+    def lines(texts):
+        numbered = [("n", *line) for line in enumerate(texts)]
+        return spark.createDataFrame(2 * numbered, "network string, line_no long, line_text string")
+
+    def written(folder):
+        parts = Path(tmp_path, folder).glob("*.csv")
+        return sorted(line for part in parts for line in part.read_text().splitlines()[1:])
+
+    vertices = [f'{7 * n % N + 1} "x"' for n in range(N + 5)]
+    edges = [f"{b + 1} {a + 1}" for _, a, b in WITH_HUB] + ["3 3", "bad", None, "% 1 50"]
+    nodes = [f"{n % 110}\t1\t{n % 3}\t4\t0\t{n % 5}\t{n % 4 * 1001}\t9" for n in range(N)]
+    files = lines(["*Vertices", *vertices, "*Arcs", *edges]), lines([*nodes, "", nodes[1]])
+    how, context = Sampling(0.3, unordered=True), spark.sparkContext
+    context.setJobGroup("small build", "")
+    sizes = benchmarks._task_writer(how)(*files, f"{tmp_path}/task")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    benchmarks._write_by_joins(how, *files, f"{tmp_path}/joins")
+    assert written("task") == written("joins") != []
+    assert (sizes["n_nodes"], sizes["n_edges"]) == (N, len(RING) + 1)
+    # A shuffle counts as a further job.
+    assert len(context.statusTracker().getJobIdsForGroup("small build")) <= 5
