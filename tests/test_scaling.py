@@ -149,3 +149,10 @@ def test_a_small_network_is_built_in_two_jobs_with_the_usual_rows(spark, tmp_pat
     assert (sizes["n_nodes"], sizes["n_edges"]) == (N, len(RING) + 1)
     # A shuffle counts as a further job.
     assert len(context.statusTracker().getJobIdsForGroup("small build")) <= 5
+
+
+def test_the_modularity_of_a_small_network_shuffles_no_sweep(session, shuffled):
+    adjacency, moved = adjacency_of(session, two_cliques()), shuffled("neighbor")
+    found = communities.modularity(adjacency, communities.friend_communities(adjacency))
+    assert_rows(rows(found), [("n", 21, 2, 20 / 21 - 0.5)])
+    assert sum(moved) == 0
