@@ -156,3 +156,19 @@ def test_the_modularity_of_a_small_network_shuffles_no_sweep(session, shuffled):
     found = communities.modularity(adjacency, communities.friend_communities(adjacency))
     assert_rows(rows(found), [("n", 21, 2, 20 / 21 - 0.5)])
     assert sum(moved) == 0
+
+
+def test_only_networks_that_exceed_a_task_are_swept_by_joins(session, monkeypatch):
+    session.conf.set(ROWS_PER_TASK.key, 21)
+    swept, weighted = set(), communities._weighted
+
+    def watched(links):
+        if links.sparkSession is session:
+            swept.update(row.network for row in links.collect())
+        return weighted(links)
+
+    monkeypatch.setattr(communities, "_weighted", watched)
+    edges = two_cliques() + [("large", 0, n) for n in range(1, 23)]
+    found = communities.friend_communities(adjacency_of(session, edges))
+    assert rows(found.drop("node_id").distinct()) == [("large", 0, 23), ("n", 0, 5), ("n", 5, 5)]
+    assert swept == {"large"}
