@@ -1,6 +1,7 @@
 """What the graph jobs shuffle stays in proportion to the graph. All networks here are made up."""
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithlink.algorithms import communities
 from kithlink.functions import hashing
-from kithlink.learning import embeddings
+from kithlink.learning import embeddings, missing_links
 from kithlink.learning.inverted_file import Index
 from kithlink.operators import pair_census
 from kithlink.operators.adjacency import Adjacency
@@ -172,3 +173,13 @@ def test_only_networks_that_exceed_a_task_are_swept_by_joins(session, monkeypatc
     found = communities.friend_communities(adjacency_of(session, edges))
     assert rows(found.drop("node_id").distinct()) == [("large", 0, 23), ("n", 0, 5), ("n", 5, 5)]
     assert swept == {"large"}
+
+
+def test_only_pairs_whose_ceiling_reaches_the_bar_leave_their_task(session):
+    """It takes an equal attribute and two shared friends to reach the bar."""
+    adjacency, people = adjacency_of(session, RING), people_of(RING)
+    nodes = adjacency.nodes.selectExpr("*", "0 as n_hubs", "0.5d as bar", "node_id % 2 as codes")
+    keep = partial(missing_links._under_ceilings, base=-6.0, matches=[5.0], per_friend=1.0)
+    found = pair_census.around_friends(nodes, adjacency, keep, "src long, dst long")
+    odd = combinations(range(1, N, 2), 2)
+    assert_rows(rows(found), [("n", a, b) for a, b in odd if len(people[a] & people[b]) > 1])
