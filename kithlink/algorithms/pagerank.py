@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlink.algorithms.blocks import Block, in_own_blocks, large_networks
 from kithlink.operators.adjacency import Adjacency, own
 from kithlink.operators.graph import both_directions
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
 from kithlink.staging import iteration, stage, stage_measured
 
+# The task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The relative error that summing a node's inflow in floating point may leave.
 _SUMMING_ERROR = 1e-11
 _STEPS_PER_STAGING = 4
@@ -30,15 +38,48 @@ def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie from 0 to under 1, and the tolerance above 0")
     base = 1.0 - damping
-    is_connected = F.col("degree") > 0
-    networks = Lookup(
-        adjacency.everyone.groupBy("network").agg(
-            F.avg(F.when(is_connected, F.col("degree"))).alias("mean_degree"),
-            # The exact masses average 1 over the nodes with neighbours.
-            F.sum(F.when(is_connected, 1.0).otherwise(base)).alias("total"),
-        ),
-        ["network"],
-    )
+    # The exact masses average 1 over the nodes with neighbours.
+    total = F.sum(F.when(F.col("degree") > 0, 1.0).otherwise(base)).alias("total")
+    networks = Lookup(adjacency.everyone.groupBy("network").agg(total), ["network"])
+
+    # Small networks run inside tasks, yet take as many rounds as the slowest of all networks.
+    def rounds(_: str, block: Block) -> pa.Table:
+        return pa.table({"n": [_masses_in_block(block, damping, tolerance, 0)[1]]})
+
+    def settled(_: str, block: Block) -> pa.Table:
+        balanced, _ = _masses_in_block(block, damping, tolerance, n_rounds)
+        return pa.table({"node_id": block.ids, "balanced": balanced})
+
+    n_rounds = in_own_blocks(adjacency, rounds, "n long").agg(F.max("n")).first()[0] or 0
+    if large := large_networks(adjacency):
+        of_large, n_rounds = _masses_by_joins(large, damping, tolerance, n_rounds)
+    masses = in_own_blocks(adjacency, settled, "node_id long, balanced double")
+    masses = masses.unionByName(of_large) if large else masses
+    masses = adjacency.everyone.join(masses, NODE, "left")
+    score = F.coalesce("balanced", F.lit(base)) / F.col("total")
+    return networks.attach(masses).select(*NODE, score.alias("score"))
+
+
+def _masses_in_block(
+    block: Block, damping: float, tolerance: float, at_least: int
+) -> tuple[np.ndarray, int]:
+    """The masses and their number of rounds, which is ``at_least`` the given one."""
+    base, weights = 1.0 - damping, _chebyshev_weights(damping)
+    mass = earlier = base + damping * block.degrees / block.degrees.mean()
+    for n_rounds in count(1):
+        for weight in islice(weights, _STEPS_PER_STAGING):
+            balanced = base + damping * np.bincount(block.src, (mass / block.degrees)[block.dst])
+            mass, earlier = earlier + weight * (balanced - earlier), mass
+        gap = np.max(abs(balanced - earlier) - _SUMMING_ERROR * abs(balanced))
+        if n_rounds >= at_least and gap <= tolerance * base:
+            return balanced, n_rounds
+
+
+def _masses_by_joins(
+    adjacency: Adjacency, damping: float, tolerance: float, at_least: int
+) -> tuple[DataFrame, int]:
+    base, mean_degree = 1.0 - damping, F.avg("degree").alias("mean_degree")
+    networks = Lookup(adjacency.nodes.groupBy("network").agg(mean_degree), ["network"])
     guess = f"{base}d + {damping}d * degree / mean_degree"
     state = networks.attach(adjacency.nodes).selectExpr("*", f"{guess} mass", f"{guess} earlier")
     kept = [own(name) for name in ("degree", "mass", "earlier")]
@@ -47,7 +88,7 @@ def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-
 
     weights = _chebyshev_weights(damping)
     with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
-        for _ in loop:
+        for n_rounds in loop:
             for weight in islice(weights, _STEPS_PER_STAGING):
                 heard = send(state.select(*NODE, "degree", "mass", "earlier")).groupBy(*NODE)
                 extrapolated = f"earlier + {weight}d * (balanced - earlier) as mass"
@@ -55,13 +96,9 @@ def pagerank(adjacency: Adjacency, damping: float = 0.85, tolerance: float = 1e-
                     *NODE, "degree", extrapolated, "mass as earlier", "balanced"
                 )
             state, seen = stage_measured(state, gap=gap)
-            if (seen["gap"] or 0.0) <= tolerance * base:
+            if n_rounds >= at_least and (seen["gap"] or 0.0) <= tolerance * base:
                 break
-        masses = loop.set_aside(state.select(*NODE, "balanced"))
-
-    masses = adjacency.everyone.join(masses, NODE, "left")
-    score = F.coalesce("balanced", F.lit(base)) / F.col("total")
-    return networks.attach(masses).select(*NODE, score.alias("score"))
+        return loop.set_aside(state.select(*NODE, "balanced")), n_rounds
 
 
 def rooted_pagerank(

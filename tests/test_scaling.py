@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithlink.algorithms import communities
+from kithlink.algorithms import communities, pagerank
 from kithlink.functions import hashing
 from kithlink.learning import embeddings, missing_links
 from kithlink.learning.inverted_file import Index
@@ -183,3 +183,10 @@ def test_only_pairs_whose_ceiling_reaches_the_bar_leave_their_task(session):
     found = pair_census.around_friends(nodes, adjacency, keep, "src long, dst long")
     odd = combinations(range(1, N, 2), 2)
     assert_rows(rows(found), [("n", a, b) for a, b in odd if len(people[a] & people[b]) > 1])
+
+
+def test_pagerank_sends_messages_only_in_networks_that_exceed_a_task(session, shuffled):
+    moved = shuffled("mass")
+    found = pagerank.pagerank(adjacency_of(session, RING))
+    assert_rows(rows(found), [("n", node, 1 / N) for node in range(N)])
+    assert sum(moved) == 0
