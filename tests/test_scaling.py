@@ -13,13 +13,13 @@ from kithlink.algorithms import communities, pagerank
 from kithlink.functions import hashing
 from kithlink.learning import embeddings, missing_links
 from kithlink.learning.inverted_file import Index
-from kithlink.operators import pair_census
+from kithlink.operators import neighborhoods, pair_census
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.sampling import Sampling
 from kithlink.plans import benchmarks
 from kithlink.schema import ATTRIBUTES, EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
-from tests.support import assert_rows, neighbor_sets, rows
+from tests.support import assert_rows, distances, neighbor_sets, rows
 
 N = 120
 # A ring in which everyone knows the three next on each side, and a hub that knows a stretch of it.
@@ -190,3 +190,15 @@ def test_pagerank_sends_messages_only_in_networks_that_exceed_a_task(session, sh
     found = pagerank.pagerank(adjacency_of(session, RING))
     assert_rows(rows(found), [("n", node, 1 / N) for node in range(N)])
     assert sum(moved) == 0
+
+
+def test_distances_are_found_without_shuffling_frontiers(session, shuffled):
+    session.conf.unset(BROADCAST_BYTES.key)
+    session.conf.set(ROWS_PER_TASK.key, 300)
+    session.conf.set(HUB_DEGREE.key, 12)
+    pairs, moved = [("n", a, b) for a in (0, 22, 60, N) for b in range(N + 2)], shuffled("middle")
+    adjacency, people = adjacency_of(session, WITH_HUB), people_of(WITH_HUB)
+    found = neighborhoods.pair_distance(session.createDataFrame(pairs, EDGES), adjacency)
+    hops = [distances(people, a).get(b, 5) for _, a, b in pairs]
+    assert_rows(rows(found), [(*pair, n if n <= 4 else None) for pair, n in zip(pairs, hops)])
+    assert sum(moved) == 0
