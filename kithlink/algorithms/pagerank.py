@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlink.algorithms.blocks import Block, in_own_blocks, large_networks
+from kithlink.algorithms.blocks import Block, by_size, in_own_blocks, large_networks
 from kithlink.operators.adjacency import Adjacency, own
 from kithlink.operators.graph import both_directions
 from kithlink.operators.lookup import Lookup
@@ -109,6 +110,32 @@ def rooted_pagerank(
     ``roots`` has a ``root_id`` with neighbours for each network, by default its best-connected
     node. Nodes other than the root and its friends are marked ``is_candidate``.
     """
+    by_joins = partial(_walk_by_joins, roots=roots, steps=steps, restart=restart)
+    if roots is not None:
+        return by_joins(adjacency)
+    schema = "node_id long, root_id long, score double, is_candidate boolean"
+    return by_size(adjacency, lambda _, b: _walk_in_block(b, steps, restart), by_joins, schema)
+
+
+def _walk_in_block(block: Block, steps: int, restart: float) -> pa.Table:
+    root = block.degrees.argmax()
+    is_reached = is_root = np.arange(len(block.ids)) == root
+    scores = is_root.astype(float)
+
+    def inflow(values: np.ndarray) -> np.ndarray:
+        return np.bincount(block.src, values[block.dst])
+
+    for _ in range(steps):
+        scores = (1 - restart) * inflow(scores / block.degrees) + restart * is_root
+        is_reached = is_reached | (inflow(is_reached) > 0)
+    found = {"node_id": block.ids, "root_id": np.full_like(block.ids, block.ids[root])}
+    found |= {"score": scores, "is_candidate": ~is_root & (inflow(is_root) == 0)}
+    return pa.table(found).filter(is_reached)
+
+
+def _walk_by_joins(
+    adjacency: Adjacency, roots: DataFrame | None, steps: int, restart: float
+) -> DataFrame:
     if roots is None:
         best = F.min(F.struct(-F.col("degree"), "node_id"))["node_id"]
         roots = adjacency.nodes.groupBy("network").agg(best.alias("root_id"))

@@ -202,3 +202,11 @@ def test_distances_are_found_without_shuffling_frontiers(session, shuffled):
     hops = [distances(people, a).get(b, 5) for _, a, b in pairs]
     assert_rows(rows(found), [(*pair, n if n <= 4 else None) for pair, n in zip(pairs, hops)])
     assert sum(moved) == 0
+
+
+def test_a_rooted_walk_in_a_task_equals_that_by_messages(session, shuffled):
+    adjacency = adjacency_of(session, WITH_HUB)
+    roots = session.createDataFrame([("n", N)], "network string, root_id long")
+    expected, moved = rows(pagerank.rooted_pagerank(adjacency, roots, steps=3)), shuffled("is_own")
+    assert_rows(rows(pagerank.rooted_pagerank(adjacency, steps=3)), expected)
+    assert sum(moved) == 0
