@@ -210,3 +210,12 @@ def test_a_rooted_walk_in_a_task_equals_that_by_messages(session, shuffled):
     expected, moved = rows(pagerank.rooted_pagerank(adjacency, roots, steps=3)), shuffled("is_own")
     assert_rows(rows(pagerank.rooted_pagerank(adjacency, steps=3)), expected)
     assert sum(moved) == 0
+
+
+def test_similar_lists_are_found_without_a_join_where_there_are_no_hubs(session, shuffled):
+    people, moved = people_of(RING), shuffled("earlier")
+    found = neighborhoods.similar_neighborhoods(adjacency_of(session, RING))
+    pairs = combinations(sorted(people.items()), 2)
+    scored = [("n", a, b, len(x & y) / len(x | y), b in x) for (a, x), (b, y) in pairs]
+    assert_rows(rows(found), [row for row in scored if row[3] >= 0.5])
+    assert sum(moved) == 0
