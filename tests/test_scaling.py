@@ -219,3 +219,15 @@ def test_similar_lists_are_found_without_a_join_where_there_are_no_hubs(session,
     scored = [("n", a, b, len(x & y) / len(x | y), b in x) for (a, x), (b, y) in pairs]
     assert_rows(rows(found), [row for row in scored if row[3] >= 0.5])
     assert sum(moved) == 0
+
+
+def test_vectors_from_a_task_equal_those_by_messages(session, shuffled):
+    def vectors():
+        found = embeddings.node_embeddings(adjacency, dimensions=4, steps=2)
+        return np.array([row.embedding for row in sorted(found.collect())])
+
+    adjacency, moved = adjacency_of(session, WITH_HUB), shuffled("trait_0")
+    in_a_task = vectors()
+    assert sum(moved) == 0
+    session.conf.set(ROWS_PER_TASK.key, 300)
+    assert np.allclose(in_a_task, vectors(), rtol=0, atol=1e-12) and sum(moved) > 0
