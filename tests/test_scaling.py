@@ -13,7 +13,7 @@ from kithlink.algorithms import communities, pagerank
 from kithlink.functions import hashing
 from kithlink.learning import embeddings, missing_links
 from kithlink.learning.inverted_file import Index
-from kithlink.operators import neighborhoods, pair_census
+from kithlink.operators import neighborhoods, pair_census, suggestions
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.sampling import Sampling
 from kithlink.plans import benchmarks
@@ -231,3 +231,17 @@ def test_vectors_from_a_task_equal_those_by_messages(session, shuffled):
     assert sum(moved) == 0
     session.conf.set(ROWS_PER_TASK.key, 300)
     assert np.allclose(in_a_task, vectors(), rtol=0, atol=1e-12) and sum(moved) > 0
+
+
+def adds(session, pairs):
+    """Changes that add the pairs, a second apart."""
+    numbered = session.createDataFrame(list(enumerate(pairs)), f"id long, pair struct<{EDGES}>")
+    times = (f"timestamp_seconds(id) as {name}_at" for name in ("changed", "received"))
+    return numbered.selectExpr("id as change_id", "pair.*", "'add' as op", *times)
+
+
+def test_a_backtest_sends_no_list_per_friendship(session, shuffled):
+    changes, moved = adds(session, [("n", 0, 4), ("n", 0, 50)]), shuffled("met")
+    found = suggestions.backtest_suggestions(adjacency_of(session, RING), changes)
+    assert rows(found) == [("n", 2, 1, 1, 0.5)]
+    assert sum(moved) == 0
