@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlink.functions.numbers import share
+from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.changes import DECISION, change_problem, valid_changes
 from kithlink.operators.graph import both_directions, edge_ends, without_loops
-from kithlink.operators.lookup import Lookup, attach_lists
+from kithlink.operators.lookup import Lookup
 from kithlink.operators.ordering import rank_within, total_before
 from kithlink.schema import NODE, PAIR
-from kithlink.settings import HUB_DEGREE
 from kithlink.staging import stage
 
 
@@ -21,6 +21,12 @@ def friendship_history(edges: DataFrame, changes: DataFrame) -> DataFrame:
     A spell from the starting ``edges`` has no opening change, and one that lasts no closing change.
     Changes without effect leave no trace. The edges are read twice.
     """
+    spells, untouched = _spells(edges, changes)
+    return spells.unionByName(untouched, allowMissingColumns=True)
+
+
+def _spells(edges: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spells of the pairs that a change names, and the one spell of each other edge."""
     events = stage(valid_changes(changes).select(*PAIR, *DECISION).distinct())
     touched, order = Lookup(events.select(*PAIR).distinct(), PAIR), ["changed_at", "change_id"]
     starts = touched.attach(edges.select(*PAIR), "semi", stored=True)
@@ -43,17 +49,24 @@ def friendship_history(edges: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     untouched = touched.attach(edges.selectExpr(*PAIR, "1L as spell_no"), "anti", stored=True)
-    return spells.unionByName(untouched, allowMissingColumns=True)
+    return spells, untouched
 
 
 def point_in_time_features(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each valid add, its ends' neighbourhoods under the strictly earlier changes alone."""
-    spells = friendship_history(without_loops(edges), changes)
-    spells = both_directions(stage(spells.drop("opened_by", "closed_by")), "valid_from", "valid_to")
+    """For each valid add, its ends' neighbourhoods under the strictly earlier changes alone.
+
+    They are taken from the graph of all friendships that ever held. Only the pairs that a change
+    names are then checked against the time.
+    """
+    dated, untouched = _spells(stage(without_loops(edges).select(*PAIR)), changes)
+    dated = stage(dated.drop("opened_by", "closed_by"))
+    ever = Adjacency(untouched.select(*PAIR).union(dated.select(*PAIR).distinct()))
+    spells = both_directions(dated, "valid_from", "valid_to")
     adds = changes.where(change_problem().isNull() & (F.col("op") == "add"))
     adds = stage(adds.select("change_id", *PAIR, "changed_at").distinct())
-    degrees = Lookup(_degrees_before(adds, spells), ["network", "changed_at", "node_id"])
-    described = degrees.attach_ends(adds).join(_ties_before(adds, spells), "change_id", "left")
+    degrees = Lookup(_degrees_before(adds, spells, ever), ["network", "changed_at", "node_id"])
+    ties = _ties_before(adds, spells, ever)
+    described = degrees.attach_ends(adds).join(ties, "change_id", "left")
     was_edge = F.coalesce("was_edge", F.lit(False))
     src, dst = (F.col(f"{end}_degree") - was_edge.cast("int") for end in ("src", "dst"))
     common = F.coalesce("n_common", F.lit(0))
@@ -68,38 +81,31 @@ def point_in_time_features(edges: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _degrees_before(adds: DataFrame, spells: DataFrame) -> DataFrame:
+def _degrees_before(adds: DataFrame, spells: DataFrame, ever: Adjacency) -> DataFrame:
     """Each end's ``degree`` as a running total over time, so that no hub's list is walked."""
     asked = edge_ends(adds, "changed_at").selectExpr("*", "0 as step")
-    own = Lookup(asked.select(*NODE).distinct(), NODE).attach(spells, "semi", stored=True)
-    opened = own.selectExpr(*NODE, "valid_from", "1")
-    closed = own.where("valid_to is not null").selectExpr(*NODE, "valid_to", "-1")
-    steps = asked.union(opened).union(closed).groupBy(*NODE, "changed_at")
+    dated = spells.select(*NODE, "neighbor").distinct().selectExpr(*NODE, "null", "-1")
+    lasting = ever.nodes.selectExpr(*NODE, "null", "degree").union(dated)
+    opened = spells.selectExpr(*NODE, "valid_from", "1")
+    closed = spells.where("valid_to is not null").selectExpr(*NODE, "valid_to", "-1")
+    steps = asked.union(lasting).union(opened).union(closed).groupBy(*NODE, "changed_at")
     net = steps.agg(F.sum("step").alias("step"))
     return total_before(net, NODE, ["changed_at"], "step", "degree").drop("step")
 
 
-def _ties_before(adds: DataFrame, spells: DataFrame) -> DataFrame:
-    """``was_edge`` and ``n_common``, by walking the spells of the end that has fewer."""
-    sized = Lookup(spells.groupBy(*NODE).count(), NODE).attach_ends(adds)
-    oriented = sized.selectExpr(
-        "change_id",
-        "network",
-        "changed_at",
-        "if(src_count <= dst_count, src, dst) as node_id",
-        "if(src_count <= dst_count, dst, src) as other",
-    )
+def _ties_before(adds: DataFrame, spells: DataFrame, ever: Adjacency) -> DataFrame:
+    """``was_edge`` and ``n_common``, from the friends that both ends had at any time."""
     holds = "(valid_from < changed_at) is not false and (valid_to >= changed_at) is not false"
-    items = spells.select(*NODE, F.struct("neighbor", "valid_from", "valid_to").alias("item"))
-    listed = attach_lists(oriented, items, NODE, HUB_DEGREE.of(adds.sparkSession))
-    friends = listed.select(*oriented.columns, F.inline("items"))
-    friends = friends.where(holds).drop("valid_from", "valid_to")
-    others = spells.withColumnRenamed("node_id", "other").withColumn("is_known", F.lit(True))
+
+    def holding(rows: DataFrame, end: str, other: str) -> DataFrame:
+        own = spells.withColumnsRenamed({"node_id": end, "neighbor": other})
+        return rows.join(own, ["network", end, other], "left").where(holds).select(*rows.columns)
+
+    shared = adds.join(ever.shared_neighbors(adds.select(*PAIR).distinct()), PAIR)
+    # A row without a neighbour stands for the edge between the two ends.
+    shared = holding(shared.withColumn("friend", F.coalesce("neighbor", "dst")), "src", "friend")
     return (
-        friends.join(others, ["network", "other", "neighbor"], "left")
+        holding(shared, "dst", "neighbor")
         .groupBy("change_id")
-        .agg(
-            F.expr("bool_or(neighbor = other) as was_edge"),
-            F.expr(f"count_if(is_known and {holds}) as n_common"),
-        )
+        .agg(F.expr("bool_or(neighbor is null) as was_edge"), F.count("neighbor").alias("n_common"))
     )

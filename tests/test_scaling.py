@@ -13,7 +13,7 @@ from kithlink.algorithms import communities, pagerank
 from kithlink.functions import hashing
 from kithlink.learning import embeddings, missing_links
 from kithlink.learning.inverted_file import Index
-from kithlink.operators import neighborhoods, pair_census, suggestions
+from kithlink.operators import history, neighborhoods, pair_census, suggestions
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.sampling import Sampling
 from kithlink.plans import benchmarks
@@ -245,3 +245,11 @@ def test_a_backtest_sends_no_list_per_friendship(session, shuffled):
     found = suggestions.backtest_suggestions(adjacency_of(session, RING), changes)
     assert rows(found) == [("n", 2, 1, 1, 0.5)]
     assert sum(moved) == 0
+
+
+def test_only_changed_friendships_are_checked_against_the_time(session, shuffled):
+    changes, moved = adds(session, [("n", 0, 4), ("n", 7, 0), ("n", 4, 0)]), shuffled("item")
+    found = history.point_in_time_features(session.createDataFrame(RING, EDGES), changes)
+    expected = [(0, False, 6, 6, 3), (1, False, 6, 7, 1), (2, True, 6, 7, 4)]
+    assert rows(found.drop("network", "jaccard")) == expected
+    assert sum(moved) == 0
