@@ -19,6 +19,7 @@ from kithlink.operators.sampling import Sampling
 from kithlink.plans import benchmarks
 from kithlink.schema import ATTRIBUTES, EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
+from tests.brute_force import best_strangers
 from tests.support import assert_rows, distances, neighbor_sets, rows
 
 N = 120
@@ -253,3 +254,12 @@ def test_only_changed_friendships_are_checked_against_the_time(session, shuffled
     expected = [(0, False, 6, 6, 3), (1, False, 6, 7, 1), (2, True, 6, 7, 4)]
     assert rows(found.drop("network", "jaccard")) == expected
     assert sum(moved) == 0
+
+
+def test_suggestions_share_their_lists_in_each_of_several_batches(session, shuffled):
+    session.conf.set(ROWS_PER_TASK.key, 200)
+    people, moved = people_of(RING), shuffled("met")
+    ranked = ((n, *found) for n in people for found in enumerate(best_strangers(people, n), 1))
+    found = suggestions.friend_suggestions(adjacency_of(session, RING))
+    assert_rows(rows(found), [("n", node, rank, *stranger) for node, rank, stranger in ranked])
+    assert sum(moved) == 0
