@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kithlink import schema
 from kithlink.background import together
 from kithlink.operators import changes as edits
 from kithlink.operators.attributes import merge_node_rows
+from kithlink.operators.bloom import possible_matches
 from kithlink.operators.graph import Graph, edge_ends, graph_size
 from kithlink.operators.lookup import Lookup
 from kithlink.operators.sampling import Sampler, Sampling
@@ -51,9 +53,13 @@ def overruling_changes(store: Store, changes: DataFrame) -> DataFrame:
     """The decisions of a batch that are newer than the stored ones, with ``was_edge``.
 
     Only the buckets that the batch touches are read, and they are not shuffled unless it is large.
+    Even then a Bloom filter first drops most of the pairs that it does not name.
     """
     decisions = Lookup(edits.decide_pairs(changes), PAIR)
-    concerned = decisions.attach(store.read(PAIR_STATES, near=decisions.table), "semi")
+    keys = decisions.table.selectExpr("network", "bigint(src) as src", "bigint(dst) as dst")
+    thin = partial(possible_matches, keys=keys, n_keys=decisions.n_rows)
+    stored = store.read(PAIR_STATES, decisions.table, None if decisions.is_small else thin)
+    concerned = decisions.attach(stored, "semi")
     return edits.newer_decisions(decisions.table, concerned)
 
 

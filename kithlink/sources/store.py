@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import partial
@@ -22,6 +22,8 @@ from kithlink.filesystem import Location, NewLocation
 from kithlink.settings import full_width
 from kithlink.sources.folders import Table
 
+Thin = Callable[[DataFrame], DataFrame] | None
+
 _MAX_VERSIONS = 8
 
 
@@ -56,13 +58,16 @@ class Store:
         ]
         return [folder for folder in found if folder not in used]
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those in the buckets that ``near`` touches."""
+    def read(self, table: Table, near: DataFrame | None = None, thin: Thin = None) -> DataFrame:
+        """The table's current rows, or only those in the buckets that ``near`` touches.
+
+        ``thin`` may drop rows by their key, before the versions are shuffled to be combined.
+        """
         record, buckets = self._latest(), None
         if near is not None:
             touched = near.select(_bucket(table, record)).distinct()
             buckets = [row[0] for row in touched.collect()]
-        return self._combined(table, self._folders(record, table.name), buckets)
+        return self._combined(table, self._folders(record, table.name), buckets, thin)
 
     @contextmanager
     def commit(self, batch: int | None = None) -> Iterator[Commit]:
@@ -107,11 +112,14 @@ class Store:
         folders = (folder for name in record["tables"] for folder in self._folders(record, name))
         return {self._commit_file(record), *folders}
 
-    def _combined(self, table: Table, folders: list[str], buckets: list | None = None) -> DataFrame:
+    def _combined(
+        self, table: Table, folders: list[str], buckets: list | None = None, thin: Thin = None
+    ) -> DataFrame:
         def scan(some: list[str]) -> DataFrame:
             schema = f"{table.schema}, version string" + ", bucket int" * bool(table.bucket_by)
             rows = table.scan(self.spark, f"{self.root.uri}/{table.name}", some, schema)
-            return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+            rows = rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+            return thin(rows) if thin else rows
 
         if len(folders) <= 1 or not table.key:
             return scan(folders).select(*table.columns)

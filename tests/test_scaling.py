@@ -16,9 +16,10 @@ from kithlink.learning.inverted_file import Index
 from kithlink.operators import history, neighborhoods, pair_census, suggestions
 from kithlink.operators.adjacency import Adjacency
 from kithlink.operators.sampling import Sampling
-from kithlink.plans import benchmarks
+from kithlink.plans import benchmarks, updates
 from kithlink.schema import ATTRIBUTES, EDGES
 from kithlink.settings import BROADCAST_BYTES, HUB_DEGREE, ROWS_PER_TASK
+from kithlink.sources.store import Store
 from tests.brute_force import best_strangers
 from tests.support import assert_rows, distances, neighbor_sets, rows
 
@@ -263,3 +264,13 @@ def test_suggestions_share_their_lists_in_each_of_several_batches(session, shuff
     found = suggestions.friend_suggestions(adjacency_of(session, RING))
     assert_rows(rows(found), [("n", node, rank, *stranger) for node, rank, stranger in ranked])
     assert sum(moved) == 0
+
+
+def test_a_large_batch_of_changes_shuffles_few_stored_edges(session, shuffled, output):
+    store, pairs = Store(session, output), [("n", a, a + 1 + a % 2) for a in range(200)]
+    path = session.range(5000).selectExpr("'n' as network", "id as src", "id + 1 as dst")
+    updates.store_starting_edges(store, path)
+    moved = shuffled("is_edge")
+    found = updates.overruling_changes(store, adds(session, pairs)).select("src", "was_edge")
+    assert_rows(rows(found), [(a, a % 2 == 0) for a in range(200)])
+    assert max(moved) < 500
