@@ -274,3 +274,10 @@ def test_a_large_batch_of_changes_shuffles_few_stored_edges(session, shuffled, o
     found = updates.overruling_changes(store, adds(session, pairs)).select("src", "was_edge")
     assert_rows(rows(found), [(a, a % 2 == 0) for a in range(200)])
     assert max(moved) < 500
+
+
+def test_walks_of_three_steps_carry_no_lists(session, shuffled):
+    pairs, moved = session.createDataFrame([("n", 0, 8)], EDGES), shuffled("src_neighbors")
+    found = neighborhoods.katz_scores(pairs, adjacency_of(session, RING))
+    assert rows(found.drop("katz")) == [("n", 0, 8, 0, 0, 3)]
+    assert sum(moved) == 0
