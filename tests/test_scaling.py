@@ -281,3 +281,10 @@ def test_walks_of_three_steps_carry_no_lists(session, shuffled):
     found = neighborhoods.katz_scores(pairs, adjacency_of(session, RING))
     assert rows(found.drop("katz")) == [("n", 0, 8, 0, 0, 3)]
     assert sum(moved) == 0
+
+
+def test_neighborhood_features_carry_no_lists(session, shuffled):
+    pairs, moved = session.createDataFrame([("n", 0, 4)], EDGES), shuffled("src_neighbors")
+    found = neighborhoods.topology_features(pairs, adjacency_of(session, RING))
+    assert_rows(rows(found), [("n", 0, 4, 6, 6, 3, 1 / 3, 3 / np.log(6).item(), 0.5, 36)])
+    assert sum(moved) == 0
