@@ -288,3 +288,10 @@ def test_neighborhood_features_carry_no_lists(session, shuffled):
     found = neighborhoods.topology_features(pairs, adjacency_of(session, RING))
     assert_rows(rows(found), [("n", 0, 4, 6, 6, 3, 1 / 3, 3 / np.log(6).item(), 0.5, 36)])
     assert sum(moved) == 0
+
+
+def test_sampled_edges_carry_no_lists(session, shuffled):
+    moved = shuffled("src_neighbors")
+    found = neighborhoods.approx_transitivity(adjacency_of(session, RING))
+    assert_rows(rows(found), [("n", 15 * N, 0.6, 3 * N)])
+    assert sum(moved) == 0
