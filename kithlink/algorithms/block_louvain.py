@@ -17,6 +17,11 @@ from kithlink.functions.hashing import hash_ids, hash_texts, uniform_of
 # The task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
+MOVING_SHARE = 0.8
+# Gains are added up as whole multiples of this, so that the order of adding cannot matter.
+GAIN_UNIT = 1e-15
+
 
 class Links(NamedTuple):
     """Weighted edges, each once, between nodes that are numbered in the order of their ``ids``."""
@@ -34,30 +39,60 @@ class Links(NamedTuple):
         return Links(self.ids[names], pairs >> 32, pairs & 0xFFFFFFFF, weights), names, parts
 
 
-def sweeps(links: Links, groups: np.ndarray, network: str, seed: str, moving_share: float):
-    """After each sweep, every node's group and the gain that it was offered."""
-    own = np.arange(len(links.ids))
-    nodes, others = np.append(links.src, links.dst), np.append(links.dst, links.src)
-    weights = np.tile(links.weights, 2)
-    degrees = np.bincount(nodes, weights)
-    weights = np.append(np.where(nodes == others, 0, weights), np.zeros_like(own))
-    nodes, others, total = np.append(nodes, own), np.append(others, own), degrees.sum()
-    by_node = np.argsort(nodes)
-    nodes, others, weights = nodes[by_node] << 32, others[by_node], weights[by_node]
-    for sweep in count(1):
-        heard = nodes | groups[others]
+class Movers(NamedTuple):
+    """Some nodes of a network whose degrees add up to ``total``, with all their arcs.
+
+    An arc leads from one of the ``nodes`` to one of the ``others``. Both are numbered from 0, the
+    movers first. Every mover has a loop without weight, which makes its own group an option.
+    """
+
+    network: str
+    ids: np.ndarray
+    degrees: np.ndarray
+    total: float
+    nodes: np.ndarray
+    others: np.ndarray
+    weights: np.ndarray
+
+    def move(
+        self, groups: np.ndarray, names: np.ndarray, volumes: np.ndarray, seed: str
+    ) -> tuple[np.ndarray, int]:
+        """The movers' next groups, and the gain that they were offered, in whole units.
+
+        ``groups`` has everyone's place among the groups' ``names`` and ``volumes``.
+        """
+        own, total = np.arange(len(self.ids)), self.total
+        heard = self.nodes << 32 | groups[self.others]
         order = np.argsort(heard, kind="stable")
         firsts = np.flatnonzero(np.diff(heard := heard[order], prepend=-1))
         node, group = heard[firsts] >> 32, heard[firsts] & 0xFFFFFFFF
-        ties, stays = np.add.reduceat(weights[order], firsts), group == groups[node]
-        degree, volume = degrees[node], np.bincount(groups, degrees)[group]
+        ties, stays = np.add.reduceat(self.weights[order], firsts), group == groups[node]
+        degree, volume = self.degrees[node], volumes[group]
         gain = (ties - degree * ((volume - stays * degree) / total)) / total * 2
-        gain[~(stays | (volume > degree) | (volume == degree) & (group > node))] = -np.inf
+        is_heavier = (volume > degree) | (volume == degree) & (names[group] > self.ids[node])
+        gain[~(stays | is_heavier)] = -np.inf
         highest = np.maximum.reduceat(gain, np.searchsorted(node, own))
         best = np.flatnonzero(gain == highest[node])
-        luck = hash_ids(links.ids[group[best]], hash_texts(f"{seed} {sweep}"))
+        luck = hash_ids(names[group[best]], hash_texts(seed))
         best = best[np.lexsort((luck, stays[best], node[best]))]
         best = best[np.diff(node[best], append=-1) != 0]
-        draws = uniform_of(hash_ids(links.ids, hash_texts(f"{seed} {sweep}", network)))
-        groups = np.where(draws < moving_share, group[best], groups)
-        yield groups, highest - gain[stays]
+        draws = uniform_of(hash_ids(self.ids, hash_texts(seed, self.network)))
+        offer = ((highest - gain[stays]) / GAIN_UNIT).astype(np.int64).sum()
+        return np.where(draws < MOVING_SHARE, group[best], groups[own]), offer
+
+
+def sweeps(links: Links, groups: np.ndarray, network: str, seed: str):
+    """After each sweep, every node's group and the gain that all were offered."""
+    own = np.arange(len(links.ids))
+    nodes, others = np.append(links.src, links.dst), np.append(links.dst, links.src)
+    weights = np.tile(links.weights, 2)
+    degrees = np.bincount(nodes, weights)
+    weights = np.append(np.where(nodes == others, 0, weights), np.zeros_like(own))
+    nodes, others = np.append(nodes, own), np.append(others, own)
+    by_node = np.argsort(nodes)
+    arcs = nodes[by_node], others[by_node], weights[by_node]
+    movers = Movers(network, links.ids, degrees, degrees.sum(), *arcs)
+    for sweep in count(1):
+        volumes = np.bincount(groups, degrees)
+        groups, offer = movers.move(groups, links.ids, volumes, f"{seed} {sweep}")
+        yield groups, offer * GAIN_UNIT

@@ -1,9 +1,10 @@
-"""Communities of high modularity: the Louvain method (Blondel et al. 2008) as Spark joins.
+"""Communities of high modularity: the Louvain method (Blondel et al. 2008) on Spark.
 
 Nodes move to the neighbouring group that gains most. Then each group is contracted to one node and
 these move in the same way, and so on in turns. Every sweep covers all edges of the open networks,
 so a network's size decides nothing but the number of tasks. Where one task is enough, the sweeps
-follow each other there, without shuffles between them.
+follow each other there, without shuffles between them. Larger graphs stay in shards, which exchange
+their nodes' groups. A network in which even one node's list exceeds a task is swept by joins.
 
 All nodes move at once here, which by itself mixes up the first groups. So those are formed along
 close friendships, weighted by their shared friends, and nobody joins a group lighter than
@@ -13,6 +14,7 @@ themselves.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
 
@@ -22,9 +24,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlink.algorithms.block_louvain import Links, sweeps
-from kithlink.algorithms.blocks import Block, by_size
+from kithlink.algorithms import shard_louvain
+from kithlink.algorithms.block_louvain import GAIN_UNIT, MOVING_SHARE, Links, sweeps
+from kithlink.algorithms.blocks import Block, by_longest_list, by_size
 from kithlink.algorithms.components import name_groups
+from kithlink.algorithms.shards import Shards
 from kithlink.background import together
 from kithlink.functions.hashing import uniform
 from kithlink.functions.numbers import n_pairs
@@ -34,13 +38,12 @@ from kithlink.operators.graph import both_directions, edge_ends, low_and_high, w
 from kithlink.operators.list_arrays import Lists
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE, PAIR
-from kithlink.staging import iteration, stage
+from kithlink.settings import tasks_for
+from kithlink.staging import Iteration, iteration, stage
 
 # The task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The share of nodes that may move in one sweep. If all did, neighbours would swap places for ever.
-_MOVING_SHARE = 0.8
 # What each shared friend adds to an edge's weight of 1, while the first groups form.
 _CLOSENESS = 4
 # Sweeps end when they offer only this share of what the first did, which is where more stop paying:
@@ -48,8 +51,6 @@ _CLOSENESS = 4
 _FORMING, _MERGING, _REFINING = 0.1, 0.03, 0.3
 # Each further sweep or turn must offer this much more to be made, so that every network finishes.
 _IMPATIENCE = 1.15
-# Gains are added up as whole multiples of this, so that the order of adding cannot matter.
-_GAIN_UNIT = 1e-15
 
 
 def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int = 21) -> DataFrame:
@@ -59,25 +60,33 @@ def friend_communities(adjacency: Adjacency, min_gain: float = 0.0001, seed: int
     at most, so other networks never affect it. Groups grow only along edges, and none spans two
     components.
     """
-    grouped = by_size(
-        adjacency,
-        partial(_group_in_block, min_gain=min_gain, seed=seed),
-        partial(_group_by_joins, min_gain=min_gain, seed=seed),
-        "node_id long, group long",
+    in_block, in_shards, by_joins = (
+        partial(route, min_gain=min_gain, seed=seed)
+        for route in (_group_in_block, _group_in_shards, _group_by_joins)
     )
+    in_many_tasks = partial(by_longest_list, in_shards=in_shards, by_joins=by_joins)
+    grouped = by_size(adjacency, in_block, in_many_tasks, "node_id long, group long")
     everyone = adjacency.everyone.join(grouped, NODE, "left")
     placed = everyone.withColumn("group", F.coalesce("group", "node_id"))
     return name_groups(placed, "community_id", "community_size")
 
 
-def _group_in_block(network: str, block: Block, min_gain: float, seed: int) -> pa.Table:
-    def settle(links: Links, start: np.ndarray | None, fading: float, seed: str) -> tuple:
-        start, offers = np.arange(len(links.ids)) if start is None else start, []
-        for groups, gains in sweeps(links, start, network, seed, _MOVING_SHARE):
-            offers.append((gains / _GAIN_UNIT).astype(np.int64).sum() * _GAIN_UNIT)
-            if offers[-1] <= max(min_gain, fading * offers[0]) * _IMPATIENCE ** (len(offers) - 1):
-                return groups, offers[0]
+def _has_faded(offers: Sequence[float], fading: float, min_gain: float) -> bool:
+    return offers[-1] <= max(min_gain, fading * offers[0]) * _IMPATIENCE ** (len(offers) - 1)
+
+
+def _settle_in_task(
+    network: str, min_gain: float, links: Links, start: np.ndarray | None, fading: float, seed: str
+) -> tuple[np.ndarray, float]:
+    start, offers = np.arange(len(links.ids)) if start is None else start, []
+    for groups, offered in sweeps(links, start, network, seed):
+        offers.append(offered)
+        if _has_faded(offers, fading, min_gain):
+            return groups, offers[0]
 
+
+def _group_in_block(network: str, block: Block, min_gain: float, seed: int) -> pa.Table:
+    settle = partial(_settle_in_task, network, min_gain)
     src, dst = (end[block.src < block.dst] for end in (block.src, block.dst))
     lists = Lists(pa.array(block.ids), block.src, block.dst)
     n_shared = np.concatenate([counts for counts, _ in lists.shared(src, dst)])
@@ -92,26 +101,85 @@ def _group_in_block(network: str, block: Block, min_gain: float, seed: int) -> p
         groups, _ = settle(edges, groups, _REFINING, f"{seed} {-turn}")
 
 
+def _group_in_shards(adjacency: Adjacency, min_gain: float, seed: int) -> DataFrame:
+    def until(fading: float) -> Callable[[Sequence[float]], bool]:
+        return partial(_has_faded, fading=fading, min_gain=min_gain)
+
+    def merge(members: Lookup, seed: str) -> DataFrame:
+        links = stage(shard_louvain.contract(shards, members.table))
+        groups = Shards(links)
+        if groups.networks.measures["most"] == 1:
+            return _merge_in_tasks(links, groups.networks.measures["n_edges"], min_gain, seed)
+        with groups:
+            return shard_louvain.settle(groups, None, until(_MERGING), seed)
+
+    def refine(members: DataFrame, networks: Lookup, seed: str) -> DataFrame:
+        start = networks.attach(members, "semi")
+        return shard_louvain.settle(shards, start, until(_REFINING), seed, weighted=False)
+
+    with iteration(adjacency.spark) as loop, Shards(stage(_close_links(adjacency))) as shards:
+        grouped = shard_louvain.settle(shards, None, until(_FORMING), f"{seed}")
+        return _take_turns(loop, grouped, merge, refine, min_gain, seed)
+
+
+def _merge_in_tasks(links: DataFrame, n_links: int, min_gain: float, seed: str) -> DataFrame:
+    """Settle graphs of groups that have shrunk to a task's worth of links at most."""
+
+    def merged(some: pa.Table) -> pa.Table:
+        ends, name = [some[end].to_numpy() for end in ("src", "dst")], some["network"][0]
+        ids, ends = np.unique(np.concatenate(ends), return_inverse=True)
+        graph = Links(ids, *np.split(ends, 2), some["weight"].to_numpy())
+        groups, offered = _settle_in_task(name.as_py(), min_gain, graph, None, _MERGING, seed)
+        columns = [pa.repeat(name, len(ids)), ids, ids[groups], np.full(len(ids), offered)]
+        return pa.table(columns, [*NODE, "group", "first_offered"])
+
+    dealt = links.repartition(tasks_for(links.sparkSession, 2 * n_links), "network")
+    schema = f"network string, {shard_louvain.SETTLED}"
+    return stage(dealt.groupBy("network").applyInArrow(lambda some: merged(some), schema))
+
+
 def _group_by_joins(adjacency: Adjacency, min_gain: float, seed: int) -> DataFrame:
-    edges, weight = adjacency.edges, 1 + _CLOSENESS * F.col("n_shared")
+    edges = adjacency.edges
+
+    def merge(members: Lookup, seed: str) -> DataFrame:
+        return _settle(_contract(edges, members), None, _MERGING, min_gain, seed)
+
+    def refine(members: DataFrame, networks: Lookup, seed: str) -> DataFrame:
+        nonlocal edges
+        edges = networks.attach(adjacency.edges, "semi", stored=True)
+        return _settle(edges.withColumn("weight", F.lit(1)), members, _REFINING, min_gain, seed)
+
     with iteration(adjacency.spark) as loop:
-        close = adjacency.count_shared(edges).select(*PAIR, weight.alias("weight"))
-        grouped = _settle(close, None, _FORMING, min_gain, f"{seed}")
-        for turn in loop:
-            members = Lookup(grouped.select(*NODE, "group"), NODE)
-            merged = _settle(_contract(edges, members), None, _MERGING, min_gain, f"{seed} {turn}")
-            fates = Lookup(merged.select(*NODE, "group"), NODE)
-            parts = members.table.withColumnRenamed("group", "part")
-            grouped = fates.attach(parts, rename={"node_id": "part"}, stored=True).drop("part")
-            paying = merged.where(F.col("first_offered") > min_gain * _IMPATIENCE ** (turn - 1))
-            paying = Lookup(paying.select("network").distinct(), ["network"])
-            if not paying.n_rows:
-                break
-            loop.set_aside(paying.attach(grouped, "anti"))
-            edges = paying.attach(adjacency.edges, "semi", stored=True)
-            links = edges.withColumn("weight", F.lit(1))
-            grouped = _settle(links, grouped, _REFINING, min_gain, f"{seed} {-turn}")
-        return loop.set_aside(grouped)
+        grouped = _settle(_close_links(adjacency), None, _FORMING, min_gain, f"{seed}")
+        return _take_turns(loop, grouped, merge, refine, min_gain, seed)
+
+
+def _close_links(adjacency: Adjacency) -> DataFrame:
+    weight = 1 + _CLOSENESS * F.col("n_shared")
+    return adjacency.count_shared(adjacency.edges).select(*PAIR, weight.alias("weight"))
+
+
+def _take_turns(
+    loop: Iteration,
+    grouped: DataFrame,
+    merge: Callable[[Lookup, str], DataFrame],
+    refine: Callable[[DataFrame, Lookup, str], DataFrame],
+    min_gain: float,
+    seed: int,
+) -> DataFrame:
+    """Merge the first groups and refine them in turns, in the networks where merging still pays."""
+    for turn in loop:
+        members = Lookup(grouped.select(*NODE, "group"), NODE)
+        merged = merge(members, f"{seed} {turn}")
+        fates = Lookup(merged.select(*NODE, "group"), NODE)
+        parts = members.table.withColumnRenamed("group", "part")
+        grouped = fates.attach(parts, rename={"node_id": "part"}, stored=True).drop("part")
+        paying = merged.where(F.col("first_offered") > min_gain * _IMPATIENCE ** (turn - 1))
+        paying = Lookup(paying.select("network").distinct(), ["network"])
+        if not paying.n_rows:
+            return loop.set_aside(grouped)
+        loop.set_aside(paying.attach(grouped, "anti"))
+        grouped = refine(grouped, paying, f"{seed} {-turn}")
 
 
 def modularity(adjacency: Adjacency, communities: DataFrame) -> DataFrame:
@@ -231,13 +299,13 @@ def _move(arcs: DataFrame, members: Lookup, volumes: Lookup, seed: Column) -> Da
     )
     gain = F.expr("(ties - degree * ((volume - if(stays, degree, 0)) / total)) / total * 2")
     best = F.max(F.struct("gain", "stays", F.xxhash64(seed, "group"), "group"))["group"]
-    chosen = F.when(uniform(seed, *NODE) < _MOVING_SHARE, best)
+    chosen = F.when(uniform(seed, *NODE) < MOVING_SHARE, best)
     return (
         options.withColumn("gain", gain)
         .groupBy(*NODE, "degree")
         .agg(
             chosen.otherwise(F.expr("max(if(stays, `group`, null))")).alias("group"),
-            F.expr(f"bigint((max(gain) - max(if(stays, gain, null))) / {_GAIN_UNIT}) as offer"),
+            F.expr(f"bigint((max(gain) - max(if(stays, gain, null))) / {GAIN_UNIT}) as offer"),
         )
     )
 
@@ -246,7 +314,7 @@ def _judge(
     members: Lookup, networks: Lookup | None, fading: float, min_gain: float, sweep: int
 ) -> Lookup:
     """Whether each network ``is_open`` for another sweep, and what it was ``first_offered``."""
-    offers = members.table.groupBy("network").agg((F.sum("offer") * _GAIN_UNIT).alias("offered"))
+    offers = members.table.groupBy("network").agg((F.sum("offer") * GAIN_UNIT).alias("offered"))
     if networks:
         offers = offers.join(networks.table, "network")
     else:
