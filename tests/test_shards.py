@@ -37,3 +37,9 @@ def test_shards_find_the_communities_of_one_task_without_joins(spark, monkeypatc
     monkeypatch.setattr(communities, "_settle", watched)
     expected = rows(communities.friend_communities(adjacency_of(spark, edges)))
     assert rows(communities.friend_communities(adjacency)) == expected
+
+
+def test_long_lists_that_fit_together_do_not_shrink_the_batches(spark):
+    clique = adjacency_of(spark, [("n", a, b) for b in range(60) for a in range(b)], 900)
+    firsts = clique.in_batches(clique.edges, lambda pairs, _: pairs.slice(0, 1), EDGES)
+    assert firsts.count() == 2
