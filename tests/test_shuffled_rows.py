@@ -54,3 +54,10 @@ def test_sketches_of_a_small_network_never_leave_their_task(spark):
 def test_sketches_in_blocks_or_in_place_equal_broadcast_ones(spark, rows_per_task):
     expected = rows(reach.approx_two_hop_reach(ring(spark, broadcast_bytes=10**6)))
     assert rows(reach.approx_two_hop_reach(ring(spark, rows_per_task))) == expected
+
+
+def test_suggestions_in_a_small_network_shuffle_its_edges_once(spark):
+    adjacency = ring(spark)
+    with shuffling_under(spark, 1.5 * len(RING)):
+        found = rows(suggestions.friend_suggestions(adjacency))
+    assert found == rows(suggestions.friend_suggestions(ring(spark, 900)))
