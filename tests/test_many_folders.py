@@ -12,6 +12,7 @@ from kithlink.queries import datasets, files, updates
     "query",
     [
         datasets.publish_network_folders,
+        updates.stream_convert_mat,
     ],
 )
 def test_no_process_is_started_for_a_networks_files(spark, awkward_dir, tmp_path, query):
