@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlink.algorithms.blocks import Block, degree_totals, solve_blocks
+from kithlink.algorithms.blocks import Block, by_longest_list, degree_totals, solve_blocks
 from kithlink.algorithms.components import connected_groups
+from kithlink.algorithms.shards import Letter, Shard, Shards
 from kithlink.operators.adjacency import Adjacency, Send
 from kithlink.operators.lookup import Lookup
 from kithlink.schema import NODE
 from kithlink.settings import ROWS_PER_TASK
-from kithlink.staging import iteration, stage, stage_measured, temporary
+from kithlink.staging import iteration, lasting, stage, stage_measured, temporary
 
 # The task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +33,7 @@ _REMAINING_SUPPORT = """
 """
 # How often the networks that have settled are set aside.
 _STEPS_BETWEEN_SIFTINGS = 5
+_SHAKY = "node_id long, announced long, has_fallen boolean"
 
 
 def core_numbers(adjacency: Adjacency, patience: int = 32) -> DataFrame:
@@ -37,11 +41,86 @@ def core_numbers(adjacency: Adjacency, patience: int = 32) -> DataFrame:
 
     Every node holds an upper bound k, and lowers it until at least k neighbours have a bound of k
     or more; the fixed point is the core number (Montresor et al. 2013, "Distributed k-Core
-    Decomposition"). Nodes remember how many neighbours support each level, so only those whose
-    bound fell send messages, and a network without any drops out. A fall travels one edge a step,
-    so the first bounds come from peeling each block of nodes, and every ``patience`` steps the
-    chains along which a fall is bound to go on are lowered at once.
+    Decomposition"). A network in which no bound falls drops out. A fall travels one edge a step, so
+    a network that fits a task is peeled there first, and every ``patience`` steps the chains along
+    which a fall is bound to go on are lowered at once.
     """
+    routes = (partial(route, patience=patience) for route in (_cores_in_shards, _cores_by_joins))
+    cores = by_longest_list(adjacency, *routes)
+    return adjacency.everyone.join(cores, NODE, "left").fillna(0, ["core_number"])
+
+
+def _cores_in_shards(adjacency: Adjacency, patience: int) -> DataFrame:
+    edges, is_news = adjacency.edges, F.col("topic") == "news"
+    with iteration(adjacency.spark) as loop, Shards(edges) as shards:
+
+        def finish(mail: DataFrame) -> DataFrame:
+            bounds = mail.where("topic = 'bound'")
+            return loop.set_aside(shards.rows(bounds, _cores, "node_id long, core_number long"))
+
+        mail, n_open = shards.own("degrees", "bound"), shards.networks.n_rows
+        for step in loop:
+            lowered = shards.step(mail, _start_shard if step == 1 else _lower_shard)
+            mail, seen = stage_measured(lowered, n_news=F.count_if(is_news))
+            if not seen["n_news"]:
+                return finish(mail)
+            if 2 * seen["n_news"] <= n_open or n_open > 1 and step % _STEPS_BETWEEN_SIFTINGS == 0:
+                with lasting():
+                    active = Lookup(mail.where(is_news).select("network").distinct(), ["network"])
+                if active.n_rows < n_open:
+                    finish(active.attach(mail, "anti", stored=True))
+                    mail = active.attach(mail, "semi", stored=True)
+                    with lasting():
+                        edges = active.attach(adjacency.edges, "semi", stored=True)
+                        shards.narrow(active)
+                    n_open = active.n_rows
+            if step > 1 and step % patience == 0:
+                shaky = shards.rows(mail, _shaky, _SHAKY)
+                doomed = _doomed(shaky, edges).withColumn("doomed", F.col("node_id"))
+                mail = mail.unionByName(shards.load(doomed, "doomed"))
+
+
+def _start_shard(shard: Shard) -> Iterator[Letter]:
+    bounds = shard["bound"]
+    if shard.n_shards == 1:
+        src = np.repeat(np.arange(len(bounds)), bounds)
+        block = Block(shard["ids"], bounds, len(src), src, shard["neighbors"])
+        bounds = _peel(block).to_numpy()
+    yield from shard.keep(bound=bounds, news=[])
+    yield from shard.tell(their_bound=bounds)
+
+
+def _lower_shard(shard: Shard) -> Iterator[Letter]:
+    """Lower each bound to the largest k such that k neighbours have announced k or more."""
+    announced, lengths = shard["bound"], shard["lengths"]
+    nodes = np.repeat(np.arange(len(lengths)), lengths)
+    heard = shard["their_bound"][shard["neighbors"]]
+    spare = np.bincount(nodes[heard >= announced[nodes]], minlength=len(lengths)) - announced
+    falling, bounds = spare < 0, announced.copy()
+    arcs, sizes = falling[nodes], lengths[falling]
+    levels = np.sort(nodes[arcs] << 32 | heard[arcs]) & 0xFFFFFFFF
+    at_least = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(levels))
+    bounds[falling] = np.maximum.reduceat(np.minimum(levels, at_least), np.cumsum(sizes) - sizes)
+    if "doomed" in shard:
+        bounds = np.minimum(bounds, announced - np.isin(shard["ids"], shard["doomed"]))
+    if (bounds < announced).any():
+        yield from shard.keep(news=[])
+    yield from shard.keep(bound=bounds, announced=announced, spare=np.sign(spare))
+    yield from shard.tell(their_bound=bounds)
+
+
+def _shaky(shard: Shard) -> pa.Table:
+    spare = shard["spare"]
+    nodes = {"node_id": shard["ids"], "announced": shard["announced"], "has_fallen": spare < 0}
+    return pa.table(nodes).filter(spare <= 0)
+
+
+def _cores(shard: Shard) -> pa.Table:
+    return pa.table({"node_id": shard["ids"], "core_number": shard["bound"]})
+
+
+def _cores_by_joins(adjacency: Adjacency, patience: int) -> DataFrame:
+    """Nodes remember how many neighbours support each level, and only the fallen send messages."""
     bound = F.size("support").cast("bigint")
     is_news, result = bound != F.col("announced"), [*NODE, bound.alias("core_number")]
     with adjacency.messaging() as send, iteration(adjacency.spark) as loop:
@@ -60,26 +139,30 @@ def core_numbers(adjacency: Adjacency, patience: int = 32) -> DataFrame:
                 loop.set_aside(active.attach(state, "anti", stored=True).select(result))
                 state = active.attach(state, "semi", stored=True)
             state = _lower_bounds(state, send(news))
-        cores = loop.set_aside(state.select(result))
-    return adjacency.everyone.join(cores, NODE, "left").fillna(0, ["core_number"])
+        return loop.set_aside(state.select(result))
 
 
 def _collapse_chains(state: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """Lower every node that has no support to spare and that such nodes connect to a fallen one."""
     has_fallen = F.size("support") < F.col("announced")
     is_tight = ~has_fallen & (F.try_element_at("support", F.lit(-1)) == F.col("announced"))
-    with temporary(adjacency.spark) as outside:
-        shaky = state.where(has_fallen | is_tight)
-        shaky = Lookup(shaky.select(*NODE, "announced", has_fallen.alias("has_fallen")), NODE)
-        links = shaky.attach_ends(adjacency.edges).where("src_announced = dst_announced")
+    shaky = state.where(has_fallen | is_tight)
+    shaky = shaky.select(*NODE, "announced", has_fallen.alias("has_fallen"))
+    marked = state.join(_doomed(shaky, adjacency.edges), NODE, "left")
+    support = F.expr("slice(support, 1, size(support) - int(group is not null))")
+    return stage(marked.withColumn("support", support).drop("group"))
+
+
+def _doomed(shaky: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node that has no support to spare and that such nodes connect to a fallen one."""
+    with temporary(edges.sparkSession) as outside:
+        shaky = Lookup(shaky, NODE)
+        links = shaky.attach_ends(edges).where("src_announced = dst_announced")
         chains = connected_groups(links, shaky.table.selectExpr(*NODE, "node_id as `group`"))
         chains = stage(shaky.attach(chains))
         falling = chains.where("has_fallen").select("network", "group").distinct()
         doomed = Lookup(falling, falling.columns).attach(chains.where("not has_fallen"), "semi")
-        marked = state.join(doomed.select(*NODE, "group"), NODE, "left")
-        support = F.expr("slice(support, 1, size(support) - int(group is not null))")
         with outside():
-            return stage(marked.withColumn("support", support).drop("group"))
+            return stage(doomed.select(*NODE, "group"))
 
 
 def _lower_bounds(state: DataFrame, news: DataFrame) -> DataFrame:

@@ -43,3 +43,20 @@ def test_long_lists_that_fit_together_do_not_shrink_the_batches(spark):
     clique = adjacency_of(spark, [("n", a, b) for b in range(60) for a in range(b)], 900)
     firsts = clique.in_batches(clique.edges, lambda pairs, _: pairs.slice(0, 1), EDGES)
     assert firsts.count() == 2
+
+
+@pytest.mark.parametrize("n_followers", [0, 101])
+def test_cores_take_messages_only_around_a_list_beyond_a_task(spark, monkeypatch, n_followers):
+    star = [("star", 0, n + 1) for n in range(n_followers)] + [("star", 1, 2)]
+    edges = campus("large", 96) + campus("small", 24) + star
+    adjacency, messaging, sent = adjacency_of(spark, edges, 100), Adjacency.messaging, []
+
+    def watched(sender, *arguments, **options):
+        if sender.spark is adjacency.spark:
+            sent.extend(rows(sender.edges.select("network").distinct()))
+        return messaging(sender, *arguments, **options)
+
+    monkeypatch.setattr(Adjacency, "messaging", watched)
+    expected = rows(cores.core_numbers(adjacency_of(spark, edges)))
+    assert rows(cores.core_numbers(adjacency)) == expected
+    assert sent == [("star",)] * bool(n_followers)
