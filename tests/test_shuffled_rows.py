@@ -61,3 +61,14 @@ def test_suggestions_in_a_small_network_shuffle_its_edges_once(spark):
     with shuffling_under(spark, 1.5 * len(RING)):
         found = rows(suggestions.friend_suggestions(adjacency))
     assert found == rows(suggestions.friend_suggestions(ring(spark, 900)))
+
+
+def test_walks_in_a_small_network_shuffle_no_first_steps(spark):
+    def scores(adjacency):
+        pairs = adjacency.spark.createDataFrame(PAIRS, EDGES)
+        return rows(neighborhoods.katz_scores(pairs, adjacency))
+
+    adjacency = ring(spark)
+    with shuffling_under(spark, 1.5 * len(RING)):
+        found = scores(adjacency)
+    assert_rows(found, scores(ring(spark, 900, 10**4)))
