@@ -72,3 +72,16 @@ def test_walks_in_a_small_network_shuffle_no_first_steps(spark):
     with shuffling_under(spark, 1.5 * len(RING)):
         found = scores(adjacency)
     assert_rows(found, scores(ring(spark, 900, 10**4)))
+
+
+def test_features_in_a_small_network_shuffle_each_pair_once(spark):
+    def features(adjacency):
+        pairs = adjacency.spark.createDataFrame(6 * PAIRS, EDGES)
+        dated = pairs.selectExpr("*", "timestamp_seconds(src) as seen_at")
+        return rows(neighborhoods.topology_features(dated, adjacency))
+
+    # The pairs fill two batches, and each of these gets the edges.
+    adjacency = ring(spark, len(RING))
+    with shuffling_under(spark, 2.5 * len(RING) + 6 * len(PAIRS)):
+        found = features(adjacency)
+    assert_rows(found, features(ring(spark, 900, 10**4)))
