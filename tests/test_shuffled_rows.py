@@ -85,3 +85,12 @@ def test_features_in_a_small_network_shuffle_each_pair_once(spark):
     with shuffling_under(spark, 2.5 * len(RING) + 6 * len(PAIRS)):
         found = features(adjacency)
     assert_rows(found, features(ring(spark, 900, 10**4)))
+
+
+def test_describing_pairs_for_a_model_collects_no_lists(spark):
+    adjacency, values = ring(spark), (f"1 as {name}" for name in ATTRIBUTES)
+    describer = PairDescriber(adjacency.nodes.selectExpr("network", "node_id", *values), adjacency)
+    pairs = adjacency.spark.createDataFrame([("n", 0, 1), ("n", 0, 10)], EDGES)
+    with shuffling_under(spark, 1.5 * len(RING)):
+        found = rows(describer.describe(pairs).select("dst", "src_degree", "common_neighbors"))
+    assert found == [(1, 9, 8), (10, 10, 1)]
