@@ -94,3 +94,11 @@ def test_describing_pairs_for_a_model_collects_no_lists(spark):
     with shuffling_under(spark, 1.5 * len(RING)):
         found = rows(describer.describe(pairs).select("dst", "src_degree", "common_neighbors"))
     assert found == [(1, 9, 8), (10, 10, 1)]
+
+
+def test_networks_without_sampled_pairs_are_not_shuffled(spark):
+    adjacency = ring(spark)
+    pairs = adjacency.spark.createDataFrame([("other", 1, 2)], EDGES)
+    with shuffling_under(spark, N):
+        found = rows(neighborhoods.topology_features(pairs, adjacency))
+    assert found == [("other", 1, 2, 0, 0, 0, 0.0, 0.0, 0.0, 0)]
