@@ -14,6 +14,7 @@ from kithlink.queries import datasets, files, updates
         datasets.publish_network_folders,
         updates.stream_convert_mat,
         datasets.mat_to_link_datasets,
+        files.ingest_mat_attributes,
     ],
 )
 def test_no_process_is_started_for_a_networks_files(spark, awkward_dir, tmp_path, query):
