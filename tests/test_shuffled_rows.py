@@ -102,3 +102,11 @@ def test_networks_without_sampled_pairs_are_not_shuffled(spark):
     with shuffling_under(spark, N):
         found = rows(neighborhoods.topology_features(pairs, adjacency))
     assert found == [("other", 1, 2, 0, 0, 0, 0.0, 0.0, 0.0, 0)]
+
+
+@pytest.mark.parametrize("seed", [21, -(2**40)])
+def test_a_task_samples_the_same_edges_for_transitivity_as_joins(spark, seed):
+    adjacency = ring(spark)
+    with shuffling_under(spark, 1.5 * len(RING)):
+        found = rows(neighborhoods.approx_transitivity(adjacency, 300, seed))
+    assert found == rows(neighborhoods.approx_transitivity(ring(spark, 900, 10**4), 300, seed))
