@@ -16,6 +16,7 @@ from kithlink.sources.pajek import read_pajek
 from tests.awkward import START, write_table
 from tests.mat_builder import HEADER, network_file
 from tests.support import assert_rows, rows
+from tests.test_shuffled_rows import shuffling_under
 
 NAME = "O'Hill & Vale, A+M=100%25 é"
 ATTRIBUTES = [[1, 2, 10, 0, 5, 2006.9, 300], [0, 0, 0, 0, 0, 0, 0]]
@@ -254,3 +255,17 @@ def test_sections_are_found_in_a_file_with_hundreds_of_headers(tight_spark):
     numbered = [("g", line_no, text) for line_no, text in enumerate(lines)]
     records = read_pajek(tight_spark.createDataFrame(numbered * 2, LINES))
     assert_rows(rows(records.select("line_no", "kind")), kinds.items())
+
+
+def test_the_cells_of_a_matrix_that_fits_a_task_are_shuffled_in_chunks(spark, tight_spark):
+    weights = [1.0, 2.5, -3.0, float("nan"), float("inf"), 0.0, 0.5]
+    cells = {(i, j): weights[(3 * i + j) % 7] for i in range(140) for j in range(140)}
+    objects = [("full.mat", network_file(140, cells, [])), *OBJECTS.items()]
+    usual, tight = (
+        corpus.DecodedCorpus(session.createDataFrame(objects, "file_path string, content binary"))
+        for session in (spark, tight_spark)
+    )
+    with shuffling_under(spark, 10):
+        found = rows(usual.graph().edges)
+    assert len(found) == 140 * 141 // 2 + 3
+    assert found == rows(tight.graph().edges)
