@@ -24,7 +24,7 @@ def n_tasks_in(spark, group):
     return sum(stage.numCompletedTasks for stage in stages if stage)
 
 
-@pytest.mark.parametrize("format", ["csv"])
+@pytest.mark.parametrize("format", ["csv", "parquet"])
 def test_many_small_files_share_tasks_and_equal_those_of_spark(spark, tmp_path, format):
     table, session = Table("t", FIELDS, format, "name", ("n",)), spark.newSession()
     session.conf.set(CALLS_PER_TASK.key, 100)
