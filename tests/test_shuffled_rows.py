@@ -110,3 +110,11 @@ def test_a_task_samples_the_same_edges_for_transitivity_as_joins(spark, seed):
     with shuffling_under(spark, 1.5 * len(RING)):
         found = rows(neighborhoods.approx_transitivity(adjacency, 300, seed))
     assert found == rows(neighborhoods.approx_transitivity(ring(spark, 900, 10**4), 300, seed))
+
+
+def test_features_in_a_small_network_need_no_table_of_degrees(spark):
+    path = spark.createDataFrame([("n", a, a + 1) for a in range(1000)], EDGES)
+    pairs = spark.createDataFrame([("n", 0, 2)], EDGES)
+    with shuffling_under(spark, 1100):
+        found = neighborhoods.topology_features(pairs, Adjacency(path))
+        assert rows(found.select("src_degree", "dst_degree", "common_neighbors")) == [(1, 2, 1)]
